@@ -1,5 +1,6 @@
 """Compare Spark results with DuckDB's, or with rows written out in a test."""
 
+import datetime as dt
 from collections import Counter
 
 import duckdb
@@ -22,6 +23,8 @@ def bag(*expected: tuple) -> Counter:
 
 
 def _frozen(value):
+    if isinstance(value, dt.datetime):
+        return value.astimezone(dt.UTC)
     return tuple(map(_frozen, value)) if isinstance(value, list | tuple) else value
 
 
@@ -41,9 +44,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         connection.register("actual", frame.toArrow())
         actual, expected = connection.sql("FROM actual"), connection.sql("FROM expected")
         assert actual.columns == expected.columns
-        assert list(map(str, actual.types)) == list(map(str, expected.types))
+        types = list(map(str, actual.types))
+        assert types == list(map(str, expected.types))
 
-        is_double = {name: str(kind) == "DOUBLE" for name, kind in zip(actual.columns, actual.types)}
+        is_double = {name: kind == "DOUBLE" for name, kind in zip(actual.columns, types)}
         order = ", ".join(f'"{name}"' for name in sorted(is_double, key=is_double.get))
         actual, expected = (pa.table(side.order(order)) for side in (actual, expected))
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Day = str | dt.date
+
 # yyyy-MM-dd, and the time that may follow it, as in 2016-03-01T23:30:00.000-0500.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}"
@@ -40,7 +42,7 @@ def elapsed_over(start: Column, end: Column, limit: dt.timedelta) -> Column:
     return F.unix_micros(end) - F.unix_micros(start) > limit // _MICROSECOND
 
 
-def parse_day(day: str | dt.date) -> dt.date:
+def parse_day(day: Day) -> dt.date:
     """Check a day given as an argument. Raises ``ValueError`` unless it is a valid yyyy-MM-dd."""
     text = str(day)
     try:
@@ -59,7 +61,7 @@ class DayWindow:
     end: dt.date
 
     @classmethod
-    def ending(cls, end: str | dt.date, days: int) -> "DayWindow":
+    def ending(cls, end: Day, days: int) -> "DayWindow":
         """The ``days`` days that end on ``end``. Raises ``ValueError`` for invalid arguments."""
         last = parse_day(end)
         if not isinstance(days, int) or days < 1:

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 _STRING = r'"(?:[^"\\\n]++|\\.)*+"'
 _NUMBER = r"[-+.0-9eE]+"
 
-# NumberInt(7), NumberLong(7), NumberLong("7") and ISODate("..."). Whole strings match first and
-# are put back, so that such words survive inside a product name.
-_WRAPPED = (
-    rf"({_STRING})"
-    rf'|(?:NumberInt|NumberLong)\(\s*(?:({_NUMBER})|"({_NUMBER})")\s*\)'
+# The wrappers: NumberInt(7), NumberLong(7), NumberLong("7") and ISODate("...").
+_WRAPPER = (
+    rf'(?:NumberInt|NumberLong)\(\s*(?:({_NUMBER})|"({_NUMBER})")\s*\)'
     rf"|ISODate\(\s*({_STRING})\s*\)"
 )
+
+# All text from the previous match up to the next N or I outside a string. Stepping over whole
+# strings is what lets the wrapper words survive inside a product name.
+_SKIPPED = rf'\G((?:[^"NI]++|{_STRING}|")*+)'
 _UP_TO_BARE_NONE = rf'\G((?:[^"N]++|{_STRING}|"|N(?!one))*+)None'
 
 _STRICT_OPTIONS = {
@@ -24,7 +26,7 @@ _STRICT_OPTIONS = {
 
 def unwrap_literals(text: Column) -> Column:
     """Export text as plain JSON: wrappers become their values and a bare ``None`` becomes null."""
-    unwrapped = F.regexp_replace(text, _WRAPPED, "$1$2$3$4")
+    unwrapped = F.regexp_replace(text, f"{_SKIPPED}(?:{_WRAPPER}|([NI]))", "$1$2$3$4$5")
     without_none = F.regexp_replace(unwrapped, _UP_TO_BARE_NONE, "$1null")
     return F.when(text.contains("None"), without_none).otherwise(unwrapped)
 

@@ -34,7 +34,8 @@ def unit_price(amount: Column, units: Column) -> Column:
 
 def rounded_price(amount: Column, units: Column, places: int = 2) -> Column:
     """The price of one unit as a decimal with ``places`` decimals."""
-    return F.round(F.try_divide(amount, units), places)
+    # Most lines are for one unit, and dividing decimals is slow.
+    return F.when(units == 1, amount).otherwise(F.round(F.try_divide(amount, units), places))
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:

@@ -51,22 +51,25 @@ def _examples(weekly: DataFrame, starts: list[int], horizon: int) -> DataFrame:
 
 
 def fit_demand_model(weekly: DataFrame, horizon: int = HORIZON_WEEKS) -> PipelineModel:
-    """Learn from the weeks before week 0 how recent levels predict the weeks that follow.
+    """Learn from the weeks before week 0 how demand departs from its eight-week mean.
 
-    Examples are weighted against their level, or the few best sellers would decide the fit. A
-    history too short to hold any outcome gives a model that repeats the baseline.
+    With nothing to learn the correction is zero, so a short history gives that mean. Examples are
+    weighted against their level, or the few best sellers would decide the fit.
     """
+    baseline = F.col(_BASELINE)
     starts = [-horizon - lag for lag in _TRAINING_LAGS]
-    examples = _examples(weekly.where("week < 0"), starts, horizon)
     examples = checkpoint(
-        examples.select(*_FEATURES, "actual_units", (1 / (1 + F.col(_BASELINE))).alias("weight"))
+        _examples(weekly.where("week < 0"), starts, horizon).select(
+            *_FEATURES,
+            (F.col("actual_units") - baseline).alias("label"),
+            (1 / (1 + baseline)).alias("weight"),
+        )
     )
-    if examples.where("actual_units > 0").isEmpty():
-        statement = f"SELECT *, {_BASELINE} AS prediction FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=statement)])
+    if examples.isEmpty():
+        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS correction FROM __THIS__")])
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     regression = LinearRegression(
-        labelCol="actual_units", weightCol="weight", fitIntercept=False, solver="normal"
+        weightCol="weight", predictionCol="correction", regParam=1e-3, solver="normal"
     )
     return Pipeline(stages=[assembler, regression]).fit(examples)
 
@@ -78,7 +81,7 @@ def forecast_demand(
     return model.transform(_examples(weekly, [0], horizon)).select(
         "name",
         F.date_add(F.lit(origin), F.col("ahead") * 7).alias("week_start"),
-        F.greatest("prediction", F.lit(0.0)).alias("forecast"),
+        F.greatest(F.col(_BASELINE) + F.col("correction"), F.lit(0.0)).alias("forecast"),
         F.col(_BASELINE).alias("baseline"),
         "actual_units",
     )

@@ -9,14 +9,14 @@ import math
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.models.kernels import as_lists, as_matrix, nearest
 from tillroll.operators.ranking import TOP, top_rows
-from tillroll.operators.tiling import TileSize, apply_to_tiles, as_matrix, as_vectors, take_best
+from tillroll.operators.tiling import TileSize, apply_to_tiles
 from tillroll.session import parallelism
 from tillroll.workspace import checkpoint
 
@@ -24,7 +24,6 @@ from tillroll.workspace import checkpoint
 MAX_LANDMARKS = 1 << 16
 
 _MIN_CELL = 256
-_CHUNK_CELLS = 1 << 16
 
 
 def similar_clients(
@@ -61,7 +60,7 @@ def _search(points: DataFrame, k: int, probes: int, size: TileSize) -> DataFrame
     cells = max(1, min(count // _MIN_CELL, math.isqrt(count * probes), MAX_LANDMARKS))
     is_seeker = F.col("rank") == 1
     drawn = points.where(is_seeker).orderBy(F.xxhash64("client")).limit(cells).toArrow()
-    landmarks = spark.sparkContext.broadcast(_unit_vectors(drawn["features"]))
+    landmarks = spark.sparkContext.broadcast(as_matrix(drawn["features"]))
 
     vectors = points.select("client", F.col("features").cast("array<double>"), "rank")
     filed = checkpoint(
@@ -101,39 +100,18 @@ def _search(points: DataFrame, k: int, probes: int, size: TileSize) -> DataFrame
     )
 
 
-def _unit_vectors(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = as_matrix(features)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _nearest(seekers: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and cosines of each seeker's ``k`` nearest points, the nearest first."""
-    k = min(k, len(points))
-    positions, cosines = np.zeros((len(seekers), k), np.int64), np.zeros((len(seekers), k))
-    if k:
-        step = max(1, _CHUNK_CELLS // len(points))
-        for start in range(0, len(seekers), step):
-            chunk = slice(start, start + step)
-            positions[chunk], cosines[chunk] = take_best(seekers[chunk] @ points.T, k)
-    return positions, cosines
-
-
 def _nearest_cells(
     batches: Iterator[pa.RecordBatch], landmarks: Broadcast, probes: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells, _ = _nearest(_unit_vectors(batch["features"]), landmarks.value, probes)
-        yield batch.append_column("cells", as_vectors(cells))
+        cells, _ = nearest(as_matrix(batch["features"]), landmarks.value, probes)
+        yield batch.append_column("cells", as_lists(cells.ravel(), len(batch)))
 
 
 def _nearest_in_tile(seekers: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    positions, cosines = _nearest(
-        _unit_vectors(seekers["features"]), _unit_vectors(members["features"]), k
-    )
+    positions, cosines = nearest(as_matrix(seekers["features"]), as_matrix(members["features"]), k)
     matches = pa.StructArray.from_arrays(
-        [cosines.clip(-1, 1).ravel(), members["client"].to_numpy()[positions].ravel()],
+        [cosines.ravel(), members["client"].to_numpy()[positions.ravel()]],
         names=["cosine", "other_client"],
     )
-    offsets = np.arange(len(seekers) + 1, dtype=np.int32) * positions.shape[1]
-    nearest = pa.ListArray.from_arrays(offsets, matches)
-    return pa.table({"client": seekers["client"], "nearest": nearest})
+    return pa.table({"client": seekers["client"], "nearest": as_lists(matches, len(seekers))})

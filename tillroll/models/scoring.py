@@ -1,23 +1,18 @@
 """Exact scores and top-k lists from a factor model, computed tile by tile."""
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.vectors import dot
+from tillroll.models import kernels
 from tillroll.models.factors import FactorModel
 from tillroll.operators.catalog import name_recommendations
 from tillroll.operators.ranking import TOP, check_top, top_rows
-from tillroll.operators.tiling import Grid, TileSize, as_matrix, take_best
+from tillroll.operators.tiling import Grid, TileSize
 from tillroll.workspace import checkpoint
 
-# Scores computed at a time. This many doubles stay in a processor's cache.
-_CHUNK_CELLS = 1 << 16
-
 # When every score becomes a row, the tile's output is what must fit in memory.
 _FULL_OUTPUT = TileSize(rows=1 << 12, cells=1 << 19)
 
@@ -33,7 +28,7 @@ def score_products(model: FactorModel, size: TileSize = _FULL_OUTPUT) -> DataFra
     return grid.apply(
         grid.spread_left(clients, "id"),
         grid.spread_right(products, "id"),
-        _all_in_tile,
+        kernels.all_scores,
         "client bigint, item_id bigint, score double",
     )
 
@@ -109,7 +104,7 @@ def percentile_ranks(
     outranked = grid.apply(
         grid.spread_left(histories, "client", "part"),
         grid.spread_right(products, "id"),
-        _higher_in_tile,
+        kernels.higher_scores,
         "client bigint, higher double",
     )
     sizes = histories.select("client", "purchases", F.size("bought").alias("products"))
@@ -149,81 +144,9 @@ def _best_matches(
     best = grid.apply(
         left,
         grid.spread_right(candidates, "id"),
-        partial(_best_in_tile, k=k),
+        partial(kernels.best_scores, k=k),
         "id bigint, rank bigint, other bigint, score double",
     )
     if grid.right_blocks > 1:
         best = top_rows(best, ["id"], [F.desc("score"), "other"], k)
     return best.toDF(own, "rank", other, "score")
-
-
-def _score_chunks(left: pa.Table, right: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """The tile's scores, a few left rows at a time.
-
-    ``einsum`` adds each score's terms in order, as :func:`dot` does. BLAS is free to vary the order
-    from cell to cell, after which equal vectors would no longer tie.
-    """
-    if not len(left) or not len(right):
-        return
-    rows = as_matrix(left["features"])
-    columns = np.ascontiguousarray(as_matrix(right["features"]).T)
-    step = max(1, _CHUNK_CELLS // len(right))
-    for start in range(0, len(rows), step):
-        chunk = slice(start, min(start + step, len(rows)))
-        yield chunk, np.einsum("ik,kj->ij", rows[chunk], columns)
-
-
-def _all_in_tile(clients: pa.Table, products: pa.Table) -> pa.Table:
-    scores = np.empty((len(clients), len(products)))
-    for chunk, part in _score_chunks(clients, products):
-        scores[chunk] = part
-    return pa.table(
-        {
-            "client": np.repeat(clients["id"].to_numpy(), len(products)),
-            "item_id": np.tile(products["id"].to_numpy(), len(clients)),
-            "score": scores.ravel(),
-        }
-    )
-
-
-def _best_in_tile(left: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """``left`` holds vectors, and rows whose ``skip`` is a candidate that their ``id`` refuses."""
-    seekers = left.filter(left["skip"].is_null()).sort_by("id")
-    skips = left.select(["id", "skip"]).drop_null().sort_by("id")
-    candidates = candidates.sort_by("id")
-    ids, others = seekers["id"].to_numpy(), candidates["id"].to_numpy()
-
-    skip_ids, skip_others = skips["id"].to_numpy(), skips["skip"].to_numpy()
-    present = np.isin(skip_ids, ids) & np.isin(skip_others, others)
-    skip_rows = np.searchsorted(ids, skip_ids[present])
-    skip_columns = np.searchsorted(others, skip_others[present])
-
-    best, best_scores = np.zeros((len(ids), k), np.int64), np.full((len(ids), k), -np.inf)
-    for chunk, scores in _score_chunks(seekers, candidates):
-        skipped = slice(*np.searchsorted(skip_rows, [chunk.start, chunk.stop]))
-        scores[skip_rows[skipped] - chunk.start, skip_columns[skipped]] = -np.inf
-        best[chunk], best_scores[chunk] = take_best(scores, k)
-
-    rows, places = np.nonzero(best_scores > -np.inf)
-    return pa.table(
-        {
-            "id": ids[rows],
-            "rank": places + 1,
-            "other": others[best[rows, places]],
-            "score": best_scores[rows, places],
-        }
-    )
-
-
-def _higher_in_tile(histories: pa.Table, products: pa.Table) -> pa.Table:
-    """Per history, the sum over its purchases of count times products that score higher."""
-    bought = histories["bought"].combine_chunks()
-    ends = np.cumsum(bought.value_lengths().to_numpy())
-    own_scores, purchases = (np.split(f.to_numpy(), ends) for f in bought.flatten().flatten())
-    higher = np.zeros(len(histories))
-    for chunk, scores in _score_chunks(histories, products):
-        scores.sort(axis=1)
-        for row, ascending in enumerate(scores, chunk.start):
-            above = len(ascending) - np.searchsorted(ascending, own_scores[row], side="right")
-            higher[row] = above @ purchases[row].astype(float)
-    return pa.table({"client": histories["client"], "higher": higher})

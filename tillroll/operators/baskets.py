@@ -13,10 +13,12 @@ from tillroll.operators.cooccurrence import SEGMENT_SIZE, pack_groups
 from tillroll.operators.ordering import number_rows
 from tillroll.workspace import stage
 
+_TICKET = ("client", "ticket_id")
+
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets as arrays of product numbers, stored once for any number of analyses.
+    """Baskets as stored arrays of product numbers.
 
     ``products`` gives the ``name`` of each ``item`` number. Numbers follow the order of names.
     """
@@ -25,69 +27,90 @@ class Baskets:
     segments: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, segment_size: int = SEGMENT_SIZE) -> "Baskets":
-        """Number the products of purchase lines and pack each ticket's."""
-        sales = lines.where("units > 0")
-        numbered = number_rows(sales.select("name").distinct(), ["name"], "item", start=0)
-        products = stage(numbered.select(F.col("item").cast("int"), "name"), "products")
-        members = sales.join(products, "name")
-        return cls(products, pack_groups(members, ["client", "ticket_id"], segment_size))
+    def from_lines(cls, lines: DataFrame, min_lines: int, segment_size: int) -> "Baskets":
+        """Pack each ticket's products, without those on too few lines to be in enough baskets."""
+        sales = _sales(lines)
+        common = sales.groupBy("name").count().where(F.col("count") >= min_lines)
+        numbered = number_rows(common, ["name"], "item", start=0)
+        products = stage(numbered.selectExpr("int(item) AS item", "name"), "products")
+        return cls(products, pack_groups(sales.join(products, "name"), _TICKET, segment_size))
 
     def with_name(self, frame: DataFrame, number: str, name: str) -> DataFrame:
         """Add to ``frame`` the names of the products in its column ``number``."""
         return frame.join(self.products.toDF(number, name), number)
 
 
-def bought_together(baskets: Baskets, min_together: int = 5) -> DataFrame:
+def _sales(lines: DataFrame) -> DataFrame:
+    return lines.where("units > 0")
+
+
+def count_baskets(lines: DataFrame) -> int:
+    """The number of baskets that are not empty."""
+    return _sales(lines).select(*_TICKET).distinct().count()
+
+
+def bought_together(
+    lines: DataFrame, min_together: int = 5, segment_size: int = SEGMENT_SIZE
+) -> DataFrame:
     """Pairs of products that share ``min_together`` baskets, with both confidences and lift."""
+    baskets = Baskets.from_lines(lines, min_together, segment_size)
     pairs = cooccurrence.frequent_pairs(baskets.segments, min_together)
     named = baskets.with_name(baskets.with_name(pairs, "item", "name_a"), "other", "name_b")
     confidence = F.col("together") / F.col("groups")
-    all_baskets = cooccurrence.count_groups(baskets.segments)
     return named.select(
         "name_a",
         "name_b",
         "together",
         confidence.alias("confidence_ab"),
         (F.col("together") / F.col("other_groups")).alias("confidence_ba"),
-        (confidence * all_baskets / F.col("other_groups")).alias("lift"),
+        (confidence * count_baskets(lines) / F.col("other_groups")).alias("lift"),
     )
 
 
-def product_families(baskets: Baskets, min_together: int = 3, one_in: int = 10) -> DataFrame:
+def product_families(
+    lines: DataFrame, min_together: int = 3, one_in: int = 10, segment_size: int = SEGMENT_SIZE
+) -> DataFrame:
     """Group products that are connected by chains of strong links; name each group by its first.
 
     A link is strong if the two share ``min_together`` baskets, and at least one in ``one_in`` of
-    the baskets of each.
+    the baskets of each. A product without links is a family of its own.
     """
+    baskets = Baskets.from_lines(lines, min_together, segment_size)
     links = cooccurrence.frequent_pairs(baskets.segments, min_together).where(
         F.col("together") * one_in >= F.greatest("groups", "other_groups")
     )
-    roots = graph.component_roots(links)
-    families = baskets.with_name(roots.groupBy("root").count(), "root", "family")
+    roots = baskets.with_name(graph.component_roots(links), "root", "family")
+    sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
     return (
-        baskets.products.join(roots, "item", "left")
-        .withColumn("root", F.coalesce("root", "item"))
-        .join(families, "root", "left")
-        .select(
-            "name",
-            F.coalesce("family", "name").alias("family"),
-            (F.coalesce("count", F.lit(0)) + 1).alias("family_size"),
-        )
+        _sales(lines)
+        .select("name")
+        .distinct()
+        .join(baskets.with_name(roots, "item", "name"), "name", "left")
+        .select("name", F.coalesce("family", "name").alias("family"))
+        .join(sizes, "family", "left")
+        .select("name", "family", F.coalesce("family_size", F.lit(1)).alias("family_size"))
     )
 
 
 def product_centrality(
-    baskets: Baskets, min_together: int = 3, iterations: int = 20, damping: float = 0.85
+    lines: DataFrame,
+    min_together: int = 3,
+    iterations: int = 20,
+    damping: float = 0.85,
+    segment_size: int = SEGMENT_SIZE,
 ) -> DataFrame:
     """PageRank of products, linked and weighted by shared baskets. High ones anchor baskets."""
+    baskets = Baskets.from_lines(lines, min_together, segment_size)
     links = cooccurrence.frequent_pairs(baskets.segments, min_together)
     ranks = graph.pagerank(links, "together", iterations, damping)
     return baskets.with_name(ranks, "item", "name").select("name", "links", "centrality")
 
 
 def frequent_product_sets(
-    baskets: Baskets, min_support: float = 0.002, min_baskets: int = 5
+    lines: DataFrame,
+    min_support: float = 0.002,
+    min_baskets: int = 5,
+    segment_size: int = SEGMENT_SIZE,
 ) -> DataFrame:
     """Every set of products, of any size, in ``min_baskets`` baskets and ``min_support`` of all.
 
@@ -95,8 +118,9 @@ def frequent_product_sets(
     that could still extend it, and baskets that then look alike are merged. All of that is joins
     and sums, which spill; an FP-tree would have to hold a popular product's baskets in one task.
     """
-    all_baskets = cooccurrence.count_groups(baskets.segments)
+    all_baskets = count_baskets(lines)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
+    baskets = Baskets.from_lines(lines, needed, segment_size)
     singles = cooccurrence.item_counts(baskets.segments).where(F.col("groups") >= needed)
     pairs = stage(cooccurrence.frequent_pairs(baskets.segments, needed), "pairs")
     levels = [

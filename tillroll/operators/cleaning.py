@@ -38,13 +38,12 @@ def drop_placeholder_items(tickets: DataFrame, marker_field: str = "name") -> Da
     return tickets.withColumn("items", F.coalesce(F.filter("items", is_real), F.array()))
 
 
-def select_item_fields(tickets: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Narrow every item to ``fields``. A null item becomes one whose fields are all null.
+def narrow_items(fields: Sequence[str]) -> Column:
+    """``items`` with only these fields. A null item becomes one whose fields are all null.
 
     Zipping the fields, unlike rebuilding each item, lets a Parquet scan skip the other ones.
     """
-    columns = (F.col("items")[field].alias(field) for field in fields)
-    return tickets.withColumn("items", F.arrays_zip(*columns))
+    return F.arrays_zip(*(f"items.`{field}`" for field in fields))
 
 
 def drop_auxiliary_fields(
@@ -53,8 +52,9 @@ def drop_auxiliary_fields(
     """Remove the named fields, in any letter case, from tickets and from their items."""
     unwanted = {field.lower() for field in fields}
     item_fields = tickets.schema["items"].dataType.elementType.fieldNames()
-    narrowed = select_item_fields(tickets, [f for f in item_fields if f.lower() not in unwanted])
-    return narrowed.drop(*(column for column in tickets.columns if column.lower() in unwanted))
+    items = narrow_items([field for field in item_fields if field.lower() not in unwanted])
+    dropped = [column for column in tickets.columns if column.lower() in unwanted]
+    return tickets.withColumn("items", items).drop(*dropped)
 
 
 def truncate_date(tickets: DataFrame) -> DataFrame:

@@ -60,11 +60,6 @@ def pack_groups(
     return stage(segments, "groups")
 
 
-def count_groups(segments: DataFrame) -> int:
-    """The number of groups that were packed."""
-    return segments.agg(F.count_if(F.col("large").isNull()) + F.count_distinct("large")).first()[0]
-
-
 def item_counts(segments: DataFrame, as_bits: int = 0) -> DataFrame:
     """Per ``item``, its number of ``groups``, and ``bits`` for the ``as_bits`` largest of them."""
     bit = F.when(F.col("large") < as_bits, F.expr("shiftleft(1L, int(large))")).otherwise(0)

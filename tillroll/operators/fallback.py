@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_with_nulls
 from tillroll.operators.ranking import TOP, top_rows
+from tillroll.workspace import stage
 
 
 def usual_malls(lines: DataFrame) -> DataFrame:
@@ -19,17 +20,16 @@ def popular_fallback(lines: DataFrame, known_clients: DataFrame, k: int = TOP) -
 
     A client without a usual mall gets those of the whole chain.
     """
-    # Every ticket counts for the chain, which a null mall stands for, and for each mall it names.
-    scopes = F.array_append(F.collect_set("mall"), F.lit(None).cast("string"))
+    newcomers = stage(usual_malls(lines).join(known_clients, "client", "left_anti"), "newcomers")
+    # Popularity is counted only where a newcomer needs it. A null mall stands for the chain.
+    scope = F.explode(F.array_distinct(F.array("mall", F.lit(None)))).alias("mall")
+    scoped = lines.select(scope, "name", "client", "ticket_id")
     popularity = (
-        lines.groupBy("client", "ticket_id", "name")
-        .agg(scopes.alias("scopes"))
-        .select(F.explode("scopes").alias("mall"), "name")
+        join_with_nulls(scoped, stage(newcomers.select("mall").distinct(), "malls"), ["mall"])
         .groupBy("mall", "name")
-        .agg(F.count("*").alias("times_purchased"))
+        .agg(F.count_distinct("client", "ticket_id").alias("times_purchased"))
     )
     leaders = top_rows(popularity, ["mall"], [F.desc("times_purchased"), "name"], k)
-    newcomers = usual_malls(lines).join(known_clients, "client", "left_anti")
     return join_with_nulls(newcomers, leaders, ["mall"]).select(
         "client", "rank", "mall", "name", "times_purchased"
     )

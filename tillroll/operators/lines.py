@@ -17,15 +17,9 @@ def flatten_items(tickets: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     carried = [column for column in tickets.columns if column != "items"]
-    return (
-        cleaning.select_item_fields(tickets, ITEM_FIELDS)
-        .select(*carried, explode("items").alias("_index", "_item"))
-        .select(
-            *carried,
-            F.coalesce(F.col("_index") + 1, F.lit(0)).cast("bigint").alias("item_no"),
-            "_item.*",
-        )
-    )
+    entries = explode(cleaning.narrow_items(ITEM_FIELDS)).alias("_index", "_item")
+    item_no = F.expr("coalesce(_index + 1L, 0) AS item_no")
+    return tickets.select(*carried, entries).select(*carried, item_no, "_item.*")
 
 
 def normalize_item_name(lines: DataFrame) -> DataFrame:
@@ -62,7 +56,7 @@ def ticket_products(tickets: DataFrame) -> DataFrame:
     """Add ``products``, the distinct names on the ticket's purchase lines. All tickets stay."""
     moved = F.filter("items", lambda item: F.col("client").isNotNull() & (item["units"] != 0))
     products = F.array_distinct(F.transform(moved["name"], product_name))
-    narrowed = cleaning.select_item_fields(tickets, ITEM_FIELDS)
+    narrowed = tickets.withColumn("items", cleaning.narrow_items(ITEM_FIELDS))
     return cleaning.drop_placeholder_items(narrowed).withColumn("products", products)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import folded_name
-from tillroll.workspace import checkpoint
+from tillroll.session import parallelism
+from tillroll.workspace import checkpoint, stage
 
 # Short names that differ by one character, such as EGGS X6 and EGGS X8, are different products.
 MIN_FOLDED_LENGTH = 8
@@ -23,17 +24,19 @@ def product_name_variants(lines: DataFrame, min_length: int = MIN_FOLDED_LENGTH)
         .agg(F.count("*").alias("lines"))
         .withColumn("folded", folded_name(F.col("name")))
         .where(F.length("folded") >= min_length)
+        .repartition(parallelism(lines.sparkSession), "folded")
         .withColumn("id", F.monotonically_increasing_id())
     )
     # Position 0 stands for the name with nothing deleted.
-    keys = names.select(
-        "id", "folded", F.explode(F.sequence(F.lit(0), F.length("folded"))).alias("position")
-    ).select("id", "position", F.xxhash64(_without(F.col("folded"), F.col("position"))).alias("key"))
-    whole = names.select(F.col("id").alias("other"), F.xxhash64("folded").alias("key"))
+    positions = names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("folded"))))
+    key = F.xxhash64(_without(F.col("folded"), F.col("position"))).alias("key")
+    keys = stage(positions.select("id", "position", key), "name-keys")
+    others = keys.withColumnRenamed("id", "other")
 
-    same_length = keys.join(keys.withColumnRenamed("id", "other"), ["position", "key"])
+    same_length = keys.join(others, ["position", "key"]).where("id < other")
+    whole = others.where("position = 0").drop("position")
     one_longer = keys.where("position > 0").join(whole, "key")
-    pairs = same_length.where("id < other").unionByName(one_longer).select("id", "other").distinct()
+    pairs = same_length.unionByName(one_longer).select("id", "other").distinct()
 
     entry = F.struct("name", "lines", "folded")
     first, second = F.least("one", "two"), F.greatest("one", "two")

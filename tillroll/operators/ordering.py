@@ -69,8 +69,9 @@ def _inherited(
 ) -> dict[str, Column]:
     """For each summary, a column that holds its value combined over all earlier ranges."""
     per_range = ranged.groupBy(_RANGE).agg(*(value.alias(n) for n, value in summaries.items()))
-    # One row per shuffle partition, however large the table is.
-    rows = {row[_RANGE]: row.asDict() for row in per_range.collect()}
+    # One row per shuffle partition, however large the table is. A lone range inherits nothing.
+    summarised = per_range.collect() if ranged.rdd.getNumPartitions() > 1 else []
+    rows = {row[_RANGE]: row.asDict() for row in summarised}
     columns = {}
     for name in summaries:
         carried = [initial]

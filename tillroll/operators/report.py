@@ -25,7 +25,7 @@ def sales_report(totals: DataFrame, k: int = TOP) -> DataFrame:
 
 
 def render_report(report: DataFrame) -> DataFrame:
-    """The report as one ``line`` of text per row, in order."""
+    """Each row's ``section`` and its ``line`` of text, in order."""
     section = F.col("section")
     name = F.translate("name", "\r\n", "  ")
     income = F.col("income").cast("string")
@@ -36,4 +36,4 @@ def render_report(report: DataFrame) -> DataFrame:
         .when(section == "income", F.format_string("%s  -  %s  (%s %%)", name, income, share))
         .otherwise(F.format_string("%s  -  %d     %s  (%s %%)", name, count, income, share))
     )
-    return report.orderBy("line_no").select(line.alias("line"))
+    return report.orderBy("line_no").select("section", line.alias("line"))

@@ -8,9 +8,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -93,29 +91,3 @@ def apply_to_tiles(
         return kernel(left_rows, right_rows)
 
     return dealt(left).cogroup(dealt(right)).applyInArrow(run, schema)
-
-
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long vectors as the rows of a matrix of doubles."""
-    values = pc.list_flatten(vectors).to_numpy().astype(np.float64)
-    return values.reshape(len(vectors), -1) if len(vectors) else values.reshape(0, 0)
-
-
-def as_vectors(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a column of vectors."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's ``k`` highest scores, which are used up.
-
-    Ties go to the first column. Places beyond a row's finite scores get minus infinity.
-    """
-    rows = np.arange(len(scores))
-    columns, values = np.empty((len(scores), k), np.int64), np.empty((len(scores), k))
-    for place in range(k):
-        columns[:, place] = winners = scores.argmax(axis=1)
-        values[:, place] = scores[rows, winners]
-        scores[rows, winners] = -np.inf
-    return columns, values

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import DayWindow
+from tillroll.functions.dates import Day, DayWindow
 from tillroll.models.factors import Settings
 from tillroll.operators import cleaning, interactions
 from tillroll.operators.catalog import product_catalog
@@ -93,7 +93,7 @@ def _clean_tickets(
 
 
 def dump_to_clean_json(
-    spark: SparkSession, source: DumpSource, output: str, end: str, days: int
+    spark: SparkSession, source: DumpSource, output: str, end: Day, days: int
 ) -> DataFrame:
     """Write the window's clean tickets as valid JSON, and return them as read back."""
     window = DayWindow.ending(end, days)
@@ -102,7 +102,7 @@ def dump_to_clean_json(
 
 
 def preprocess_dump(
-    spark: SparkSession, source: DumpSource, output: str, end: str, days: int
+    spark: SparkSession, source: DumpSource, output: str, end: Day, days: int
 ) -> DerivedTables:
     """Write all derived tables for the ``days`` days ending on ``end``; return them as read back.
 
@@ -132,7 +132,7 @@ def dump_to_recommendations(
     spark: SparkSession,
     source: DumpSource,
     output: str,
-    end: str,
+    end: Day,
     days: int,
     asking: DataFrame,
     k: int = TOP,

@@ -6,9 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import Day, DayWindow
 from tillroll.functions.money import MONEY
-from tillroll.operators.ranking import TOP
+from tillroll.operators.cleaning import trailing_window
+from tillroll.operators.lines import purchase_lines
+from tillroll.operators.ranking import TOP, check_top
 from tillroll.operators.report import render_report, sales_report
+from tillroll.operators.sales import ranking_totals
 from tillroll.schemas import LINE_COLUMNS, NARROW_LINE_COLUMNS
 from tillroll.session import concurrently
 from tillroll.sources import flat_text
@@ -23,10 +27,18 @@ def publish_sales_report(totals: DataFrame, output: str, k: int = TOP) -> DataFr
     The parts of ``<output>/sales_report`` read in the order of their names give the report.
     """
     report = sales_report(totals, k)
-    render_report(report).write.mode("overwrite").text(f"{output}/sales_report")
+    render_report(report).select("line").write.mode("overwrite").text(f"{output}/sales_report")
     return report
 
 
+def report_window(tickets: DataFrame, output: str, end: Day, days: int, k: int = TOP) -> DataFrame:
+    """Publish the sales report of the ``days`` days ending on ``end``, with ``k`` ranks per list."""
+    window = DayWindow.ending(end, days)
+    check_top(k)
+    totals = ranking_totals(purchase_lines(trailing_window(tickets, window)))
+    return publish_sales_report(totals, output, k)
+
+
 def export_tables(tables: Mapping[str, DataFrame], output: str) -> None:
     """Write each table as headerless text under its name, in place of earlier output.
 

@@ -170,3 +170,19 @@ class DailyTotals:
     def read(self) -> DataFrame:
         """The current totals."""
         return self.table.read()
+
+
+def merge_delivery(tickets: DataFrame, folder: str, run: int) -> None:
+    """Merge one delivery into all four tables, each in its own folder under ``folder``.
+
+    The catalog goes before the counts, so that new products are counted under their new ids.
+    """
+    spark = tickets.sparkSession
+    catalog = StoredCatalog(spark, f"{folder}/catalog")
+    catalog.merge(run, tickets)
+    concurrently(
+        spark,
+        lambda: StoredCounts(spark, f"{folder}/counts").merge(run, tickets, catalog.read()),
+        lambda: PurchaseHistory(spark, f"{folder}/history").merge(tickets),
+        lambda: DailyTotals(spark, f"{folder}/totals").merge(run, tickets),
+    )

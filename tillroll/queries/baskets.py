@@ -7,28 +7,24 @@ from tillroll.queries.inputs import Inputs
 from tillroll.workspace import stage
 
 
-def _baskets(spark: SparkSession, folder: str) -> baskets.Baskets:
-    return baskets.Baskets.from_lines(Inputs(spark, folder).history())
-
-
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share five baskets or more, with confidences and lift."""
-    return baskets.bought_together(_baskets(spark, folder))
+    return baskets.bought_together(Inputs(spark, folder).history())
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """All sets of products, of any size, that are often in one basket."""
-    return baskets.frequent_product_sets(_baskets(spark, folder))
+    return baskets.frequent_product_sets(Inputs(spark, folder).history())
 
 
 def product_families(spark: SparkSession, folder: str) -> DataFrame:
     """Products grouped by chains of strong co-purchase links."""
-    return baskets.product_families(_baskets(spark, folder))
+    return baskets.product_families(Inputs(spark, folder).history())
 
 
 def product_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """How central each product is in the co-purchase network."""
-    return baskets.product_centrality(_baskets(spark, folder))
+    return baskets.product_centrality(Inputs(spark, folder).history())
 
 
 def similar_products_by_buyers(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,12 @@ from tillroll.operators.cleaning import dated_tickets
 from tillroll.operators.lines import purchase_lines
 from tillroll.operators.ranking import product_rankings
 from tillroll.operators.requests import requested_windows
-from tillroll.plans.exports import publish_sales_report
-from tillroll.queries.inputs import REPORT_WINDOW, Inputs
+from tillroll.plans.exports import report_window
+from tillroll.queries.inputs import REPORT_DAYS, REPORT_END, Inputs
 from tillroll.workspace import new_folder, stage
 
 ROLLING_DAYS = 28
-MOVERS_WINDOW = DayWindow.ending(REPORT_WINDOW.end, 90)
+MOVERS_WINDOW = DayWindow.ending(REPORT_END, 90)
 
 
 def _top_by(spark: SparkSession, folder: str, section: str) -> DataFrame:
@@ -38,8 +38,8 @@ def top_by_income(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """The window's three rankings and its grand total, also written as text."""
-    totals = sales.ranking_totals(Inputs(spark, folder).report_lines())
-    return publish_sales_report(totals, new_folder(spark, "report"))
+    tickets, output = Inputs(spark, folder).tickets(), new_folder(spark, "report")
+    return report_window(tickets, output, REPORT_END, REPORT_DAYS)
 
 
 def top_products_by_mall(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,60 +23,60 @@ def stream_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The purchase lines of dump files, appended as the files arrive."""
     feed = replay_files(Inputs(spark, folder).table("ticket_dump"), BATCHES)
     job = ingest.DumpIngest(spark, new_folder(spark, "dump-ingest"))
-    return with_file_id(job.catch_up(ingest.watch_dump(spark, feed)))
+    return with_file_id(job.run(ingest.watch_dump(spark, feed)))
 
 
 def stream_latest_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's latest version, from a stream with retries and revisions."""
     job = ingest.LatestTickets(spark, new_folder(spark, "latest-tickets"))
-    return job.catch_up(_tickets(spark, folder))
+    return job.run(_tickets(spark, folder))
 
 
 def stream_item_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Product statistics kept current as tickets arrive."""
     job = sales.ItemStats(spark, new_folder(spark, "item-stats"))
-    return job.catch_up(_tickets(spark, folder))
+    return job.run(_tickets(spark, folder))
 
 
 def stream_interaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Training counts kept current, without what revised or voided tickets had added."""
     job = counts.InteractionCounts(spark, new_folder(spark, "counts"))
-    return job.catch_up(_tickets(spark, folder))
+    return job.run(_tickets(spark, folder))
 
 
 def stream_hourly_takings(spark: SparkSession, folder: str) -> DataFrame:
     """Each mall's takings per hour of sale, with late and undated tickets set aside."""
     job = sales.HourlyTakings(spark, new_folder(spark, "takings"))
-    return job.catch_up(_tickets(spark, folder))
+    return job.run(_tickets(spark, folder))
 
 
 def stream_trailing_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The best sellers of every trailing week, amended when late tickets arrive."""
     job = sales.TrailingTopProducts(spark, new_folder(spark, "best-sellers"))
-    return job.catch_up(_tickets(spark, folder))
+    return job.run(_tickets(spark, folder))
 
 
 def stream_client_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's tickets at a mall, grouped into visits as they arrive."""
     job = clients.ClientVisits(spark, new_folder(spark, "visits"))
-    return job.catch_up(_tickets(spark, folder))
+    return job.run(_tickets(spark, folder))
 
 
 def stream_request_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a ticket of the client arrived within a week of each request."""
     job = clients.RequestFollowUp(spark, new_folder(spark, "follow-up"))
-    return job.catch_up(_requests(spark, folder), _tickets(spark, folder))
+    return job.run(_requests(spark, folder), _tickets(spark, folder))
 
 
 def stream_serve_requests(spark: SparkSession, folder: str) -> DataFrame:
     """An answer to every request: five named products, or the reason why not."""
     inputs, output = Inputs(spark, folder), new_folder(spark, "answers")
     job = suggestions.ServeRequests(spark, output, inputs.model(), inputs.catalog())
-    return job.catch_up(_requests(spark, folder))
+    return job.run(_requests(spark, folder))
 
 
 def stream_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The published suggestions after fold-ins and a refit, starting from the saved model."""
     inputs, output = Inputs(spark, folder), new_folder(spark, "model-refresh")
     job = suggestions.ModelRefresh(spark, output, inputs.model(), inputs.catalog(), refit_every=2)
-    return job.catch_up(_tickets(spark, folder))
+    return job.run(_tickets(spark, folder))

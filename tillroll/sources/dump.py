@@ -68,16 +68,15 @@ def split_fragments(pieces: DataFrame) -> DataFrame:
 
     ``serial`` records the order of reading, so this must directly follow the scan.
     """
-    piece = F.col("piece")
-    lost_brace = ~piece.rlike(_OPENING)
-    text = F.when(lost_brace, F.concat(F.lit("{"), piece)).otherwise(piece)
-    return pieces.select(
-        "file",
-        "block",
-        lost_brace.alias("brace_added"),
-        F.explode(F.split(text, _BEFORE_BRACKETED_OPENING)).alias("text"),
-    ).withColumns(
-        {"serial": F.monotonically_increasing_id(), "opens": F.col("text").rlike(_OPENING)}
+    text = F.col("text")
+    brace = F.when(F.col("brace_added"), "{").otherwise("")
+    parts = F.when(text.contains("\n[{"), F.split(text, _BEFORE_BRACKETED_OPENING))
+    return (
+        pieces.withColumn("brace_added", ~F.col("piece").rlike(_OPENING))
+        .withColumn("text", F.concat(brace, "piece"))
+        .withColumn("text", F.explode(parts.otherwise(F.array(text))))
+        .withColumns({"serial": F.monotonically_increasing_id(), "opens": text.rlike(_OPENING)})
+        .drop("piece")
     )
 
 
@@ -91,11 +90,18 @@ def assemble_documents(fragments: DataFrame, item_fields: ItemFields = ITEM_FIEL
 
     Whole documents pass through without a shuffle when the caller does not ask for ``doc_no``.
     """
-    numbered = _number_documents(_without_lead_ins(fragments))
-    if fragments.where(~F.col("opens")).isEmpty():
-        return numbered.select(*_DOCUMENT_COLUMNS)
+    files = fragments.groupBy("file").agg(
+        F.min(F.struct("block", "serial", "brace_added")).alias("first"),
+        F.bool_and("opens").alias("all_open"),
+    )
+    if files.where("first.brace_added OR NOT all_open").isEmpty():
+        return _number_documents(fragments).select(*_DOCUMENT_COLUMNS)
+
+    # What precedes a file's first cut never lost a brace, so it opens nothing if it needed one.
+    lead_ins = stage(files.where("first.brace_added").select("first.serial"), "lead-ins")
+    numbered = _number_documents(fragments.join(lead_ins, "serial", "left_anti"))
 
-    # An unindented line such as {"name": ...} opens nothing, yet the scan has cut there.
+    # An unindented line such as {"name": ...} opens nothing either, yet the scan has cut there.
     whole = F.col("opens") & F.col("closed")
     unclosed = numbered.where(F.col("opens") & ~F.col("closed")).select("file", "doc_no")
     parts = F.array_sort(F.collect_list(F.struct("serial", "text")))
@@ -112,14 +118,6 @@ def assemble_documents(fragments: DataFrame, item_fields: ItemFields = ITEM_FIEL
     )
 
 
-def _without_lead_ins(fragments: DataFrame) -> DataFrame:
-    """Drop what precedes a file's first cut and opens nothing: it never had a brace to put back."""
-    first = F.min(F.struct("serial", "brace_added")).alias("first")
-    lead_ins = fragments.where(F.col("block") == 0).groupBy("file").agg(first)
-    lead_ins = stage(lead_ins.where("first.brace_added").select("first.serial"), "lead-ins")
-    return fragments.join(lead_ins, "serial", "left_anti")
-
-
 def _number_documents(fragments: DataFrame) -> DataFrame:
     """Count opening lines inside each file block, and add those of the file's earlier blocks."""
     openings = F.sum(F.col("opens").cast("bigint"))

@@ -38,13 +38,12 @@ def parse_interactions(lines: DataFrame, strict: bool = False) -> DataFrame:
     well-formed if its first three fields are integers of 64, 32 and 32 bits; further fields are
     ignored. Other lines get nulls, or fail the query if ``strict`` is set.
     """
-    fields = F.split("line", NARROW_SEPARATOR, 4)
     parsed = _with_fields(
-        lines,
+        lines.withColumn("parts", F.split("line", NARROW_SEPARATOR, 4)),
         strict,
-        client=strict_integer(F.get(fields, 0), "bigint"),
-        item_id=strict_integer(F.get(fields, 1), "int").cast("bigint"),
-        purchases=strict_integer(F.get(fields, 2), "int").cast("bigint"),
+        client=strict_integer(F.get("parts", 0), "bigint"),
+        item_id=strict_integer(F.get("parts", 1), "int").cast("bigint"),
+        purchases=strict_integer(F.get("parts", 2), "int").cast("bigint"),
     )
     return parsed.withColumn("client_hash", client_hash(F.col("client")))
 
@@ -55,21 +54,20 @@ def parse_item_names(lines: DataFrame, strict: bool = False) -> DataFrame:
     Adds ``well_formed``, ``item_id`` and the trimmed ``name``. Lines with a bad id or an empty
     name get nulls, or fail the query if ``strict`` is set.
     """
-    fields = F.split("line", WIDE_SEPARATOR, 2)
-    name = trim_padding(F.get(fields, 1))
+    name = trim_padding(F.get("parts", 1))
     return _with_fields(
-        lines,
+        lines.withColumn("parts", F.split("line", WIDE_SEPARATOR, 2)),
         strict,
-        item_id=strict_integer(F.get(fields, 0), "int").cast("bigint"),
+        item_id=strict_integer(F.get("parts", 0), "int").cast("bigint"),
         name=F.when(name != "", name),
     )
 
 
 def _with_fields(lines: DataFrame, strict: bool, **fields: Column) -> DataFrame:
-    """Add parsed fields, all or nothing, and ``well_formed``."""
+    """Swap a line's ``parts`` for parsed fields, all or nothing, and ``well_formed``."""
     # A one-row generator keeps later filters from repeating the parsing for every field they test.
     record = F.struct(*(value.alias(name) for name, value in fields.items()))
-    parsed = lines.select("*", F.inline(F.array(record)))
+    parsed = lines.select("*", F.inline(F.array(record))).drop("parts")
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in fields))
     if strict:
         complaint = F.concat(F.lit("malformed line: "), "line")

@@ -18,6 +18,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Spark ignores files a week older than the newest, and a copied file may keep its old time.
+_EVER = "36500d"
+
 # How far out of order of arrival a feed may be that is said to be in that order.
 ARRIVAL_SLACK = "48 hours"
 
@@ -30,8 +33,8 @@ class Feed:
     files_per_batch: int = 1000
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that keeps to the batch size."""
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        """A stream reader that keeps to the batch size, and skips no file for being old."""
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_EVER)
 
     def parquet(self, spark: SparkSession, schema: str) -> DataFrame:
         """The feed's Parquet files as a stream with a declared schema."""
@@ -93,9 +96,9 @@ class StreamJob(ABC):
         with default_settings(self.spark, defaults):
             return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the result."""
-        query = self.start(*streams)
+    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """As :meth:`start`, but wait for the end and return the result."""
+        query = self.start(*streams, every=every)
         try:
             query.awaitTermination()
         finally:

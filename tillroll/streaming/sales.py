@@ -138,7 +138,7 @@ class TrailingTopProducts(StreamJob):
         reach = self.window_days - 1
         daily = checkpoint(_near_changes(self.daily.read(), batch, -reach, reach))
         windows = trailing_windows(_near_changes(daily, batch, 0, reach), self.window_days)
-        leaders = window_rankings(daily, windows, ["units"], self.k)
+        leaders = window_rankings(daily, windows, ["units"], self.k, prune=False)
         self.rankings.merge(version, leaders.withColumnRenamed("metric", "units"))
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.models.factors import FactorModel
 from tillroll.models.scoring import recommend
 from tillroll.models.training import train_model
-from tillroll.models.updating import solve_clients, solve_products
+from tillroll.models.updating import fold_in
 from tillroll.operators.catalog import ids_by_name, new_entries
 from tillroll.operators.clients import clients_of, of_clients
 from tillroll.operators.ranking import TOP
@@ -97,22 +97,26 @@ class ModelRefresh(InteractionCounts):
             first = recommend(model, self.catalog.read(), k)
             self.suggestions.create(first.withColumn("version", F.lit(0)))
 
-    def model(self) -> FactorModel:
-        """The current model."""
-        return FactorModel.from_stacked(checkpoint(self.vectors.read()), self.settings)
+    def model(self, before: int | None = None) -> FactorModel:
+        """The current model, or the model as it stood before a batch."""
+        return FactorModel.from_stacked(stage(self.vectors.read(before), "model"), self.settings)
 
     def store(self, batch: DataFrame, version: int) -> None:
         super().store(batch, version)
-        changed = self.counts.changed_keys(version)
+        changed, old = self.counts.changed_keys(version), self.model(before=version)
         names = changed.select("name").distinct()
-        self.catalog.merge(version, new_entries(names, self.catalog.read(before=version)))
+        # A product that has a vector but no name still holds its id.
+        taken = self.catalog.read(before=version).unionByName(
+            old.products.select("item_id"), allowMissingColumns=True
+        )
+        self.catalog.merge(version, new_entries(names, taken))
         catalog = checkpoint(self.catalog.read())
 
         refit = version % self.refit_every == 0
         counts = self.counts.read() if refit else of_clients(self.counts.read(), changed)
         counts = checkpoint(counts.join(ids_by_name(catalog), "name").drop("name"))
         if not self.vectors.has_merged(version):
-            solved = train_model(counts, self.settings) if refit else self._fold_in(counts)
+            solved = train_model(counts, self.settings) if refit else fold_in(old, counts)
             own_keys = clients_of(changed).selectExpr("'client' AS side", "client AS id")
             outdated = self.vectors.read() if refit else own_keys
             self.vectors.merge(version, solved.stacked(), clear=outdated)
@@ -122,13 +126,5 @@ class ModelRefresh(InteractionCounts):
             version, fresh.withColumn("version", F.lit(version)), clear=clients_of(changed)
         )
 
-    def _fold_in(self, counts: DataFrame) -> FactorModel:
-        """Vectors for the unknown products in ``counts``, and then for all its clients."""
-        old = self.model()
-        unknown = counts.join(old.products, "item_id", "left_anti")
-        products = checkpoint(solve_products(unknown, old.clients, self.settings))
-        clients = solve_clients(counts, old.products.unionByName(products), self.settings)
-        return FactorModel(clients, products, self.settings)
-
     def read(self) -> DataFrame:
         return self.suggestions.read()
