@@ -27,7 +27,7 @@ def tables(request, data_dir):
 def spark(tmp_path_factory):
     """A session whose zone is half an hour off the full hours of UTC. No result may notice."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[6]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -89,8 +89,8 @@ def test_similar_products_are_exact_when_only_large_buyers_link_them():
     buyers, shared = Counter(itertools.chain(*groups)), overlaps(groups)
     expected = []
     for one in buyers:
-        cosines = {b: n / math.sqrt(buyers[a] * buyers[b]) for (a, b), n in shared.items() if a == one}
-        best = sorted((-round(cosine, 9), other) for other, cosine in cosines.items())[:2]
+        cosines = {b: shared[one, b] / math.sqrt(buyers[one] * buyers[b]) for b in buyers}
+        best = sorted((-round(cosine, 9), b) for b, cosine in cosines.items() if cosine)[:2]
         expected += [(one, rank, b, shared[one, b]) for rank, (_, b) in enumerate(best, 1)]
     found = co_purchase.similar_products(as_counts(groups), k=2, segment_size=SEGMENT)
     assert rows(found.drop("cosine")) == bag(*expected)

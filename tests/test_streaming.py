@@ -62,8 +62,8 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, feed, output):
     voided = ticket(5, items=None, ticket_id="t", client=None)
     stream = feed([voided], [ticket(2, item("A"), ticket_id="t"), voided], [sale(7, 0, 0)])
     job = ingest.LatestTickets(spark, output)
-    found = stop_and_resume(job, job.table, stream)
-    assert rows(found.drop("mall", "date_raw")) == bag(("t", 5, None, 0, 0, 2), ("7", 7, 1, 3, 2, 1))
+    found = stop_and_resume(job, job.table, stream).drop("mall", "date_raw")
+    assert rows(found) == bag(("t", 5, None, 0, 0, 2), ("7", 7, 1, 3, 2, 1))
 
 
 def test_item_stats_ignore_retries_but_count_resent_tickets(spark, feed, output):

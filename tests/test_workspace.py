@@ -4,6 +4,7 @@ import pytest
 
 from tillroll import workspace
 from tillroll.session import concurrently, default_settings
+from tillroll.sources import filesystem
 
 
 def session_on(master, settings):
@@ -38,3 +39,13 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_only_the_stages_of_the_block_are_removed(spark, output):
+    table = spark.range(1)
+    kept = [workspace.stage(table, "before")]
+    with workspace.short_lived_stages(spark):
+        [staged] = concurrently(spark, lambda: workspace.stage(table, "inside"))
+        kept.append(workspace.save(table, output))
+    assert not filesystem.exists(spark, staged.inputFiles()[0])
+    assert [frame.count() for frame in kept] == [1, 1]

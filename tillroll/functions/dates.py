@@ -37,6 +37,11 @@ def slot_start(instant: Column, length: dt.timedelta) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, length // _MICROSECOND))
 
 
+def shifted(instant: Column, by: dt.timedelta) -> Column:
+    """An instant moved by an exact duration, whatever the clocks do meanwhile."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // _MICROSECOND)
+
+
 def elapsed_over(start: Column, end: Column, limit: dt.timedelta) -> Column:
     """Whether more than ``limit`` passes between two instants, whatever the clocks do between."""
     return F.unix_micros(end) - F.unix_micros(start) > limit // _MICROSECOND

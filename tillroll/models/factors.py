@@ -61,7 +61,7 @@ class FactorModel:
         return cls(clients, products, Settings(**settings.first().asDict()))
 
     def save(self, folder: str) -> "FactorModel":
-        """Write vectors and settings in place of an earlier model; return the model as read back."""
+        """Write vectors and settings in place of an earlier model; return them as read back."""
         spark = self.clients.sparkSession
         values = (F.lit(value).alias(name) for name, value in asdict(self.settings).items())
         settings = spark.range(1, numPartitions=1).select(*values)

@@ -9,6 +9,7 @@ from tillroll.functions.vectors import dot
 from tillroll.models import kernels
 from tillroll.models.factors import FactorModel
 from tillroll.operators.catalog import name_recommendations
+from tillroll.operators.joins import join_with_nulls
 from tillroll.operators.ranking import TOP, check_top, top_rows
 from tillroll.operators.tiling import Grid, TileSize
 from tillroll.workspace import checkpoint
@@ -67,7 +68,7 @@ def explain_recommendations(model: FactorModel, counts: DataFrame, k: int = TOP)
     )
     support = F.col("purchases") * dot("features", "theirs", model.settings.factors)
     supports = (
-        suggested.join(purchases, "client")
+        join_with_nulls(suggested, purchases, "client")
         .where("because_item_id != item_id")
         .select(*suggestion, "because_item_id", support.alias("support"))
     )
@@ -90,9 +91,9 @@ def percentile_ranks(
     # A client's purchases are cut into parts no longer than one side of a tile.
     part = F.pmod(F.xxhash64("item_id"), all_products // size.rows + 1).alias("part")
     score = dot("features", "theirs", model.settings.factors).alias("score")
+    purchases = counts.join(products.toDF("item_id", "theirs"), "item_id")
     histories = checkpoint(
-        counts.join(products.toDF("item_id", "theirs"), "item_id")
-        .join(model.clients, "client")
+        join_with_nulls(purchases, model.clients, "client")
         .groupBy("client", part)
         .agg(
             F.first("features").alias("features"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cooccurrence, graph
 from tillroll.operators.cooccurrence import SEGMENT_SIZE, pack_groups
+from tillroll.operators.joins import look_up
 from tillroll.operators.ordering import number_rows
 from tillroll.workspace import stage
 
@@ -81,15 +82,15 @@ def product_families(
     )
     roots = baskets.with_name(graph.component_roots(links), "root", "family")
     sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
-    return (
+    members = (
         _sales(lines)
         .select("name")
         .distinct()
         .join(baskets.with_name(roots, "item", "name"), "name", "left")
         .select("name", F.coalesce("family", "name").alias("family"))
-        .join(sizes, "family", "left")
-        .select("name", "family", F.coalesce("family_size", F.lit(1)).alias("family_size"))
     )
+    sized = look_up(members, sizes, "family", "left").fillna({"family_size": 1})
+    return sized.select("name", "family", "family_size")
 
 
 def product_centrality(

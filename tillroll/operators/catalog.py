@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_price, rounded_ratio
+from tillroll.operators.joins import look_up
 from tillroll.operators.ordering import number_rows
 
 FIRST_ITEM_ID = 100000
@@ -61,5 +62,5 @@ def catalog_preview(catalog: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 
 def name_recommendations(suggestions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add product names. A suggestion without one is dropped, and the others keep their ranks."""
-    named = suggestions.join(catalog.select("item_id", "name"), "item_id")
+    named = look_up(suggestions, catalog.select("item_id", "name"), "item_id")
     return named.select("client", "rank", "item_id", "name", "score")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import client_hash
+from tillroll.operators.joins import look_up
 from tillroll.operators.ordering import number_rows
 
 
@@ -38,7 +39,7 @@ def client_list(tickets: DataFrame) -> DataFrame:
 
 def of_clients(frame: DataFrame, clients: DataFrame) -> DataFrame:
     """The rows of ``frame`` whose client is in ``clients``. Only equal numbers match."""
-    return frame.join(clients_of(clients), "client", "left_semi")
+    return look_up(frame, clients_of(clients), "client", "left_semi")
 
 
 def unknown_clients(asking: DataFrame, known: DataFrame) -> DataFrame:

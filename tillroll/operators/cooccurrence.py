@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_with_nulls
 from tillroll.operators.ordering import Order, number_rows
 from tillroll.operators.ranking import top_rows
 from tillroll.session import parallelism
@@ -46,13 +47,13 @@ def pack_groups(
     sizes = members.groupBy(*group).count()
     crowded = stage(sizes.where(F.col("count") > segment_size).select(*group), "crowded")
     segments = (
-        members.join(crowded, group, "left_anti")
+        join_with_nulls(members, crowded, group, "left_anti")
         .groupBy(*group)
         .agg(items)
         .select(F.lit(None).cast("bigint").alias("large"), "items")
     )
     if not crowded.isEmpty():
-        rest = checkpoint(members.join(crowded, group, "left_semi").distinct())
+        rest = checkpoint(join_with_nulls(members, crowded, group, "left_semi").distinct())
         ranked = number_rows(rest.groupBy(*group).count(), [F.desc("count"), *group], "large", 0)
         segment = F.pmod(F.xxhash64("item"), F.ceil(F.col("count") / segment_size))
         cut = rest.join(ranked, group).groupBy("large", segment).agg(items)
@@ -97,8 +98,13 @@ def partner_candidates(segments: DataFrame, k: int, preference: Order) -> DataFr
         lambda bit: F.col("bits").bitwiseAND(bit) != 0,
     )
     marked = counts.where("bits != 0").withColumn("bit", F.explode(set_bits))
-    stand_ins = top_rows(marked, ["bit", "bits"], preference, k + 1).groupBy("bit")
-    unpaired = marked.join(stand_ins.agg(F.collect_list("item").alias("other")), "bit").select(
+    # One row per bit, with k + 1 items for each of the few patterns.
+    stand_ins = (
+        top_rows(marked, ["bit", "bits"], preference, k + 1)
+        .groupBy("bit")
+        .agg(F.collect_list("item").alias("other"))
+    )
+    unpaired = marked.join(F.broadcast(stand_ins), "bit").select(
         "item", "other", F.array_repeat(F.lit(0).cast("bigint"), F.size("other")).alias("together")
     )
     paired = _partial_sums(segments, _GROUPS_AS_BITS, both_orders=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import elapsed_over, slot_start
 from tillroll.operators.clients import of_clients
+from tillroll.workspace import checkpoint
 
 FOLLOW_UP = dt.timedelta(hours=168)
 
@@ -26,7 +27,7 @@ def first_followers(
     ticket = F.struct("loaded_at", "seq", "ticket_id").alias("ticket")
     loaded = of_clients(arrivals, requests).select("client", F.col("loaded_at").alias("at"), ticket)
     asked = requests.select("client", F.col("requested_at").alias("at"), F.lit(True).alias("asked"))
-    timeline = (
+    timeline = checkpoint(
         loaded.unionByName(asked.where("client IS NOT NULL"), allowMissingColumns=True)
         .groupBy("client", "at")
         .agg(F.min("ticket").alias("ticket"), F.max("asked").alias("asked"))

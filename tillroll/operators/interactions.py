@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
 from tillroll.operators.catalog import assign_item_ids, ids_by_name
+from tillroll.operators.joins import look_up
 from tillroll.workspace import checkpoint, stage
 
 
@@ -20,7 +21,8 @@ def encode_items(merged: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Products that the catalog lacks are left out.
     """
-    return merged.join(ids_by_name(catalog), "name").select("client", "item_id", "units", "amount")
+    encoded = look_up(merged, ids_by_name(catalog), "name")
+    return encoded.select("client", "item_id", "units", "amount")
 
 
 def interactions(encoded: DataFrame) -> DataFrame:
@@ -76,12 +78,12 @@ def input_profile(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     client, item_id = F.col("client"), F.col("item_id")
     good = F.sum(F.when(client.isNotNull(), F.col("lines")))
     bad = F.max(F.when(client.isNull() & item_id.isNull(), F.col("lines")))
-    return sides.join(catalog.select("item_id", "name"), "item_id", "left").agg(
+    unnamed = sides.where(item_id.isNotNull()).join(catalog, "item_id", "left_anti")
+    return sides.agg(
         F.coalesce(good, F.lit(0)).alias("good_lines"),
         F.coalesce(bad, F.lit(0)).alias("bad_lines"),
         *_range_of("client"),
         *_range_of("item_id"),
         F.count(client).alias("client_count"),
         F.count(item_id).alias("product_count"),
-        F.count_if(item_id.isNotNull() & F.col("name").isNull()).alias("unnamed_products"),
-    )
+    ).withColumn("unnamed_products", unnamed.agg(F.count("*")).scalar())

@@ -1,15 +1,30 @@
-"""Joins on keys where null is a value of its own, such as the mall."""
+"""Joins for keys that are very unevenly used, and for keys where null is a value of its own."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.workspace import stage
 
-def join_with_nulls(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Like ``left.join(right, keys, how)``, except that a null key matches a null key."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+Keys = str | Sequence[str]
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Like ``left.join(right, on, how)``, except that a null key matches a null key.
+
+    Such a join never shares its shuffles with an aggregation before or after it. That leaves
+    adaptive execution free to split a hot key over many tasks, which sharing would rule out.
+    """
+    renamed = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def look_up(facts: DataFrame, keyed: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join a large table, in which one key may have a large share of the rows, to a derived one.
+
+    ``keyed`` is stored first, so that Spark knows its true size. Under the session's threshold it
+    is broadcast and ``facts`` is not shuffled at all; above it, hot keys are split.
+    """
+    return join_with_nulls(facts, stage(keyed, "lookup"), on, how)

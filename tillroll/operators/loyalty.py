@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, money_sum
 from tillroll.operators.histograms import lower_median, with_cumulative_count
+from tillroll.operators.joins import look_up
 from tillroll.operators.ordering import running_totals
 from tillroll.workspace import checkpoint
 
@@ -117,7 +118,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
     pair, day = ["client", "name"], ["client", "name", "purchase_date"]
     returned = lines.where("units < 0").select(*pair).distinct()
     net = checkpoint(
-        lines.join(returned, pair, "left_semi")
+        look_up(lines, returned, pair, "left_semi")
         .groupBy(*day, "ticket_id")
         .agg(F.sum("units").alias("units"))
     )

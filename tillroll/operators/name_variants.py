@@ -12,45 +12,57 @@ MIN_FOLDED_LENGTH = 8
 
 
 def product_name_variants(lines: DataFrame, min_length: int = MIN_FOLDED_LENGTH) -> DataFrame:
-    """All pairs of names whose folded forms are at most one edit apart, with their line counts.
-
-    Two texts are one substitution apart if they agree without the same position, and one insertion
-    apart if one is the other without some position. Each name is therefore keyed by itself and by
-    all its one-character deletions, and only names with a common key meet. Keys are hashed, so a
-    long name costs one narrow row per character; the edit distance then confirms each pair.
-    """
+    """All pairs of names whose folded forms are at most one edit apart, with their lines."""
     names = checkpoint(
         lines.groupBy("name")
-        .agg(F.count("*").alias("lines"))
-        .withColumn("folded", folded_name(F.col("name")))
+        .agg(F.struct("name", F.count("*").alias("lines")).alias("entry"))
+        .select(folded_name(F.col("name")).alias("folded"), "entry")
         .where(F.length("folded") >= min_length)
-        .repartition(parallelism(lines.sparkSession), "folded")
-        .withColumn("id", F.monotonically_increasing_id())
     )
-    # Position 0 stands for the name with nothing deleted.
-    positions = names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("folded"))))
-    key = F.xxhash64(_without(F.col("folded"), F.col("position"))).alias("key")
-    keys = stage(positions.select("id", "position", key), "name-keys")
-    others = keys.withColumnRenamed("id", "other")
-
-    same_length = keys.join(others, ["position", "key"]).where("id < other")
-    whole = others.where("position = 0").drop("position")
-    one_longer = keys.where("position > 0").join(whole, "key")
-    pairs = same_length.unionByName(one_longer).select("id", "other").distinct()
-
-    entry = F.struct("name", "lines", "folded")
-    first, second = F.least("one", "two"), F.greatest("one", "two")
+    first, second = F.least("entry", "other_entry"), F.greatest("entry", "other_entry")
     return (
-        pairs.join(names.select("id", entry.alias("one")), "id")
-        .join(names.select(F.col("id").alias("other"), entry.alias("two")), "other")
+        _close_forms(names.groupBy("folded").count())
+        .join(names, "folded")
+        .join(names.toDF("other", "other_entry"), "other")
+        .where("distance = 1 OR entry < other_entry")
         .select(
             first["name"].alias("name_a"),
             second["name"].alias("name_b"),
-            F.levenshtein("one.folded", "two.folded", 1).alias("distance"),
+            "distance",
             first["lines"].alias("lines_a"),
             second["lines"].alias("lines_b"),
         )
-        .where("distance >= 0")
+    )
+
+
+def _close_forms(forms: DataFrame) -> DataFrame:
+    """Each two ``folded`` forms at ``distance`` 1, and at 0 each form that several names have.
+
+    Two texts are one substitution apart if they agree without the same position, and one insertion
+    apart if one is the other without some position. Each form is therefore keyed by itself and by
+    all its one-character deletions, and only forms with a common key meet. Keys are hashed, so a
+    long name costs one narrow row per character; the edit distance then confirms each pair.
+    """
+    spread = forms.repartition(parallelism(forms.sparkSession), "folded")
+    forms = checkpoint(spread.withColumn("id", F.monotonically_increasing_id()))
+    # Position 0 stands for the form with nothing deleted.
+    positions = forms.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("folded"))))
+    key = F.xxhash64(_without(F.col("folded"), F.col("position"))).alias("key")
+    keys = stage(positions.select("id", "position", key), "name-keys")
+    others = keys.withColumnRenamed("id", "other_id")
+
+    same_length = keys.join(others, ["position", "key"]).where("id < other_id")
+    whole = others.where("position = 0").drop("position")
+    one_longer = keys.where("position > 0").join(whole, "key")
+    return (
+        same_length.unionByName(one_longer)
+        .select("id", "other_id")
+        .distinct()
+        .join(forms, "id")
+        .join(forms.selectExpr("id AS other_id", "folded AS other"), "other_id")
+        .select("folded", "other", F.levenshtein("folded", "other", 1).alias("distance"))
+        .where("distance = 1")
+        .union(forms.where("count > 1").selectExpr("folded", "folded AS other", "0"))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import AMOUNT, rounded_price
 from tillroll.operators.histograms import lower_median, with_cumulative_count
+from tillroll.operators.joins import look_up
 
 
 def _with_price(lines: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def price_outliers(lines: DataFrame, factor: int = 3, min_lines: int = 3) -> Dat
     )
     price, median = F.col("price"), F.col("median_price")
     return (
-        priced.join(medians, "name")
+        look_up(priced, medians, "name")
         .where((price > median * factor) | (price * factor < median))
         .select("client", "ticket_id", "name", "purchase_date", "price", "median_price")
     )

@@ -28,8 +28,9 @@ def top_rows(frame: DataFrame, group: Sequence[str], order: Order, k: int = TOP)
     not end up in one task.
     """
     check_top(k)
-    ranked = frame.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    first = frame.withColumn("rank", place).where(F.col("rank") <= k)
+    return first.withColumn("rank", F.col("rank").cast("bigint"))
 
 
 def top_scores(scores: DataFrame, k: int = TOP) -> DataFrame:

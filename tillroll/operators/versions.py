@@ -7,7 +7,7 @@ from tillroll.operators.ranking import top_rows
 
 
 def without_copies(tickets: DataFrame) -> DataFrame:
-    """One row per ``seq``, which undoes retries. On a stream this remembers every ``seq``."""
+    """One row per ``seq``, which undoes retries."""
     return tickets.dropDuplicates(["seq"])
 
 

@@ -32,7 +32,7 @@ def publish_sales_report(totals: DataFrame, output: str, k: int = TOP) -> DataFr
 
 
 def report_window(tickets: DataFrame, output: str, end: Day, days: int, k: int = TOP) -> DataFrame:
-    """Publish the sales report of the ``days`` days ending on ``end``, with ``k`` ranks per list."""
+    """Publish the sales report of the ``days`` days ending on ``end``, with ``k`` ranks."""
     window = DayWindow.ending(end, days)
     check_top(k)
     totals = ranking_totals(purchase_lines(trailing_window(tickets, window)))

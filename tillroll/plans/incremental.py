@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators.catalog import average_price, ids_by_name, new_entries
 from tillroll.operators.cleaning import dated_tickets, undated_tickets
+from tillroll.operators.joins import look_up
 from tillroll.operators.lines import purchase_lines
 from tillroll.operators.sales import daily_product_totals
 from tillroll.operators.versions import newer_versions, without_copies
@@ -108,7 +109,7 @@ class StoredCounts:
         if self.table.has_merged(run):
             return
         key = ["client", "item_id", "ticket_id"]
-        lines = purchase_lines(tickets).join(ids_by_name(catalog), "name", "left")
+        lines = look_up(purchase_lines(tickets), ids_by_name(catalog), "name", "left")
         unlisted = lines.where("item_id IS NULL").groupBy("name").agg(F.count("*").alias("lines"))
         fresh = lines.select(*key).dropna().distinct().join(self.ledger.read(), key, "left_anti")
         concurrently(

@@ -21,8 +21,10 @@ def restore_files(archive: DataFrame) -> str:
     Every path holds the file's id and name; :func:`with_file_id` reads the id back.
     """
     folder = new_folder(archive.sparkSession, "files")
-    safe_name = F.right(F.regexp_replace("file_name", r"[^\w-]", "_"), F.lit(100))
-    entries = archive.select(F.concat_ws("_", "file_id", safe_name).alias("entry"), "body")
+    safe_name = F.right(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(100))
+    # The ending keeps readers from taking a name such as export.gz for a compressed file.
+    entry = F.format_string("%d_%s.txt", "file_id", safe_name).alias("entry")
+    entries = archive.select(entry, "body")
     if folder.startswith(_MOUNTED):
         # On a mounted folder Hadoop starts a process to set the permissions of every file, which
         # takes far longer than writing a small one.

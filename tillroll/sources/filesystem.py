@@ -1,9 +1,11 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path, under the session's configuration."""
     context = spark.sparkContext
     hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
@@ -11,19 +13,25 @@ def _resolve(spark: SparkSession, path: str):
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     if not system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
 
+def exists(spark: SparkSession, file: str) -> bool:
+    """Whether a file or folder exists."""
+    system, path = resolve(spark, file)
+    return system.exists(path)
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file. Fails if it exists, which exposes a second writer."""
-    system, path = _resolve(spark, file)
+    system, path = resolve(spark, file)
     system.create(path, False).close()
 
 
 def set_modified(spark: SparkSession, file: str, epoch_millis: int) -> None:
     """Set the modification time of a file."""
-    system, path = _resolve(spark, file)
+    system, path = resolve(spark, file)
     system.setTimes(path, epoch_millis, -1)

@@ -18,7 +18,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`read_lines`, with a ``position`` that sorts by file name, then place in the file."""
+    """As :func:`read_lines`, with a ``position`` that sorts by file and place in the file."""
     position = F.struct("file", "block", F.monotonically_increasing_id().alias("serial"))
     return _scan(spark, folder).select("file", position.alias("position"), "line")
 

@@ -29,17 +29,21 @@ class _VersionedTable:
         markers = filesystem.list_names(self.spark, f"{self.folder}/_commits")
         return [int(name.removeprefix(f"{kind}-")) for name in markers if name.startswith(kind)]
 
+    def _marker(self, kind: str, version: int) -> str:
+        return f"{self.folder}/_commits/{_version_name(kind, version)}"
+
+    def _data(self, kind: str, version: int) -> str:
+        return f"{self.folder}/{_version_name(kind, version)}"
+
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
-        if version not in self._committed(kind):
-            name = _version_name(kind, version)
-            rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
-            filesystem.create_marker(self.spark, f"{self.folder}/_commits/{name}")
+        if not filesystem.exists(self.spark, self._marker(kind, version)):
+            rows.write.mode("overwrite").parquet(self._data(kind, version))
+            filesystem.create_marker(self.spark, self._marker(kind, version))
 
     def _scan(self, kind: str, versions: Sequence[int], schema: str) -> DataFrame:
-        paths = [f"{self.folder}/{_version_name(kind, version)}" for version in versions]
-        if not paths:
+        if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(self._data(kind, v) for v in versions))
 
 
 def _version_name(kind: str, version: int) -> str:
@@ -89,7 +93,7 @@ class KeyedTable(_VersionedTable):
 
     def has_merged(self, version: int) -> bool:
         """Whether the merge with this number has finished."""
-        return version in self._committed(_CHANGES)
+        return filesystem.exists(self.spark, self._marker(_CHANGES, version))
 
     def merge(self, version: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows`` or ``clear`` by those in ``rows``.
@@ -139,7 +143,7 @@ class KeyedTable(_VersionedTable):
         base = max(snapshot, default=0)
         old = [(_SNAPSHOT, version) for version in self._committed(_SNAPSHOT) if version < base]
         old += [(_CHANGES, version) for version in self._committed(_CHANGES) if version <= base]
-        return [f"{self.folder}/{_version_name(kind, version)}" for kind, version in old]
+        return [self._data(kind, version) for kind, version in old]
 
     def _commit_changes(self, version: int, changes: DataFrame) -> None:
         if self.has_merged(version):

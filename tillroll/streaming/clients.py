@@ -5,13 +5,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import elapsed_over
+from tillroll.functions.dates import elapsed_over, shifted
 from tillroll.operators import visits
 from tillroll.operators.cleaning import drop_anonymous_tickets
 from tillroll.operators.follow_up import FOLLOW_UP, first_followers
 from tillroll.operators.visits import MAX_DELAY, VISIT_GAP, VISITOR
 from tillroll.sources.stored_tables import AppendTable, KeyedTable
-from tillroll.streaming.runner import StreamJob, without_recent_copies
+from tillroll.streaming.retries import without_recent_retries
+from tillroll.streaming.runner import StreamJob
 from tillroll.workspace import checkpoint
 
 
@@ -42,7 +43,7 @@ class ClientVisits(StreamJob):
     def transform(self, tickets: DataFrame) -> DataFrame:
         sales = visits.timed_sales(tickets.dropna(subset=list(VISITOR)), self.max_delay)
         counted = sales.where("reason IS NULL")
-        return without_recent_copies(counted.drop("reason", "date_raw", "ticket_id"))
+        return without_recent_retries(counted.drop("reason", "date_raw", "ticket_id"))
 
     def store(self, batch: DataFrame, version: int) -> None:
         spans = batch.groupBy(*VISITOR).agg(
@@ -92,11 +93,12 @@ class RequestFollowUp(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         self.arrivals.append(version, batch.where("request_id IS NULL"))
 
-        first_loaded = batch.agg(F.min("loaded_at")).scalar()
+        # Plain bounds on the stored columns let the scans skip rows that are too old to matter.
+        horizon = batch.agg(shifted(F.min("loaded_at"), -self.within)).scalar()
         first_event = batch.agg(F.min(F.coalesce("loaded_at", "requested_at"))).scalar()
         still_open = (
             self.outcomes.read(before=version)
-            .where(~elapsed_over(F.col("requested_at"), first_loaded, self.within))
+            .where(F.col("requested_at") >= horizon)
             .withColumnRenamed("follower", "stored")
         )
         new = batch.where("request_id IS NOT NULL").select(

@@ -7,10 +7,10 @@ from tillroll import schemas
 from tillroll.functions.money import ticket_amount
 from tillroll.operators import cleaning
 from tillroll.operators.lines import purchase_lines
-from tillroll.operators.versions import without_copies
 from tillroll.session import concurrently
 from tillroll.sources import dump
 from tillroll.sources.stored_tables import AppendTable, KeyedTable
+from tillroll.streaming.retries import without_retries
 from tillroll.streaming.runner import Feed, StreamJob
 
 
@@ -87,7 +87,7 @@ class LatestTickets(StreamJob):
             ticket_amount(F.col("items")).alias("amount"),
         )
         return (
-            without_copies(tickets.select("ticket_id", "seq", summary.alias("summary")))
+            without_retries(tickets.select("ticket_id", "seq", summary.alias("summary")))
             .groupBy("ticket_id")
             .agg(F.max_by("summary", "seq").alias("latest"), F.count("*").alias("versions"))
             .select("ticket_id", "latest.*", "versions")

@@ -4,6 +4,7 @@ import math
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.sources import filesystem
 from tillroll.sources.archive import restore_files
@@ -22,7 +23,10 @@ def replay_rows(table: DataFrame, order: str, batches: int) -> DataFrame:
     spark = table.sparkSession
     folder = new_folder(spark, "feed")
     files_per_batch = math.ceil(table.count() / batches / _ROWS_PER_FILE) or 1
-    table.repartitionByRange(batches * files_per_batch, order).write.parquet(folder)
+    # The serial number lets a crowd of rows with the same time be cut into several files.
+    numbered = table.withColumn("_serial", F.monotonically_increasing_id())
+    ranges = numbered.repartitionByRange(batches * files_per_batch, order, "_serial")
+    ranges.drop("_serial").write.parquet(folder)
 
     files = [name for name in filesystem.list_names(spark, folder) if name.startswith("part-")]
     files.sort(key=lambda name: int(name.split("-")[1]))

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their sources, and the way micro-batches reach stored tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.session import default_settings
-from tillroll.workspace import save
+from tillroll.workspace import save, short_lived_stages
 
 # State that remembers every ticket outgrows the heap, so it is kept in RocksDB.
 _STATE_DEFAULTS = {
@@ -18,12 +19,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A stream copies the session's settings as it starts, so only one may borrow them at a time.
+_STARTING = threading.Lock()
+
 # Spark ignores files a week older than the newest, and a copied file may keep its old time.
 _EVER = "36500d"
 
-# How far out of order of arrival a feed may be that is said to be in that order.
-ARRIVAL_SLACK = "48 hours"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,14 +42,6 @@ class Feed:
         return self.reader(spark).schema(schema).parquet(self.folder)
 
 
-def without_recent_copies(tickets: DataFrame) -> DataFrame:
-    """Undo retries in a stream that is in order of arrival, with bounded state.
-
-    A retry repeats the arrival time, so what lies more than ``ARRIVAL_SLACK`` back is forgotten.
-    """
-    return tickets.withWatermark("loaded_at", ARRIVAL_SLACK).dropDuplicates(["seq", "loaded_at"])
-
-
 class StreamJob(ABC):
     """A stream that feeds stored tables under ``folder``, exactly once.
 
@@ -93,7 +86,7 @@ class StreamJob(ABC):
         if context.master.startswith("local"):
             # State partitions are never merged, and one machine has no use for Spark's 200.
             defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with default_settings(self.spark, defaults):
+        with _STARTING, default_settings(self.spark, defaults):
             return writer.start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
@@ -110,4 +103,5 @@ class StreamJob(ABC):
         # also leaves the stream's own session, in which adaptive execution is switched off.
         landing = f"{self.folder}/landing"
         schema = save(self.prepare(batch), landing).schema
-        self.store(self.spark.read.schema(schema).parquet(landing), batch_id + 1)
+        with short_lived_stages(self.spark):
+            self.store(self.spark.read.schema(schema).parquet(landing), batch_id + 1)

@@ -12,12 +12,12 @@ from tillroll.operators.cleaning import dated_tickets, drop_auxiliary_fields
 from tillroll.operators.lines import purchase_lines
 from tillroll.operators.ranking import TOP
 from tillroll.operators.sales import daily_product_totals
-from tillroll.operators.versions import without_copies
 from tillroll.operators.visits import MAX_DELAY, timed_sales
 from tillroll.operators.windows import trailing_windows, window_rankings
 from tillroll.session import concurrently
 from tillroll.sources.stored_tables import AppendTable, KeyedTable
-from tillroll.streaming.runner import StreamJob, without_recent_copies
+from tillroll.streaming.retries import without_recent_retries, without_retries
+from tillroll.streaming.runner import StreamJob
 from tillroll.workspace import checkpoint
 
 
@@ -37,7 +37,7 @@ class ItemStats(StreamJob):
     def transform(self, tickets: DataFrame) -> DataFrame:
         tickets = drop_auxiliary_fields(tickets).select("seq", "client", "ticket_id", "items")
         price = rounded_price(F.col("amount"), F.col("units"), places=6).alias("price")
-        sales = purchase_lines(without_copies(tickets)).select("name", "units", "amount", price)
+        sales = purchase_lines(without_retries(tickets)).select("name", "units", "amount", price)
         # Streams have no distinct count. A product's first line on a ticket adds a row of its own.
         firsts = purchase_lines(tickets).select("client", "ticket_id", "name").distinct()
         return (
@@ -84,7 +84,7 @@ class HourlyTakings(StreamJob):
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", schema)
 
     def transform(self, tickets: DataFrame) -> DataFrame:
-        return without_recent_copies(timed_sales(tickets, self.max_delay))
+        return without_recent_retries(timed_sales(tickets, self.max_delay))
 
     def store(self, batch: DataFrame, version: int) -> None:
         hour = slot_start(F.col("sold_at"), dt.timedelta(hours=1)).alias("hour_start")
@@ -131,7 +131,7 @@ class TrailingTopProducts(StreamJob):
 
     def transform(self, tickets: DataFrame) -> DataFrame:
         tickets = drop_auxiliary_fields(tickets).select("seq", "client", "date_raw", "items")
-        return daily_product_totals(purchase_lines(dated_tickets(without_copies(tickets))))
+        return daily_product_totals(purchase_lines(dated_tickets(without_retries(tickets))))
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.daily.merge(version, batch)

@@ -11,6 +11,7 @@ from tillroll.models.training import train_model
 from tillroll.models.updating import fold_in
 from tillroll.operators.catalog import ids_by_name, new_entries
 from tillroll.operators.clients import clients_of, of_clients
+from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import TOP
 from tillroll.sources.stored_tables import AppendTable, KeyedTable
 from tillroll.streaming.counts import InteractionCounts
@@ -43,7 +44,7 @@ class ServeRequests(StreamJob):
         known = checkpoint(of_clients(self.model.clients, batch))
         suggestions = recommend(replace(self.model, clients=known), self.catalog, self.k)
         statuses = known.select("client", F.lit("ok").alias("status"))
-        answers = batch.join(statuses.join(suggestions, "client", "left"), "client", "left")
+        answers = look_up(batch, statuses.join(suggestions, "client", "left"), "client", "left")
         self.answers.append(version, answers.fillna({"status": "unknown_client", "rank": 0}))
 
     def read(self) -> DataFrame:
@@ -114,7 +115,7 @@ class ModelRefresh(InteractionCounts):
 
         refit = version % self.refit_every == 0
         counts = self.counts.read() if refit else of_clients(self.counts.read(), changed)
-        counts = checkpoint(counts.join(ids_by_name(catalog), "name").drop("name"))
+        counts = checkpoint(look_up(counts, ids_by_name(catalog), "name").drop("name"))
         if not self.vectors.has_merged(version):
             solved = train_model(counts, self.settings) if refit else fold_in(old, counts)
             own_keys = clients_of(changed).selectExpr("'client' AS side", "client AS id")

@@ -6,11 +6,18 @@ lineage, and unlike executor memory or disk it is still there after an executor
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -52,4 +59,23 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     Prefer this to :func:`checkpoint` when readers need few of the columns or rows, or when a
     later join should be planned from the true size.
     """
-    return save(frame, new_folder(frame.sparkSession, label))
+    folder = new_folder(frame.sparkSession, label)
+    _staged.get([]).append(folder)
+    return save(frame, folder)
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that :func:`stage` made in it, and nothing else.
+
+    A job that runs for months would otherwise fill the shared folder batch by batch.
+    """
+    made_here: list[str] = []
+    outer = _staged.set(made_here)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for folder in made_here:
+            system, path = filesystem.resolve(spark, folder)
+            system.delete(path, True)
