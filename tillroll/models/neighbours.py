@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -56,11 +57,9 @@ def similar_clients(
 
 def _search(points: DataFrame, k: int, probes: int, size: TileSize) -> DataFrame:
     """For the first client of each vector, its ``k`` ``nearest`` points in each tile it visits."""
-    spark, count = points.sparkSession, points.count()
-    cells = max(1, min(count // _MIN_CELL, math.isqrt(count * probes), MAX_LANDMARKS))
-    is_seeker = F.col("rank") == 1
-    drawn = points.where(is_seeker).orderBy(F.xxhash64("client")).limit(cells).toArrow()
-    landmarks = spark.sparkContext.broadcast(as_matrix(drawn["features"]))
+    spark, is_seeker = points.sparkSession, F.col("rank") == 1
+    landmarks = spark.sparkContext.broadcast(_draw_landmarks(points.where(is_seeker), probes))
+    cells = len(landmarks.value) or 1
 
     vectors = points.select("client", F.col("features").cast("array<double>"), "rank")
     filed = checkpoint(
@@ -100,6 +99,14 @@ def _search(points: DataFrame, k: int, probes: int, size: TileSize) -> DataFrame
     )
 
 
+def _draw_landmarks(vectors: DataFrame, probes: int) -> np.ndarray:
+    """As many of the vectors as make choosing cells about as much work as searching them."""
+    count = max(vectors.count(), 1)
+    wanted = max(1, min(count // _MIN_CELL, math.isqrt(count * probes), MAX_LANDMARKS))
+    plenty = vectors.sample(min(1.0, (2 * wanted + _MIN_CELL) / count), seed=0)
+    return as_matrix(plenty.orderBy(F.xxhash64("client")).limit(wanted).toArrow()["features"])
+
+
 def _nearest_cells(
     batches: Iterator[pa.RecordBatch], landmarks: Broadcast, probes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ def score_products(model: FactorModel, size: TileSize = _FULL_OUTPUT) -> DataFra
     :func:`best_products` does far less work.
     """
     clients, products = _vectors(model.clients, "client"), _vectors(model.products, "item_id")
-    grid = Grid.covering(clients.count(), products.count(), size)
+    grid = Grid.for_tables(clients, products, size)
     return grid.apply(
         grid.spread_left(clients, "id"),
         grid.spread_right(products, "id"),
@@ -137,11 +137,12 @@ def _best_matches(
     """Take the best ``k`` in each tile, and the best of those where a row spans several tiles."""
     check_top(k)
     seekers, candidates = _vectors(seekers, own), _vectors(candidates, other)
-    grid = Grid.covering(seekers.count(), candidates.count(), size)
+    grid = Grid.for_tables(seekers, candidates, size)
     left = grid.spread_left(seekers, "id").withColumn("skip", F.lit(None).cast("bigint"))
     if excluded is not None:
         skips = excluded.selectExpr(f"bigint({own}) AS id", f"bigint({other}) AS skip")
-        left = left.unionByName(grid.place(skips, "id", "skip"), allowMissingColumns=True)
+        # Empty vectors, because Spark is very slow to hand a run of null ones to Arrow.
+        left = left.unionByName(grid.place(skips, "id", "skip").withColumn("features", F.array()))
     best = grid.apply(
         left,
         grid.spread_right(candidates, "id"),

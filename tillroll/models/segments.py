@@ -1,6 +1,7 @@
 """Taste segments: k-means over the clients' vectors."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 
 from tillroll.models.factors import FactorModel
 from tillroll.operators.ordering import number_rows
+from tillroll.session import concurrently
 from tillroll.workspace import checkpoint
 
 _MAX_ITERATIONS = 30
 
+# K-means can settle with two tastes in one segment, so the best of a few starts is taken.
+_STARTS = 3
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -60,15 +65,17 @@ def _cluster(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
         return vectors.withColumn("cluster", F.col("first_client"))
 
     points = vectors.withColumn("point", array_to_vector("features"))
-    kmeans = KMeans(
+    estimator = KMeans(
         featuresCol="point",
         weightCol="clients",
         predictionCol="cluster",
         k=clusters,
         maxIter=_MAX_ITERATIONS,
         tol=1e-9,
-        seed=seed,
-    ).fit(points)
+    )
+    starts = (partial(estimator.fit, points, {estimator.seed: seed + n}) for n in range(_STARTS))
+    fits = concurrently(vectors.sparkSession, *starts)
+    kmeans = min(fits, key=lambda fit: fit.summary.trainingCost)
     clustered = kmeans.transform(points).drop("point")
     unused = clusters - sum(size > 0 for size in kmeans.summary.clusterSizes)
     return _split_off(clustered, unused, clusters) if unused else clustered

@@ -187,11 +187,12 @@ def _each_extension(reduced: DataFrame) -> DataFrame:
 
 def _narrow(extensions: DataFrame, partners: DataFrame) -> DataFrame:
     """Keep of each basket the later products that form a frequent pair with the one just added."""
-    rest = F.array_intersect("rest", "partners").alias("rest")
+    # The result follows the order of the first array, and only the short second one is hashed.
+    rest = F.array_intersect("partners", "rest").alias("rest")
     narrowed = extensions.join(partners, "item").select("members", rest, "baskets")
     return narrowed.where(F.size("rest") > 0)
 
 
 def _merge_alike(reduced: DataFrame) -> DataFrame:
-    alike = reduced.groupBy("members", F.sort_array("rest").alias("rest"))
+    alike = reduced.groupBy("members", "rest")
     return stage(alike.agg(F.sum("baskets").alias("baskets")), "reduced")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_with_nulls, look_up
+from tillroll.operators.joins import join_with_nulls
 from tillroll.workspace import checkpoint, stage
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -29,14 +29,14 @@ def _lowest_neighbour(edges: DataFrame, of: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to its lowest one."""
-    joined = look_up(edges, _lowest_neighbour(edges, "low"), "low", "left")
+    joined = join_with_nulls(edges, _lowest_neighbour(edges, "low"), "low", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its lower neighbours, to its lowest one."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = look_up(edges, _lowest_neighbour(edges, "high"), "high")
+    joined = join_with_nulls(edges, _lowest_neighbour(edges, "high"), "high")
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -17,8 +17,9 @@ def product_name_variants(lines: DataFrame, min_length: int = MIN_FOLDED_LENGTH)
         lines.groupBy("name")
         .agg(F.struct("name", F.count("*").alias("lines")).alias("entry"))
         .select(folded_name(F.col("name")).alias("folded"), "entry")
-        .where(F.length("folded") >= min_length)
     )
+    # Any earlier, this filter would be pushed down and fold the name of every line.
+    names = names.where(F.length("folded") >= min_length)
     first, second = F.least("entry", "other_entry"), F.greatest("entry", "other_entry")
     return (
         _close_forms(names.groupBy("folded").count())

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillroll.session import parallelism
+from tillroll.session import concurrently, parallelism
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -44,6 +44,11 @@ class Grid:
         left_block = max(1, min(size.cells // right_block, size.rows))
         return cls(math.ceil(left_rows / left_block) or 1, math.ceil(right_rows / right_block) or 1)
 
+    @classmethod
+    def for_tables(cls, left: DataFrame, right: DataFrame, size: TileSize) -> "Grid":
+        """The grid that covers two tables, which are counted for it."""
+        return cls.covering(*concurrently(left.sparkSession, left.count, right.count), size)
+
     def spread_left(self, frame: DataFrame, *key: str) -> DataFrame:
         """Send each row of the left table to all tiles of its block."""
         own = _block(key, self.left_blocks)

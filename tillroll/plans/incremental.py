@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.catalog import average_price, ids_by_name, new_entries
-from tillroll.operators.cleaning import dated_tickets, undated_tickets
+from tillroll.operators.cleaning import dated_tickets, drop_auxiliary_fields, undated_tickets
 from tillroll.operators.joins import look_up
 from tillroll.operators.lines import purchase_lines
 from tillroll.operators.sales import daily_product_totals
@@ -21,7 +21,7 @@ from tillroll.operators.versions import newer_versions, without_copies
 from tillroll.plans.exports import export_tables
 from tillroll.session import concurrently
 from tillroll.sources.stored_tables import AppendTable, KeyedTable
-from tillroll.workspace import checkpoint, save, stage
+from tillroll.workspace import checkpoint, save
 
 
 class PurchaseHistory:
@@ -43,7 +43,7 @@ class PurchaseHistory:
     def merge(self, tickets: DataFrame) -> None:
         """Apply new, resent, revised and voided tickets. Those without a day are quarantined."""
         run = (self.table.latest_version() or 0) + 1
-        versions = checkpoint(newer_versions(tickets, self.table.read()))
+        versions = checkpoint(newer_versions(drop_auxiliary_fields(tickets), self.table.read()))
         save(undated_tickets(versions), f"{self.folder}/undated_tickets/run={run}")
         lines = purchase_lines(dated_tickets(versions)).select(*schemas.LINE_COLUMNS)
         applied = versions.select("ticket_id", "seq")
@@ -160,13 +160,9 @@ class DailyTotals:
         if self.table.has_merged(run):
             return
         undated = without_copies(undated_tickets(tickets))
-        totals = daily_product_totals(purchase_lines(without_copies(dated_tickets(tickets))))
-        increments, _ = concurrently(
-            tickets.sparkSession,
-            lambda: stage(totals, "increments"),
-            lambda: save(undated, f"{self.folder}/undated_tickets/run={run}"),
-        )
-        self.table.add(run, increments)
+        dated = without_copies(dated_tickets(drop_auxiliary_fields(tickets)))
+        save(undated, f"{self.folder}/undated_tickets/run={run}")
+        self.table.add(run, daily_product_totals(purchase_lines(dated)))
 
     def read(self) -> DataFrame:
         """The current totals."""
@@ -177,6 +173,7 @@ def merge_delivery(tickets: DataFrame, folder: str, run: int) -> None:
     """Merge one delivery into all four tables, each in its own folder under ``folder``.
 
     The catalog goes before the counts, so that new products are counted under their new ids.
+    Deliveries must be cut by arrival time, or the daily totals would count a retry twice.
     """
     spark = tickets.sparkSession
     catalog = StoredCatalog(spark, f"{folder}/catalog")

@@ -92,16 +92,20 @@ def assemble_documents(fragments: DataFrame, item_fields: ItemFields = ITEM_FIEL
     """
     files = fragments.groupBy("file").agg(
         F.min(F.struct("block", "serial", "brace_added")).alias("first"),
-        F.bool_and("opens").alias("all_open"),
+        F.bool_and("opens").alias("opens"),
     )
-    if files.where("first.brace_added OR NOT all_open").isEmpty():
-        return _number_documents(fragments).select(*_DOCUMENT_COLUMNS)
-
-    # What precedes a file's first cut never lost a brace, so it opens nothing if it needed one.
-    lead_ins = stage(files.where("first.brace_added").select("first.serial"), "lead-ins")
-    numbered = _number_documents(fragments.join(lead_ins, "serial", "left_anti"))
-
-    # An unindented line such as {"name": ...} opens nothing either, yet the scan has cut there.
+    has_lead_in, all_open = files.agg(F.bool_or("first.brace_added"), F.bool_and("opens")).first()
+    if has_lead_in:
+        # What precedes a file's first cut never lost a brace, so it opens nothing if it needed one.
+        lead_ins = files.where("first.brace_added").select("first.serial")
+        fragments = fragments.join(stage(lead_ins, "lead-ins"), "serial", "left_anti")
+        all_open = fragments.where(~F.col("opens")).isEmpty()
+    numbered = _number_documents(fragments)
+    return numbered.select(*_DOCUMENT_COLUMNS) if all_open else _mend(numbered, item_fields)
+
+
+def _mend(numbered: DataFrame, item_fields: ItemFields) -> DataFrame:
+    """Undo the cuts at unindented lines such as ``{"name": ...}``, which open nothing."""
     whole = F.col("opens") & F.col("closed")
     unclosed = numbered.where(F.col("opens") & ~F.col("closed")).select("file", "doc_no")
     parts = F.array_sort(F.collect_list(F.struct("serial", "text")))

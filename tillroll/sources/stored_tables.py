@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import join_with_nulls
 from tillroll.sources import filesystem
+from tillroll.workspace import stage
 
 _ROWS, _CHANGES, _SNAPSHOT = "rows", "changes", "snapshot"
 
@@ -109,21 +110,33 @@ class KeyedTable(_VersionedTable):
     def add(self, version: int, increments: DataFrame, delete_if: Column | None = None) -> None:
         """Merge by adding ``increments`` to the stored value of every column outside the key.
 
-        A key whose sums satisfy ``delete_if`` is deleted. ``increments`` is read twice.
+        A key whose sums satisfy ``delete_if`` is deleted.
         """
-        stored = join_with_nulls(self.read(before=version), increments, self.key, "left_semi")
+        increments = stage(increments, "increments")
+        stored = self.read(before=version, keys=increments)
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.key]
         totals = stored.unionByName(increments).groupBy(*self.key).agg(*sums)
         deleted = F.lit(False) if delete_if is None else delete_if
         self._commit_changes(version, totals.withColumn("_deleted", deleted))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood ``before`` a version.
+
+        ``keys`` narrows them by whichever key columns it has. That happens at the scan, so looking
+        up a small batch does not shuffle a large table.
+        """
+
+        def wanted(stored: DataFrame) -> DataFrame:
+            if keys is None:
+                return stored
+            shared = [column for column in self.key if column in keys.columns]
+            return join_with_nulls(stored, keys, shared, "left_semi")
+
         snapshot, later = self._layers(before)
-        rows = self._scan(_SNAPSHOT, snapshot, self.schema)
+        rows = wanted(self._scan(_SNAPSHOT, snapshot, self.schema))
         if not later:
             return rows
-        changes = self._scan(_CHANGES, later, self._change_schema)
+        changes = wanted(self._scan(_CHANGES, later, self._change_schema))
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
         if len(later) > 1:
             changes = join_with_nulls(changes, newest, [*self.key, "_version"], "left_semi")

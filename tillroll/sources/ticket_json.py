@@ -49,13 +49,13 @@ def read_ticket_json(
         parse_exactly(F.col("value"), _FILE_TYPE).alias("content"),
     )
     valid = F.forall("content", lambda ticket: ticket.isNotNull()).eqNullSafe(True)
-    rows = files.withColumn("valid", valid).select(
-        "file", "valid", F.explode_outer(F.when(F.col("valid"), F.col("content"))).alias("ticket")
-    )
-    rows = stage(rows, "json")
-
+    elements = F.posexplode_outer(F.when(F.col("valid"), F.col("content")))
+    rows = files.withColumn("valid", valid)
+    rows = rows.select("file", "valid", elements.alias("position", "ticket"))
     keyed_items = F.try_variant_get("ticket.items", "$", "array<map<string, variant>>")
-    tickets = rows.where(F.col("ticket").isNotNull()).withColumn("items", keyed_items)
+    rows = stage(rows.withColumn("ticket", F.col("ticket").withField("items", keyed_items)), "json")
+
+    tickets = rows.where(F.col("position").isNotNull()).withColumn("items", F.col("ticket.items"))
     name, units, amount = item_fields = item_fields or _discover_item_fields(tickets)
 
     def typed(item: Column) -> Column:

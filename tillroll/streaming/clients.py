@@ -13,7 +13,7 @@ from tillroll.operators.visits import MAX_DELAY, VISIT_GAP, VISITOR
 from tillroll.sources.stored_tables import AppendTable, KeyedTable
 from tillroll.streaming.retries import without_recent_retries
 from tillroll.streaming.runner import StreamJob
-from tillroll.workspace import checkpoint
+from tillroll.workspace import checkpoint, stage
 
 
 class ClientVisits(StreamJob):
@@ -46,11 +46,10 @@ class ClientVisits(StreamJob):
         return without_recent_retries(counted.drop("reason", "date_raw", "ticket_id"))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        spans = batch.groupBy(*VISITOR).agg(
-            F.min("sold_at").alias("earliest"), F.max("sold_at").alias("latest")
-        )
+        span = F.min("sold_at").alias("earliest"), F.max("sold_at").alias("latest")
+        spans = stage(batch.groupBy(*VISITOR).agg(*span), "spans")
         touched = checkpoint(
-            self.table.read(before=version)
+            self.table.read(before=version, keys=spans)
             .join(spans, list(VISITOR))
             .where(~elapsed_over(F.col("last_at"), F.col("earliest"), self.gap))
             .where(~elapsed_over(F.col("latest"), F.col("first_at"), self.gap))

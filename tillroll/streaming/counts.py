@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import ticket_products
+from tillroll.session import concurrently
 from tillroll.sources.stored_tables import KeyedTable
 from tillroll.streaming.runner import StreamJob
-from tillroll.workspace import checkpoint
 
 
 class InteractionCounts(StreamJob):
@@ -42,7 +42,7 @@ class InteractionCounts(StreamJob):
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
-        replaced = self.tickets.read(before=version).join(batch, "ticket_id", "left_semi")
+        replaced = self.tickets.read(before=version, keys=batch)
         differences = (
             batch.withColumn("sign", F.lit(1))
             .unionByName(replaced.withColumn("sign", F.lit(-1)))
@@ -51,8 +51,11 @@ class InteractionCounts(StreamJob):
             .agg(F.sum("sign").alias("purchases"))
             .where("purchases != 0")
         )
-        self.counts.add(version, checkpoint(differences), delete_if=F.col("purchases") == 0)
-        self.tickets.merge(version, batch)
+        concurrently(
+            self.spark,
+            lambda: self.counts.add(version, differences, delete_if=F.col("purchases") == 0),
+            lambda: self.tickets.merge(version, batch),
+        )
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -6,12 +6,13 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import parallelism
 from tillroll.sources import filesystem
 from tillroll.sources.archive import restore_files
 from tillroll.streaming.runner import Feed
 from tillroll.workspace import new_folder
 
-_ROWS_PER_FILE = 50_000
+_MIN_ROWS_PER_FILE = 50_000
 
 
 def replay_rows(table: DataFrame, order: str, batches: int) -> DataFrame:
@@ -22,7 +23,8 @@ def replay_rows(table: DataFrame, order: str, batches: int) -> DataFrame:
     """
     spark = table.sparkSession
     folder = new_folder(spark, "feed")
-    files_per_batch = math.ceil(table.count() / batches / _ROWS_PER_FILE) or 1
+    worthwhile = math.ceil(table.count() / batches / _MIN_ROWS_PER_FILE)
+    files_per_batch = min(worthwhile, parallelism(spark)) or 1
     # The serial number lets a crowd of rows with the same time be cut into several files.
     numbered = table.withColumn("_serial", F.monotonically_increasing_id())
     ranges = numbered.repartitionByRange(batches * files_per_batch, order, "_serial")

@@ -7,18 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillroll.session import default_settings
+from tillroll.session import default_settings, parallelism
 from tillroll.workspace import save, short_lived_stages
 
-# State that remembers every ticket outgrows the heap, so it is kept in RocksDB.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 # A stream copies the session's settings as it starts, so only one may borrow them at a time.
 _STARTING = threading.Lock()
 
@@ -42,6 +33,26 @@ class Feed:
         return self.reader(spark).schema(schema).parquet(self.folder)
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = {
+        # State that remembers every ticket outgrows the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the keys of the state costs a read before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # No job holds results back for a watermark, so a batch without input has nothing to do.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Otherwise every file of a batch is looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+    }
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged, and one machine has no use for Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(parallelism(spark))
+    return defaults
+
+
 class StreamJob(ABC):
     """A stream that feeds stored tables under ``folder``, exactly once.
 
@@ -82,11 +93,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        defaults, context = dict(_STATE_DEFAULTS), self.spark.sparkContext
-        if context.master.startswith("local"):
-            # State partitions are never merged, and one machine has no use for Spark's 200.
-            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        with _STARTING, default_settings(self.spark, defaults):
+        with _STARTING, default_settings(self.spark, _stream_defaults(self.spark)):
             return writer.start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:

@@ -136,8 +136,9 @@ class TrailingTopProducts(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         self.daily.merge(version, batch)
         reach = self.window_days - 1
-        daily = checkpoint(_near_changes(self.daily.read(), batch, -reach, reach))
-        windows = trailing_windows(_near_changes(daily, batch, 0, reach), self.window_days)
+        daily = checkpoint(self.daily.read(keys=_days_near(batch, -reach, reach)))
+        ends = daily.join(_days_near(batch, 0, reach), "purchase_date", "left_semi")
+        windows = trailing_windows(ends, self.window_days)
         leaders = window_rankings(daily, windows, ["units"], self.k, prune=False)
         self.rankings.merge(version, leaders.withColumnRenamed("metric", "units"))
 
@@ -145,9 +146,8 @@ class TrailingTopProducts(StreamJob):
         return self.rankings.read()
 
 
-def _near_changes(daily: DataFrame, changes: DataFrame, first: int, last: int) -> DataFrame:
-    """The rows of ``daily`` that lie from ``first`` to ``last`` days after a changed day."""
+def _days_near(changes: DataFrame, first: int, last: int) -> DataFrame:
+    """The days from ``first`` to ``last`` days after a changed one. The calendar bounds them."""
     day = F.col("purchase_date")
     near = F.explode(F.sequence(F.date_add(day, first), F.date_add(day, last)))
-    days = changes.select(day).distinct().select(near.alias("purchase_date"))
-    return daily.join(days, "purchase_date", "left_semi")
+    return F.broadcast(changes.select(day).distinct().select(near.alias("purchase_date")))

@@ -98,34 +98,45 @@ class ModelRefresh(InteractionCounts):
             first = recommend(model, self.catalog.read(), k)
             self.suggestions.create(first.withColumn("version", F.lit(0)))
 
-    def model(self, before: int | None = None) -> FactorModel:
-        """The current model, or the model as it stood before a batch."""
-        return FactorModel.from_stacked(stage(self.vectors.read(before), "model"), self.settings)
+    def model(self) -> FactorModel:
+        """The current model."""
+        return FactorModel.from_stacked(self.vectors.read(), self.settings)
 
     def store(self, batch: DataFrame, version: int) -> None:
         super().store(batch, version)
-        changed, old = self.counts.changed_keys(version), self.model(before=version)
-        names = changed.select("name").distinct()
-        # A product that has a vector but no name still holds its id.
-        taken = self.catalog.read(before=version).unionByName(
-            old.products.select("item_id"), allowMissingColumns=True
-        )
-        self.catalog.merge(version, new_entries(names, taken))
-        catalog = checkpoint(self.catalog.read())
+        changed = self.counts.changed_keys(version)
+        catalog = self._extend_catalog(changed, version)
+        # Keys of the counts and suggestions, by ``client``, and of the vectors, by the other two.
+        touched = clients_of(changed).selectExpr("client", "'client' AS side", "client AS id")
+        touched = stage(touched, "touched")
 
         refit = version % self.refit_every == 0
-        counts = self.counts.read() if refit else of_clients(self.counts.read(), changed)
-        counts = checkpoint(look_up(counts, ids_by_name(catalog), "name").drop("name"))
+        scope = None if refit else touched
         if not self.vectors.has_merged(version):
-            solved = train_model(counts, self.settings) if refit else fold_in(old, counts)
-            own_keys = clients_of(changed).selectExpr("'client' AS side", "client AS id")
-            outdated = self.vectors.read() if refit else own_keys
+            counts = look_up(self.counts.read(keys=scope), ids_by_name(catalog), "name")
+            counts = stage(counts.drop("name"), "counts")
+            if refit:
+                solved, outdated = train_model(counts, self.settings), self.vectors.read()
+            else:
+                solved, outdated = fold_in(self._model_for(touched), counts), touched
             self.vectors.merge(version, solved.stacked(), clear=outdated)
 
-        fresh = recommend(self.model().for_clients(counts), catalog, self.k)
-        self.suggestions.merge(
-            version, fresh.withColumn("version", F.lit(version)), clear=clients_of(changed)
-        )
+        fresh = recommend(self._model_for(scope), catalog, self.k)
+        self.suggestions.merge(version, fresh.withColumn("version", F.lit(version)), clear=touched)
+
+    def _extend_catalog(self, changed: DataFrame, version: int) -> DataFrame:
+        # A product that has a vector but no name still holds its id.
+        ids = self.model().products.select("item_id")
+        taken = self.catalog.read().unionByName(ids, allowMissingColumns=True)
+        self.catalog.merge(version, new_entries(changed.select("name").distinct(), taken))
+        return stage(self.catalog.read(), "catalog")
+
+    def _model_for(self, clients: DataFrame | None) -> FactorModel:
+        """A stored copy of all products' vectors and of these clients', or of all clients'."""
+        vectors = self.vectors.read()
+        if clients is not None:
+            vectors = vectors.where("side = 'product'").union(self.vectors.read(keys=clients))
+        return FactorModel.from_stacked(stage(vectors, "model"), self.settings)
 
     def read(self) -> DataFrame:
         return self.suggestions.read()
