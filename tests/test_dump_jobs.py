@@ -129,6 +129,15 @@ def test_clean_json_is_plain_and_can_fill_clients(spark, dump, output):
     } in map(json.loads, read_text(f"{output}/tickets"))
 
 
+def test_json_arrays_go_through_the_same_cleaning(spark, tmp_path, output):
+    items = [{"article": name, "quantity": 2, "total": 3} for name in ("TEA", "None")]
+    sales = [{"_id": 1, "date": "2016-03-01", "client": c, "items": items} for c in (A, None)]
+    folder = write_files(tmp_path / "json", a=json.dumps(sales))
+    cli.main(["clean-json", "--dump", folder, "--json", "--output", output, *WINDOW])
+    [cleaned] = map(json.loads, read_text(f"{output}/tickets"))
+    assert cleaned["items"] == [{"name": "TEA", "units": 2, "amount": 3}]
+
+
 @pytest.mark.parametrize("end, days", [("2016-02-30", 3), ("2016-03-01", 0)])
 def test_invalid_arguments_are_refused_before_anything_is_written(spark, dump, output, end, days):
     with pytest.raises(ValueError):

@@ -7,8 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.building import day, dump_document, frame, item, line, lines, read_text, ticket
-from tests.building import write_files
+from tests.building import dump_document, frame, item, line, lines, read_text, ticket, write_files
 from tests.comparing import bag, rows
 from tillroll import schemas
 from tillroll.plans import exports, imports
@@ -125,9 +124,9 @@ def test_json_item_fields_are_found_by_position_in_valid_files(spark, tmp_path,
     )
     found = by_file_name(imports.load_json_tickets(spark, folder, output))
     assert rows(found) == bag(
-        *[("good", "1", None, day(0), None, [("é", 2, Decimal("1.01"))])] * 2,
-        ("odd", "x", None, None, None, [(None, None, None)] * 2),
-        ("odd", None, "3", None, 5, None),
+        *(("good", n, "1", None, "2016-03-01", None, [("é", 2, Decimal("1.01"))]) for n in (1, 2)),
+        ("odd", 1, "x", None, "2016-3-1", None, [(None, None, None)] * 2),
+        ("odd", 2, None, "3", None, 5, None),
     )
     assert rows(by_file_name(spark.read.parquet(f"{output}/invalid_files"))) == bag(
         ("cut",), ("trailing",), ("single",), ("mixed",), ("holes",)

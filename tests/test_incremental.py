@@ -3,8 +3,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import CATALOG, COUNTS, day, frame, item, line, lines, minute, read_text
-from tests.building import ticket, tickets
+from tests.building import (
+    CATALOG,
+    COUNTS,
+    day,
+    frame,
+    item,
+    line,
+    lines,
+    minute,
+    read_text,
+    ticket,
+    tickets,
+)
 from tests.comparing import bag, rows
 from tests.stopping import stopped_before_commit
 from tillroll import cli

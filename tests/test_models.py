@@ -58,6 +58,12 @@ def loss(purchases, x, y):
     return misfit + bought.sum(1) @ (x**2).sum(1) + bought.sum(0) @ (y**2).sum(1)
 
 
+def assert_minimal(purchases, x, y):
+    np.testing.assert_allclose(x, solve_by_hand(purchases, y), atol=1e-3)
+    assert loss(purchases, x, solve_by_hand(purchases.T, x)) > 0.99 * loss(purchases, x, y)
+    assert loss(purchases, x, y) < loss(purchases, 0 * x, 0 * y)
+
+
 def matrix_of(vectors):
     return np.array([row.features for row in vectors.orderBy(vectors.columns[0]).collect()])
 
@@ -112,7 +118,8 @@ def test_warm_start_alternates_from_the_saved_products():
     for _ in range(3):
         x = solve_by_hand(PURCHASES, y)
         y = solve_by_hand(PURCHASES.T, x)
-    found = updating.warm_start(model_of(X, Y[:12]), counts_of(PURCHASES))
+    saved = model_of(X, Y[:12]).products
+    found = updating.warm_start(saved, counts_of(PURCHASES), Settings(iterations=3))
     np.testing.assert_allclose(matrix_of(found.clients), x, atol=1e-9)
     np.testing.assert_allclose(matrix_of(found.products), y, atol=1e-9)
 
@@ -140,9 +147,15 @@ def test_a_fit_to_the_saved_counts_minimises_the_loss(spark, tables):
 
     assert (sides[0].partners == (purchases > 0).sum(1)).all()
     assert (sides[1].partners == (purchases > 0).sum(0)).all()
-    np.testing.assert_allclose(x, solve_by_hand(purchases, y), atol=1e-3)
-    assert loss(purchases, x, solve_by_hand(purchases.T, x)) > 0.99 * loss(purchases, x, y)
-    assert loss(purchases, x, y) < loss(purchases, 0 * x, 0 * y)
+    assert_minimal(purchases, x, y)
+
+
+def test_a_vector_with_too_many_partners_for_one_task_is_fitted_from_sums(monkeypatch):
+    monkeypatch.delattr(training, "ALS")
+    prepared = training.TrainingSet.from_counts(counts_of(PURCHASES))
+    model = prepared.fit(partner_limit=len(Y) - 1)
+    assert model.clients.dtypes[-1] == ("features", "array<float>")
+    assert_minimal(PURCHASES, matrix_of(model.clients), matrix_of(model.products))
 
 
 def test_segments_are_compact_and_numbered_by_their_lowest_client():

@@ -6,8 +6,19 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import CATALOG, arrow_table, day, dump_document, frame, item, minute, ticket
-from tests.building import tickets, write_files, written
+from tests.building import (
+    CATALOG,
+    arrow_table,
+    day,
+    dump_document,
+    frame,
+    item,
+    minute,
+    ticket,
+    tickets,
+    write_files,
+    written,
+)
 from tests.comparing import bag, rows
 from tests.stopping import stopped_before_commit
 from tillroll import cli, schemas

@@ -86,7 +86,7 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 
 def watch_dump(spark: SparkSession, args: Arguments) -> None:
     """Append the purchase lines of dump files as they arrive."""
-    job = ingest.DumpIngest(spark, args.output, tuple(args.item_fields))
+    job = ingest.DumpIngest(spark, args.output, args.item_fields or schemas.ITEM_FIELDS)
     job.run(ingest.watch_dump(spark, Feed(args.dump)), every=args.every)
 
 
@@ -145,16 +145,16 @@ _ARGUMENTS = {
     "--seed": dict(type=int, default=Settings().seed, help="seed of the model's random start"),
     "--every": dict(help="keep running at this interval, such as '5 minutes'"),
     "--text": dict(action="store_true", help="also write every table as headerless text"),
+    "--json": dict(action="store_true", help="each file of the dump is a plain JSON array"),
     "--fill-clients": dict(action="store_true", help="give anonymous tickets the last client"),
     "--item-fields": dict(
         nargs=3,
-        default=schemas.ITEM_FIELDS,
         metavar=("NAME", "UNITS", "AMOUNT"),
         help="the dump's keys for these fields of an item",
     ),
 }
 
-_DUMP_WINDOW = ["--dump", "--item-fields", "--fill-clients", "--end", "--days"]
+_DUMP_WINDOW = ["--dump", "--json", "--item-fields", "--fill-clients", "--end", "--days"]
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], list[str]] = {
     run: [*_DUMP_WINDOW, "--clients", "--top", "--seed"],
     preprocess: [*_DUMP_WINDOW, "--text"],
@@ -186,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _dump(args: Arguments) -> dump_jobs.DumpSource:
-    return dump_jobs.DumpSource(args.dump, tuple(args.item_fields), args.fill_clients)
+    return dump_jobs.DumpSource(args.dump, args.item_fields, args.json, args.fill_clients)
 
 
 def _asking(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -25,6 +25,10 @@ class Settings:
     iterations: int = 20
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.factors, self.iterations) < 1 or self.regularisation <= 0 or self.alpha < 0:
+            raise ValueError(f"no model can be fitted with {self}")
+
 
 @dataclass(frozen=True)
 class FactorModel:

@@ -77,6 +77,7 @@ def _search(points: DataFrame, k: int, probes: int, size: TileSize) -> DataFrame
 
     grids = checkpoint(blocks(seekers, "rows").join(blocks(members, "columns"), "cell"))
 
+    # There is one grid per landmark, so the grids can be broadcast.
     def spread(side: DataFrame, own: str, across: str) -> DataFrame:
         placed = side.join(F.broadcast(grids), "cell").withColumns(
             {

@@ -51,6 +51,7 @@ def client_segments(model: FactorModel, segments: int = 12, seed: int = 42) -> S
     summary = summary.withColumn("segment", F.col("segment").cast("int"))
 
     squares = " + ".join(f"pow(features[{i}] - mean[{i}], 2)" for i in axes)
+    # The summary has one row per segment.
     members = (
         model.clients.join(clustered, "features")
         .join(F.broadcast(summary), "cluster")

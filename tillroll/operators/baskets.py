@@ -12,6 +12,7 @@ from tillroll.operators import cooccurrence, graph
 from tillroll.operators.cooccurrence import SEGMENT_SIZE, pack_groups
 from tillroll.operators.joins import look_up
 from tillroll.operators.ordering import number_rows
+from tillroll.session import concurrently
 from tillroll.workspace import stage
 
 _TICKET = ("client", "ticket_id")
@@ -54,7 +55,11 @@ def bought_together(
     lines: DataFrame, min_together: int = 5, segment_size: int = SEGMENT_SIZE
 ) -> DataFrame:
     """Pairs of products that share ``min_together`` baskets, with both confidences and lift."""
-    baskets = Baskets.from_lines(lines, min_together, segment_size)
+    baskets, all_baskets = concurrently(
+        lines.sparkSession,
+        lambda: Baskets.from_lines(lines, min_together, segment_size),
+        lambda: count_baskets(lines),
+    )
     pairs = cooccurrence.frequent_pairs(baskets.segments, min_together)
     named = baskets.with_name(baskets.with_name(pairs, "item", "name_a"), "other", "name_b")
     confidence = F.col("together") / F.col("groups")
@@ -64,7 +69,7 @@ def bought_together(
         "together",
         confidence.alias("confidence_ab"),
         (F.col("together") / F.col("other_groups")).alias("confidence_ba"),
-        (confidence * count_baskets(lines) / F.col("other_groups")).alias("lift"),
+        (confidence * all_baskets / F.col("other_groups")).alias("lift"),
     )
 
 

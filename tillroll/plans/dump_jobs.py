@@ -18,8 +18,9 @@ from tillroll.operators.lines import purchase_lines
 from tillroll.operators.ranking import TOP, check_top
 from tillroll.operators.sales import join_item_stats
 from tillroll.plans.exports import publish_sales_report
+from tillroll.plans.imports import load_documents, load_json_tickets
 from tillroll.plans.model_jobs import fit_and_suggest
-from tillroll.schemas import ITEM_FIELDS, LINE_COLUMNS, NARROW_LINE_COLUMNS
+from tillroll.schemas import LINE_COLUMNS, NARROW_LINE_COLUMNS
 from tillroll.session import concurrently
 from tillroll.sources import dump, ticket_json
 from tillroll.workspace import save
@@ -29,12 +30,14 @@ from tillroll.workspace import save
 class DumpSource:
     """Where a dump is and how to read it.
 
-    ``item_fields`` are its keys for an item's name, units and amount. With ``fill_clients`` an
+    ``item_fields`` are its keys for an item's name, units and amount, if they are not the reader's
+    default. ``json_arrays`` says that each file is a plain JSON array. With ``fill_clients`` an
     anonymous ticket goes to the last known client before it instead of being dropped.
     """
 
     folder: str
-    item_fields: dump.ItemFields = ITEM_FIELDS
+    item_fields: dump.ItemFields | None = None
+    json_arrays: bool = False
     fill_clients: bool = False
 
 
@@ -76,17 +79,14 @@ class RunResult:
         )
 
 
-def load_documents(spark: SparkSession, source: DumpSource, output: str) -> DataFrame:
-    """Read a dump's documents, and quarantine the broken ones with their file and position."""
-    documents = dump.read_ticket_dump(spark, source.folder, source.item_fields)
-    save(dump.broken_documents(documents), f"{output}/broken_documents")
-    return documents
-
-
 def _clean_tickets(
     spark: SparkSession, source: DumpSource, output: str, window: DayWindow
 ) -> DataFrame:
-    tickets = dump.intact_tickets(load_documents(spark, source, output))
+    if source.json_arrays:
+        tickets = load_json_tickets(spark, source.folder, output, source.item_fields)
+    else:
+        documents = load_documents(spark, source.folder, output, source.item_fields)
+        tickets = dump.intact_tickets(documents)
     if source.fill_clients:
         tickets = cleaning.fill_missing_clients(tickets, order=("file", "doc_no"))
     return cleaning.clean_tickets(tickets, window)

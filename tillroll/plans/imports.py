@@ -1,16 +1,35 @@
-"""Load count files, catalog files and JSON files, and quarantine what cannot be used."""
+"""Load dump, JSON, count and catalog files, and quarantine what cannot be used."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.catalog import saved_names
 from tillroll.operators.interactions import saved_counts
+from tillroll.schemas import ITEM_FIELDS
 from tillroll.session import concurrently
 from tillroll.sources import flat_text
-from tillroll.sources.dump import ItemFields
+from tillroll.sources.dump import ItemFields, broken_documents, read_ticket_dump
 from tillroll.sources.ticket_json import read_ticket_json
 from tillroll.workspace import save, stage
 
 
+def load_documents(
+    spark: SparkSession, folder: str, output: str, item_fields: ItemFields | None = None
+) -> DataFrame:
+    """All documents of a dump. Broken ones are also quarantined, with file and position."""
+    documents = read_ticket_dump(spark, folder, item_fields or ITEM_FIELDS)
+    save(broken_documents(documents), f"{output}/broken_documents")
+    return documents
+
+
+def load_json_tickets(
+    spark: SparkSession, folder: str, output: str, item_fields: ItemFields | None = None
+) -> DataFrame:
+    """The tickets in a folder of JSON arrays. Other files are quarantined by name."""
+    content = read_ticket_json(spark, folder, item_fields)
+    save(content.invalid_files, f"{output}/invalid_files")
+    return content.tickets
+
+
 def load_counts(spark: SparkSession, folder: str, output: str, strict: bool = False) -> DataFrame:
     """The matrix in a folder of ``client item_id count`` text. ``strict`` fails on a bad line."""
     parsed = flat_text.parse_interactions(flat_text.read_lines(spark, folder), strict)
@@ -30,12 +49,3 @@ def _keep(usable: DataFrame, parsed: DataFrame, quarantine: str) -> DataFrame:
         lambda: save(flat_text.malformed_lines(parsed), quarantine),
     )
     return kept
-
-
-def load_json_tickets(
-    spark: SparkSession, folder: str, output: str, item_fields: ItemFields | None = None
-) -> DataFrame:
-    """The tickets in a folder of JSON arrays. Files that are none are quarantined by name."""
-    content = read_ticket_json(spark, folder, item_fields)
-    save(content.invalid_files, f"{output}/invalid_files")
-    return content.tickets

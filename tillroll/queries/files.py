@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import json_text
+from tillroll.functions.dates import strict_date
 from tillroll.operators.lines import drop_zero_units, flatten_items
 from tillroll.operators.sales import item_stats
-from tillroll.plans import dump_jobs, exports, imports
+from tillroll.plans import exports, imports
 from tillroll.queries.inputs import Inputs
 from tillroll.schemas import ITEM_FIELDS
 from tillroll.sources import flat_text
@@ -16,8 +17,8 @@ from tillroll.workspace import new_folder, save
 
 def read_ticket_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The items of all dump documents, with broken documents marked and quarantined."""
-    source = Inputs(spark, folder).dump_files()
-    documents = dump_jobs.load_documents(spark, source, new_folder(spark, "dump"))
+    files = restore_files(Inputs(spark, folder).table("ticket_dump"))
+    documents = imports.load_documents(spark, files, new_folder(spark, "dump"))
     ticket = ["ticket_id", "mall", "date_raw", "client"]
     return flatten_items(with_file_id(documents), keep_empty=True).select(
         "file_id", "doc_no", "item_no", "broken", *ticket, *ITEM_FIELDS
@@ -34,7 +35,9 @@ def read_ticket_json(spark: SparkSession, folder: str) -> DataFrame:
     """The items in files of one JSON array each, with the item fields discovered."""
     files = restore_files(Inputs(spark, folder).table("ticket_json"))
     tickets = imports.load_json_tickets(spark, files, new_folder(spark, "json"))
-    return flatten_items(with_file_id(tickets), keep_empty=True)
+    day = strict_date(F.col("date_raw")).alias("purchase_date")
+    dated = with_file_id(tickets).select("file_id", "ticket_id", "mall", day, "client", "items")
+    return flatten_items(dated, keep_empty=True)
 
 
 def read_interactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import strict_date
 from tillroll.functions.json_text import parse_exactly, whole_number
 from tillroll.functions.money import AMOUNT
 from tillroll.schemas import ITEM_FIELDS
@@ -25,7 +24,7 @@ _JSON_KEYS = {"ticket_id": "_id", "purchase_date": "date"}
 
 @dataclass(frozen=True)
 class JsonTickets:
-    """What a folder of JSON arrays holds."""
+    """What a folder of JSON arrays holds. The tickets have the same columns as a dump's."""
 
     tickets: DataFrame
     invalid_files: DataFrame
@@ -67,9 +66,10 @@ def read_ticket_json(
 
     typed_tickets = tickets.select(
         "file",
+        (F.col("position") + 1).cast("bigint").alias("doc_no"),
         F.col("ticket._id").alias("ticket_id"),
         F.col("ticket.mall").alias("mall"),
-        strict_date(F.col("ticket.date")).alias("purchase_date"),
+        F.col("ticket.date").alias("date_raw"),
         whole_number(F.to_json("ticket.client")).alias("client"),
         F.transform("items", typed).alias("items"),
     )
