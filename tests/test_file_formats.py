@@ -183,7 +183,7 @@ def test_archived_files_are_restored_under_their_ids(spark, monkeypatch, mounted
     files = [(-1, "../a b.txt", "é\r\n1"), (2, "_same", "2"), (3, "_same", "3")]
     folder = archive.restore_files(frame(schemas.ARCHIVED_FILES, files))
     restored = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file", r"rtrim('\n', value) AS body"
+        "_metadata.file_path AS file", r"btrim(value, '\n') AS body"
     )
     assert rows(archive.with_file_id(restored)) == bag((-1, "é\r\n1"), (2, "2"), (3, "3"))
 

@@ -25,7 +25,7 @@ def score_products(model: FactorModel, size: TileSize = _FULL_OUTPUT) -> DataFra
     :func:`best_products` does far less work.
     """
     clients, products = _vectors(model.clients, "client"), _vectors(model.products, "item_id")
-    grid = Grid.for_tables(clients, products, size)
+    grid = Grid.covering(clients, products, size)
     return grid.apply(
         grid.spread_left(clients, "id"),
         grid.spread_right(products, "id"),
@@ -101,7 +101,7 @@ def percentile_ranks(
             F.sum("purchases").alias("purchases"),
         )
     )
-    grid = Grid.covering(histories.count(), all_products, size)
+    grid = Grid.covering(histories, products, size)
     outranked = grid.apply(
         grid.spread_left(histories, "client", "part"),
         grid.spread_right(products, "id"),
@@ -137,7 +137,7 @@ def _best_matches(
     """Take the best ``k`` in each tile, and the best of those where a row spans several tiles."""
     check_top(k)
     seekers, candidates = _vectors(seekers, own), _vectors(candidates, other)
-    grid = Grid.for_tables(seekers, candidates, size)
+    grid = Grid.covering(seekers, candidates, size)
     left = grid.spread_left(seekers, "id").withColumn("skip", F.lit(None).cast("bigint"))
     if excluded is not None:
         skips = excluded.selectExpr(f"bigint({own}) AS id", f"bigint({other}) AS skip")

@@ -18,6 +18,9 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 _TILE = "_tile"
 
+# Fewer cells than this are not worth a task of their own.
+_CELLS_PER_TASK = 1 << 24
+
 # Copies of a right block that one task should write at most.
 _COPIES_PER_TASK = 64
 
@@ -27,7 +30,7 @@ class TileSize:
     """How large a tile may be expected to get: ``rows`` on either side, ``cells`` in all."""
 
     rows: int = 1 << 15
-    cells: int = 1 << 24
+    cells: int = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -38,17 +41,20 @@ class Grid:
     right_blocks: int
 
     @classmethod
-    def covering(cls, left_rows: int, right_rows: int, size: TileSize) -> "Grid":
-        """The smallest grid whose tiles are of the given size."""
+    def covering(cls, left: DataFrame, right: DataFrame, size: TileSize) -> "Grid":
+        """The grid for two tables, which are counted for it.
+
+        Large tiles copy fewer rows, so they are as large as ``size`` allows while every core still
+        gets one.
+        """
+        spark = left.sparkSession
+        left_rows, right_rows = concurrently(spark, left.count, right.count)
+        per_core = math.ceil(left_rows / parallelism(spark)) * right_rows
+        cells = min(size.cells, max(per_core, _CELLS_PER_TASK))
         right_block = max(1, min(right_rows, size.rows))
-        left_block = max(1, min(size.cells // right_block, size.rows))
+        left_block = max(1, min(cells // right_block, size.rows))
         return cls(math.ceil(left_rows / left_block) or 1, math.ceil(right_rows / right_block) or 1)
 
-    @classmethod
-    def for_tables(cls, left: DataFrame, right: DataFrame, size: TileSize) -> "Grid":
-        """The grid that covers two tables, which are counted for it."""
-        return cls.covering(*concurrently(left.sparkSession, left.count, right.count), size)
-
     def spread_left(self, frame: DataFrame, *key: str) -> DataFrame:
         """Send each row of the left table to all tiles of its block."""
         own = _block(key, self.left_blocks)

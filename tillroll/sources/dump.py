@@ -155,7 +155,8 @@ def _parse(fragments: DataFrame, item_fields: ItemFields) -> DataFrame:
 
     sides, document = F.col("sides"), F.col("document")
     closed = F.size(sides) == 2
-    json_text = F.concat(unwrap_literals(F.ltrim(sides[0], F.lit("["))), F.lit("\n}"))
+    from_brace = F.substr(sides[0], F.instr(sides[0], "{"))
+    json_text = F.concat(unwrap_literals(from_brace), F.lit("\n}"))
     numeric = F.forall(document["items"], lambda item: is_number_or_null(F.to_json(item[amount])))
     ticket = {
         "ticket_id": document["_id"],
