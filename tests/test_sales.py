@@ -68,8 +68,7 @@ def rank_window_by_hand(history, end, days, k):
                 yield end, days, section, name, levels.index(value) + 1, value, float(share)
 
 
-@pytest.mark.parametrize("prune", [True, False])
-def test_window_rankings_match_ranking_each_window_alone(prune):
+def test_window_rankings_match_ranking_each_window_alone():
     chance = random.Random(2)
     history = [
         line(
@@ -87,7 +86,6 @@ def test_window_rankings_match_ranking_each_window_alone(prune):
         checkpoint(windows.daily_ticket_totals(lines(*history))),
         frame("end_date date, window_days int", asked),
         k=2,
-        prune=prune,
     )
     assert rows(found.drop("income")) == bag(
         *(row for window in asked for row in rank_window_by_hand(history, *window, k=2))

@@ -108,6 +108,12 @@ def test_takings_set_late_tickets_aside_one_by_one(spark, feed, output):
     assert rows(job.set_aside.read(), "seq", "reason") == bag((4, "late"), (5, "undated"))
 
 
+def test_a_feed_far_out_of_order_is_not_passed_over_in_silence(spark, feed, output):
+    stream = feed([sale(1, WEEK, WEEK)], [sale(2, WEEK, WEEK)], [sale(3, 0, 0)])
+    with pytest.raises(RuntimeError, match="1 rows came too far out of order"):
+        sales.HourlyTakings(spark, output).run(stream)
+
+
 def test_a_late_ticket_changes_the_windows_that_hold_its_day(spark, feed, output):
     def sold(seq, on, name, units):
         return ticket(seq, item(name, units), date_raw=str(day(on)))

@@ -2,6 +2,7 @@
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -120,9 +121,7 @@ def frequent_product_sets(
 ) -> DataFrame:
     """Every set of products, of any size, in ``min_baskets`` baskets and ``min_support`` of all.
 
-    Sets grow by one product per pass. For each frequent set, a basket is reduced to the products
-    that could still extend it, and baskets that then look alike are merged. All of that is joins
-    and sums, which spill; an FP-tree would have to hold a popular product's baskets in one task.
+    Columns: the sorted ``names``, their ``set_size``, their ``baskets`` and their ``support``.
     """
     all_baskets = count_baskets(lines)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
@@ -132,18 +131,8 @@ def frequent_product_sets(
     levels = [
         singles.select(F.array("item").alias("members"), F.col("groups").alias("baskets")),
         pairs.select(F.array("item", "other").alias("members"), F.col("together").alias("baskets")),
+        *_larger_sets(baskets.segments, pairs, needed),
     ]
-
-    partners = stage(pairs.groupBy("item").agg(F.collect_list("other").alias("partners")), "later")
-    reduced = _narrow(_each_extension(_paired_products(baskets.segments, pairs)), partners)
-    reduced = _merge_alike(_narrow(_each_extension(reduced), partners))
-    while not reduced.isEmpty():
-        extensions = _each_extension(reduced)
-        counted = extensions.groupBy("members").agg(F.sum("baskets").alias("baskets"))
-        levels.append(stage(counted.where(F.col("baskets") >= needed), "sets"))
-        frequent = extensions.join(levels[-1], "members", "left_semi")
-        reduced = _merge_alike(_narrow(frequent, partners))
-
     members = functools.reduce(DataFrame.union, levels).withColumn("item", F.explode("members"))
     return (
         baskets.with_name(members, "item", "name")
@@ -158,6 +147,24 @@ def frequent_product_sets(
     )
 
 
+def _larger_sets(segments: DataFrame, pairs: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """The frequent sets of three products, then of four, and so on until there are none.
+
+    For each frequent set, a basket is reduced to the ``rest`` that could still extend the set, and
+    baskets that then look alike are merged. All of that is joins and sums, which spill; an FP-tree
+    would have to hold a popular product's baskets in one task.
+    """
+    partners = stage(pairs.groupBy("item").agg(F.collect_list("other").alias("partners")), "later")
+    singles = _each_extension(_paired_products(segments, pairs))
+    frequent = _each_extension(_narrow(singles, partners))
+    while not (reduced := _merge_alike(_narrow(frequent, partners))).isEmpty():
+        extensions = _each_extension(reduced)
+        counted = extensions.groupBy("members").agg(F.sum("baskets").alias("baskets"))
+        level = stage(counted.where(F.col("baskets") >= needed), "sets")
+        yield level
+        frequent = extensions.join(level, "members", "left_semi")
+
+
 def _paired_products(segments: DataFrame, pairs: DataFrame) -> DataFrame:
     """Baskets as extensions of the empty set.
 

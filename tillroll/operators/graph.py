@@ -1,5 +1,9 @@
 """Algorithms on undirected graphs, given as one row of ``item`` and ``other`` per link."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +16,30 @@ _ITERATIONS_PER_CHECKPOINT = 5
 def component_roots(links: DataFrame) -> DataFrame:
     """``item`` and ``root``, the lowest node it is connected to, for all nodes that are no root.
 
-    Links are moved towards low nodes until every component is a star (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014). The number of passes grows with the logarithm of a
-    chain's length, and the number of links never grows.
+    Each batch of links is first turned into stars. Links are then moved towards low nodes
+    until every component is one star (Kiveris et al., "Connected Components in MapReduce and
+    Beyond", 2014). Long chains take few passes, and the number of links never grows.
     """
-    high, low = F.greatest("item", "other").alias("high"), F.least("item", "other").alias("low")
-    edges = stage(links.select(high, low), "edges")
+    sized = links.selectExpr("bigint(item)", "bigint(other)").hint("rebalance")
+    edges = stage(sized.mapInArrow(_local_stars, "high bigint, low bigint"), "edges")
     while not _are_stars(edges):
         edges = stage(_small_star(_large_star(edges)), "edges")
     return edges.toDF("item", "root")
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a batch to the lowest one that the batch connects it to."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        roots = np.arange(len(nodes))
+        while np.ptp(linked := roots[ends].reshape(2, -1), axis=0).any():
+            np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        moved = roots != np.arange(len(nodes))
+        yield pa.record_batch({"high": nodes[moved], "low": nodes[roots[moved]]})
+
+
 def _lowest_neighbour(edges: DataFrame, of: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low")).toDF(of, "lowest")
 

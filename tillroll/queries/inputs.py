@@ -72,7 +72,7 @@ class Inputs:
 
     def count_files(self) -> str:
         """A folder with the saved count file restored as text."""
-        return restore_lines(self.table("interaction_text"))
+        return restore_lines(self.table("interaction_text"), in_order=False)
 
     def catalog_files(self) -> str:
         """A folder with the saved catalog file restored as text."""

@@ -52,8 +52,12 @@ def with_file_id(frame: DataFrame) -> DataFrame:
     return frame.withColumn("file", file_id).withColumnRenamed("file", "file_id")
 
 
-def restore_lines(archive: DataFrame) -> str:
-    """Write ``(line_no, line)`` rows as text files in line order; return the new shared folder."""
+def restore_lines(archive: DataFrame, in_order: bool = True) -> str:
+    """Write ``(line_no, line)`` rows as text files, and return the new shared folder.
+
+    Keeping the lines ``in_order`` takes a sort, which a file of counts has no need of.
+    """
     folder = new_folder(archive.sparkSession, "lines")
-    archive.orderBy("line_no").select("line").write.text(folder)
+    lines = archive.orderBy("line_no") if in_order else archive
+    lines.select("line").write.text(folder)
     return folder

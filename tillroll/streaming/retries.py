@@ -19,7 +19,7 @@ def without_recent_retries(tickets: DataFrame) -> DataFrame:
     """The same with bounded state, for a stream in order of ``loaded_at``.
 
     A retry repeats the arrival time, so what lies more than ``ARRIVAL_SLACK`` back is forgotten.
-    A row that is further out of order is dropped, and counted in the query's progress.
+    A row that is further out of order is dropped, which :meth:`StreamJob.run` reports.
     """
     timed = _thinned(tickets).withWatermark("loaded_at", ARRIVAL_SLACK)
     return timed.dropDuplicates(["seq", "loaded_at"])

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import slot_start
 from tillroll.functions.money import money_sum, rounded_price
 from tillroll.operators.catalog import price_from_parts
-from tillroll.operators.cleaning import dated_tickets, drop_auxiliary_fields
+from tillroll.operators.cleaning import dated_tickets, drop_anonymous_tickets, drop_auxiliary_fields
 from tillroll.operators.lines import purchase_lines
-from tillroll.operators.ranking import TOP
-from tillroll.operators.sales import daily_product_totals
+from tillroll.operators.ranking import TOP, leading_products
 from tillroll.operators.visits import MAX_DELAY, timed_sales
-from tillroll.operators.windows import trailing_windows, window_rankings
+from tillroll.operators.windows import trailing_units
 from tillroll.session import concurrently
 from tillroll.sources.stored_tables import AppendTable, KeyedTable
 from tillroll.streaming.retries import without_recent_retries, without_retries
@@ -35,7 +34,7 @@ class ItemStats(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/item_stats", schema, ["name"])
 
     def transform(self, tickets: DataFrame) -> DataFrame:
-        tickets = drop_auxiliary_fields(tickets).select("seq", "client", "ticket_id", "items")
+        tickets = _identified(tickets, "ticket_id")
         price = rounded_price(F.col("amount"), F.col("units"), places=6).alias("price")
         sales = purchase_lines(without_retries(tickets)).select("name", "units", "amount", price)
         # Streams have no distinct count. A product's first line on a ticket adds a row of its own.
@@ -119,7 +118,7 @@ class TrailingTopProducts(StreamJob):
         self.daily = KeyedTable(
             spark,
             f"{folder}/daily_totals",
-            "purchase_date date, name string, units bigint, income decimal(38,2)",
+            "purchase_date date, name string, units bigint",
             ["purchase_date", "name"],
         )
         self.rankings = KeyedTable(
@@ -130,22 +129,27 @@ class TrailingTopProducts(StreamJob):
         )
 
     def transform(self, tickets: DataFrame) -> DataFrame:
-        tickets = drop_auxiliary_fields(tickets).select("seq", "client", "date_raw", "items")
-        return daily_product_totals(purchase_lines(dated_tickets(without_retries(tickets))))
+        lines = purchase_lines(dated_tickets(without_retries(_identified(tickets, "date_raw"))))
+        return lines.groupBy(*self.daily.key).agg(F.sum("units").alias("units"))
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.daily.merge(version, batch)
         reach = self.window_days - 1
         daily = checkpoint(self.daily.read(keys=_days_near(batch, -reach, reach)))
         ends = daily.join(_days_near(batch, 0, reach), "purchase_date", "left_semi")
-        windows = trailing_windows(ends, self.window_days)
-        leaders = window_rankings(daily, windows, ["units"], self.k, prune=False)
-        self.rankings.merge(version, leaders.withColumnRenamed("metric", "units"))
+        totals = checkpoint(trailing_units(daily, ends, self.window_days))
+        self.rankings.merge(version, leading_products(totals, ["end_date"], ["units"], self.k))
 
     def read(self) -> DataFrame:
         return self.rankings.read()
 
 
+def _identified(tickets: DataFrame, column: str) -> DataFrame:
+    """Only what purchase lines and ``column`` need, so that little goes through the state."""
+    narrowed = drop_auxiliary_fields(drop_anonymous_tickets(tickets))
+    return narrowed.select("seq", "client", "items", column)
+
+
 def _days_near(changes: DataFrame, first: int, last: int) -> DataFrame:
     """The days from ``first`` to ``last`` days after a changed one. The calendar bounds them."""
     day = F.col("purchase_date")
