@@ -132,6 +132,12 @@ def test_only_one_whole_json_value_is_parsed():
     )
 
 
+def test_vector_keys_tell_exactly_the_unequal_vectors_apart():
+    table = frame("features array<float>", [([x],) for x in (0.0, -0.0, 1.0, 1.0 + 2**-23)])
+    zero, minus_zero, one, next_up = table.select(vectors.vector_key(F.col("features"))).collect()
+    assert zero == minus_zero != one != next_up
+
+
 def test_usable_vectors_are_complete_and_finite():
     unusable = [[1.0], [1.0, 2.0, 3.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     check(

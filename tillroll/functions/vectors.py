@@ -10,6 +10,12 @@ def is_usable(features: Column, factors: int) -> Column:
     return (F.size(features) == factors) & finite
 
 
+def vector_key(features: Column) -> Column:
+    """Text that is equal exactly for equal vectors. It sorts and joins far faster than they do."""
+    # Adding zero turns -0.0 into 0.0.
+    return F.transform(features, lambda x: x + F.lit(0).cast("float")).cast("string")
+
+
 def dot(left: str, right: str, factors: int) -> Column:
     """The dot product of two vector columns, added from left to right in double precision.
 

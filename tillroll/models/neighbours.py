@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.vectors import vector_key
 from tillroll.models.kernels import as_lists, as_matrix, nearest
 from tillroll.operators.ranking import TOP, top_rows
 from tillroll.operators.tiling import TileSize, apply_to_tiles
@@ -36,15 +37,17 @@ def similar_clients(
     clients share a vector, it is searched for once and filed at most ``k + 1`` times, which is
     enough to give each of them ``k`` others.
     """
-    clients = clients.select("client", "features").where(F.exists("features", lambda x: x != 0))
-    points = checkpoint(top_rows(clients, ["features"], ["client"], k + 1))
+    clients = clients.where(F.exists("features", lambda x: x != 0)).select(
+        "client", "features", vector_key(F.col("features")).alias("vector")
+    )
+    points = checkpoint(top_rows(clients, ["vector"], ["client"], k + 1))
     found = _search(points, k + 1, probes, size)
 
     closest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest")), asc=False), 1, k + 1)
     by_vector = found.groupBy("client").agg(closest.alias("nearest")).join(points, "client")
     others = F.filter("nearest", lambda match: match["other_client"] != F.col("client"))
     return (
-        clients.join(by_vector.select("features", "nearest"), "features")
+        clients.join(by_vector.select("vector", "nearest"), "vector")
         .select("client", F.posexplode(F.slice(others, 1, k)).alias("index", "match"))
         .select(
             "client",
@@ -71,28 +74,12 @@ def _search(points: DataFrame, k: int, probes: int, size: TileSize) -> DataFrame
     members = filed.select("client", "features", F.col("cells")[0].alias("cell"))
     seekers = filed.where(is_seeker).select("client", "features", F.explode("cells").alias("cell"))
 
-    # A cell with more seekers or members than a tile holds becomes a grid of tiles.
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / size.rows).alias(name))
-
-    grids = checkpoint(blocks(seekers, "rows").join(blocks(members, "columns"), "cell"))
-
-    # There is one grid per landmark, so the grids can be broadcast.
-    def spread(side: DataFrame, own: str, across: str) -> DataFrame:
-        placed = side.join(F.broadcast(grids), "cell").withColumns(
-            {
-                f"in_{own}": F.pmod(F.xxhash64("client"), F.col(own)),
-                f"in_{across}": F.explode(F.sequence(F.lit(0), F.col(across) - 1)),
-            }
-        )
-        place = F.col("in_rows") * F.col("columns") + F.col("in_columns")
-        # One more than the cells there can be, so that a cell's tiles go to different tasks.
-        tile = F.col("cell") + place * (MAX_LANDMARKS + 1)
-        return placed.select("client", "features", tile).toDF("client", "features", "tile")
-
+    # There is one row per landmark, so the grids can be broadcast.
+    rows, columns = _blocks(seekers, "rows", size), _blocks(members, "columns", size)
+    grids = F.broadcast(checkpoint(rows.join(columns, "cell")))
     return apply_to_tiles(
-        spread(seekers, "rows", "columns"),
-        spread(members, "columns", "rows"),
+        _spread(seekers.join(grids, "cell"), own="rows", across="columns"),
+        _spread(members.join(grids, "cell"), own="columns", across="rows"),
         "tile",
         cells,
         partial(_nearest_in_tile, k=k),
@@ -100,6 +87,25 @@ def _search(points: DataFrame, k: int, probes: int, size: TileSize) -> DataFrame
     )
 
 
+def _blocks(side: DataFrame, name: str, size: TileSize) -> DataFrame:
+    """A cell with more seekers or members than a tile holds becomes a grid of this many."""
+    return side.groupBy("cell").agg(F.ceil(F.count("*") / size.rows).alias(name))
+
+
+def _spread(side: DataFrame, own: str, across: str) -> DataFrame:
+    """Send each client to one of its cell's ``own`` blocks, in all tiles ``across`` the grid."""
+    placed = side.withColumns(
+        {
+            f"in_{own}": F.pmod(F.xxhash64("client"), F.col(own)),
+            f"in_{across}": F.explode(F.sequence(F.lit(0), F.col(across) - 1)),
+        }
+    )
+    place = F.col("in_rows") * F.col("columns") + F.col("in_columns")
+    # A prime above the number of cells keeps tiles apart and deals a cell's to different tasks.
+    tile = F.col("cell") + place * (MAX_LANDMARKS + 1)
+    return placed.select("client", "features", tile).toDF("client", "features", "tile")
+
+
 def _draw_landmarks(vectors: DataFrame, probes: int) -> np.ndarray:
     """As many of the vectors as make choosing cells about as much work as searching them."""
     count = max(vectors.count(), 1)

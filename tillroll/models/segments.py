@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.vectors import vector_key
 from tillroll.models.factors import FactorModel
 from tillroll.operators.ordering import number_rows
 from tillroll.session import concurrently
@@ -33,8 +34,9 @@ def client_segments(model: FactorModel, segments: int = 12, seed: int = 42) -> S
     Distinct vectors are clustered, weighted by their clients, so equal vectors stay together.
     There are fewer segments only if there are fewer distinct vectors.
     """
+    clients = model.clients.withColumn("vector", vector_key(F.col("features")))
     vectors = checkpoint(
-        model.clients.groupBy("features").agg(
+        clients.groupBy("vector", "features").agg(
             F.count("*").alias("clients"), F.min("client").alias("first_client")
         )
     )
@@ -53,7 +55,7 @@ def client_segments(model: FactorModel, segments: int = 12, seed: int = 42) -> S
     squares = " + ".join(f"pow(features[{i}] - mean[{i}], 2)" for i in axes)
     # The summary has one row per segment.
     members = (
-        model.clients.join(clustered, "features")
+        clients.join(clustered.select("vector", "cluster"), "vector")
         .join(F.broadcast(summary), "cluster")
         .select("client", "segment", F.sqrt(F.expr(squares)).alias("distance"))
     )

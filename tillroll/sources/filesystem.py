@@ -29,9 +29,3 @@ def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file. Fails if it exists, which exposes a second writer."""
     system, path = resolve(spark, file)
     system.create(path, False).close()
-
-
-def set_modified(spark: SparkSession, file: str, epoch_millis: int) -> None:
-    """Set the modification time of a file."""
-    system, path = resolve(spark, file)
-    system.setTimes(path, epoch_millis, -1)

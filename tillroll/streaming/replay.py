@@ -1,40 +1,37 @@
 """Replay stored data as a feed, to backfill a streaming job's tables or to rehearse it."""
 
 import math
-import time
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import parallelism
-from tillroll.sources import filesystem
 from tillroll.sources.archive import restore_files
 from tillroll.streaming.runner import Feed
 from tillroll.workspace import new_folder
 
-_MIN_ROWS_PER_FILE = 50_000
+_MIN_ROWS_PER_FILE = 20_000
 
 
-def replay_rows(table: DataFrame, order: str, batches: int) -> DataFrame:
-    """A stream of the table's rows that follows ``order`` from batch to batch.
+def replay_rows(table: DataFrame, time: str, batches: int) -> DataFrame:
+    """A stream of the table's rows, in order of a non-null timestamp from batch to batch.
 
-    The rows are written as files of consecutive ranges, whose modification times are then set to
-    that order, because a file stream takes the oldest files first.
+    A file stream takes the oldest files first, so the table is cut into periods of about equal
+    size, which are written one after another with the same number of files each.
     """
     spark = table.sparkSession
-    folder = new_folder(spark, "feed")
-    worthwhile = math.ceil(table.count() / batches / _MIN_ROWS_PER_FILE)
-    files_per_batch = min(worthwhile, parallelism(spark)) or 1
-    # The serial number lets a crowd of rows with the same time be cut into several files.
-    numbered = table.withColumn("_serial", F.monotonically_increasing_id())
-    ranges = numbered.repartitionByRange(batches * files_per_batch, order, "_serial")
-    ranges.drop("_serial").write.parquet(folder)
-
-    files = [name for name in filesystem.list_names(spark, folder) if name.startswith("part-")]
-    files.sort(key=lambda name: int(name.split("-")[1]))
-    for second, name in enumerate(files, int(time.time()) - len(files)):
-        filesystem.set_modified(spark, f"{folder}/{name}", second * 1000)
-    return Feed(folder, files_per_batch).parquet(spark, table.schema.toDDL())
+    shares = [batch / batches for batch in range(1, batches + 1)]
+    size, ends = table.agg(F.count("*"), F.percentile_approx(F.unix_micros(time), shares)).first()
+    cuts = [F.timestamp_micros(F.lit(end)) for end in sorted(set(ends or []))[:-1]]
+    files = min(math.ceil(size / batches / _MIN_ROWS_PER_FILE), parallelism(spark)) or 1
+
+    feed = Feed(new_folder(spark, "feed"), files)
+    for after, until in pairwise([None, *cuts, None]):
+        period = table if after is None else table.where(F.col(time) > after)
+        period = period if until is None else period.where(F.col(time) <= until)
+        period.repartition(files).write.mode("append").parquet(feed.folder)
+    return feed.parquet(spark, table.schema.toDDL())
 
 
 def replay_files(archive: DataFrame, batches: int) -> Feed:
