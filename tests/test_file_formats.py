@@ -41,6 +41,9 @@ def test_dump_layouts_read_alike(spark, tmp_path):
         "arrays": "".join(f"[{document(number).rstrip()}]\n" for number in (1, 2)),
         "spaced": f"\n\n{document(1)}\nexported by hand\n{document(2)}\n",
         "headed": f"export of 1 March\n{plain}",
+        "headed_array": f"export of 1 March\n[{plain}",
+        "no_first_brace": document(9).removeprefix("{") + plain,
+        "doubled_brace": document(1) + "{" + document(9) + document(2),
     }
     found = read_dump(spark, tmp_path, empty="", blank="\n", **layouts)
     assert rows(found, "file", "doc_no", "broken", "ticket_id", "client", "items") == bag(

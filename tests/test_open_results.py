@@ -45,6 +45,34 @@ def test_trailing_clients(spark, tables):
     assert_close(both.client_estimate, both.clients)
 
 
+def test_heavy_products(spark, tables):
+    with connect(tables) as connection:
+        sql = f"SELECT name, count(*) FROM {shared_sql('lines')} GROUP BY name"
+        exact = dict(connection.sql(sql).fetchall())
+    total = sum(exact.values())
+    found = estimates.approx_heavy_products(spark, tables).collect()
+    assert {row.name for row in found} >= {name for name in exact if exact[name] >= 0.002 * total}
+    for name, estimate, total_lines in found:
+        assert total_lines == total
+        assert abs(estimate - exact[name]) <= 0.001 * total <= exact[name]
+
+
+def test_basket_quantiles(spark, tables):
+    sql = """
+        SELECT mall, list(total ORDER BY total)
+        FROM (SELECT mall, sum(amount) AS total
+              FROM purchase_history GROUP BY mall, client, ticket_id)
+        GROUP BY mall"""
+    with connect(tables) as connection:
+        totals = dict(connection.sql(sql).fetchall())
+    found = estimates.approx_basket_quantiles(spark, tables).collect()
+    assert len(found) == 5 * len(totals)
+    for mall, pct, count, estimate in found:
+        places = [place for place, total in enumerate(totals[mall], 1) if total == estimate]
+        assert count == len(totals[mall])
+        assert min(abs(place - count * pct / 100) for place in places) <= 0.005 * count + 1
+
+
 def test_the_whole_run_ranks_the_dump_and_serves_every_client_with_a_line(spark, tables):
     lines = f"""WITH lines AS (
         SELECT *, 0 AS scope FROM {shared_sql("dump_lines")}

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.json_text import is_number_or_null, parse_exactly, unwrap_literals
 from tillroll.functions.money import AMOUNT
+from tillroll.operators.joins import look_up
 from tillroll.schemas import ITEM_FIELDS
 from tillroll.workspace import stage
 
@@ -66,17 +67,17 @@ def scan_pieces(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
 def split_fragments(pieces: DataFrame) -> DataFrame:
     """Pieces with their brace put back, cut again so that none holds two opening lines.
 
-    ``serial`` records the order of reading, so this must directly follow the scan.
+    ``own_brace`` marks the start of a piece that came with an opening line, as only a file's first
+    should. ``serial`` records the order of reading, so this must directly follow the scan.
     """
-    text = F.col("text")
-    brace = F.when(F.col("brace_added"), "{").otherwise("")
+    text, own_brace = F.col("text"), F.col("own_brace")
     parts = F.when(text.contains("\n[{"), F.split(text, _BEFORE_BRACKETED_OPENING))
     return (
-        pieces.withColumn("brace_added", ~F.col("piece").rlike(_OPENING))
-        .withColumn("text", F.concat(brace, "piece"))
-        .withColumn("text", F.explode(parts.otherwise(F.array(text))))
+        pieces.withColumn("own_brace", F.col("piece").rlike(_OPENING))
+        .withColumn("text", F.concat(F.when(own_brace, "").otherwise("{"), "piece"))
+        .select("file", "block", own_brace, F.posexplode(parts.otherwise(F.array(text))))
+        .selectExpr("file", "block", "own_brace AND pos = 0 AS own_brace", "col AS text")
         .withColumns({"serial": F.monotonically_increasing_id(), "opens": text.rlike(_OPENING)})
-        .drop("piece")
     )
 
 
@@ -90,15 +91,20 @@ def assemble_documents(fragments: DataFrame, item_fields: ItemFields = ITEM_FIEL
 
     Whole documents pass through without a shuffle when the caller does not ask for ``doc_no``.
     """
+    first = F.min(F.struct("block", "serial", "own_brace"))
     files = fragments.groupBy("file").agg(
-        F.min(F.struct("block", "serial", "brace_added")).alias("first"),
+        first["serial"].alias("first"),
+        (first["own_brace"] & (F.count_if("own_brace") == 1)).alias("regular"),
         F.bool_and("opens").alias("opens"),
     )
-    has_lead_in, all_open = files.agg(F.bool_or("first.brace_added"), F.bool_and("opens")).first()
-    if has_lead_in:
-        # What precedes a file's first cut never lost a brace, so it opens nothing if it needed one.
-        lead_ins = files.where("first.brace_added").select("first.serial")
-        fragments = fragments.join(stage(lead_ins, "lead-ins"), "serial", "left_anti")
+    all_regular, all_open = files.agg(F.bool_and("regular"), F.bool_and("opens")).first()
+    if not all_regular:
+        # Only a file's first piece lost no brace. It opens nothing if it needed one, as a heading
+        # does, and neither does a later piece that has one, which is the rest of a line "{{".
+        irregular = files.where("NOT regular").select("file", "first")
+        fragments = look_up(fragments, irregular, "file", "left").where(
+            "first IS NULL OR own_brace = (serial = first)"
+        )
         all_open = fragments.where(~F.col("opens")).isEmpty()
     numbered = _number_documents(fragments)
     return numbered.select(*_DOCUMENT_COLUMNS) if all_open else _mend(numbered, item_fields)
