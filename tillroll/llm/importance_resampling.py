@@ -92,11 +92,15 @@ def _identity(documents: DataFrame) -> Column:
 
 
 def _ngram_buckets(tokens: Tokens, buckets: int) -> np.ndarray:
-    """Two rows: the bucket of each token, and that of the bigram which it ends."""
+    """Two rows: the bucket of each token, and that of the bigram which it ends.
+
+    A bigram is hashed by the difference of its tokens' hashes. All tokens that repeat the one
+    before thus share a bucket, where stuffing shows even if the word itself is rare.
+    """
     unigrams = tokens.hashes()
     earlier = np.concatenate([np.zeros(1, np.uint64), unigrams])
     earlier[tokens.offsets] = 0
-    ngrams = np.stack([unigrams, scramble(3 * earlier[:-1] + unigrams)])
+    ngrams = np.stack([unigrams, scramble(unigrams - earlier[:-1])])
     return (((ngrams >> 32) * buckets) >> 32).view(np.int64)
 
 
