@@ -79,7 +79,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     ``labels`` has ``doc_id`` and ``label``. The ids are chosen by hash, so reruns agree. Rows with
     a null id or label do not count, and an id with several labels gets the highest.
     """
-    known = labels.select("doc_id", "label").dropna().groupBy("doc_id").max("label")
+    known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label"))
     chosen = known.toDF("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = documents.select("doc_id", "text")
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")

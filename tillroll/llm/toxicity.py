@@ -36,6 +36,9 @@ _SCORES = "score double, offending array<struct<start: int, end: int, score: dou
 # Adam's step size, its two decay rates and the number of steps.
 _STEP, _MOMENTUM, _MEMORY, _STEPS = 0.2, 0.8, 0.9, 300
 
+# The penalty sets in over this many steps. At once, it would hold the weights at their start.
+_WARM_UP = 100
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -54,13 +57,14 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_cues: int = 20_000,
-    penalty: float = 1.0,
+    penalty: float = 6.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Spark counts all cues of those documents,
     picks the ``max_cues`` most typical of toxic ones and reduces each document to the cues in its
-    sentences. Only these are gathered for the fit, where ``penalty`` drives most weights to zero.
+    sentences. Only these are gathered for the fit, where ``penalty`` drives most weights to zero,
+    the harder the less evidence there is for the cue.
 
     Null ids and labels are skipped, and copies of a text count once. Unless both labels occur, the
     model has no cues and scores every text alike.
@@ -69,9 +73,10 @@ def fit_toxicity(
     examples = sample.select(whole_text(), (F.col("label") == 1).alias("toxic")).distinct()
     examples = stage(examples, "examples")
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    cues = _typical_cues(examples, toxic, total, max_cues) if 0 < toxic < total else []
-    if not len(cues):
+    typical = _typical_cues(examples, toxic, total, max_cues) if 0 < toxic < total else []
+    if not len(typical):
         return ToxicityModel({}, 0.0, (toxic + 0.5) / (total + 1))
+    cues = typical["cue"].combine_chunks().cast(pa.large_string())
 
     def bag(texts: pa.Array) -> dict[str, pa.Array]:
         found = _CuedSentences.of(texts, cues)
@@ -80,7 +85,7 @@ def fit_toxicity(
 
     bags = map_texts(examples, bag, "sentences array<array<int>>", keep=["toxic"])
     alike = bags.groupBy("toxic", "sentences").count().orderBy("toxic", "sentences")
-    weights, bias, leak = _fit_noisy_or(alike.toArrow(), len(cues), penalty)
+    weights, bias, leak = _fit_noisy_or(alike.toArrow(), penalty / typical["evidence"].to_numpy())
     used = np.flatnonzero(weights)
     return ToxicityModel(dict(zip(cues.take(used).to_pylist(), weights[used].tolist())), bias, leak)
 
@@ -177,15 +182,14 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
     return ordered[np.diff(ordered, prepend=-1) != 0]
 
 
-def _typical_cues(examples: DataFrame, toxic: int, total: int, limit: int) -> pa.Array:
-    """The most telling cues of those at least twice as common in toxic texts as in others."""
+def _typical_cues(examples: DataFrame, toxic: int, total: int, limit: int) -> pa.Table:
+    """The cues with most ``evidence`` of those twice as common in toxic texts as in others."""
     per_block = examples.mapInArrow(_count_cues, "cue string, texts bigint, hits bigint")
     counts = per_block.groupBy("cue").sum("texts", "hits").toDF("cue", "texts", "hits")
     hits, texts = F.col("hits"), F.col("texts")
     typical = counts.where((hits >= 2) & (hits / toxic >= 2 * (texts - hits) / (total - toxic)))
-    evidence = hits * F.log(hits / texts * (total / toxic))
-    chosen = typical.orderBy(evidence.desc(), "cue").limit(limit).toArrow()
-    return chosen["cue"].combine_chunks().cast(pa.large_string())
+    evidence = (hits * F.log(hits / texts * (total / toxic))).alias("evidence")
+    return typical.select("cue", evidence).orderBy(F.desc("evidence"), "cue").limit(limit).toArrow()
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +203,13 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cue": cues.dictionary.cast("string"), "texts": texts, "hits": hits})
 
 
-def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray, float, float]:
-    """Weights, bias and leak that minimise the log loss plus ``penalty * sum(log(1 + weight))``.
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Weights, bias and leak that minimise the log loss plus ``sum(penalty * log(1 + weight))``.
 
     A document's chance of being clean is ``exp(-rate)``, where the rate adds up the softplus of
     the logits of the leak and of all its sentences.
     """
-    toxic, copies = np.asarray(bags["toxic"]), np.asarray(bags["count"])
+    cues, toxic, copies = len(penalties), np.asarray(bags["toxic"]), np.asarray(bags["count"])
     sentences = bags["sentences"].combine_chunks()
     bag = sentences.value_parent_indices().to_numpy()
     sentence = sentences.flatten().value_parent_indices().to_numpy()
@@ -216,14 +220,15 @@ def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray
         rate = _softplus(leak) + np.bincount(bag, _softplus(logits), len(bags))
         by_rate = copies * np.where(toxic, np.exp(-rate) / np.expm1(-rate), 1.0)
         by_logit = by_rate[bag] * _sigmoid(logits)
-        by_weight = np.bincount(cue, by_logit[sentence], cues) + penalty / (1 + weights)
+        by_weight = np.bincount(cue, by_logit[sentence], cues)
         return np.append(by_weight, [by_logit.sum(), by_rate.sum() * _sigmoid(leak)])
 
     values = np.append(np.zeros(cues), [-5.0, -5.0])
     lowest = np.append(np.zeros(cues), [-12.0, -12.0])
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    for _ in range(_STEPS):
+    for step in range(1, _STEPS + 1):
         slope = gradient(values[:cues], *values[cues:])
+        slope[:cues] += min(step / _WARM_UP, 1) * penalties / (1 + values[:cues])
         mean += (1 - _MOMENTUM) * (slope - mean)
         square += (1 - _MEMORY) * (slope**2 - square)
         values = np.maximum(values - _STEP * mean / (np.sqrt(square) + 1e-9), lowest)
