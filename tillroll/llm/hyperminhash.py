@@ -20,7 +20,7 @@ MANTISSA_BITS = 10
 # The bits of a hash, after those of the bucket, that a double holds exactly.
 _VALUE_BITS = 52
 
-# Times 2^-mantissa_bits, the chance that two equally large sets agree in a register by accident.
+# Times 2^-mantissa_bits, the chance that two disjoint sets of one size agree in a register.
 _COLLISION_CONSTANT = 0.1699
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -110,16 +110,18 @@ def estimate_jaccard(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The similarity of one set to each of others, and how many buckets each estimate rests on.
 
-    Short registers also agree by accident, most often if the sets are equally large. The expected
-    number of such collisions is taken off. No set may be empty.
+    Short registers also agree by accident, most often if the sets are equally large and share
+    nothing. The expected number of such collisions is taken off. No set may be empty.
     """
     filled = one != 0
     others_filled = others != 0
     both, either = _ones(others_filled & filled), _ones(others_filled | filled)
-    ratio = sizes / size
-    accident = _COLLISION_CONSTANT / 2**mantissa_bits * 4 * ratio / (1 + ratio) ** 2
-    shared = (_ones((others == one) & filled) - accident * both) / (1 - accident)
-    return shared / either, either
+    agreeing = _ones((others == one) & filled) / either
+    union = (size + sizes) / (1 + agreeing)
+    # A collision takes a smallest hash that only one set has, and a close one in the other.
+    chances = np.maximum((union - sizes) * sizes + (union - size) * size, 0) / union**2
+    collisions = both * chances * 2 * _COLLISION_CONSTANT / 2**mantissa_bits
+    return agreeing - collisions / either, either
 
 
 def _ones(flags: np.ndarray) -> np.ndarray:
