@@ -12,6 +12,7 @@ from tillroll.operators.tiling import TileSize
 from tillroll.plans.model_jobs import add_missing_clients
 from tillroll.queries import learning
 from tillroll.queries.inputs import Inputs
+from tillroll.workspace import stage
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -150,12 +151,43 @@ def test_a_fit_to_the_saved_counts_minimises_the_loss(spark, tables):
     assert_minimal(purchases, x, y)
 
 
-def test_a_vector_with_too_many_partners_for_one_task_is_fitted_from_sums(monkeypatch):
+def test_the_solver_from_sums_minimises_the_loss_and_is_saved(spark, tables, output, monkeypatch):
     monkeypatch.delattr(training, "ALS")
-    prepared = training.TrainingSet.from_counts(counts_of(PURCHASES))
-    model = prepared.fit(partner_limit=len(Y) - 1)
+    counts = stage(Inputs(spark, tables).counts(), "counts")
+    purchases = counts.toPandas().pivot(index="client", columns="item_id").fillna(0).to_numpy()
+    training.train_model(counts, Settings(solver="sums")).save(output)
+    model = FactorModel.load(spark, output)
+    assert model.settings.solver == "sums"
     assert model.clients.dtypes[-1] == ("features", "array<float>")
-    assert_minimal(PURCHASES, matrix_of(model.clients), matrix_of(model.products))
+    assert_minimal(purchases, matrix_of(model.clients), matrix_of(model.products))
+
+
+def test_equal_counts_and_settings_give_equal_suggestions_and_free_their_memory(spark):
+    def suggested(counts):
+        return rows(scoring.best_products(training.train_model(counts, Settings(iterations=3))))
+
+    assert suggested(counts_of(PURCHASES)) == suggested(counts_of(PURCHASES).repartition(5))
+    cached = spark.sparkContext._jsc.getPersistentRDDs().values()
+    assert not [rdd.name() for rdd in cached if rdd.name() in ("userFactors", "itemFactors")]
+
+
+def test_folding_in_solves_new_products_and_then_their_buyers():
+    batch = PURCHASES[:3]
+    found = updating.fold_in(model_of(X, Y[:15]), counts_of(batch))
+    new = solve_by_hand(np.vstack([batch, 0 * PURCHASES[3:]]).T[15:], X)
+    np.testing.assert_allclose(matrix_of(found.products), new, atol=1e-12)
+    buyers = solve_by_hand(batch, np.vstack([Y[:15], new]))
+    np.testing.assert_allclose(matrix_of(found.clients), buyers, atol=1e-12)
+
+
+def test_k_means_goes_on_until_clients_have_settled(monkeypatch):
+    monkeypatch.setattr(segments, "_FIRST_ITERATIONS", 1)
+    vectors = np.random.default_rng(9).normal(size=(600, 10)).astype(np.float32).astype(float)
+    found = segments.client_segments(model_of(vectors, Y))
+    means = np.array([row["mean"] for row in found.segments.collect()])
+    nearest = np.linalg.norm(vectors[:, None] - means, axis=2).min(axis=1)
+    own = np.array([row.distance for row in found.members.orderBy("client").collect()])
+    assert (own <= nearest + 1e-9).mean() >= 0.97
 
 
 def test_segments_are_compact_and_numbered_by_their_lowest_client():

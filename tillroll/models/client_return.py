@@ -1,6 +1,7 @@
 """Predict which clients will shop again, so that offers can go to those who may leave."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,9 +14,8 @@ from tillroll.operators.ordering import running_totals
 from tillroll.workspace import checkpoint
 
 HORIZON_DAYS = 60
+TRAINING_LAGS = (0, 20, 40, 60)
 
-# Habits are learned as they stood this many days before the last day whose outcome is known.
-_TRAINING_LAGS = (0, 20, 40, 60)
 _LOOKBACKS = (30, 60, 120)
 _FEATURES = ["log_recency", "log_overdue", "log_rate", *(f"log_visits_{n}" for n in _LOOKBACKS)]
 
@@ -52,13 +52,17 @@ def habits(visits: DataFrame, dates: list[dt.date], horizon: int = HORIZON_DAYS)
 
 
 def fit_return_model(
-    visits: DataFrame, as_of: dt.date, horizon: int = HORIZON_DAYS
+    visits: DataFrame,
+    as_of: dt.date,
+    horizon: int = HORIZON_DAYS,
+    lags: Sequence[int] = TRAINING_LAGS,
 ) -> PipelineModel:
     """Fit a logistic regression to earlier dates whose whole horizon lies before ``as_of``.
 
-    A history too short to hold any such outcome gives a model that answers even odds.
+    Each client gives at most one example per lag: its habits that many days before the last such
+    date. A history too short to hold any such outcome gives a model that answers even odds.
     """
-    dates = [as_of - dt.timedelta(days=horizon + lag) for lag in _TRAINING_LAGS]
+    dates = [as_of - dt.timedelta(days=horizon + lag) for lag in lags]
     known = visits.where(F.col("purchase_date") < as_of)
     examples = habits(known, dates, horizon).withColumn("label", F.col("returned").cast("double"))
     examples = checkpoint(examples)

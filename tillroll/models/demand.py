@@ -17,9 +17,6 @@ _LOOKBACKS = (1, 2, 4, 8, 16)
 _BASELINE = "level_8"
 _FEATURES = [f"{kind}_{weeks}" for kind in ("level", "drift") for weeks in _LOOKBACKS]
 
-# The model learns from forecasts made this many weeks before the last one with a known outcome.
-_TRAINING_LAGS = (0, 2, 4, 6, 8, 10)
-
 
 def weekly_units(lines: DataFrame, origin: dt.date) -> DataFrame:
     """Units sold per product and ``week``, counted from the week that starts on ``origin``."""
@@ -27,15 +24,18 @@ def weekly_units(lines: DataFrame, origin: dt.date) -> DataFrame:
     return lines.where("units > 0").groupBy("name", week).agg(F.sum("units").alias("units"))
 
 
-def _examples(weekly: DataFrame, starts: list[int], horizon: int) -> DataFrame:
-    """Per start week, product sold before it and week ``ahead``: levels and ``actual_units``."""
+def _examples(weekly: DataFrame, starts: Column, horizon: int) -> DataFrame:
+    """Per start week, product sold before it and week ``ahead``: levels and ``actual_units``.
+
+    ``starts`` lists, for a row of ``weekly``, the start weeks that it counts for.
+    """
     offset = F.col("week") - F.col("start")
 
     def units_between(first: int, last: int) -> Column:
         return F.sum(F.when(offset.between(first, last), F.col("units")).otherwise(0))
 
     levels = (
-        weekly.withColumn("start", F.explode(F.lit(starts)))
+        weekly.withColumn("start", F.explode(starts))
         .groupBy("name", "start")
         .agg(
             F.min(offset).alias("first_sale"),
@@ -51,13 +51,14 @@ def _examples(weekly: DataFrame, starts: list[int], horizon: int) -> DataFrame:
 
 
 def fit_demand_model(weekly: DataFrame, horizon: int = HORIZON_WEEKS) -> PipelineModel:
-    """Learn from the weeks before week 0 how demand departs from its eight-week mean.
+    """Learn from all weeks before week 0 how demand departs from its eight-week mean.
 
     With nothing to learn the correction is zero, so a short history gives that mean. Examples are
     weighted against their level, or the few best sellers would decide the fit.
     """
     baseline = F.col(_BASELINE)
-    starts = [-horizon - lag for lag in _TRAINING_LAGS]
+    within_reach = F.sequence(F.col("week") - horizon + 1, F.col("week") + max(_LOOKBACKS))
+    starts = F.filter(within_reach, lambda start: start <= -horizon)
     examples = checkpoint(
         _examples(weekly.where("week < 0"), starts, horizon).select(
             *_FEATURES,
@@ -78,7 +79,7 @@ def forecast_demand(
     model: PipelineModel, weekly: DataFrame, origin: dt.date, horizon: int = HORIZON_WEEKS
 ) -> DataFrame:
     """Per product and coming week: the ``forecast``, the eight-week mean and the units sold."""
-    return model.transform(_examples(weekly, [0], horizon)).select(
+    return model.transform(_examples(weekly, F.lit([0]), horizon)).select(
         "name",
         F.date_add(F.lit(origin), F.col("ahead") * 7).alias("week_start"),
         F.greatest(F.col(_BASELINE) + F.col("correction"), F.lit(0.0)).alias("forecast"),

@@ -10,6 +10,8 @@ from tillroll.operators.clients import of_clients
 from tillroll.session import concurrently
 from tillroll.workspace import save
 
+SOLVERS = ("mllib", "sums")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -17,6 +19,10 @@ class Settings:
 
     A counted pair has confidence ``1 + alpha * purchases``. A vector's penalty is
     ``regularisation`` times its number of counted partners.
+
+    ``solver`` is ``mllib`` or ``sums``, as :mod:`tillroll.models.training` explains. MLlib cuts
+    clients and products into ``blocks`` each; allow one for every few million counts. Both settle
+    the random start together with ``seed``, so neither is ever chosen from the data.
     """
 
     factors: int = 10
@@ -24,9 +30,12 @@ class Settings:
     alpha: float = 40.0
     iterations: int = 20
     seed: int = 42
+    solver: str = "mllib"
+    blocks: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.factors, self.iterations) < 1 or self.regularisation <= 0 or self.alpha < 0:
+        too_few = min(self.factors, self.iterations, self.blocks) < 1
+        if too_few or self.regularisation <= 0 or self.alpha < 0 or self.solver not in SOLVERS:
             raise ValueError(f"no model can be fitted with {self}")
 
 

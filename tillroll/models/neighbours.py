@@ -29,7 +29,7 @@ _MIN_CELL = 256
 
 
 def similar_clients(
-    clients: DataFrame, k: int = TOP, probes: int = 12, size: TileSize = TileSize()
+    clients: DataFrame, k: int = TOP, probes: int = 24, size: TileSize = TileSize()
 ) -> DataFrame:
     """For each client with a non-zero vector, ``k`` others of similar taste and their true cosine.
 

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.vectors import vector_key
@@ -14,7 +15,9 @@ from tillroll.operators.ordering import number_rows
 from tillroll.session import concurrently
 from tillroll.workspace import checkpoint
 
-_MAX_ITERATIONS = 30
+# K-means gets this many iterations, and twice as many whenever too few clients have settled.
+_FIRST_ITERATIONS = 30
+MIN_SETTLED = 0.97
 
 # K-means can settle with two tastes in one segment, so the best of a few starts is taken.
 _STARTS = 3
@@ -32,7 +35,8 @@ def client_segments(model: FactorModel, segments: int = 12, seed: int = 42) -> S
     """Split clients into non-empty segments, numbered from 1 in order of their lowest client.
 
     Distinct vectors are clustered, weighted by their clients, so equal vectors stay together.
-    There are fewer segments only if there are fewer distinct vectors.
+    There are fewer segments only if there are fewer distinct vectors. At least ``MIN_SETTLED`` of
+    the clients are no nearer to the mean of another segment than to their own.
     """
     clients = model.clients.withColumn("vector", vector_key(F.col("features")))
     vectors = checkpoint(
@@ -40,32 +44,53 @@ def client_segments(model: FactorModel, segments: int = 12, seed: int = 42) -> S
             F.count("*").alias("clients"), F.min("client").alias("first_client")
         )
     )
-    clustered = checkpoint(_cluster(vectors, segments, seed))
-
     axes = range(model.settings.factors)
     mean = ", ".join(f"sum(double(features[{i}]) * clients) / sum(clients)" for i in axes)
-    summary = clustered.groupBy("cluster").agg(
-        F.expr(f"array({mean})").alias("mean"),
-        F.sum("clients").alias("size"),
-        F.min("first_client").alias("lowest"),
-    )
+    for doublings in count():
+        clustered, converged = _cluster(vectors, segments, seed, _FIRST_ITERATIONS << doublings)
+        clustered = checkpoint(clustered)
+        summary = clustered.groupBy("cluster").agg(
+            F.expr(f"array({mean})").alias("mean"),
+            F.sum("clients").alias("size"),
+            F.min("first_client").alias("lowest"),
+        )
+        if converged or _settled_share(clustered, summary) >= MIN_SETTLED:
+            break
     summary = number_rows(summary, ["lowest"], "segment")
     summary = summary.withColumn("segment", F.col("segment").cast("int"))
 
-    squares = " + ".join(f"pow(features[{i}] - mean[{i}], 2)" for i in axes)
     # The summary has one row per segment.
     members = (
         clients.join(clustered.select("vector", "cluster"), "vector")
         .join(F.broadcast(summary), "cluster")
-        .select("client", "segment", F.sqrt(F.expr(squares)).alias("distance"))
+        .select("client", "segment", F.sqrt(_squared_distance(F.col("mean"))).alias("distance"))
     )
     return Segmentation(members, summary.select("segment", "mean", "size"))
 
 
-def _cluster(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add a ``cluster`` to each distinct vector, using every cluster if there are enough."""
+def _settled_share(clustered: DataFrame, summary: DataFrame) -> float:
+    """The share of clients whose own cluster has the nearest mean."""
+    means = summary.agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean")))).scalar()
+    nearest = F.array_min(F.transform(F.map_values("means"), _squared_distance))
+    is_settled = _squared_distance(F.col("means")[F.col("cluster")]) <= nearest
+    unsettled = F.sum(F.when(~is_settled, F.col("clients"))) / F.sum("clients")
+    return 1 - (clustered.withColumn("means", means).agg(unsettled).first()[0] or 0)
+
+
+def _squared_distance(mean: Column) -> Column:
+    squares = F.zip_with("features", mean, lambda own, other: F.pow(own - other, 2))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
+def _cluster(
+    vectors: DataFrame, clusters: int, seed: int, iterations: int
+) -> tuple[DataFrame, bool]:
+    """Add a ``cluster`` to each distinct vector, and tell whether more iterations would not help.
+
+    Every cluster is used if there are enough vectors.
+    """
     if vectors.count() <= clusters:
-        return vectors.withColumn("cluster", F.col("first_client"))
+        return vectors.withColumn("cluster", F.col("first_client")), True
 
     points = vectors.withColumn("point", array_to_vector("features"))
     estimator = KMeans(
@@ -73,7 +98,7 @@ def _cluster(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
         weightCol="clients",
         predictionCol="cluster",
         k=clusters,
-        maxIter=_MAX_ITERATIONS,
+        maxIter=iterations,
         tol=1e-9,
     )
     starts = (partial(estimator.fit, points, {estimator.seed: seed + n}) for n in range(_STARTS))
@@ -81,17 +106,19 @@ def _cluster(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
     kmeans = min(fits, key=lambda fit: fit.summary.trainingCost)
     clustered = kmeans.transform(points).drop("point")
     unused = clusters - sum(size > 0 for size in kmeans.summary.clusterSizes)
-    return _split_off(clustered, unused, clusters) if unused else clustered
+    converged = kmeans.summary.numIter < iterations
+    return _split_off(clustered, unused, clusters) if unused else clustered, converged
 
 
-def _split_off(clustered: DataFrame, count: int, first_free: int) -> DataFrame:
-    """Give ``count`` vectors a cluster of their own, leaving every cluster at least one.
+def _split_off(clustered: DataFrame, how_many: int, first_free: int) -> DataFrame:
+    """Give ``how_many`` vectors a cluster of their own, leaving every cluster at least one.
 
     K-means can end with an empty cluster. Splitting a vector off never adds to the total distance.
     """
     keepers = clustered.groupBy("cluster").agg(F.min("first_client").alias("first_client"))
     movable = clustered.join(keepers, ["cluster", "first_client"], "left_anti")
-    chosen = movable.orderBy(F.desc("clients"), "first_client").select("first_client").limit(count)
+    largest_first = movable.orderBy(F.desc("clients"), "first_client")
+    chosen = largest_first.select("first_client").limit(how_many)
     moved = number_rows(chosen, ["first_client"], "own_cluster", start=first_free)
     return (
         clustered.join(moved, "first_client", "left")
