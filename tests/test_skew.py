@@ -1,8 +1,17 @@
 """A key that holds a third of all rows must not end up in one task."""
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import write_tables
+from tests.building import NOON, arrow_table, day, item, ticket
+from tests.comparing import assert_matches_sql
+from tests.executions import rows_made
+from tillroll import schemas
 from tillroll.operators.joins import look_up
+from tillroll.queries import all_queries
+from tillroll.queries.definitions import sql_definitions
 from tillroll.session import default_settings
 
 # No broadcasts, and thresholds scaled down to the size of the test.
@@ -24,3 +33,19 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, capsys):
         assert len(result.collect()) == 30_060
     result.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["check_requests", "request_window_rankings"])
+def test_a_busy_card_does_not_pair_its_days_with_its_windows(spark, tmp_path, name):
+    days = 300
+    basket = [item(f"P{n}", units=1 + 3 * n, amount=f"{1 + 3 * n}.00") for n in range(8)]
+    sales = [ticket(n, *basket[n % 8 :], date_raw=str(day(n))) for n in range(days)]
+    sales.append(sales[0] | {"seq": days, "date_raw": str(day(5))})
+    asked = [(n, NOON, 1, str(day(n)), 200) for n in range(days)]
+    folder = write_tables(tmp_path, size=0)
+    pq.write_table(arrow_table(schemas.TICKETS, sales), f"{folder}/tickets.parquet")
+    pq.write_table(arrow_table(schemas.REQUESTS, asked), f"{folder}/run_requests.parquet")
+
+    with rows_made(spark, "Join") as joined:
+        assert_matches_sql(all_queries()[name](spark, folder), sql_definitions()[name], folder)
+    assert 0 < max(joined) < days * len(asked) / 3
