@@ -12,9 +12,12 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from tests.awkward_tables import write_tables
 from tests.building import COUNTS, frame, line, lines
 from tests.comparing import bag, rows
+from tests.executions import rows_made
 from tillroll.operators import baskets, co_purchase, cooccurrence, graph
+from tillroll.queries import all_queries
 
 pytestmark = pytest.mark.usefixtures("several_partitions")
 
@@ -131,3 +134,13 @@ def test_pagerank_follows_the_weights():
     assert [row.links for row in found] == [1, 2, 1]
     inflows = [0.75 / 3, 2 / 3, 0.25 / 3]
     assert [row.centrality for row in found] == pytest.approx([0.05 + 0.85 * x for x in inflows])
+
+
+@pytest.mark.parametrize(
+    "name", ["bought_together", "frequent_product_sets", "product_families", "product_centrality"]
+)
+def test_the_history_is_scanned_once(spark, tmp_path, name):
+    folder = write_tables(tmp_path, size=25)
+    with rows_made(spark, "PushedFilters: [IsNotNull(units)") as scans:
+        all_queries()[name](spark, folder).collect()
+    assert scans == [100]

@@ -13,7 +13,6 @@ from tillroll.operators import cooccurrence, graph
 from tillroll.operators.cooccurrence import SEGMENT_SIZE, pack_groups
 from tillroll.operators.joins import look_up
 from tillroll.operators.ordering import number_rows
-from tillroll.session import concurrently
 from tillroll.workspace import stage
 
 _TICKET = ("client", "ticket_id")
@@ -23,44 +22,42 @@ _TICKET = ("client", "ticket_id")
 class Baskets:
     """Baskets as stored arrays of product numbers.
 
-    ``products`` gives the ``name`` of each ``item`` number. Numbers follow the order of names.
+    ``sold`` has the ``name`` of every product in a basket, and ``products`` the ``item`` number of
+    those that were packed. Numbers follow the order of names.
     """
 
+    sold: DataFrame
     products: DataFrame
     segments: DataFrame
 
     @classmethod
     def from_lines(cls, lines: DataFrame, min_lines: int, segment_size: int) -> "Baskets":
-        """Pack each ticket's products, without those on too few lines to be in enough baskets."""
-        sales = _sales(lines)
-        common = sales.groupBy("name").count().where(F.col("count") >= min_lines)
-        numbered = number_rows(common, ["name"], "item", start=0)
+        """Pack each ticket's products, without those on too few lines to be in enough baskets.
+
+        ``lines`` is read once.
+        """
+        sales = stage(lines.where("units > 0").select(*_TICKET, "name"), "sales")
+        sold = stage(sales.groupBy("name").count(), "sold")
+        numbered = number_rows(sold.where(F.col("count") >= min_lines), ["name"], "item", start=0)
         products = stage(numbered.selectExpr("int(item) AS item", "name"), "products")
-        return cls(products, pack_groups(sales.join(products, "name"), _TICKET, segment_size))
+        segments = pack_groups(sales.join(products, "name", "left"), _TICKET, segment_size)
+        return cls(sold.select("name"), products, segments)
+
+    def count(self) -> int:
+        """The number of baskets, also of those whose products were all too rare to be packed."""
+        large = F.col("large")
+        return self.segments.agg(F.count_if(large.isNull()) + F.count_distinct(large)).first()[0]
 
     def with_name(self, frame: DataFrame, number: str, name: str) -> DataFrame:
         """Add to ``frame`` the names of the products in its column ``number``."""
         return frame.join(self.products.toDF(number, name), number)
 
 
-def _sales(lines: DataFrame) -> DataFrame:
-    return lines.where("units > 0")
-
-
-def count_baskets(lines: DataFrame) -> int:
-    """The number of baskets that are not empty."""
-    return _sales(lines).select(*_TICKET).distinct().count()
-
-
 def bought_together(
     lines: DataFrame, min_together: int = 5, segment_size: int = SEGMENT_SIZE
 ) -> DataFrame:
     """Pairs of products that share ``min_together`` baskets, with both confidences and lift."""
-    baskets, all_baskets = concurrently(
-        lines.sparkSession,
-        lambda: Baskets.from_lines(lines, min_together, segment_size),
-        lambda: count_baskets(lines),
-    )
+    baskets = Baskets.from_lines(lines, min_together, segment_size)
     pairs = cooccurrence.frequent_pairs(baskets.segments, min_together)
     named = baskets.with_name(baskets.with_name(pairs, "item", "name_a"), "other", "name_b")
     confidence = F.col("together") / F.col("groups")
@@ -70,7 +67,7 @@ def bought_together(
         "together",
         confidence.alias("confidence_ab"),
         (F.col("together") / F.col("other_groups")).alias("confidence_ba"),
-        (confidence * all_baskets / F.col("other_groups")).alias("lift"),
+        (confidence * baskets.count() / F.col("other_groups")).alias("lift"),
     )
 
 
@@ -88,13 +85,8 @@ def product_families(
     )
     roots = baskets.with_name(graph.component_roots(links), "root", "family")
     sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
-    members = (
-        _sales(lines)
-        .select("name")
-        .distinct()
-        .join(baskets.with_name(roots, "item", "name"), "name", "left")
-        .select("name", F.coalesce("family", "name").alias("family"))
-    )
+    members = baskets.sold.join(baskets.with_name(roots, "item", "name"), "name", "left")
+    members = members.select("name", F.coalesce("family", "name").alias("family"))
     sized = look_up(members, sizes, "family", "left").fillna({"family_size": 1})
     return sized.select("name", "family", "family_size")
 
@@ -123,9 +115,9 @@ def frequent_product_sets(
 
     Columns: the sorted ``names``, their ``set_size``, their ``baskets`` and their ``support``.
     """
-    all_baskets = count_baskets(lines)
+    baskets = Baskets.from_lines(lines, min_baskets, segment_size)
+    all_baskets = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
-    baskets = Baskets.from_lines(lines, needed, segment_size)
     singles = cooccurrence.item_counts(baskets.segments).where(F.col("groups") >= needed)
     pairs = stage(cooccurrence.frequent_pairs(baskets.segments, needed), "pairs")
     levels = [

@@ -40,6 +40,7 @@ def pack_groups(
 
     An ordinary group is one row, with a null ``large``. A group of more than ``segment_size`` rows
     is cut into several, which share their number in ``large``: 0 for the largest group, and so on.
+    A null item is in no array, but its group is there.
     """
     group = list(group)
     members = members.select(*group, "item")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_with_nulls
-from tillroll.workspace import checkpoint, stage
+from tillroll.session import parallelism
+from tillroll.workspace import stage
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_LINKS_PER_SLICE = 1 << 16
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -67,21 +69,31 @@ def _are_stars(edges: DataFrame) -> bool:
 def pagerank(links: DataFrame, weight: str, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank: ``item``, its number of ``links`` and its ``centrality``.
 
-    Every link runs both ways, so no value is lost and the result sums to one. What flows into a
-    hub is summed before the shuffle.
+    Every link runs both ways, so no value is lost and the result sums to one. The links are
+    partitioned once, a hub's in several slices, and only values move in each iteration. What flows
+    into a hub is summed before the shuffle.
     """
     forward = stage(links.select("item", "other", weight), "links")
     edges = forward.union(forward.select("other", "item", weight))
-    nodes = checkpoint(
-        edges.groupBy("item").agg(F.count("*").alias("links"), F.sum(weight).alias("total"))
+    nodes = stage(
+        edges.groupBy("item").agg(F.count("*").alias("links"), F.sum(weight).alias("total")),
+        "nodes",
+    )
+    slices = F.ceil(F.col("links") / _LINKS_PER_SLICE)
+    edges = (
+        join_with_nulls(edges, nodes, "item")
+        .select("item", F.pmod(F.xxhash64("other"), slices).alias("slice"), "other", weight)
+        .repartition(parallelism(links.sparkSession), "item", "slice")
+        .persist()
     )
     size = max(nodes.count(), 1)
     ranks = nodes.withColumn("centrality", F.lit(1 / size))
     inflow = F.sum(F.col("centrality") * F.col(weight) / F.col("total"))
     for iteration in range(1, iterations + 1):
+        senders = ranks.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         # By symmetry a node's incoming links give its degree and weight again, without a join.
         ranks = (
-            join_with_nulls(edges, ranks, "item")
+            edges.join(senders.hint("shuffle_hash"), ["item", "slice"])
             .groupBy("other")
             .agg(
                 F.count("*").alias("links"),
@@ -90,6 +102,7 @@ def pagerank(links: DataFrame, weight: str, iterations: int, damping: float) ->
             )
             .withColumnRenamed("other", "item")
         )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             ranks = stage(ranks, "ranks")
+    edges.unpersist()
     return ranks.select("item", "links", "centrality")
