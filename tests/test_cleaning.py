@@ -27,6 +27,12 @@ ODD_ITEMS = [
 ]
 
 
+def test_a_null_item_stays_null_without_its_auxiliary_fields():
+    given = tickets(ticket(1, item("A"), None), ticket(2, items=None))
+    found = cleaning.drop_auxiliary_fields(given)
+    assert rows(found, "items") == bag(([("A", 1, ONE), None],), (None,))
+
+
 def test_clean_tickets_keeps_the_ticket_when_its_items_go():
     raw = tickets(
         ticket(1, *ODD_ITEMS, mall=None),

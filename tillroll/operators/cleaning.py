@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import DayWindow, written_day
 from tillroll.operators.ordering import fill_forward
+from tillroll.schemas import ITEM_FIELDS
 
 # Fields of the export that nothing uses, and the word that marks an item as a placeholder.
 AUXILIARY_FIELDS = ("a_data", "n_a_data", "DtoMV")
@@ -46,15 +47,21 @@ def narrow_items(fields: Sequence[str]) -> Column:
     return F.arrays_zip(*(f"items.`{field}`" for field in fields))
 
 
+def with_narrow_items(tickets: DataFrame) -> DataFrame:
+    """Keep of each item what a purchase line needs, and read no more than that."""
+    return tickets.withColumn("items", narrow_items(ITEM_FIELDS))
+
+
 def drop_auxiliary_fields(
     tickets: DataFrame, fields: Sequence[str] = AUXILIARY_FIELDS
 ) -> DataFrame:
-    """Remove the named fields, in any letter case, from tickets and from their items."""
+    """Remove the named fields, in any letter case, from tickets and items. Null items stay null."""
     unwanted = {field.lower() for field in fields}
     item_fields = tickets.schema["items"].dataType.elementType.fieldNames()
-    items = narrow_items([field for field in item_fields if field.lower() not in unwanted])
-    dropped = [column for column in tickets.columns if column.lower() in unwanted]
-    return tickets.withColumn("items", items).drop(*dropped)
+    if dropped := [f"`{field}`" for field in item_fields if field.lower() in unwanted]:
+        items = F.transform("items", lambda item: item.dropFields(*dropped))
+        tickets = tickets.withColumn("items", items)
+    return tickets.drop(*(column for column in tickets.columns if column.lower() in unwanted))
 
 
 def truncate_date(tickets: DataFrame) -> DataFrame:
@@ -88,6 +95,7 @@ def clean_tickets(tickets: DataFrame, window: DayWindow) -> DataFrame:
     return (
         tickets.transform(drop_anonymous_tickets)
         .transform(trailing_window, window)
+        .transform(with_narrow_items)
         .transform(drop_auxiliary_fields)
         .transform(drop_placeholder_items)
     )

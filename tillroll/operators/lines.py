@@ -56,7 +56,7 @@ def ticket_products(tickets: DataFrame) -> DataFrame:
     """Add ``products``, the distinct names on the ticket's purchase lines. All tickets stay."""
     moved = F.filter("items", lambda item: F.col("client").isNotNull() & (item["units"] != 0))
     products = F.array_distinct(F.transform(moved["name"], product_name))
-    narrowed = tickets.withColumn("items", cleaning.narrow_items(ITEM_FIELDS))
+    narrowed = cleaning.with_narrow_items(tickets)
     return cleaning.drop_placeholder_items(narrowed).withColumn("products", products)
 
 

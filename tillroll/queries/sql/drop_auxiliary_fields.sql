@@ -1,3 +1,4 @@
 SELECT seq, ticket_id,
-       [{name: item.name, units: item.units, amount: item.amount} FOR item IN items] AS items
+       [CASE WHEN item IS NOT NULL THEN {name: item.name, units: item.units, amount: item.amount}
+        END FOR item IN items] AS items
 FROM tickets
