@@ -1,5 +1,7 @@
 """Sessions for the command line, and helpers for running work on one."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,6 +11,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# How many running blocks rely on each default of each session.
+_borrowed: Counter[tuple[SparkSession, str]] = Counter()
+_BORROWING = threading.Lock()
+
 
 def build_session(name: str = "tillroll") -> SparkSession:
     """A session that takes its master and its sizing from ``spark-submit``."""
@@ -17,13 +23,15 @@ def build_session(name: str = "tillroll") -> SparkSession:
     return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order.
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
+    """Run independent Spark actions, all or some ``at_once``, and return their results in order.
 
     One action's slow last tasks then overlap with the work of the others. The caller's job group,
     scheduler pool and context variables carry over.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
@@ -34,14 +42,20 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a ``with`` block, those settings that the user has left unset."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
+    with _BORROWING:
+        unset = [n for n in defaults if _borrowed[spark, n] or spark.conf.get(n, None) is None]
         for name in unset:
-            spark.conf.set(name, defaults[name])
+            if not _borrowed[spark, name]:
+                spark.conf.set(name, defaults[name])
+            _borrowed[spark, name] += 1
+    try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _BORROWING:
+            for name in unset:
+                _borrowed[spark, name] -= 1
+                if not _borrowed[spark, name]:
+                    spark.conf.unset(name)
 
 
 def parallelism(spark: SparkSession) -> int:
