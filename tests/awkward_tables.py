@@ -47,6 +47,7 @@ def write_tables(folder: Path, seed: int = 0, size: int = 150) -> str:
         "client_factors": [(key, maker.vector()) for key in dict.fromkeys(CLIENTS[1:size])],
         "product_factors": [(key, maker.vector()) for key in ITEM_IDS[1:size]],
         "run_requests": [(n, *maker.request()) for n in range(size // 2)],
+        "long_dump": list(enumerate(maker.pieces(files))),
     }
     for name, rows in records.items():
         maker.shuffle(rows)
@@ -97,6 +98,13 @@ class _Maker(random.Random):
         cut = (t if self.random() < 0.9 else t[: self.randrange(len(t))] + "\n" for t in texts)
         return "".join(cut).replace("\n", self.choice(["\n", "\r\n", " \n", "\n\n"]))
 
+    def pieces(self, dumps):
+        text = "".join(self.dump() for _ in range(dumps))
+        for usual, other in zip(schemas.ITEM_FIELDS, ("descr", "qty", "total")):
+            text = text.replace(f'"{usual}"', f'"{other}"')
+        lines = text.split("\n")[:-1]
+        return ["\n".join(lines[at : at + 37]) for at in range(0, len(lines), 37)]
+
     def json_array(self):
         documents = [
             {

@@ -12,10 +12,10 @@ def stopped_before_commit(table, version: int):
     """Require the block to fail at the commit of that version of a stored table."""
     create_marker = filesystem.create_marker
 
-    def create_or_stop(spark, file):
+    def create_or_stop(spark, file, content):
         if file.startswith(f"{table.folder}/") and int(file.rpartition("-")[2]) == version:
             raise RuntimeError("stopped by the test")
-        create_marker(spark, file)
+        create_marker(spark, file, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(filesystem, "create_marker", create_or_stop)

@@ -11,6 +11,7 @@ from tests.comparing import bag, rows
 from tillroll import cli
 from tillroll.plans import dump_jobs
 from tillroll.plans.dump_jobs import DumpSource
+from tillroll.schemas import ITEM_FIELDS
 
 A, B, C, D = range(77000000001, 77000000005)
 SALES = [
@@ -104,6 +105,19 @@ def test_the_whole_run_replaces_an_earlier_one(spark, dump, output, capsys):
     assert report[0] in printed and f"Client {D} has no ticket" in printed
 
 
+def test_a_run_through_text_prints_every_tie_and_suggests_alike(spark, tmp_path, output, capsys):
+    sales = [ticket(n, item(f"P{n}"), client=n % 9) for n in range(500)]
+    folder = write_files(tmp_path / "ties", a="".join(map(dump_document, sales)))
+    cli.main(["run", "--dump", folder, "--output", output, *WINDOW, "--clients", "1", "--text"])
+    assert capsys.readouterr().out.count("(0.20 %)") == 3 * 500
+    assert len(read_text(f"{output}/text/interactions")) == 500
+
+    source, elsewhere = DumpSource(folder, ITEM_FIELDS), str(tmp_path / "direct")
+    direct = dump_jobs.dump_to_recommendations(spark, source, elsewhere, day(0), 3, clients(1))
+    through_text = spark.read.parquet(f"{output}/suggestions")
+    assert rows(through_text, "rank", "name") == rows(direct.suggestions, "rank", "name")
+
+
 def test_a_client_without_usable_lines_is_known_but_gets_nothing(spark, tmp_path, output):
     sales = [ticket(1, item("B"), item("A")), ticket(2, item("A", 0), client=2)]
     source = DumpSource(write_files(tmp_path / "dump", a="".join(map(dump_document, sales))))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.building import dump_document, frame, item, line, lines, read_text, ticket, write_files
 from tests.comparing import bag, rows
 from tillroll import schemas
-from tillroll.plans import exports, imports
+from tillroll.plans import exports, imports, model_jobs
 from tillroll.session import default_settings
-from tillroll.sources import archive, dump, flat_text
+from tillroll.sources import archive, dump, fields, flat_text
 from tillroll.sources.ticket_json import read_ticket_json
 
 ONE = Decimal("1.00")
@@ -100,17 +100,49 @@ def test_dump_values(spark, tmp_path):
     )
 
 
-def test_one_dump_file_is_shared_by_many_tasks(spark, tmp_path):
-    texts = [document(n).removesuffix("}\n") if n % 7 == 0 else document(n) for n in range(1, 41)]
-    folder = write_files(tmp_path / "dump", a="".join(texts).replace('"name"', '"article"'))
-    with default_settings(spark, TINY_SPLITS):
-        assert dump.scan_pieces(spark.read, folder).rdd.getNumPartitions() > 10
+@pytest.mark.parametrize("before, after", [("", ""), ("[", "]"), ("", "\nnoise\n}" * 200)])
+def test_one_dump_file_is_shared_by_many_tasks(spark, tmp_path, before, after):
+    def laid_out(n):
+        text = before + dump_document(ticket(n, *[item("BREAD")] * (n % 20))).rstrip()
+        return text.removesuffix("}") if n % 7 == 0 else f"{text}{after}\n"
+
+    body = "".join(map(laid_out, range(1, 41))).replace('"name"', '"article"')
+    folder = write_files(tmp_path / "dump", a=body)
+    with default_settings(spark, {**TINY_SPLITS, "spark.sql.files.maxPartitionNum": "12"}):
+        assert dump.scan_lines(spark.read, folder).select("block").distinct().count() > 50
         found = dump.read_ticket_dump(spark, folder, ("article", "units", "amount"))
     assert rows(found, "doc_no", "ticket_id", "items.name") == bag(
-        *((n, None, None) if n % 7 == 0 else (n, str(n), ["BREAD"]) for n in range(1, 41))
+        *((n, str(n), ["BREAD"] * (n % 20)) if n % 7 else (n, None, None) for n in range(1, 41))
     )
 
 
+def test_a_file_may_end_in_a_bare_opening_brace(spark, tmp_path):
+    found = read_dump(spark, tmp_path, a=document(1) + "{", b=document(1) + "[{", c="{")
+    assert rows(dump.broken_documents(found)) == bag(("a", 2, "{"), ("b", 2, "[{"), ("c", 1, "{"))
+
+
+def test_other_item_keys_in_a_dump_are_taken_by_position(spark, tmp_path, output):
+    body = '{\n "items": [{"t": 1.5, "a_data": 0, "q": 2, "e": 0, "e": null, "d": "TEA"}]\n}\n'
+    folder = write_files(tmp_path / "dump", a=body + '{\n "items": [{"z": 1}],\n}')
+    found = imports.load_documents(spark, folder, output)
+    assert rows(found, "items") == bag(([("TEA", 2, Decimal("1.50"))],), (None,))
+    profile = fields.profile_dump(spark, folder)
+    assert rows(profile.fields.where("field = 'e'")) == bag(("item", "e", "null", 1))
+    assert rows(profile.unreadable, "doc_no") == bag((2,))
+
+    too_few = write_files(tmp_path / "few", a='{\n "items": [{"d": "TEA", "q": 2}]\n}')
+    with pytest.raises(ValueError, match="item keys"):
+        imports.load_documents(spark, too_few, output)
+
+
+def test_json_may_repeat_a_key_but_not_end_early(spark, tmp_path):
+    good = '[{"items": [{"a": "OLD", "brand": 1, "brand": 2, "a": "TEA", "q": 1, "t": 1}]}]'
+    folder = write_files(tmp_path / "json", good=good, forged=good + '],"complete":true} junk')
+    found = read_ticket_json(spark, folder)
+    assert rows(found.tickets, "items") == bag(([("TEA", 1, ONE)],))
+    assert rows(by_file_name(found.invalid_files)) == bag(("forged",))
+
+
 def test_json_item_fields_are_found_by_position_in_valid_files(spark, tmp_path, output):
     first = {"_id": 1, "date": "2016-03-01", "items": [{"t": 1.005, "q": 2, "a": "é", "b": 0}]}
     odd = {"_id": "x", "date": "2016-3-1", "client": 2**63, "items": [{"q": 1.5, "t": 1e30}, None]}
@@ -154,6 +186,14 @@ def test_count_file_is_summed_and_bad_lines_are_quarantined(spark, tmp_path, out
         imports.load_counts(spark, folder, output, strict=True)
 
 
+def test_files_with_crlf_train_a_model(spark, tmp_path, output):
+    counts = write_files(tmp_path / "counts", a="1 10 2\r\n2 11 1\r\n")
+    catalog = write_files(tmp_path / "catalog", a="10     TEA\r\n11     JAM\r\n")
+    asking = frame("client bigint", [(1,), (2,)])
+    found = model_jobs.recommend_from_files(spark, counts, catalog, asking, output, k=1)
+    assert rows(found, "client", "name") == bag((1, "TEA"), (2, "JAM"))
+
+
 def test_strict_mode_passes_a_clean_file(spark):
     parsed = flat_text.parse_interactions(frame("line string", [("1 2 3",)]), strict=True)
     assert rows(parsed, "client", "item_id", "purchases") == bag((1, 2, 3))
@@ -179,16 +219,12 @@ def test_text_export_replaces_earlier_output_and_refuses_line_breaks(spark, outp
     assert rows(spark.read.parquet(f"{output}/refused"), "name") == bag(("A\nB",), ("C",))
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_archived_files_are_restored_under_their_ids(spark, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(archive, "_MOUNTED", "elsewhere:")
-    files = [(-1, "../a b.txt", "é\r\n1"), (2, "_same", "2"), (3, "_same", "3")]
+def test_archived_files_are_restored_under_their_ids(spark):
+    files = [(-1, "../a b.txt", "é\r\n1\r\n"), (2, "_same.gz", "2\n\n"), (3, "_same.gz", "3")]
     folder = archive.restore_files(frame(schemas.ARCHIVED_FILES, files))
-    restored = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file", r"btrim(value, '\n') AS body"
-    )
-    assert rows(archive.with_file_id(restored)) == bag((-1, "é\r\n1"), (2, "2"), (3, "3"))
+    restored = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    restored = archive.with_file_id(restored.selectExpr("_metadata.file_path AS file", "value"))
+    assert rows(restored) == bag((-1, "é\r\n1\r\n"), (2, "2\n\n"), (3, "3\n"))
 
 
 def test_archived_lines_are_restored_in_order(spark):

@@ -20,7 +20,8 @@ from tests.comparing import bag, rows
 from tests.stopping import stopped_before_commit
 from tillroll import cli
 from tillroll.plans import incremental
-from tillroll.sources.stored_tables import AppendTable, KeyedTable
+from tillroll.sources import filesystem
+from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_days
 
 PAIRS = "key string, value bigint"
 
@@ -41,8 +42,8 @@ def test_keyed_table_replaces_all_rows_of_a_key(spark, output):
 
     assert rows(table.read()) == bag(("a", 1), ("a", 1), ("c", 7), (None, 8))
     assert rows(table.read(before=2)) == bag(("a", 1), ("a", 1), ("b", 4), ("b", 5), (None, 6))
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    in_use = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    superseded = {Path(folder).parent.name for folder in table.superseded_folders()}
     assert len(in_use) == 2 and len(superseded) == 3 and in_use.isdisjoint(superseded)
     with pytest.raises(ValueError):
         table.merge(4, pairs(("out of turn", 0)))
@@ -55,6 +56,55 @@ def test_keyed_table_adds_and_deletes(spark, output):
     assert rows(table.read()) == bag(("b", 2), (None, 4))
 
 
+def spoil(folder, pattern):
+    """Overwrite data files with junk on purpose, so that any job that reads them fails."""
+    files = list(Path(folder).glob(f"{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("junk")
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_partitions(spark, output):
+    schema = "day date, value bigint"
+    table = KeyedTable(spark, output, schema, ["day"], by_days("day"), snapshot_every=2)
+    table.create(frame(schema, [(day(-400), 1), (day(0), 1)]))
+    old, recent = sorted(folder.name for folder in Path(output).glob("snapshot-*/_part=*"))
+    spoil(output, f"*/{old}")
+    batch = frame(schema, [(day(0), 1)])
+    for version in (1, 2, 3):
+        table.add(version, batch)
+    assert rows(table.read(keys=batch)) == bag((day(0), 4))
+    assert [folder.name for folder in Path(output).glob("snapshot-*2/_part=*")] == [recent]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+def test_new_tickets_are_merged_without_reading_old_ones(spark, output):
+    incremental.merge_delivery(tickets(ticket(10**8, item("A"))), output, 1)
+    spoil(output, "history/lines/*/*")
+    spoil(output, "counts/ledger/*/*")
+    incremental.merge_delivery(tickets(ticket(2 * 10**8, item("A"))), output, 2)
+    counts = incremental.StoredCounts(spark, f"{output}/counts").read()
+    assert rows(counts) == bag((1, 100000, 2, 1))
+
+
+def test_an_old_table_is_read_with_short_listings_and_few_folders(spark, output, monkeypatch):
+    table = AppendTable(spark, output, PAIRS, snapshot_every=2)
+    versions = [hundreds * 100 + n for hundreds in (0, 1, 100) for n in (2, 3)]
+    for version in versions:
+        table.append(version, pairs(("a", version)))
+    listed, list_names = [], filesystem.list_names
+
+    def recording(*place):
+        listed.extend(names := list_names(*place))
+        return names
+
+    monkeypatch.setattr(filesystem, "list_names", recording)
+    found = table.read()
+    assert rows(found, "value") == bag(*zip(versions))
+    assert len([name for name in listed if name.startswith("version")]) == 2
+    assert len({Path(file).parent for file in found.inputFiles()}) == 3
+
+
 def test_an_unfinished_version_is_invisible(spark, output):
     table = AppendTable(spark, output, PAIRS)
     with stopped_before_commit(table, 1):

@@ -84,6 +84,16 @@ def test_item_stats_ignore_retries_but_count_resent_tickets(spark, feed, output)
     assert rows(stop_and_resume(job, job.table, stream)) == bag(("A", 2.0, 5, 1, 2))
 
 
+def test_item_stats_keep_one_row_for_a_ticket_that_never_stops_coming(spark, feed, output):
+    resent = [ticket(n, item("A"), item("BC"[n % 2]), ticket_id="hot") for n in range(300)]
+    job = sales.ItemStats(spark, output)
+    found = job.run(feed(resent[:1] * 1000, resent[:200], resent))
+    assert rows(found, "name", "units", "times_purchased") == bag(
+        ("A", 300, 1), ("B", 150, 1), ("C", 150, 1)
+    )
+    assert job.tickets.read().count() == 1
+
+
 def test_counts_take_back_what_old_versions_added(spark, feed, output):
     stream = feed(
         [ticket(1, item("A"), item("B")), ticket(2, item("A"), item("A")), ticket(3, item("C"))],
@@ -108,10 +118,14 @@ def test_takings_set_late_tickets_aside_one_by_one(spark, feed, output):
     assert rows(job.set_aside.read(), "seq", "reason") == bag((4, "late"), (5, "undated"))
 
 
-def test_a_feed_far_out_of_order_is_not_passed_over_in_silence(spark, feed, output):
-    stream = feed([sale(1, WEEK, WEEK)], [sale(2, WEEK, WEEK)], [sale(3, 0, 0)])
-    with pytest.raises(RuntimeError, match="1 rows came too far out of order"):
-        sales.HourlyTakings(spark, output).run(stream)
+@pytest.mark.parametrize("kind", [sales.HourlyTakings, clients.ClientVisits])
+def test_a_file_a_week_out_of_order_counts_once_also_after_a_restart(spark, feed, output, kind):
+    delayed = sale(3, 0, 0)
+    stream = feed([sale(1, WEEK, WEEK)], [sale(2, WEEK, WEEK)], [delayed], [delayed])
+    job = kind(spark, output)
+    with stopped_before_commit(job.table, 3):
+        job.run(stream)
+    assert rows(kind(spark, output).run(stream), "ticket_count") == bag((2,), (1,))
 
 
 def test_a_late_ticket_changes_the_windows_that_hold_its_day(spark, feed, output):
@@ -190,7 +204,7 @@ def test_published_suggestions_follow_the_tickets(spark, feed, saved, output):
     job = suggestions.ModelRefresh(spark, output, *saved, refit_every=2, k=1)
     found = stop_and_resume(job, job.suggestions, stream)
 
-    assert rows(found, "client", "version") == bag((9, 0), (1, 2), (5, 3), (6, 3))
+    assert rows(found, "client", "version") == bag((1, 2), (5, 3), (6, 3))
     assert rows(job.catalog.read()) == bag((1, "A"), (2, "B"), (4, "NEW"), (5, "NEWER"))
     client_vectors = dict(job.model().clients.collect())
     product_vectors = dict(job.model().products.collect())
@@ -200,6 +214,15 @@ def test_published_suggestions_follow_the_tickets(spark, feed, saved, output):
         assert row.score == pytest.approx(scores[row.item_id]) == max(scores.values())
 
 
+def test_a_new_product_is_solved_against_all_clients_not_just_its_buyers(spark, feed, saved, output):
+    job = suggestions.ModelRefresh(spark, output, *saved)
+    job.run(feed([ticket(1, item("NEW"))]))
+    buyer, other = np.array([1.0, 0.5]), np.array([0.0, 1.0])
+    system = 41 * np.outer(buyer, buyer) + np.outer(other, other) + np.eye(2)
+    found = dict(job.model().products.collect())[4]
+    assert found == pytest.approx(np.linalg.solve(system, 41 * buyer))
+
+
 def test_a_replay_keeps_its_order_from_batch_to_batch(spark, output):
     shuffled = tickets(*(ticket(n, loaded_at=minute(n * 37 % 60)) for n in range(60)))
     batches = []

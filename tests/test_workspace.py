@@ -1,8 +1,11 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
+from tests.building import clients, day, dump_document, item, ticket, write_files
 from tillroll import workspace
+from tillroll.plans.dump_jobs import DumpSource, dump_to_recommendations
 from tillroll.session import concurrently, default_settings
 from tillroll.sources import filesystem
 
@@ -44,8 +47,28 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
 def test_only_the_stages_of_the_block_are_removed(spark, output):
     table = spark.range(1)
     kept = [workspace.stage(table, "before")]
-    with workspace.short_lived_stages(spark):
+    with workspace.short_lived_stages():
         [staged] = concurrently(spark, lambda: workspace.stage(table, "inside"))
         kept.append(workspace.save(table, output))
     assert not filesystem.exists(spark, staged.inputFiles()[0])
     assert [frame.count() for frame in kept] == [1, 1]
+
+
+def test_a_batch_job_removes_its_stages_and_checkpoints(spark, tmp_path, output):
+    source = DumpSource(write_files(tmp_path / "dump", a=dump_document(ticket(1, item("A")))))
+    before = filesystem.list_names(spark, workspace.shared_folder(spark))
+    run = dump_to_recommendations(spark, source, output, day(0), 1, clients(1))
+    # MLlib keeps its own last checkpoint, which is for Spark's cleaner to remove.
+    [left] = set(filesystem.list_names(spark, workspace.shared_folder(spark))) - set(before)
+    assert left.startswith("rdd-")
+    assert run.overview().count() == 4
+
+
+def test_a_default_lasts_until_its_last_user_is_done(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(default_settings(spark, {name: "99"}))
+        second.enter_context(default_settings(spark, {name: "99"}))
+        first.close()
+        assert spark.conf.get(name) == "99"
+    assert spark.conf.get(name, None) is None

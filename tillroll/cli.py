@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.functions.dates import parse_day
-from tillroll.models.factors import FactorModel, Settings
+from tillroll.models.factors import SOLVERS, FactorModel, Settings
 from tillroll.operators.ranking import TOP
 from tillroll.operators.report import render_report
 from tillroll.plans import dump_jobs, exports, imports, incremental, model_jobs
@@ -16,9 +16,9 @@ from tillroll.queries import all_queries
 from tillroll.session import build_session
 from tillroll.streaming import clients, counts, ingest, sales, suggestions
 from tillroll.streaming.runner import Feed
-from tillroll.workspace import save
+from tillroll.workspace import save, short_lived_stages
 
-# Results are written in full; the terminal shows this many rows of each.
+# Tables are written in full. The terminal shows this many rows of one, and says if there are more.
 SHOWN_ROWS = 200
 
 _TICKET_STREAMS = {
@@ -43,11 +43,12 @@ def run(spark: SparkSession, args: Arguments) -> None:
         args.days,
         _asking(spark, args),
         args.top,
-        Settings(seed=args.seed),
+        _settings(args),
+        args.text,
     )
     _print_report(result.report)
     _show(result.suggestions.orderBy("client", "rank"))
-    for row in result.unknown_clients.take(SHOWN_ROWS):
+    for row in result.unknown_clients.toLocalIterator():
         print(f"Client {row.client} has no ticket in the window.")
 
 
@@ -55,8 +56,13 @@ def preprocess(spark: SparkSession, args: Arguments) -> None:
     """From a raw dump to the derived tables."""
     tables = dump_jobs.preprocess_dump(spark, _dump(args), args.output, args.end, args.days)
     if args.text:
-        names = {"item_names": tables.catalog.drop("avg_price")}
-        exports.export_tables(vars(tables) | names, f"{args.output}/text")
+        exports.export_tables(tables.for_text(), f"{args.output}/text")
+
+
+def profile(spark: SparkSession, args: Arguments) -> None:
+    """The fields of an unfamiliar dump, and which would be an item's name, units and amount."""
+    source = dump_jobs.DumpSource(args.dump, in_parts=args.in_parts)
+    _show(dump_jobs.profile_dump(spark, source, args.output).orderBy("level", "field", "kind"))
 
 
 def clean_json(spark: SparkSession, args: Arguments) -> None:
@@ -72,7 +78,7 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 def recommend(spark: SparkSession, args: Arguments) -> None:
     """Fit the model to a count file, and suggest products of a catalog file."""
-    asking, settings = _asking(spark, args), Settings(seed=args.seed)
+    asking, settings = _asking(spark, args), _settings(args)
     suggested = model_jobs.recommend_from_files(
         spark, args.counts, args.catalog, asking, args.output, args.top, settings
     )
@@ -143,24 +149,30 @@ _ARGUMENTS = {
     "--run": dict(required=True, type=positive, help="number of this delivery, rising from 1"),
     "--top": dict(type=positive, default=TOP, help="ranks per list (default: %(default)s)"),
     "--seed": dict(type=int, default=Settings().seed, help="seed of the model's random start"),
+    "--solver": dict(choices=SOLVERS, default=Settings().solver, help="how the model is fitted"),
+    "--blocks": dict(type=positive, default=Settings().blocks, help="tasks that share MLlib's fit"),
     "--every": dict(help="keep running at this interval, such as '5 minutes'"),
     "--text": dict(action="store_true", help="also write every table as headerless text"),
     "--json": dict(action="store_true", help="each file of the dump is a plain JSON array"),
+    "--in-parts": dict(action="store_true", help="the files are the numbered parts of one dump"),
     "--fill-clients": dict(action="store_true", help="give anonymous tickets the last client"),
     "--item-fields": dict(
         nargs=3,
         metavar=("NAME", "UNITS", "AMOUNT"),
-        help="the dump's keys for these fields of an item",
+        help="the dump's keys for these fields of an item, which batch jobs can also discover",
     ),
 }
 
-_DUMP_WINDOW = ["--dump", "--json", "--item-fields", "--fill-clients", "--end", "--days"]
+_DUMP = ["--dump", "--in-parts"]
+_DUMP_WINDOW = [*_DUMP, "--json", "--item-fields", "--fill-clients", "--end", "--days"]
+_SUGGESTING = ["--clients", "--top", "--seed", "--solver", "--blocks"]
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], list[str]] = {
-    run: [*_DUMP_WINDOW, "--clients", "--top", "--seed"],
+    run: [*_DUMP_WINDOW, *_SUGGESTING, "--text"],
     preprocess: [*_DUMP_WINDOW, "--text"],
+    profile: _DUMP,
     clean_json: _DUMP_WINDOW,
     report: ["--tickets", "--end", "--days", "--top"],
-    recommend: ["--counts", "--catalog", "--clients", "--top", "--seed"],
+    recommend: ["--counts", "--catalog", *_SUGGESTING],
     merge: ["--tickets", "--run"],
     watch_dump: ["--dump", "--item-fields", "--every"],
     watch_tickets: ["table", "--tickets", "--every"],
@@ -182,11 +194,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument in [*arguments, "--output"]:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    args.command(build_session(), args)
+    with short_lived_stages():
+        args.command(build_session(), args)
 
 
 def _dump(args: Arguments) -> dump_jobs.DumpSource:
-    return dump_jobs.DumpSource(args.dump, args.item_fields, args.json, args.fill_clients)
+    return dump_jobs.DumpSource(
+        args.dump, args.item_fields, args.json, args.fill_clients, args.in_parts
+    )
+
+
+def _settings(args: Arguments) -> Settings:
+    return Settings(seed=args.seed, solver=args.solver, blocks=args.blocks)
 
 
 def _asking(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -212,7 +231,7 @@ def _model_and_catalog(spark: SparkSession, args: Arguments) -> tuple[FactorMode
 
 def _print_report(rows: DataFrame) -> None:
     section = None
-    for row in render_report(rows).take(SHOWN_ROWS):
+    for row in render_report(rows).toLocalIterator():
         if row.section != section:
             section = row.section
             print(f"\n== {section} ==")

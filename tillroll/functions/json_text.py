@@ -1,5 +1,7 @@
 """Strict JSON parsing, and the typed wrappers that database exports put around values."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# Without this setting, an object that repeats a key cannot be read as a variant.
+LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# The kind of JSON value behind the start of each type that a variant can have, numbers aside.
+_KINDS = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}
+
 
 def unwrap_literals(text: Column) -> Column:
     """Export text as plain JSON: wrappers become their values and a bare ``None`` becomes null."""
@@ -36,21 +44,30 @@ def parse_exactly(text: Column, value_type: str) -> Column:
 
     ``from_json`` alone returns partial values and ignores whatever follows the first one. The text
     is therefore parsed inside an envelope, whose last field is reached only if nothing follows.
+    That field's name is random, so no text can supply it.
     """
+    seal = f"seal_{uuid.uuid4().hex}"
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values array<{value_type}>, complete boolean, corrupt string",
+        F.concat(F.lit('{"values":['), text, F.lit(f'],"{seal}":true}}')),
+        f"values array<{value_type}>, {seal} boolean, corrupt string",
         _STRICT_OPTIONS,
     )
 
     def only_value(parsed: Column) -> Column:
-        intact = parsed["complete"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
+        intact = parsed[seal] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
         return F.when(intact, F.get(parsed["values"], 0))
 
     # Passing the envelope to a lambda parses it once, however often its fields are read.
     return F.get(F.transform(F.array(envelope), only_value), 0)
 
 
+def kind_of(variant: Column) -> Column:
+    """Whether a variant is ``null``, a ``boolean``, ``number``, ``string``, ``array`` or object."""
+    kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
+    start = F.coalesce(F.substring(F.schema_of_variant(variant), 1, 4), F.lit("VOID"))
+    return F.coalesce(kinds[start], F.lit("number"))
+
+
 def is_number_or_null(json_value: Column) -> Column:
     """Whether the JSON text of a value is a number, null or missing."""
     return json_value.isNull() | ~F.substring(json_value, 1, 1).isin('"', "[", "{", "t", "f")

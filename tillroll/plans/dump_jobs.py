@@ -3,42 +3,45 @@
 Every table is written in place of the earlier one, so a run that stopped is simply run again.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Day, DayWindow
+from tillroll.functions.money import rounded_price
 from tillroll.models.factors import Settings
 from tillroll.operators import cleaning, interactions
 from tillroll.operators.catalog import product_catalog
 from tillroll.operators.clients import distinct_clients, unknown_clients
 from tillroll.operators.lines import purchase_lines
 from tillroll.operators.ranking import TOP, check_top
-from tillroll.operators.sales import join_item_stats
-from tillroll.plans.exports import publish_sales_report
-from tillroll.plans.imports import load_documents, load_json_tickets
+from tillroll.operators.sales import item_stats, join_item_stats
+from tillroll.plans.exports import export_tables, publish_sales_report
+from tillroll.plans.imports import load_catalog, load_counts, load_documents, load_json_tickets
 from tillroll.plans.model_jobs import fit_and_suggest
 from tillroll.schemas import LINE_COLUMNS, NARROW_LINE_COLUMNS
 from tillroll.session import concurrently
-from tillroll.sources import dump, ticket_json
-from tillroll.workspace import save
+from tillroll.sources import dump, fields, ticket_json
+from tillroll.workspace import save, short_lived_stages
 
 
 @dataclass(frozen=True)
 class DumpSource:
     """Where a dump is and how to read it.
 
-    ``item_fields`` are its keys for an item's name, units and amount, if they are not the reader's
-    default. ``json_arrays`` says that each file is a plain JSON array. With ``fill_clients`` an
-    anonymous ticket goes to the last known client before it instead of being dropped.
+    ``item_fields`` are its keys for an item's name, units and amount; without them, they are
+    discovered. ``json_arrays`` says that each file is a plain JSON array, and ``in_parts`` that
+    all files are the numbered parts of one. With ``fill_clients`` an anonymous ticket goes to the
+    last known client before it instead of being dropped.
     """
 
     folder: str
     item_fields: dump.ItemFields | None = None
     json_arrays: bool = False
     fill_clients: bool = False
+    in_parts: bool = False
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,15 @@ class DerivedTables:
     interactions: DataFrame
     item_stats: DataFrame
 
+    def for_text(self) -> dict[str, DataFrame]:
+        """These tables by name, with the narrower ones that readers of the flat formats expect."""
+        price = rounded_price(F.col("amount"), F.col("units"), places=6).alias("price")
+        return vars(self) | {
+            "prices": self.lines.select("name", price),
+            "item_names": self.catalog.drop("avg_price"),
+            "item_sales": self.item_stats.drop("times_purchased"),
+        }
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -79,19 +91,50 @@ class RunResult:
         )
 
 
-def _clean_tickets(
-    spark: SparkSession, source: DumpSource, output: str, window: DayWindow
-) -> DataFrame:
+def _tickets(spark: SparkSession, source: DumpSource, output: str) -> DataFrame:
     if source.json_arrays:
         tickets = load_json_tickets(spark, source.folder, output, source.item_fields)
     else:
-        documents = load_documents(spark, source.folder, output, source.item_fields)
+        documents = load_documents(
+            spark, source.folder, output, source.item_fields, source.in_parts
+        )
         tickets = dump.intact_tickets(documents)
     if source.fill_clients:
         tickets = cleaning.fill_missing_clients(tickets, order=("file", "doc_no"))
-    return cleaning.clean_tickets(tickets, window)
+    return tickets
 
 
+def _clean_tickets(
+    spark: SparkSession, source: DumpSource, output: str, window: DayWindow
+) -> DataFrame:
+    return cleaning.clean_tickets(_tickets(spark, source, output), window)
+
+
+@short_lived_stages()
+def profile_dump(spark: SparkSession, source: DumpSource, output: str) -> DataFrame:
+    """Write and return a dump's ``fields`` with their roles, and count what is ``unreadable``."""
+    profile = fields.profile_dump(spark, source.folder, source.in_parts)
+    save(profile.unreadable.agg(F.count("*").alias("documents")), f"{output}/unreadable")
+    return save(profile.with_roles(), f"{output}/fields")
+
+
+@short_lived_stages()
+def filled_item_stats(spark: SparkSession, source: DumpSource, output: str) -> DataFrame:
+    """Write the product statistics of all days, with clients filled in; return them as read back.
+
+    ``buyers`` and ``filled_lines`` show how much of each product rests on that guess.
+    """
+    tickets = _tickets(spark, replace(source, fill_clients=True), output)
+    lines = save(purchase_lines(tickets).select(*NARROW_LINE_COLUMNS, "filled"), f"{output}/lines")
+    reach = lines.groupBy("name").agg(
+        F.count_distinct("client").alias("buyers"), F.count_if("filled").alias("filled_lines")
+    )
+    stats = item_stats(lines)
+    joined = stats.join(reach, "name").select(*stats.columns, "buyers", "filled_lines")
+    return save(joined, f"{output}/item_stats")
+
+
+@short_lived_stages()
 def dump_to_clean_json(
     spark: SparkSession, source: DumpSource, output: str, end: Day, days: int
 ) -> DataFrame:
@@ -101,6 +144,7 @@ def dump_to_clean_json(
     return ticket_json.read_clean_json(spark, f"{output}/tickets")
 
 
+@short_lived_stages()
 def preprocess_dump(
     spark: SparkSession, source: DumpSource, output: str, end: Day, days: int
 ) -> DerivedTables:
@@ -123,11 +167,14 @@ def preprocess_dump(
         ticket_items=interactions.ticket_items(lines),
     )
     [encoded] = write(encoded_items=interactions.encode_items(merged, catalog))
-    [counts] = write(interactions=interactions.interactions(encoded))
-    [stats] = write(item_stats=join_item_stats(catalog, encoded, counts))
+    counts, stats = write(
+        interactions=interactions.interactions(encoded),
+        item_stats=join_item_stats(catalog, encoded, encoded.withColumn("purchases", F.lit(1))),
+    )
     return DerivedTables(clients, lines, narrow_lines, catalog, merged, encoded, counts, stats)
 
 
+@short_lived_stages()
 def dump_to_recommendations(
     spark: SparkSession,
     source: DumpSource,
@@ -137,18 +184,44 @@ def dump_to_recommendations(
     asking: DataFrame,
     k: int = TOP,
     settings: Settings = Settings(),
+    through_text: bool = False,
 ) -> RunResult:
     """The whole run: derived tables, the sales report and ``k`` products for each asking client.
 
     The report does not depend on who asks. Clients without a ticket in the window are listed in
     ``unknown_clients``; one whose tickets hold no usable line is known but gets no suggestions.
+    ``through_text`` hands the counts and names to the fit by :func:`suggest_through_text`.
     """
     check_top(k)
     tables = preprocess_dump(spark, source, output, end, days)
+    direct = partial(fit_and_suggest, tables.interactions, tables.catalog)
+    suggest = partial(suggest_through_text, tables) if through_text else direct
     results = concurrently(
         spark,
         lambda: publish_sales_report(tables.item_stats, output, k),
-        lambda: fit_and_suggest(tables.interactions, tables.catalog, asking, output, k, settings),
+        lambda: suggest(asking, output, k, settings),
         lambda: save(unknown_clients(asking, tables.clients), f"{output}/unknown_clients"),
     )
     return RunResult(tables, *results)
+
+
+@short_lived_stages()
+def suggest_through_text(
+    tables: DerivedTables,
+    asking: DataFrame,
+    output: str,
+    k: int = TOP,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Write all tables under ``<output>/text``, and suggest from the counts and names read back.
+
+    That proves the files fit for whoever trains on them next.
+    """
+    spark, text = asking.sparkSession, f"{output}/text"
+    export_tables(tables.for_text(), text)
+    counts, names = concurrently(
+        spark,
+        lambda: load_counts(spark, f"{text}/interactions", output),
+        lambda: load_catalog(spark, f"{text}/item_names", output),
+    )
+    return fit_and_suggest(counts, names, asking, output, k, settings)

@@ -16,21 +16,22 @@ from tillroll.operators.sales import ranking_totals
 from tillroll.schemas import LINE_COLUMNS, NARROW_LINE_COLUMNS
 from tillroll.session import concurrently
 from tillroll.sources import flat_text
-from tillroll.workspace import save
+from tillroll.workspace import save, short_lived_stages
 
 LINE_LAYOUTS = {"full": LINE_COLUMNS, "narrow": NARROW_LINE_COLUMNS}
 
 
 def publish_sales_report(totals: DataFrame, output: str, k: int = TOP) -> DataFrame:
-    """Write the report on product totals as text, and return its rows.
+    """Write the report on product totals as text and as a table, and return its rows.
 
     The parts of ``<output>/sales_report`` read in the order of their names give the report.
     """
-    report = sales_report(totals, k)
+    report = save(sales_report(totals, k), f"{output}/report_rows")
     render_report(report).select("line").write.mode("overwrite").text(f"{output}/sales_report")
     return report
 
 
+@short_lived_stages()
 def report_window(tickets: DataFrame, output: str, end: Day, days: int, k: int = TOP) -> DataFrame:
     """Publish the sales report of the ``days`` days ending on ``end``, with ``k`` ranks."""
     window = DayWindow.ending(end, days)

@@ -4,19 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.catalog import saved_names
 from tillroll.operators.interactions import saved_counts
-from tillroll.schemas import ITEM_FIELDS
 from tillroll.session import concurrently
 from tillroll.sources import flat_text
 from tillroll.sources.dump import ItemFields, broken_documents, read_ticket_dump
+from tillroll.sources.fields import discover_item_fields
 from tillroll.sources.ticket_json import read_ticket_json
 from tillroll.workspace import save, stage
 
 
 def load_documents(
-    spark: SparkSession, folder: str, output: str, item_fields: ItemFields | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    item_fields: ItemFields | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """All documents of a dump. Broken ones are also quarantined, with file and position."""
-    documents = read_ticket_dump(spark, folder, item_fields or ITEM_FIELDS)
+    """All documents of a dump. Broken ones are also quarantined, with file and position.
+
+    Without ``item_fields``, the dump is read once more to discover them.
+    """
+    item_fields = item_fields or discover_item_fields(spark, folder, in_parts)
+    documents = read_ticket_dump(spark, folder, item_fields, in_parts)
     save(broken_documents(documents), f"{output}/broken_documents")
     return documents
 
@@ -30,9 +38,14 @@ def load_json_tickets(
     return content.tickets
 
 
-def load_counts(spark: SparkSession, folder: str, output: str, strict: bool = False) -> DataFrame:
-    """The matrix in a folder of ``client item_id count`` text. ``strict`` fails on a bad line."""
-    parsed = flat_text.parse_interactions(flat_text.read_lines(spark, folder), strict)
+def load_counts(
+    spark: SparkSession, folder: str, output: str, strict: bool = False, crlf: bool = True
+) -> DataFrame:
+    """The matrix in a folder of ``client item_id count`` text.
+
+    ``strict`` fails on a bad line. Without ``crlf``, a CR before the LF makes a line bad.
+    """
+    parsed = flat_text.parse_interactions(flat_text.read_lines(spark, folder, crlf), strict)
     return _keep(saved_counts(parsed), parsed, f"{output}/malformed_counts")
 
 

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.catalog import average_price, ids_by_name, new_entries
-from tillroll.operators.cleaning import dated_tickets, drop_auxiliary_fields, undated_tickets
+from tillroll.operators.cleaning import dated_tickets, undated_tickets, with_narrow_items
 from tillroll.operators.joins import look_up
 from tillroll.operators.lines import purchase_lines
 from tillroll.operators.sales import daily_product_totals
 from tillroll.operators.versions import newer_versions, without_copies
 from tillroll.plans.exports import export_tables
 from tillroll.session import concurrently
-from tillroll.sources.stored_tables import AppendTable, KeyedTable
-from tillroll.workspace import checkpoint, save
+from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_days, by_id_range
+from tillroll.workspace import checkpoint, save, short_lived_stages
 
 
 class PurchaseHistory:
@@ -34,16 +34,20 @@ class PurchaseHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         schema = f"{schemas.PURCHASE_LINES}, seq bigint"
-        self.table = KeyedTable(spark, f"{folder}/lines", schema, ["ticket_id"])
+        self.table = KeyedTable(
+            spark, f"{folder}/lines", schema, ["ticket_id"], by_id_range("ticket_id")
+        )
 
     def create(self, lines: DataFrame) -> None:
         """Start from earlier lines, unless the history exists. Any delivery supersedes them."""
         self.table.create(lines.withColumn("seq", F.lit(None).cast("bigint")))
 
+    @short_lived_stages()
     def merge(self, tickets: DataFrame) -> None:
         """Apply new, resent, revised and voided tickets. Those without a day are quarantined."""
         run = (self.table.latest_version() or 0) + 1
-        versions = checkpoint(newer_versions(drop_auxiliary_fields(tickets), self.table.read()))
+        stored = self.table.read(keys=tickets)
+        versions = checkpoint(newer_versions(with_narrow_items(tickets), stored))
         save(undated_tickets(versions), f"{self.folder}/undated_tickets/run={run}")
         lines = purchase_lines(dated_tickets(versions)).select(*schemas.LINE_COLUMNS)
         applied = versions.select("ticket_id", "seq")
@@ -66,12 +70,13 @@ class StoredCatalog:
         unsold = {"avg_price": F.lit(None).cast("double"), "status": F.lit("unsold")}
         self.table.create(names.withColumns(unsold))
 
+    @short_lived_stages()
     def merge(self, run: int, tickets: DataFrame) -> None:
         """Price every entry from this run's tickets, and give new products the next ids.
 
         ``status`` tells what the run found: ``new``, ``sold`` or ``unsold``.
         """
-        if self.table.has_merged(run):
+        if self.table.has_version(run):
             return
         stored = self.table.read()
         prices = checkpoint(average_price(purchase_lines(tickets)))
@@ -95,27 +100,30 @@ class StoredCounts:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         schema = "client bigint, item_id bigint, purchases bigint"
-        self.table = KeyedTable(spark, f"{folder}/counts", schema, ["client", "item_id"])
-        self.ledger = AppendTable(
-            spark, f"{folder}/ledger", "client bigint, item_id bigint, ticket_id string, run bigint"
+        self.table = KeyedTable(
+            spark, f"{folder}/counts", schema, ["client", "item_id"], by_id_range("client")
         )
+        counted = "client bigint, item_id bigint, ticket_id string"
+        self.ledger = AppendTable(spark, f"{folder}/ledger", counted, by_id_range("ticket_id"))
 
     def create(self, counts: DataFrame) -> None:
         """Start from saved counts, unless the table exists."""
         self.table.create(counts)
 
+    @short_lived_stages()
     def merge(self, run: int, tickets: DataFrame, catalog: DataFrame) -> None:
         """Count this run's tickets. Products that ``catalog`` lacks are listed, not counted."""
-        if self.table.has_merged(run):
+        if self.table.has_version(run):
             return
         key = ["client", "item_id", "ticket_id"]
         lines = look_up(purchase_lines(tickets), ids_by_name(catalog), "name", "left")
         unlisted = lines.where("item_id IS NULL").groupBy("name").agg(F.count("*").alias("lines"))
-        fresh = lines.select(*key).dropna().distinct().join(self.ledger.read(), key, "left_anti")
+        counted = self.ledger.read(near=tickets)
+        fresh = lines.select(*key).dropna().distinct().join(counted, key, "left_anti")
         concurrently(
             tickets.sparkSession,
             lambda: save(unlisted, f"{self.folder}/unlisted_products/run={run}"),
-            lambda: self.ledger.append(run, fresh.withColumn("run", F.lit(run))),
+            lambda: self.ledger.append(run, fresh),
         )
         self.table.add(run, self._added(run).withColumnRenamed("added", "purchases"))
 
@@ -125,12 +133,11 @@ class StoredCounts:
 
     def read(self) -> DataFrame:
         """The current counts, with the part that the latest run ``added``."""
-        added = self._added(self.table.latest_version())
+        added = self._added(self.table.latest_version() or 0)
         return self.table.read().join(added, self.table.key, "left").fillna({"added": 0})
 
-    def _added(self, run: int | None) -> DataFrame:
-        entries = self.ledger.read().where(F.col("run") == run)
-        return entries.groupBy(*self.table.key).agg(F.count("*").alias("added"))
+    def _added(self, run: int) -> DataFrame:
+        return self.ledger.appended(run).groupBy(*self.table.key).agg(F.count("*").alias("added"))
 
 
 class DailyTotals:
@@ -141,7 +148,13 @@ class DailyTotals:
         schema = """
             purchase_date date, name string, line_count bigint, units bigint, income decimal(38,2)
         """
-        self.table = KeyedTable(spark, f"{folder}/daily_totals", schema, ["purchase_date", "name"])
+        self.table = KeyedTable(
+            spark,
+            f"{folder}/daily_totals",
+            schema,
+            ["purchase_date", "name"],
+            by_days("purchase_date"),
+        )
 
     def refresh(self, tickets: DataFrame, cuts: Sequence[dt.datetime | None]) -> None:
         """Load the arrivals between each two successive ``cuts`` as one run; None is no bound.
@@ -155,12 +168,13 @@ class DailyTotals:
             arrivals = arrivals if until is None else arrivals.where(loaded_at < until)
             self.merge(run, arrivals)
 
+    @short_lived_stages()
     def merge(self, run: int, tickets: DataFrame) -> None:
         """Add deliveries that no other run has. Tickets without a valid day are quarantined."""
-        if self.table.has_merged(run):
+        if self.table.has_version(run):
             return
         undated = without_copies(undated_tickets(tickets))
-        dated = without_copies(dated_tickets(drop_auxiliary_fields(tickets)))
+        dated = without_copies(dated_tickets(with_narrow_items(tickets)))
         save(undated, f"{self.folder}/undated_tickets/run={run}")
         self.table.add(run, daily_product_totals(purchase_lines(dated)))
 

@@ -7,7 +7,7 @@ from tillroll.functions import json_text
 from tillroll.functions.dates import strict_date
 from tillroll.operators.lines import drop_zero_units, flatten_items
 from tillroll.operators.sales import item_stats
-from tillroll.plans import exports, imports
+from tillroll.plans import dump_jobs, exports, imports
 from tillroll.queries.inputs import Inputs
 from tillroll.schemas import ITEM_FIELDS
 from tillroll.sources import flat_text
@@ -18,13 +18,19 @@ from tillroll.workspace import new_folder, save
 def read_ticket_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The items of all dump documents, with broken documents marked and quarantined."""
     files = restore_files(Inputs(spark, folder).table("ticket_dump"))
-    documents = imports.load_documents(spark, files, new_folder(spark, "dump"))
+    documents = imports.load_documents(spark, files, new_folder(spark, "dump"), ITEM_FIELDS)
     ticket = ["ticket_id", "mall", "date_raw", "client"]
     return flatten_items(with_file_id(documents), keep_empty=True).select(
         "file_id", "doc_no", "item_no", "broken", *ticket, *ITEM_FIELDS
     )
 
 
+def profile_dump_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of the large dump, the kinds of their values, and what each would be read as."""
+    source = Inputs(spark, folder).long_dump()
+    return dump_jobs.profile_dump(spark, source, new_folder(spark, "profile"))
+
+
 def unwrap_literals(spark: SparkSession, folder: str) -> DataFrame:
     """The text of each dump file with its typed wrappers replaced by plain JSON values."""
     body = json_text.unwrap_literals(F.col("body")).alias("body")

@@ -12,6 +12,7 @@ from tillroll.operators.cleaning import trailing_window
 from tillroll.operators.interactions import saved_counts
 from tillroll.operators.lines import purchase_lines
 from tillroll.plans.dump_jobs import DumpSource
+from tillroll.schemas import ITEM_FIELDS
 from tillroll.sources.archive import restore_files, restore_lines
 from tillroll.sources.flat_text import parse_interactions, parse_item_names
 from tillroll.sources.tables import load_table
@@ -68,10 +69,15 @@ class Inputs:
 
     def dump_files(self) -> DumpSource:
         """The archived dump, restored as files."""
-        return DumpSource(restore_files(self.table("ticket_dump")))
+        return DumpSource(restore_files(self.table("ticket_dump")), ITEM_FIELDS)
+
+    def long_dump(self) -> DumpSource:
+        """The one large dump, whose item fields are not known, restored in consecutive parts."""
+        pieces = self.table("long_dump").toDF("line_no", "line")
+        return DumpSource(restore_lines(pieces), in_parts=True)
 
     def count_files(self) -> str:
-        """A folder with the saved count file restored as text."""
+        """A folder with the saved count file restored as text. Any CR in it is part of a line."""
         return restore_lines(self.table("interaction_text"), in_order=False)
 
     def catalog_files(self) -> str:

@@ -1,17 +1,29 @@
 """Whole batch jobs, from files or deliveries to stored tables."""
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans import dump_jobs, imports, incremental, model_jobs
 from tillroll.queries.inputs import REPORT_DAYS, REPORT_END, Inputs
 from tillroll.session import concurrently
+from tillroll.sources.flat_text import read_lines
 from tillroll.workspace import new_folder
 
 # The arrival times at which one load of the daily totals ends and the next begins.
 LOAD_CUTS = [None, *(dt.datetime(2016, month, 1, tzinfo=dt.UTC) for month in (4, 7, 10)), None]
 
+# What readers of the flat formats call the derived tables that they know by another name.
+FILE_NAMES = {
+    "interactions": "counts",
+    "item_stats": "statistics",
+    "item_sales": "sales",
+    "catalog": "priced_catalog",
+    "item_names": "catalog",
+}
+
 
 def dump_to_clean_json(spark: SparkSession, folder: str) -> DataFrame:
     """The dump's clean tickets of the report's window, written as valid JSON and read back."""
@@ -34,11 +46,31 @@ def dump_to_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return result.overview()
 
 
+def export_derived_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of every derived table's ``file``, after a fit to the files as written."""
+    source, output = Inputs(spark, folder).dump_files(), new_folder(spark, "run")
+    tables = dump_jobs.preprocess_dump(spark, source, output, REPORT_END, REPORT_DAYS)
+    dump_jobs.suggest_through_text(tables, tables.clients, output)
+
+    def read_back(table: str) -> DataFrame:
+        lines = read_lines(spark, f"{output}/text/{table}")
+        return lines.withColumn("file", F.lit(FILE_NAMES.get(table, table)))
+
+    return reduce(DataFrame.union, map(read_back, tables.for_text()))
+
+
+def dump_with_filled_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """The large dump's product statistics when anonymous tickets go to the client before them."""
+    source = Inputs(spark, folder).long_dump()
+    return dump_jobs.filled_item_stats(spark, source, new_folder(spark, "filled"))
+
+
 def recommend_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Five named products for each asking client, from a fit to the count and catalog files."""
     inputs, output = Inputs(spark, folder), new_folder(spark, "run")
     counts, catalog = concurrently(spark, inputs.count_files, inputs.catalog_files)
-    return model_jobs.recommend_from_files(spark, counts, catalog, inputs.requests(), output)
+    asking = inputs.requests()
+    return model_jobs.recommend_from_files(spark, counts, catalog, asking, output, crlf=False)
 
 
 def upsert_purchase_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +96,7 @@ def merge_interaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     inputs, output = Inputs(spark, folder), new_folder(spark, "counts")
     saved, catalog = concurrently(
         spark,
-        lambda: imports.load_counts(spark, inputs.count_files(), output),
+        lambda: imports.load_counts(spark, inputs.count_files(), output, crlf=False),
         lambda: imports.load_catalog(spark, inputs.catalog_files(), output),
     )
     counts = incremental.StoredCounts(spark, output)

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import scoring
-from tillroll.operators import catalog, fallback, ranking
+from tillroll.operators import catalog, fallback, ranking, uptake
+from tillroll.operators.cleaning import dated_tickets, with_narrow_items
+from tillroll.operators.joins import look_up
+from tillroll.operators.lines import purchase_lines
+from tillroll.operators.versions import latest_versions
 from tillroll.queries.inputs import Inputs
 from tillroll.workspace import new_folder, save
 
@@ -69,3 +73,11 @@ def popular_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """For clients whom the saved model lacks, the most popular products of their usual mall."""
     inputs = Inputs(spark, folder)
     return fallback.popular_fallback(inputs.lines(), inputs.table("client_factors"))
+
+
+def suggestion_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    """What each suggestion served for a request sold in the 30 days after it."""
+    inputs = Inputs(spark, folder)
+    served = look_up(inputs.requests(), recommend(spark, folder), "client")
+    tickets = latest_versions(with_narrow_items(inputs.tickets()))
+    return uptake.suggestion_uptake(served, purchase_lines(dated_tickets(tickets)))

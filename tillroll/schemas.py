@@ -37,4 +37,5 @@ TABLES = {
     "client_factors": CLIENT_VECTORS,
     "product_factors": PRODUCT_VECTORS,
     "run_requests": REQUESTS,
+    "long_dump": "piece_no bigint, text string",
 }

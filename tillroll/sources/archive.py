@@ -1,51 +1,29 @@
 """Restore files that were archived in a table, so that file-based jobs can run on them."""
 
-import os
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from pathlib import Path
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import parallelism
 from tillroll.workspace import new_folder
 
-_MOUNTED = "file:"
-
 
 def restore_files(archive: DataFrame) -> str:
     """Write each ``(file_id, file_name, body)`` row as a file, and return the new shared folder.
 
-    Every path holds the file's id and name; :func:`with_file_id` reads the id back.
+    Every path holds the file's id and name; :func:`with_file_id` reads the id back. A body whose
+    last line has no line feed gets one.
     """
-    folder = new_folder(archive.sparkSession, "files")
+    spark, body = archive.sparkSession, F.col("body")
     safe_name = F.right(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(100))
-    # The ending keeps readers from taking a name such as export.gz for a compressed file.
-    entry = F.format_string("%d_%s.txt", "file_id", safe_name).alias("entry")
-    entries = archive.select(entry, "body")
-    if folder.startswith(_MOUNTED):
-        # On a mounted folder Hadoop starts a process to set the permissions of every file, which
-        # takes far longer than writing a small one.
-        write = partial(_write_entries, folder=folder.removeprefix(_MOUNTED))
-        Path(folder.removeprefix(_MOUNTED)).mkdir()
-        entries.mapInArrow(write, "entry string").write.format("noop").mode("append").save()
-    else:
-        entries.write.partitionBy("entry").text(folder)
+    entry = F.format_string("%d_%s", "file_id", safe_name).alias("entry")
+    # The writer ends every value with a line feed of its own.
+    text = F.when(body.endswith("\n"), F.left(body, F.length(body) - 1)).otherwise(body)
+    folder = new_folder(spark, "files")
+    entries = archive.repartition(parallelism(spark), "file_id").select(entry, text)
+    entries.write.partitionBy("entry").text(folder)
     return folder
 
 
-def _write_entries(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Give each file its name only once it is complete, so that retried tasks do no harm."""
-    for batch in batches:
-        for entry, body in zip(batch["entry"], batch["body"]):
-            unfinished = Path(folder, f".{uuid.uuid4().hex}")
-            unfinished.write_bytes(body.as_buffer())
-            os.replace(unfinished, Path(folder, f"entry={entry}"))
-        yield batch.select(["entry"])
-
-
 def with_file_id(frame: DataFrame) -> DataFrame:
     """Swap ``file``, the path of a restored file, for its ``file_id`` in the archive."""
     file_id = F.substring_index(F.substring_index("file", "/entry=", -1), "_", 1).cast("bigint")

@@ -4,44 +4,65 @@ A document opens at an unindented line ``{`` or ``[{`` and closes at an unindent
 ``}]``. It is JSON, but for the wrappers that :func:`unwrap_literals` removes. It is *broken* if it
 is not closed before the next one opens, is not valid JSON, or holds a value of the wrong type.
 
-The scan cuts files before every unindented brace, so many tasks share one large file. Each
-document is parsed once, in the task that read it, and its text is never shuffled unless it is
-broken.
+Files are read line by line, so many tasks share a large one whatever its layout. Each task joins
+the lines of its block into documents and parses them. Text is shuffled only for a document that is
+not closed within its block.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.json_text import is_number_or_null, parse_exactly, unwrap_literals
 from tillroll.functions.money import AMOUNT
-from tillroll.operators.joins import look_up
 from tillroll.schemas import ITEM_FIELDS
 from tillroll.workspace import stage
 
-_CUT = "\n{"
-_LINE_END = r"[ \r]*(?:\n|\z)"
-_OPENING = rf"\A\[?\{{{_LINE_END}"
-_BEFORE_BRACKETED_OPENING = rf"\n(?=\[\{{{_LINE_END})"
-_CLOSING = rf"\n\}}\]?{_LINE_END}"
+_OPENING = r"\A\[?\{[ \r]*\z"
+_CLOSING = r"\A\}\]?[ \r]*\z"
 
 _TICKET_COLUMNS = ("ticket_id", "mall", "date_raw", "client", "items")
-_DOCUMENT_COLUMNS = ("file", "doc_no", "broken", *_TICKET_COLUMNS, "text")
+
+# A fragment is what one block holds of a document. ``nth`` counts the block's opening lines, so it
+# is 0 for the lines before the first, which may continue a document of an earlier block.
+_FRAGMENTS = pa.schema(
+    {
+        "source": pa.int64(),
+        "block": pa.int64(),
+        "nth": pa.int64(),
+        "file": pa.string(),
+        "closed": pa.bool_(),
+        "text": pa.binary(),
+    }
+)
+_FRAGMENTS_PER_BATCH = 500
 
 ItemFields = tuple[str, str, str]
 
+# Adds what it makes of document_json() to fragments. It must keep their text where that is null.
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def read_ticket_dump(
-    spark: SparkSession, folder: str, item_fields: ItemFields = ITEM_FIELDS
+    spark: SparkSession, folder: str, item_fields: ItemFields = ITEM_FIELDS, in_parts: bool = False
 ) -> DataFrame:
     """One row per document of the dump files under ``folder``.
 
     Columns: ``file``, ``doc_no`` (from 1 within the file), ``broken``, the ticket's ``ticket_id``,
     ``mall``, ``date_raw``, ``client`` and ``items``, and ``text``. A broken document has only its
     text, an intact one only its ticket. ``item_fields`` are the keys under which the dump holds an
-    item's name, units and amount.
+    item's name, units and amount. ``in_parts`` is as in :func:`scan_lines`.
     """
-    fragments = parse_pieces(scan_pieces(spark.read, folder), item_fields)
+    fragments = parse_lines(scan_lines(spark.read, folder, in_parts), item_fields)
     return assemble_documents(stage(fragments, "dump"), item_fields)
 
 
@@ -55,114 +76,135 @@ def broken_documents(documents: DataFrame) -> DataFrame:
     return documents.where("broken").select("file", "doc_no", "text")
 
 
-def scan_pieces(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The text between unindented opening braces, with its file and the file block it is in."""
-    return reader.text(folder, lineSep=_CUT, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("piece"),
-    )
-
-
-def split_fragments(pieces: DataFrame) -> DataFrame:
-    """Pieces with their brace put back, cut again so that none holds two opening lines.
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, in_parts: bool = False
+) -> DataFrame:
+    """Every line, with its ``source`` and ``block``. Only an opening line names its ``file``.
 
-    ``own_brace`` marks the start of a piece that came with an opening line, as only a file's first
-    should. ``serial`` records the order of reading, so this must directly follow the scan.
+    ``in_parts`` says that the folder is one dump, cut between lines into numbered files.
     """
-    text, own_brace = F.col("text"), F.col("own_brace")
-    parts = F.when(text.contains("\n[{"), F.split(text, _BEFORE_BRACKETED_OPENING))
-    return (
-        pieces.withColumn("own_brace", F.col("piece").rlike(_OPENING))
-        .withColumn("text", F.concat(F.when(own_brace, "").otherwise("{"), "piece"))
-        .select("file", "block", own_brace, F.posexplode(parts.otherwise(F.array(text))))
-        .selectExpr("file", "block", "own_brace AND pos = 0 AS own_brace", "col AS text")
-        .withColumns({"serial": F.monotonically_increasing_id(), "opens": text.rlike(_OPENING)})
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    block = F.col("_metadata.file_block_start")
+    if in_parts:
+        part = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).cast("bigint")
+        file, block = F.lit(folder), F.shiftleft(part, 40) + block
+    unindented = ~line.startswith(" ")
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.xxhash64(file).alias("source"),
+        block.alias("block"),
+        F.when(unindented & line.rlike(_OPENING), file).alias("file"),
+        (unindented & line.rlike(_CLOSING)).alias("closes"),
+        line.cast("binary").alias("line"),
     )
 
 
-def parse_pieces(pieces: DataFrame, item_fields: ItemFields = ITEM_FIELDS) -> DataFrame:
-    """Parse each fragment as a document. Store the result before :func:`assemble_documents`."""
-    return _parse(split_fragments(pieces), item_fields)
+def parse_lines(lines: DataFrame, item_fields: ItemFields = ITEM_FIELDS) -> DataFrame:
+    """Parse scanned lines as tickets. Store the result before :func:`assemble_documents`."""
+    return _parse_tickets(join_lines(lines), item_fields)
 
 
 def assemble_documents(fragments: DataFrame, item_fields: ItemFields = ITEM_FIELDS) -> DataFrame:
-    """Number the parsed fragments, and mend the rare documents that the scan cut apart.
+    """The documents of :func:`read_ticket_dump`, from the result of :func:`parse_lines`."""
+    documents = number_and_mend(fragments, partial(_parse_tickets, item_fields=item_fields))
+    return documents.select("file", "doc_no", "broken", *_TICKET_COLUMNS, "text")
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The fragments of documents. This must directly follow :func:`scan_lines`."""
+    fragments = lines.mapInArrow(_fragment_batches, from_arrow_schema(_FRAGMENTS))
+    return fragments.withColumn("text", F.col("text").cast("string"))
 
-    Whole documents pass through without a shuffle when the caller does not ask for ``doc_no``.
-    """
-    first = F.min(F.struct("block", "serial", "own_brace"))
-    files = fragments.groupBy("file").agg(
-        first["serial"].alias("first"),
-        (first["own_brace"] & (F.count_if("own_brace") == 1)).alias("regular"),
-        F.bool_and("opens").alias("opens"),
-    )
-    all_regular, all_open = files.agg(F.bool_and("regular"), F.bool_and("opens")).first()
-    if not all_regular:
-        # Only a file's first piece lost no brace. It opens nothing if it needed one, as a heading
-        # does, and neither does a later piece that has one, which is the rest of a line "{{".
-        irregular = files.where("NOT regular").select("file", "first")
-        fragments = look_up(fragments, irregular, "file", "left").where(
-            "first IS NULL OR own_brace = (serial = first)"
-        )
-        all_open = fragments.where(~F.col("opens")).isEmpty()
-    numbered = _number_documents(fragments)
-    return numbered.select(*_DOCUMENT_COLUMNS) if all_open else _mend(numbered, item_fields)
 
+def document_json() -> Column:
+    """A fragment as plain JSON, or null unless it runs from an opening to a closing line."""
+    return F.when(_is_whole(), unwrap_literals(F.btrim("text", F.lit("[] \r"))))
 
-def _mend(numbered: DataFrame, item_fields: ItemFields) -> DataFrame:
-    """Undo the cuts at unindented lines such as ``{"name": ...}``, which open nothing."""
-    whole = F.col("opens") & F.col("closed")
-    unclosed = numbered.where(F.col("opens") & ~F.col("closed")).select("file", "doc_no")
-    parts = F.array_sort(F.collect_list(F.struct("serial", "text")))
+
+def number_and_mend(fragments: DataFrame, parse: Parser) -> DataFrame:
+    """Give stored, parsed fragments their ``doc_no``, and parse again what blocks cut apart.
+
+    Of a document that is never closed, only the text in its first two blocks is kept.
+    """
+    if fragments.where("block > 0").isEmpty():
+        return fragments.withColumn("doc_no", F.col("nth"))
+
+    blocks = fragments.groupBy("source", "block").agg(F.max("nth").alias("own"))
+    earlier = F.sum("own").over(Window.partitionBy("source").orderBy("block")) - F.col("own")
+    blocks = stage(blocks.select("source", "block", earlier.alias("doc_no")), "blocks")
+    numbered = fragments.join(blocks, ["source", "block"])
+    numbered = numbered.withColumn("doc_no", F.col("doc_no") + F.col("nth"))
+
+    document = Window.partitionBy("source", "doc_no")
+    closing_block = F.min(F.when(F.col("closed"), F.col("block"))).over(document)
+    is_early = F.row_number().over(document.orderBy("block")) <= 2
+    is_opened = F.max("nth").over(document) > 0
+    parts = F.array_sort(F.collect_list(F.struct("block", "text")))
     mended = (
-        numbered.where(~whole)
-        .join(unclosed, ["file", "doc_no"], "left_semi")
-        .groupBy("file", "doc_no")
-        .agg(F.array_join(parts["text"], "\n").alias("text"))
-    )
-    return (
-        numbered.where(whole)
-        .select(*_DOCUMENT_COLUMNS)
-        .unionByName(_parse(mended, item_fields).select(*_DOCUMENT_COLUMNS))
+        numbered.where(~_is_whole())
+        .withColumn("belongs", is_opened & F.coalesce(F.col("block") <= closing_block, is_early))
+        .where("belongs")
+        .groupBy("source", "doc_no")
+        .agg(
+            *(F.max(name).alias(name) for name in ("block", "nth", "file", "closed")),
+            F.array_join(parts["text"], "\n").alias("text"),
+        )
     )
+    return numbered.where(_is_whole()).unionByName(stage(parse(mended), "mended"))
 
 
-def _number_documents(fragments: DataFrame) -> DataFrame:
-    """Count opening lines inside each file block, and add those of the file's earlier blocks."""
-    openings = F.sum(F.col("opens").cast("bigint"))
-    blocks_so_far = Window.partitionBy("file").orderBy("block")
-    earlier = (
-        fragments.groupBy("file", "block")
-        .agg(openings.alias("own"))
-        .withColumn("earlier", F.sum("own").over(blocks_so_far) - F.col("own"))
-        # Grouping again tells Spark that the keys are unique, so it can skip an unused join.
-        .groupBy("file", "block")
-        .agg(F.max("earlier").alias("earlier"))
-    )
-    block_so_far = Window.partitionBy("file", "block").orderBy("serial")
-    return fragments.join(earlier, ["file", "block"], "left").withColumn(
-        "doc_no", F.col("earlier") + openings.over(block_so_far)
-    )
+def _is_whole() -> Column:
+    return F.expr("nth > 0 AND closed")
+
+
+def _fragment_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = groupby(chain.from_iterable(map(_runs, batches)), itemgetter(0, 1))
+    fragments = (fragment for place, runs in blocks for fragment in _fragments(*place, runs))
+    while some := list(islice(fragments, _FRAGMENTS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), _FRAGMENTS)
+
+
+def _runs(lines: pa.RecordBatch) -> Iterator[tuple]:
+    """A batch's lines joined into runs, which end with a closing line or before an opening one."""
+    source, block, closes = (np.asarray(lines[name]) for name in ("source", "block", "closes"))
+    opens = np.asarray(lines["file"].is_valid())
+    breaks = opens[1:] | closes[:-1] | (source[1:] != source[:-1]) | (block[1:] != block[:-1])
+    edges = np.flatnonzero(np.concatenate([[True], breaks, [True]]))
+    texts = pc.binary_join(pa.ListArray.from_arrays(edges, lines["line"]), b"\n")
+    firsts = lines.select(["source", "block", "file"]).take(edges[:-1])
+    columns = (*firsts.columns, closes[edges[1:] - 1], texts)
+    return zip(*(np.asarray(column).tolist() for column in columns))
+
+
+def _fragments(source: int, block: int, runs: Iterator[tuple]) -> Iterator[tuple]:
+    """The fragments of one block. Lines between documents are left out."""
+    nth, file, texts, is_open = 0, None, [], block > 0
+    for *_, opened_in, closes, text in runs:
+        if opened_in:
+            if texts:
+                yield source, block, nth, file, not is_open, b"\n".join(texts)
+            nth, file, texts, is_open = nth + 1, opened_in, [], True
+        if is_open:
+            texts.append(text)
+            is_open = not closes
+    if texts:
+        yield source, block, nth, file, not is_open, b"\n".join(texts)
 
 
-def _parse(fragments: DataFrame, item_fields: ItemFields) -> DataFrame:
-    """Add ``closed``, ``broken`` and the ticket columns, and keep ``text`` only where broken."""
+def _parse_tickets(fragments: DataFrame, item_fields: ItemFields) -> DataFrame:
+    """Add ``broken`` and the ticket columns, and keep ``text`` only where broken."""
     name, units, amount = item_fields
+    keys = [key.replace("`", "``") for key in item_fields]
     # Amounts are read as variants because Spark would take the string "1.50" for a decimal.
     document_type = f"""struct<
         _id: string, mall: string, date: string, client: bigint,
-        items: array<struct<`{name}`: string, `{units}`: bigint, `{amount}`: variant>>>"""
+        items: array<struct<`{keys[0]}`: string, `{keys[1]}`: bigint, `{keys[2]}`: variant>>>"""
 
     def typed(item: Column) -> Column:
         values = (item[name], item[units], F.to_json(item[amount]).try_cast(AMOUNT))
         fields = (value.alias(field) for value, field in zip(values, ITEM_FIELDS))
         return F.when(item.isNotNull(), F.struct(*fields))
 
-    sides, document = F.col("sides"), F.col("document")
-    closed = F.size(sides) == 2
-    from_brace = F.substr(sides[0], F.instr(sides[0], "{"))
-    json_text = F.concat(unwrap_literals(from_brace), F.lit("\n}"))
+    document = F.col("document")
     numeric = F.forall(document["items"], lambda item: is_number_or_null(F.to_json(item[amount])))
     ticket = {
         "ticket_id": document["_id"],
@@ -172,11 +214,9 @@ def _parse(fragments: DataFrame, item_fields: ItemFields) -> DataFrame:
         "items": F.transform(document["items"], typed),
     }
     return (
-        fragments.withColumn("sides", F.split("text", _CLOSING, 2))
-        .withColumn("closed", closed)
-        .withColumn("document", F.when(closed, parse_exactly(json_text, document_type)))
+        fragments.withColumn("document", parse_exactly(document_json(), document_type))
         .withColumn("broken", document.isNull() | numeric.eqNullSafe(False))
         .withColumns({column: F.when(~F.col("broken"), value) for column, value in ticket.items()})
         .withColumn("text", F.when(F.col("broken"), F.col("text")))
-        .drop("sides", "document")
+        .drop("document")
     )

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,7 +27,18 @@ def exists(spark: SparkSession, file: str) -> bool:
     return system.exists(path)
 
 
-def create_marker(spark: SparkSession, file: str) -> None:
-    """Create an empty file. Fails if it exists, which exposes a second writer."""
+def create_marker(spark: SparkSession, file: str, content: str) -> None:
+    """Make a small file appear complete. Fails if it exists, which exposes a second writer."""
+    folder, _, name = file.rpartition("/")
+    (system, path), (_, draft) = resolve(spark, file), resolve(spark, f"{folder}/.{name}")
+    with closing(system.create(draft, True)) as stream:
+        stream.write(content.encode())
+    if system.exists(path) or not system.rename(draft, path):
+        raise FileExistsError(file)
+
+
+def read_marker(spark: SparkSession, file: str) -> str:
+    """What :func:`create_marker` wrote."""
     system, path = resolve(spark, file)
-    system.create(path, False).close()
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

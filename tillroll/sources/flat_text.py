@@ -12,9 +12,14 @@ WIDE_SEPARATOR = "     "
 NARROW_SEPARATOR = " "
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files in ``folder``, as ``file`` and ``line``."""
-    return _scan(spark, folder).drop("block")
+def read_lines(spark: SparkSession, folder: str, crlf: bool = True) -> DataFrame:
+    """The lines of the text files in ``folder``, as ``file`` and ``line``.
+
+    They end in LF or, with ``crlf``, in CRLF. A CR anywhere else is part of its line.
+    """
+    line = F.col("line")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return _scan(spark, folder).select("file", (bare if crlf else line).alias("line"))
 
 
 def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,19 @@
-"""Parquet tables that incremental jobs change in numbered versions.
+"""Partitioned Parquet tables that incremental jobs change in numbered versions.
 
-A version is one ordinary Parquet folder, and it counts once its marker exists in ``_commits``.
-A write that was interrupted stays invisible and is done again; writing a committed version again
-does nothing. Jobs number versions by run or micro-batch, which makes them safe to repeat. A table
-has one writer at a time.
+A version is one ordinary Parquet folder, and it counts once its marker exists in ``_commits``. The
+marker names the folders that make up each partition, so a reader needs only the latest one. A write
+that was interrupted stays invisible and is done again; writing a committed version again does
+nothing. Jobs number versions by run or micro-batch, which makes them safe to repeat. A table has
+one writer at a time.
+
+A batch reads only the partitions that it has keys in, and a partition is rewritten as one snapshot
+only once ``snapshot_every`` versions have changed it.
 """
 
-from collections.abc import Sequence
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,58 +23,196 @@ from tillroll.operators.joins import join_with_nulls
 from tillroll.sources import filesystem
 from tillroll.workspace import stage
 
-_ROWS, _CHANGES, _SNAPSHOT = "rows", "changes", "snapshot"
+SNAPSHOT_EVERY = 16
+
+_CHANGES, _SNAPSHOT, _MARKER = "changes", "snapshot", "version"
+_PART = "_part"
+
+# For each partition, the folders of the versions that hold its rows.
+_Layout = dict[str, list[str]]
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A SQL expression over ``column`` that numbers a table's partitions."""
+
+    column: str
+    number: str
+
+
+def by_days(column: str) -> Partitioning:
+    """Periods of 32 days, by a date."""
+    return Partitioning(column, f"shiftright(unix_date({column}), 5)")
 
 
-class _VersionedTable:
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+def by_time(column: str) -> Partitioning:
+    """Periods of about 24 days, by a timestamp."""
+    return Partitioning(column, f"shiftright(unix_seconds({column}), 21)")
+
+
+def by_id_range(column: str) -> Partitioning:
+    """Ids that differ only in their last seven characters lie together, in one of 4096."""
+    prefix = f"left(string({column}), length(string({column})) - 7)"
+    return Partitioning(column, f"pmod(xxhash64({prefix}), 4096)")
+
+
+class _VersionedTable(ABC):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.schema = StructType.fromDDL(schema)
+        self.columns = self.schema.fieldNames()
+        self.partitioning = partitioning
+        self.snapshot_every = snapshot_every
 
-    def _committed(self, kind: str) -> list[int]:
-        markers = filesystem.list_names(self.spark, f"{self.folder}/_commits")
-        return [int(name.removeprefix(f"{kind}-")) for name in markers if name.startswith(kind)]
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The highest committed version, or the highest one ``before`` another, if there is one."""
+        versions = self._newest_first(f"{self.folder}/_commits")
+        return next((v for v in versions if before is None or v < before), None)
 
-    def _marker(self, kind: str, version: int) -> str:
-        return f"{self.folder}/_commits/{_version_name(kind, version)}"
+    def has_version(self, version: int) -> bool:
+        """Whether the change with this number has finished."""
+        return filesystem.exists(self.spark, self._marker(version))
 
-    def _data(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{_version_name(kind, version)}"
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither a read nor a repeat of the latest version needs any more.
 
-    def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
-        if not filesystem.exists(self.spark, self._marker(kind, version)):
-            rows.write.mode("overwrite").parquet(self._data(kind, version))
-            filesystem.create_marker(self.spark, self._marker(kind, version))
+        The table never deletes them: how long slow readers may need them is the owner's call.
+        """
+        latest = self.latest_version() or 0
+        needed = self._layout(before=latest)
+        return [
+            f"{self.folder}/{layer}/{_PART}={partition}"
+            for layer in filesystem.list_names(self.spark, self.folder)
+            if layer.startswith((_CHANGES, _SNAPSHOT)) and _number_of(layer) < latest
+            for partition in self._partitions(layer)
+            if layer not in needed.get(partition, [])
+        ]
+
+    @abstractmethod
+    def _rows(self, layout: _Layout) -> DataFrame:
+        """The rows that these partitions hold."""
+
+    def _marker(self, version: int) -> str:
+        # Markers are filed by hundreds, so that no listing grows long as the table ages.
+        shelf = f"{version // 10_000:08d}/{version // 100:010d}"
+        return f"{self.folder}/_commits/{shelf}/{_numbered(_MARKER, version)}"
+
+    def _newest_first(self, shelf: str) -> Iterator[int]:
+        for name in reversed(filesystem.list_names(self.spark, shelf)):
+            if name.startswith(_MARKER):
+                yield _number_of(name)
+            elif name.isdigit():
+                yield from self._newest_first(f"{shelf}/{name}")
+
+    def _layout(
+        self, before: int | None = None, keys: DataFrame | None = None, onwards: bool = False
+    ) -> _Layout:
+        """The partitions that ``keys`` has rows in or, ``onwards``, all from the first of those."""
+        version = self.latest_version(before)
+        if version is None:
+            return {}
+        layout = json.loads(filesystem.read_marker(self.spark, self._marker(version)))
+        if keys is None or not self.partitioning or self.partitioning.column not in keys.columns:
+            return layout
+        # The calendar or the number of ranges bounds what is collected.
+        touched = {row[0] for row in keys.select(self._partition(0)).distinct().collect()}
+        if onwards and touched:
+            return {part: layers for part, layers in layout.items() if int(part) >= min(touched)}
+        return {part: layers for part, layers in layout.items() if int(part) in touched}
+
+    def _partition(self, version: int) -> Column:
+        return F.zeroifnull(F.expr(self.partitioning.number)) if self.partitioning else F.lit(0)
+
+    def _partitions(self, layer: str) -> list[str]:
+        names = filesystem.list_names(self.spark, f"{self.folder}/{layer}")
+        return [name.partition("=")[2] for name in names if name.startswith(_PART)]
 
-    def _scan(self, kind: str, versions: Sequence[int], schema: str) -> DataFrame:
-        if not versions:
+    def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
+        if self.has_version(version):
+            return
+        if version < (self.latest_version() or 0):
+            raise ValueError(f"version {version} is not above those of {self.folder}")
+        layout = self._layout()
+
+        def write(layer: str, partitioned: DataFrame) -> None:
+            partitioned.write.parquet(f"{self.folder}/{layer}", "overwrite", partitionBy=_PART)
+            for partition in self._partitions(layer):
+                layout.setdefault(partition, []).append(layer)
+
+        write(_numbered(kind, version), rows.withColumn(_PART, self._partition(version)))
+        due = [p for p in layout if len(_of_kind(_CHANGES, layout[p])) >= self.snapshot_every]
+        if due:
+            current = self._rows({partition: layout.pop(partition) for partition in due})
+            current = current.withColumn(_PART, self._partition(version))
+            write(_numbered(_SNAPSHOT, version), current.hint("rebalance", _PART))
+        filesystem.create_marker(self.spark, self._marker(version), json.dumps(layout))
+
+    def _scan(self, kind: str, layout: _Layout, schema: StructType) -> DataFrame:
+        folders = [
+            f"{self.folder}/{layer}/{_PART}={partition}"
+            for partition, layers in layout.items()
+            for layer in _of_kind(kind, layers)
+        ]
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(self._data(kind, v) for v in versions))
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _written_by(self, version: int) -> DataFrame:
+        layer = _numbered(_CHANGES, version)
+        return self._scan(_CHANGES, dict.fromkeys(self._partitions(layer), [layer]), self.schema)
 
 
-def _version_name(kind: str, version: int) -> str:
+def _numbered(kind: str, version: int) -> str:
     return f"{kind}-{version:012d}"
 
 
+def _number_of(name: str) -> int:
+    return int(name.partition("-")[2])
+
+
+def _of_kind(kind: str, layers: Sequence[str]) -> list[str]:
+    return [layer for layer in layers if layer.startswith(kind)]
+
+
 class AppendTable(_VersionedTable):
-    """A table that only gains rows."""
+    """A table that only gains rows. By default, consecutive versions share a partition."""
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add ``rows``, unless this version has been added already."""
-        self._commit(_ROWS, version, rows.to(StructType.fromDDL(self.schema)))
+        self._commit(_CHANGES, version, rows.to(self.schema))
+
+    def read(self, near: DataFrame | None = None, onwards: bool = False) -> DataFrame:
+        """All committed rows, or those in the partitions that the rows of ``near`` belong in.
+
+        ``onwards`` adds all later periods to those.
+        """
+        return self._rows(self._layout(None, near, onwards))
+
+    def appended(self, version: int) -> DataFrame:
+        """The rows that a finished version added."""
+        return self._written_by(version)
 
-    def read(self) -> DataFrame:
-        """All committed rows."""
-        return self._scan(_ROWS, self._committed(_ROWS), self.schema)
+    def _rows(self, layout: _Layout) -> DataFrame:
+        return self._scan("", layout, self.schema)
+
+    def _partition(self, version: int) -> Column:
+        by_version = F.lit(version // self.snapshot_every)
+        return super()._partition(version) if self.partitioning else by_version
 
 
 class KeyedTable(_VersionedTable):
     """A table whose rows are inserted, replaced and deleted by key. A key may have many rows.
 
-    A merge writes only what changed, and reading lays the changes over the latest snapshot. After
-    ``snapshot_every`` merges a new snapshot is written, so reads do not slow down with age.
+    A merge writes only what changed, and reading lays the changes over the snapshots. A
+    partitioning must go by a column of the key.
     """
 
     def __init__(
@@ -76,25 +221,17 @@ class KeyedTable(_VersionedTable):
         folder: str,
         schema: str,
         key: Sequence[str],
-        snapshot_every: int = 16,
+        partitioning: Partitioning | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, partitioning, snapshot_every)
         self.key = list(key)
-        self.snapshot_every = snapshot_every
-        self._change_schema = f"{schema}, _version bigint, _deleted boolean"
+        self._change_schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows`` as version 0, unless it has been started already."""
         if self.latest_version() is None:
-            self._commit(_SNAPSHOT, 0, rows.to(StructType.fromDDL(self.schema)))
-
-    def latest_version(self) -> int | None:
-        """The highest committed version, if there is one."""
-        return max(self._committed(_SNAPSHOT) + self._committed(_CHANGES), default=None)
-
-    def has_merged(self, version: int) -> bool:
-        """Whether the merge with this number has finished."""
-        return filesystem.exists(self.spark, self._marker(_CHANGES, version))
+            self._commit(_SNAPSHOT, 0, rows.to(self.schema))
 
     def merge(self, version: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows`` or ``clear`` by those in ``rows``.
@@ -122,55 +259,37 @@ class KeyedTable(_VersionedTable):
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a version.
 
-        ``keys`` narrows them by whichever key columns it has. That happens at the scan, so looking
-        up a small batch does not shuffle a large table.
+        ``keys`` narrows them by whichever key columns it has, and skips the partitions without any
+        of them. It is read more than once, so pass a stored table.
         """
+        return self._rows(self._layout(before, keys), keys)
+
+    def read_onwards(self, start: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of the earliest period that a row of ``start`` belongs in, and of later ones."""
+        return self._rows(self._layout(before, start, onwards=True))
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that a finished merge wrote, and one for each key that it deleted."""
+        return self._written_by(version)
+
+    def _commit_changes(self, version: int, changes: DataFrame) -> None:
+        numbered = changes.withColumn("_version", F.lit(version))
+        self._commit(_CHANGES, version, numbered.to(self._change_schema))
 
+    def _rows(self, layout: _Layout, keys: DataFrame | None = None) -> DataFrame:
         def wanted(stored: DataFrame) -> DataFrame:
             if keys is None:
                 return stored
             shared = [column for column in self.key if column in keys.columns]
             return join_with_nulls(stored, keys, shared, "left_semi")
 
-        snapshot, later = self._layers(before)
-        rows = wanted(self._scan(_SNAPSHOT, snapshot, self.schema))
-        if not later:
+        rows = wanted(self._scan(_SNAPSHOT, layout, self.schema))
+        merges = max((len(_of_kind(_CHANGES, layers)) for layers in layout.values()), default=0)
+        if not merges:
             return rows
-        changes = wanted(self._scan(_CHANGES, later, self._change_schema))
+        changes = wanted(self._scan(_CHANGES, layout, self._change_schema))
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        if len(later) > 1:
+        if merges > 1:
             changes = join_with_nulls(changes, newest, [*self.key, "_version"], "left_semi")
         untouched = join_with_nulls(rows, newest, self.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(*self.columns))
-
-    def changed_keys(self, version: int) -> DataFrame:
-        """The keys that a finished merge inserted, replaced or deleted."""
-        return self._scan(_CHANGES, [version], self._change_schema).select(*self.key)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither a read nor a repeat of the latest version needs any more.
-
-        The table never deletes them: how long slow readers may need them is the owner's call.
-        """
-        snapshot, _ = self._layers(before=self.latest_version())
-        base = max(snapshot, default=0)
-        old = [(_SNAPSHOT, version) for version in self._committed(_SNAPSHOT) if version < base]
-        old += [(_CHANGES, version) for version in self._committed(_CHANGES) if version <= base]
-        return [self._data(kind, version) for kind, version in old]
-
-    def _commit_changes(self, version: int, changes: DataFrame) -> None:
-        if self.has_merged(version):
-            return
-        if version <= (self.latest_version() or 0):
-            raise ValueError(f"version {version} is not above those of {self.folder}")
-        numbered = changes.withColumn("_version", F.lit(version))
-        self._commit(_CHANGES, version, numbered.to(StructType.fromDDL(self._change_schema)))
-        if len(self._layers()[1]) >= self.snapshot_every:
-            self._commit(_SNAPSHOT, version, self.read().sortWithinPartitions(*self.key))
-
-    def _layers(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the merges after it."""
-        limit = float("inf") if before is None else before
-        snapshot = [version for version in self._committed(_SNAPSHOT) if version < limit][-1:]
-        base = max(snapshot, default=0)
-        return snapshot, [v for v in self._committed(_CHANGES) if base < v < limit]

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.json_text import parse_exactly, whole_number
+from tillroll.functions.json_text import LAST_KEY_WINS, parse_exactly, whole_number
 from tillroll.functions.money import AMOUNT
-from tillroll.schemas import ITEM_FIELDS
+from tillroll.session import default_settings
 from tillroll.sources.dump import ItemFields
+from tillroll.sources.fields import require_by_position
 from tillroll.workspace import stage
 
 # Variants accept any value, so one odd field does not cost the whole file.
@@ -42,6 +43,7 @@ def read_ticket_json(
 
     ``item_fields`` are the keys of an item's name, units and amount. If they are not given, they
     are discovered: of all item keys in sorted order, the first, the second to last and the last.
+    A key that is repeated has its last value.
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
@@ -52,7 +54,9 @@ def read_ticket_json(
     rows = files.withColumn("valid", valid)
     rows = rows.select("file", "valid", elements.alias("position", "ticket"))
     keyed_items = F.try_variant_get("ticket.items", "$", "array<map<string, variant>>")
-    rows = stage(rows.withColumn("ticket", F.col("ticket").withField("items", keyed_items)), "json")
+    rows = rows.withColumn("ticket", F.col("ticket").withField("items", keyed_items))
+    with default_settings(spark, LAST_KEY_WINS):
+        rows = stage(rows, "json")
 
     tickets = rows.where(F.col("position").isNotNull()).withColumn("items", F.col("ticket.items"))
     name, units, amount = item_fields = item_fields or _discover_item_fields(tickets)
@@ -79,12 +83,7 @@ def read_ticket_json(
 def _discover_item_fields(tickets: DataFrame) -> ItemFields:
     keys = F.flatten(F.transform(F.array_compact("items"), F.map_keys))
     keys = stage(tickets.select(F.explode(F.array_distinct(keys)).alias("key")).distinct(), "keys")
-    last = [row.key for row in keys.orderBy(F.desc("key")).take(3)]
-    if not last:
-        return ITEM_FIELDS
-    if len(last) < 3:
-        raise ValueError(f"cannot tell name, units and amount from the item keys {sorted(last)}")
-    return keys.orderBy("key").first().key, last[1], last[0]
+    return require_by_position(keys)
 
 
 def write_clean_json(tickets: DataFrame, folder: str) -> None:

@@ -10,14 +10,14 @@ from tillroll.operators import visits
 from tillroll.operators.cleaning import drop_anonymous_tickets
 from tillroll.operators.follow_up import FOLLOW_UP, first_followers
 from tillroll.operators.visits import MAX_DELAY, VISIT_GAP, VISITOR
-from tillroll.sources.stored_tables import AppendTable, KeyedTable
-from tillroll.streaming.retries import without_recent_retries
+from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_time
+from tillroll.streaming.retries import without_retries
 from tillroll.streaming.runner import StreamJob
 from tillroll.workspace import checkpoint, stage
 
 
 class ClientVisits(StreamJob):
-    """Group each client's tickets at a mall into visits, from tickets in order of arrival.
+    """Group each client's tickets at a mall into visits, from tickets in any order.
 
     A visit ends when more than ``gap`` passes without a ticket. Visits are stored at once and
     amended later, since a delayed ticket can extend one or join two. Spark's session windows
@@ -38,25 +38,28 @@ class ClientVisits(StreamJob):
             client bigint, mall string, first_at timestamp, last_at timestamp,
             ticket_count bigint, amount decimal(38,2)
         """
-        self.table = KeyedTable(spark, f"{folder}/visits", schema, [*VISITOR, "first_at"])
+        self.table = KeyedTable(
+            spark, f"{folder}/visits", schema, [*VISITOR, "last_at"], by_time("last_at")
+        )
 
     def transform(self, tickets: DataFrame) -> DataFrame:
         sales = visits.timed_sales(tickets.dropna(subset=list(VISITOR)), self.max_delay)
         counted = sales.where("reason IS NULL")
-        return without_recent_retries(counted.drop("reason", "date_raw", "ticket_id"))
+        return without_retries(counted.drop("reason", "date_raw", "ticket_id"))
 
     def store(self, batch: DataFrame, version: int) -> None:
         span = F.min("sold_at").alias("earliest"), F.max("sold_at").alias("latest")
         spans = stage(batch.groupBy(*VISITOR).agg(*span), "spans")
+        reach = spans.select(shifted(F.col("earliest"), -self.gap).alias("last_at"))
         touched = checkpoint(
-            self.table.read(before=version, keys=spans)
+            self.table.read_onwards(reach, before=version)
             .join(spans, list(VISITOR))
             .where(~elapsed_over(F.col("last_at"), F.col("earliest"), self.gap))
             .where(~elapsed_over(F.col("latest"), F.col("first_at"), self.gap))
             .select(*self.table.columns)
         )
         parts = touched.unionByName(visits.partial_visits(batch, self.gap))
-        # A visit's key is its start, which can move, so the old keys are cleared.
+        # A visit's key is its end, which can move, so the old keys are cleared.
         self.table.merge(version, visits.merge_visits(parts, self.gap), clear=touched)
 
     def read(self) -> DataFrame:
@@ -77,12 +80,19 @@ class RequestFollowUp(StreamJob):
             spark,
             f"{folder}/arrivals",
             "client bigint, loaded_at timestamp, seq bigint, ticket_id string",
+            by_time("loaded_at"),
         )
         schema = """
             request_id bigint, client bigint, requested_at timestamp,
             follower struct<loaded_at: timestamp, seq: bigint, ticket_id: string>
         """
-        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", schema, ["request_id"])
+        self.outcomes = KeyedTable(
+            spark,
+            f"{folder}/outcomes",
+            schema,
+            ["requested_at", "request_id"],
+            by_time("requested_at"),
+        )
 
     def transform(self, requests: DataFrame, tickets: DataFrame) -> DataFrame:
         arrivals = drop_anonymous_tickets(tickets).select(*self.arrivals.columns)
@@ -92,20 +102,24 @@ class RequestFollowUp(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         self.arrivals.append(version, batch.where("request_id IS NULL"))
 
-        # Plain bounds on the stored columns let the scans skip rows that are too old to matter.
-        horizon = batch.agg(shifted(F.min("loaded_at"), -self.within)).scalar()
-        first_event = batch.agg(F.min(F.coalesce("loaded_at", "requested_at"))).scalar()
+        # The oldest stored request and ticket that this batch can concern.
+        oldest = batch.agg(
+            shifted(F.min("loaded_at"), -self.within).alias("requested_at"),
+            F.min(F.coalesce("loaded_at", "requested_at")).alias("loaded_at"),
+        )
+        horizon, first_event = (oldest.select(name).dropna() for name in oldest.columns)
         still_open = (
-            self.outcomes.read(before=version)
-            .where(F.col("requested_at") >= horizon)
+            self.outcomes.read_onwards(horizon, before=version)
+            .where(F.col("requested_at") >= horizon.scalar())
             .withColumnRenamed("follower", "stored")
         )
         new = batch.where("request_id IS NOT NULL").select(
             "request_id", "client", "requested_at", F.lit(True).alias("new")
         )
+        arrivals = self.arrivals.read(near=first_event, onwards=True)
         answered = first_followers(
             checkpoint(new.unionByName(still_open, allowMissingColumns=True)),
-            self.arrivals.read().where(F.col("loaded_at") >= first_event),
+            arrivals.where(F.col("loaded_at") >= first_event.scalar()),
             self.within,
         ).withColumn("follower", F.least("follower", "stored"))
         self.outcomes.merge(version, answered.where("new OR NOT (follower <=> stored)"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.lines import ticket_products
 from tillroll.session import concurrently
-from tillroll.sources.stored_tables import KeyedTable
+from tillroll.sources.stored_tables import KeyedTable, by_id_range
 from tillroll.streaming.runner import StreamJob
 
 
@@ -25,12 +25,14 @@ class InteractionCounts(StreamJob):
             f"{folder}/tickets",
             "ticket_id string, client bigint, products array<string>",
             ["ticket_id"],
+            by_id_range("ticket_id"),
         )
         self.counts = KeyedTable(
             spark,
             f"{folder}/counts",
             "client bigint, name string, purchases bigint",
             ["client", "name"],
+            by_id_range("client"),
         )
 
     def transform(self, tickets: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from tillroll.operators import cleaning
 from tillroll.operators.lines import purchase_lines
 from tillroll.session import concurrently
 from tillroll.sources import dump
-from tillroll.sources.stored_tables import AppendTable, KeyedTable
+from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_id_range
 from tillroll.streaming.retries import without_retries
 from tillroll.streaming.runner import Feed, StreamJob
 
 
 def watch_dump(spark: SparkSession, feed: Feed) -> DataFrame:
     """The input of :class:`DumpIngest`. Files must appear in the folder complete."""
-    return dump.scan_pieces(feed.reader(spark), feed.folder)
+    return dump.scan_lines(feed.reader(spark), feed.folder)
 
 
 class DumpIngest(StreamJob):
@@ -35,11 +35,11 @@ class DumpIngest(StreamJob):
             spark, f"{folder}/rejects", "file string, doc_no bigint, reason string, text string"
         )
 
-    def transform(self, pieces: DataFrame) -> DataFrame:
-        return pieces
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return lines
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return dump.parse_pieces(batch, self.item_fields)
+        return dump.parse_lines(batch, self.item_fields)
 
     def store(self, batch: DataFrame, version: int) -> None:
         documents = dump.assemble_documents(batch, self.item_fields)
@@ -75,7 +75,9 @@ class LatestTickets(StreamJob):
             ticket_id string, seq bigint, client bigint, mall string, date_raw string,
             item_count bigint, amount decimal(38,2), versions bigint
         """
-        self.table = KeyedTable(spark, f"{folder}/tickets", schema, ["ticket_id"])
+        self.table = KeyedTable(
+            spark, f"{folder}/tickets", schema, ["ticket_id"], by_id_range("ticket_id")
+        )
 
     def transform(self, tickets: DataFrame) -> DataFrame:
         summary = F.struct(

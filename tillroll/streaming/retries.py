@@ -1,39 +1,23 @@
 """Undo retried deliveries in a ticket stream. Rows with equal ``seq`` are copies."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-# How far out of order a feed may be that is said to be in order of arrival.
-ARRIVAL_SLACK = "48 hours"
+from pyspark.sql import functions as F
 
 
 def without_retries(tickets: DataFrame) -> DataFrame:
-    """Pass each ``seq`` once, however late its copies come. The state holds every ``seq``."""
-    return _thinned(tickets).dropDuplicates(["seq"])
-
-
-def without_recent_retries(tickets: DataFrame) -> DataFrame:
-    """The same with bounded state, for a stream in order of ``loaded_at``.
-
-    A retry repeats the arrival time, so what lies more than ``ARRIVAL_SLACK`` back is forgotten.
-    A row that is further out of order is dropped, which :meth:`StreamJob.run` reports.
-    """
-    timed = _thinned(tickets).withWatermark("loaded_at", ARRIVAL_SLACK)
-    return timed.dropDuplicates(["seq", "loaded_at"])
-
-
-def _thinned(tickets: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch, before the shuffle.
+    """Pass each ``seq`` once, however late it or its copies come. The state holds every ``seq``.
 
-    Unlike a batch query, a stream removes none beforehand, so a delivery caught in a retry loop
-    would all go to one task.
+    Unlike a batch query, a stream removes no copies before the shuffle, so a delivery caught in a
+    retry loop would all go to one task. Copies within an Arrow batch are therefore dropped first.
+    Only ``seq`` leaves the JVM for that.
     """
-    return tickets.mapInArrow(_first_copies, tickets.schema)
+    is_first = F.arrow_udf(_is_first, "boolean").asNondeterministic()
+    return tickets.where(is_first("seq")).dropDuplicates(["seq"])
 
 
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["seq"], return_index=True)[1])
+def _is_first(seq: pa.Array) -> pa.Array:
+    flags = np.zeros(len(seq), bool)
+    flags[np.unique(seq, return_index=True)[1]] = True
+    return pa.array(flags)

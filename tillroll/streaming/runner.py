@@ -97,18 +97,12 @@ class StreamJob(ABC):
             return writer.start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
-        """As :meth:`start`, but wait for the end and return the result.
-
-        Fails rather than return less if a feed that had to be in order of arrival was not.
-        """
+        """As :meth:`start`, but wait for the end and return the result."""
         query = self.start(*streams, every=every)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            raise RuntimeError(f"{dropped} rows came too far out of order and were not counted")
         return self.read()
 
     def _land_and_store(self, batch: DataFrame, batch_id: int) -> None:
@@ -116,5 +110,5 @@ class StreamJob(ABC):
         # also leaves the stream's own session, in which adaptive execution is switched off.
         landing = f"{self.folder}/landing"
         schema = save(self.prepare(batch), landing).schema
-        with short_lived_stages(self.spark):
+        with short_lived_stages():
             self.store(self.spark.read.schema(schema).parquet(landing), batch_id + 1)

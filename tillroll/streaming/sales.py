@@ -6,61 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import slot_start
-from tillroll.functions.money import money_sum, rounded_price
-from tillroll.operators.catalog import price_from_parts
-from tillroll.operators.cleaning import dated_tickets, drop_anonymous_tickets, drop_auxiliary_fields
+from tillroll.functions.money import money_sum
+from tillroll.operators.catalog import price_from_parts, price_parts
+from tillroll.operators.cleaning import dated_tickets, drop_anonymous_tickets, with_narrow_items
 from tillroll.operators.lines import purchase_lines
 from tillroll.operators.ranking import TOP, leading_products
 from tillroll.operators.visits import MAX_DELAY, timed_sales
 from tillroll.operators.windows import trailing_units
 from tillroll.session import concurrently
-from tillroll.sources.stored_tables import AppendTable, KeyedTable
-from tillroll.streaming.retries import without_recent_retries, without_retries
+from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_days, by_id_range, by_time
+from tillroll.streaming.retries import without_retries
 from tillroll.streaming.runner import StreamJob
 from tillroll.workspace import checkpoint
 
 
 class ItemStats(StreamJob):
-    """Keep every product's average price, units, income and times purchased current."""
+    """Keep every product's average price, units, income and times purchased current.
 
-    output_mode = "update"
+    Each batch adds to stored sums. A ticket that is sent again adds its lines again, but is one
+    purchase of each product, so ``tickets`` keeps a row per ticket with the products counted.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = """
-            name string, avg_price double, units bigint, income decimal(38,2),
-            times_purchased bigint
+            name string, price_sum decimal(38,6), line_count bigint, units bigint,
+            income decimal(38,2), times_purchased bigint
         """
         self.table = KeyedTable(spark, f"{folder}/item_stats", schema, ["name"])
+        self.tickets = KeyedTable(
+            spark,
+            f"{folder}/tickets",
+            "client bigint, ticket_id string, earlier array<string>, added array<string>",
+            ["client", "ticket_id"],
+            by_id_range("ticket_id"),
+        )
 
     def transform(self, tickets: DataFrame) -> DataFrame:
-        tickets = _identified(tickets, "ticket_id")
-        price = rounded_price(F.col("amount"), F.col("units"), places=6).alias("price")
-        sales = purchase_lines(without_retries(tickets)).select("name", "units", "amount", price)
-        # Streams have no distinct count. A product's first line on a ticket adds a row of its own.
-        firsts = purchase_lines(tickets).select("client", "ticket_id", "name").distinct()
-        return (
-            sales.unionByName(firsts, allowMissingColumns=True)
-            .groupBy("name")
-            .agg(
-                F.sum("price").alias("price_sum"),
-                F.count("price").alias("line_count"),
-                F.sum("units").alias("units"),
-                money_sum("amount").alias("income"),
-                F.count("client").alias("times_purchased"),
-            )
-            .select("name", price_from_parts(), "units", "income", "times_purchased")
-        )
+        return purchase_lines(without_retries(_identified(tickets, "ticket_id")))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.table.merge(version, batch)
+        key = self.tickets.key
+        stored = self.tickets.read(before=version, keys=batch)
+        earlier = F.coalesce("earlier", F.array())
+        self.tickets.merge(
+            version,
+            batch.groupBy(*key)
+            .agg(F.collect_set("name").alias("bought"))
+            .join(stored.select(*key, F.concat("earlier", "added").alias("earlier")), key, "left")
+            .withColumns({"earlier": earlier, "added": F.array_except("bought", earlier)}),
+        )
+        firsts = self.tickets.changes(version).select(F.explode("added").alias("name"))
+        purchases = firsts.groupBy("name").agg(F.count("*").alias("times_purchased"))
+        sales = batch.groupBy("name").agg(
+            *price_parts(), F.sum("units").alias("units"), money_sum("amount").alias("income")
+        )
+        increments = sales.join(purchases, "name", "left").fillna({"times_purchased": 0})
+        self.table.add(version, increments)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        sums = self.table.read()
+        return sums.select("name", price_from_parts(), "units", "income", "times_purchased")
 
 
 class HourlyTakings(StreamJob):
-    """Total each mall's takings per UTC hour of sale, from tickets in order of arrival.
+    """Total each mall's takings per UTC hour of sale, from tickets in any order.
 
     Tickets without a time of sale, or that arrive more than ``max_delay`` after it, go to
     ``set_aside`` with the reason. That is decided per ticket. A watermark on the time of sale
@@ -75,6 +85,7 @@ class HourlyTakings(StreamJob):
             f"{folder}/takings",
             "mall string, hour_start timestamp, ticket_count bigint, takings decimal(38,2)",
             ["mall", "hour_start"],
+            by_time("hour_start"),
         )
         schema = """
             seq bigint, ticket_id string, mall string, date_raw string, loaded_at timestamp,
@@ -83,7 +94,7 @@ class HourlyTakings(StreamJob):
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", schema)
 
     def transform(self, tickets: DataFrame) -> DataFrame:
-        return without_recent_retries(timed_sales(tickets, self.max_delay))
+        return without_retries(timed_sales(tickets, self.max_delay))
 
     def store(self, batch: DataFrame, version: int) -> None:
         hour = slot_start(F.col("sold_at"), dt.timedelta(hours=1)).alias("hour_start")
@@ -120,12 +131,14 @@ class TrailingTopProducts(StreamJob):
             f"{folder}/daily_totals",
             "purchase_date date, name string, units bigint",
             ["purchase_date", "name"],
+            by_days("purchase_date"),
         )
         self.rankings = KeyedTable(
             spark,
             f"{folder}/rankings",
             "end_date date, name string, rank bigint, units bigint",
             ["end_date"],
+            by_days("end_date"),
         )
 
     def transform(self, tickets: DataFrame) -> DataFrame:
@@ -146,7 +159,7 @@ class TrailingTopProducts(StreamJob):
 
 def _identified(tickets: DataFrame, column: str) -> DataFrame:
     """Only what purchase lines and ``column`` need, so that little goes through the state."""
-    narrowed = drop_auxiliary_fields(drop_anonymous_tickets(tickets))
+    narrowed = with_narrow_items(drop_anonymous_tickets(tickets))
     return narrowed.select("seq", "client", "items", column)
 
 

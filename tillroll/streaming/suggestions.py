@@ -13,7 +13,7 @@ from tillroll.operators.catalog import ids_by_name, new_entries
 from tillroll.operators.clients import clients_of, of_clients
 from tillroll.operators.joins import look_up
 from tillroll.operators.ranking import TOP
-from tillroll.sources.stored_tables import AppendTable, KeyedTable
+from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_id_range
 from tillroll.streaming.counts import InteractionCounts
 from tillroll.streaming.runner import StreamJob
 from tillroll.workspace import checkpoint, stage
@@ -59,8 +59,8 @@ class ModelRefresh(InteractionCounts):
     publish for those clients only. Every ``refit_every``-th batch fits all vectors anew and
     publishes for every client with a count.
 
-    A client whose tickets were all voided loses its suggestions. One who is known only from the
-    starting model keeps those of that model. ``version`` is the batch that published a row.
+    A client whose tickets were all voided loses its suggestions. So does, at the first refit, one
+    who is known only from the starting model. ``version`` is the batch that published a row.
     """
 
     def __init__(
@@ -85,12 +85,14 @@ class ModelRefresh(InteractionCounts):
             f"{folder}/vectors",
             "side string, id bigint, features array<float>",
             ["side", "id"],
+            by_id_range("id"),
         )
         self.suggestions = KeyedTable(
             spark,
             f"{folder}/suggestions",
             "client bigint, rank bigint, item_id bigint, name string, score double, version bigint",
             ["client"],
+            by_id_range("client"),
         )
         if self.suggestions.latest_version() is None:
             self.catalog.create(catalog)
@@ -104,7 +106,7 @@ class ModelRefresh(InteractionCounts):
 
     def store(self, batch: DataFrame, version: int) -> None:
         super().store(batch, version)
-        changed = self.counts.changed_keys(version)
+        changed = self.counts.changes(version)
         catalog = self._extend_catalog(changed, version)
         # Keys of the counts and suggestions, by ``client``, and of the vectors, by the other two.
         touched = clients_of(changed).selectExpr("client", "'client' AS side", "client AS id")
@@ -112,17 +114,18 @@ class ModelRefresh(InteractionCounts):
 
         refit = version % self.refit_every == 0
         scope = None if refit else touched
-        if not self.vectors.has_merged(version):
+        if not self.vectors.has_version(version):
             counts = look_up(self.counts.read(keys=scope), ids_by_name(catalog), "name")
             counts = stage(counts.drop("name"), "counts")
             if refit:
                 solved, outdated = train_model(counts, self.settings), self.vectors.read()
             else:
-                solved, outdated = fold_in(self._model_for(touched), counts), touched
+                solved, outdated = fold_in(self.model(), counts), touched
             self.vectors.merge(version, solved.stacked(), clear=outdated)
 
         fresh = recommend(self._model_for(scope), catalog, self.k)
-        self.suggestions.merge(version, fresh.withColumn("version", F.lit(version)), clear=touched)
+        stale = self.suggestions.read(before=version).where("rank = 1") if refit else touched
+        self.suggestions.merge(version, fresh.withColumn("version", F.lit(version)), clear=stale)
 
     def _extend_catalog(self, changed: DataFrame, version: int) -> DataFrame:
         # A product that has a vector but no name still holds its id.

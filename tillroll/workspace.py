@@ -4,6 +4,8 @@ Whatever a job reads more than once is written under ``spark.checkpoint.dir``. T
 lineage, and unlike executor memory or disk it is still there after an executor is lost.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,14 +18,14 @@ from tillroll.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_staged: ContextVar[list[str]] = ContextVar("staged")
+_staged: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("staged")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Without that setting a local session gets a temporary folder. A cluster session is refused,
-    because no other machine would see such a folder.
+    Without that setting a local session gets a temporary folder, which goes when the program ends.
+    A cluster session is refused, because no other machine would see such a folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -32,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors can reach")
             root = tempfile.mkdtemp(prefix="tillroll-")
+            atexit.register(shutil.rmtree, root, ignore_errors=True)
         context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
@@ -44,7 +47,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a reliable checkpoint."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (made := _staged.get(None)) is not None:
+        folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        made.append((frame.sparkSession, folder))
+    return stored
 
 
 def save(frame: DataFrame, folder: str) -> DataFrame:
@@ -60,22 +67,23 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     later join should be planned from the true size.
     """
     folder = new_folder(frame.sparkSession, label)
-    _staged.get([]).append(folder)
+    _staged.get([]).append((frame.sparkSession, folder))
     return save(frame, folder)
 
 
 @contextmanager
-def short_lived_stages(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the folders that :func:`stage` made in it, and nothing else.
+def short_lived_stages() -> Iterator[None]:
+    """When the block or decorated job ends, remove its stages and checkpoints, and nothing else.
 
-    A job that runs for months would otherwise fill the shared folder batch by batch.
+    Jobs would otherwise fill the shared folder run by run. What such a job returns must therefore
+    be read from its output.
     """
-    made_here: list[str] = []
+    made_here: list[tuple[SparkSession, str]] = []
     outer = _staged.set(made_here)
     try:
         yield
     finally:
         _staged.reset(outer)
-        for folder in made_here:
+        for spark, folder in made_here:
             system, path = filesystem.resolve(spark, folder)
             system.delete(path, True)
