@@ -1,4 +1,5 @@
 import os
+import threading
 
 import pytest
 from pyspark.sql import SparkSession
@@ -52,6 +53,26 @@ def several_partitions(spark):
         yield
 
 
+@pytest.fixture
+def shuffles_keep_getting_lost(spark):
+    """Make Spark forget all shuffle output now and then, as it does when an executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_output():
+        # The pauses grow, so that a slow machine gets to the end too.
+        pause = 0.2
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    loser = threading.Thread(target=lose_output)
+    loser.start()
+    yield
+    finished.set()
+    loser.join()
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -214,7 +214,7 @@ def test_published_suggestions_follow_the_tickets(spark, feed, saved, output):
         assert row.score == pytest.approx(scores[row.item_id]) == max(scores.values())
 
 
-def test_a_new_product_is_solved_against_all_clients_not_just_its_buyers(spark, feed, saved, output):
+def test_a_new_product_is_solved_against_all_clients(spark, feed, saved, output):
     job = suggestions.ModelRefresh(spark, output, *saved)
     job.run(feed([ticket(1, item("NEW"))]))
     buyer, other = np.array([1.0, 0.5]), np.array([0.0, 1.0])

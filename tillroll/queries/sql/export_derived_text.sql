@@ -6,7 +6,8 @@ clients AS (
     WHERE client IS NOT NULL AND purchase_date BETWEEN DATE '2016-02-05' AND DATE '2016-11-30'),
 stats AS (SELECT 99999 + row_number() OVER (ORDER BY name) AS item_id, * FROM {{product_totals}}),
 merged AS (
-    SELECT client, ticket_id, ticket, name, item_id, sum(lines.units) AS units, sum(amount) AS amount
+    SELECT client, ticket_id, ticket, name, item_id, sum(lines.units) AS units,
+           sum(amount) AS amount
     FROM lines JOIN stats USING (name)
     GROUP BY ALL),
 priced AS (
