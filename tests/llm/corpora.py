@@ -13,10 +13,10 @@ from tests.comparing import bag, rows
 
 # Names that the operators use for columns of their own.
 CLASHING = """
-    _range _right_doc_id _right_source anchor bands bucket col component component_id copies count
-    decoded digest epochs group_size hash identity ids item keep_id kept key label last_key
+    _range _right_doc_id _right_source anchor bands block bucket col component component_id copies
+    count decoded digest epochs group_size hash identity ids item keep_id kept key label last_key
     log_weight message n_shingles n_tokens out part place rank root row rows score size slot
-    source_size spans taken target text_hash text_sha256 tile total toxic weight word
+    source_size spans taken target text_hash text_sha256 tile total toxic weight word word_0
 """.split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za".split()

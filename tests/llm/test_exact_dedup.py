@@ -44,9 +44,9 @@ def test_clashing_fingerprints_change_nothing(spark, false_suspects, several_par
 
 
 def test_unique_texts_are_rarely_suspected(spark):
-    hashed = spark.range(20_000, numPartitions=4).selectExpr("id doc_id", "xxhash64(id % 19000) hash")
-    suspects = hashed.where(exact_dedup._suspects(hashed, 20_000, 0.001).passes(F.col("doc_id")))
-    assert suspects.where("doc_id % 19000 < 1000").count() == 2000 and suspects.count() < 2500
+    hashed = spark.range(0, 20_000, 1, 4).selectExpr("id doc_id", "xxhash64(id % 19000) hash")
+    suspects = exact_dedup._suspects(hashed, 20_000, 0.001).passed(hashed, F.col("doc_id"))
+    assert suspects.where("doc_id % 19000 < 1000").count() == 2000 and suspects.count() < 2150
 
 
 def test_odd_rows(spark):

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import BLOCK_BYTES, map_texts, offsets_of, pack, slices, unpack
+from tillroll.llm.texts import LARGE_BLOCK_BYTES, map_texts, offsets_of, pack, slices, unpack
 from tillroll.llm.vocabularies import SPLIT_PATTERN
 
 _IDS_PER_BLOCK = 1 << 20
@@ -79,7 +79,7 @@ def encode(
         spelt = replay(pa.array(list(words), pa.string()), merges).take(np.asarray(codes))
         return {"ids": pa.ListArray.from_arrays(spelt.offsets.take(ends), spelt.values)}
 
-    return map_texts(documents, encode_block, "ids array<int>", keep, block_bytes=2 * BLOCK_BYTES)
+    return map_texts(documents, encode_block, "ids array<int>", keep, LARGE_BLOCK_BYTES)
 
 
 def decode(

@@ -55,17 +55,17 @@ def find_copies(documents: DataFrame, false_suspects: float = FALSE_SUSPECTS) ->
     texts = documents.select(_id().alias("doc_id"), normalised_text().alias("text"))
     digest = F.sha2("text", 256).alias("text_sha256")
     hashed = stage(texts.select("doc_id", digest, F.xxhash64("text").alias("hash")), "hashes")
-    suspected = _suspects(hashed, hashed.count(), false_suspects).passes(_id())
+    suspects = _suspects(hashed, hashed.count(), false_suspects)
 
     groups = (
-        documents.where(suspected)
+        suspects.passed(documents, _id())
         .groupBy(normalised_text().alias("text"))
         .agg(F.min(_id()).alias("keep_id"), F.count("*").alias("group_size"))
         .select(digest, "keep_id", "group_size")
     )
     alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1)}
-    rows = look_up(hashed.where(suspected), groups, "text_sha256")
-    rows = rows.unionByName(hashed.where(~suspected).withColumns(alone))
+    rows = look_up(suspects.passed(hashed, _id()), groups, "text_sha256")
+    rows = rows.unionByName(suspects.stopped(hashed, _id()).withColumns(alone))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return rows.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
@@ -76,9 +76,10 @@ def drop_copies(documents: DataFrame, false_suspects: float = FALSE_SUSPECTS) ->
     It is the one with the smallest id; among equal ids, the one with the smallest text as written.
     """
     hashed = documents.select(_id().alias("doc_id"), F.xxhash64(normalised_text()).alias("hash"))
-    suspected = _suspects(hashed, documents.count(), false_suspects).passes(_id())
+    suspects = _suspects(hashed, documents.count(), false_suspects)
     order = [F.asc_nulls_last("doc_id"), F.asc_nulls_last("text")]
-    return first_of_each(documents, suspected, normalised_text(), order)
+    firsts = first_of_each(suspects.passed(documents, _id()), normalised_text(), order)
+    return suspects.stopped(documents, _id()).union(firsts)
 
 
 def _id() -> Column:

@@ -74,11 +74,12 @@ def find_near_copies(documents: DataFrame, likeness: Likeness = Likeness()) -> D
 
     equal_sets = linkable.groupBy("digest").agg(F.min("doc_id"), F.count("*"))
     equal_sets = stage(equal_sets.toDF("digest", "first_id", "rows").where("rows > 1"), "equal")
-    repeated = KeyFilter(equal_sets.select("digest")).passes(F.col("digest"))
-    different = first_of_each(linkable, repeated, F.col("digest"), [F.col("doc_id")])
+    repeated, digest = KeyFilter(equal_sets.select("digest")), F.col("digest")
+    firsts = first_of_each(repeated.passed(linkable, digest), digest, [F.col("doc_id")])
+    different = repeated.stopped(linkable, digest).union(firsts)
     roots = _connect(_bucket_members(different), texts, likeness)
 
-    rows = banded.select("doc_id", "n_shingles", F.when(can_link, F.col("digest")).alias("digest"))
+    rows = banded.select("doc_id", "n_shingles", F.when(can_link, digest).alias("digest"))
     rows = join_with_nulls(rows, equal_sets, "digest", "left")
     rows = rows.withColumn("item", F.coalesce("first_id", "doc_id"))
     component = F.coalesce("root", "item")
@@ -125,14 +126,14 @@ def _bucket_members(banded: DataFrame) -> DataFrame:
     members = banded.select(F.explode("bands").alias("bucket"), "doc_id", weight)
     buckets = members.groupBy("bucket").agg(F.min("doc_id"), F.count("*"))
     shared = stage(buckets.toDF("bucket", "anchor", "n").where("n > 1").drop("n"), "buckets")
-    likely = members.where(KeyFilter(shared.select("bucket")).passes(F.col("bucket")))
+    likely = KeyFilter(shared.select("bucket")).passed(members, F.col("bucket"))
     return stage(join_with_nulls(likely, shared, "bucket"), "members")
 
 
 def _connect(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``item`` and ``root`` for the members of buckets that are connected to a smaller id."""
     anchored = stage(_anchored(members), "anchors")
-    candidates = texts.where(KeyFilter(anchored.select("doc_id")).passes(F.col("doc_id")))
+    candidates = KeyFilter(anchored.select("doc_id")).passed(texts, F.col("doc_id"))
     fields = "n_shingles bigint, registers binary, shingles binary"
     evidence = stage(map_texts(candidates.distinct(), partial(_evidence, likeness), fields), "sets")
 

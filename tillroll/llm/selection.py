@@ -1,76 +1,69 @@
 """Picking rows out of a corpus, or out of its sketches, without shuffling the others."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.workspace import stage
 
-MAX_FILTER_BITS = 1 << 29
-_BITS_PER_KEY = 64
-
-# The size of the bitmaps that bitmap_construct_agg builds.
-_PAGE_BITS = 1 << 15
+MAX_FILTER_BLOCKS = 1 << 20
+_WORDS_PER_BLOCK = 8
+_KEYS_PER_BLOCK = 40
 
 
 class KeyFilter:
-    """A Bloom filter with one hash function, of at most 64 MB, over the one column of ``keys``.
+    """A Bloom filter of at most 64 MB, to be broadcast, over the one column of stored ``keys``.
 
-    It passes every key, and one in 64 other values. Beyond eight million keys it passes more and
-    more of the others. It only ever precedes an exact step, so that costs time but no accuracy.
+    A key picks a block of eight 64-bit words and sets one bit in each. The filter passes every key
+    and one in 300 other values; beyond 40 million keys, more and more of them. It only ever
+    precedes an exact step, so that costs time but no accuracy. Values must have the keys' type.
     """
 
-    def __init__(self, keys: DataFrame, max_bits: int = MAX_FILTER_BITS):
-        pages = max(1, min(keys.count() * _BITS_PER_KEY, max_bits) // _PAGE_BITS)
-        self._bits = pages * _PAGE_BITS
-        slots = keys.select(self._slot(keys[0]).alias("slot"))
-        filled = (
-            slots.selectExpr(f"slot DIV {_PAGE_BITS} AS page", f"slot % {_PAGE_BITS} AS position")
-            .repartition("page")
-            .groupBy("page")
-            .agg(F.bitmap_construct_agg("position"))
-        )
-        bitmap = np.zeros((pages, _PAGE_BITS // 8), np.uint8)
-        for page, bits in filled.collect():
-            bitmap[page] = np.frombuffer(bits, np.uint8)
-        self._bitmap = keys.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    def __init__(self, keys: DataFrame, max_blocks: int = MAX_FILTER_BLOCKS):
+        self._size = min(keys.count() // _KEYS_PER_BLOCK + 1, max_blocks)
+        block, bits = self._place(keys[0])
+        words = (F.bit_or(bit).alias(f"word_{n}") for n, bit in enumerate(bits))
+        self._blocks = stage(keys.groupBy(block.alias("block")).agg(*words), "filter")
 
-    def passes(self, key: Column) -> Column:
-        """Whether a value, which must have the type of the keys, may be one of them."""
-        bitmap = self._bitmap
+    def passed(self, frame: DataFrame, key: Column) -> DataFrame:
+        """The rows whose ``key`` may be among the keys."""
+        return frame.join(F.broadcast(self._blocks), self._holds(key), "left_semi")
 
-        @F.arrow_udf("boolean")
-        def is_set(slots: pa.Array) -> pa.Array:
-            bits = slots.to_numpy()
-            return pa.array((bitmap.value[bits >> 3] >> (bits & 7)) & 1 == 1)
+    def stopped(self, frame: DataFrame, key: Column) -> DataFrame:
+        """All other rows, whose ``key`` certainly is not."""
+        return frame.join(F.broadcast(self._blocks), self._holds(key), "left_anti")
 
-        return is_set(self._slot(key))
+    def _place(self, key: Column) -> tuple[Column, list[Column]]:
+        picks = F.xxhash64(F.xxhash64(key))
+        places = (F.shiftright(picks, 6 * n).bitwiseAND(63) for n in range(_WORDS_PER_BLOCK))
+        bits = [F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places]
+        return F.pmod(F.xxhash64(key), self._size), bits
 
-    def _slot(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), self._bits)
+    def _holds(self, key: Column) -> Column:
+        block, bits = self._place(key)
+        are_set = (self._blocks[n].bitwiseAND(bit) != 0 for n, bit in enumerate(bits, 1))
+        return reduce(operator.and_, are_set, self._blocks["block"] == block)
 
 
 def without(frame: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not in the one column of ``unwanted``. A null key never is."""
     unwanted = stage(unwanted, "unwanted")
-    doubtful = KeyFilter(unwanted).passes(key)
-    cleared = frame.where(doubtful).join(unwanted, key == unwanted[0], "left_anti")
-    return frame.where(~doubtful).union(cleared)
+    doubtful = KeyFilter(unwanted)
+    cleared = doubtful.passed(frame, key).join(unwanted, key == unwanted[0], "left_anti")
+    return doubtful.stopped(frame, key).union(cleared)
 
 
-def first_of_each(
-    frame: DataFrame, doubtful: Column, group: Column, order: Sequence[Column]
-) -> DataFrame:
-    """One row of each ``group``, given that rows which are not ``doubtful`` are alone in theirs.
+def first_of_each(frame: DataFrame, group: Column, order: Sequence[Column]) -> DataFrame:
+    """The first row of each ``group``, with all its columns.
 
     Spark trims each group to its first row before the shuffle, so a huge group does no harm.
     """
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    placed = frame.where(doubtful).select(F.struct("*").alias("row"), place.alias("place"))
-    return frame.where(~doubtful).union(placed.where("place = 1").select("row.*"))
+    placed = frame.select(F.struct("*").alias("row"), place.alias("place"))
+    return placed.where("place = 1").select("row.*")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

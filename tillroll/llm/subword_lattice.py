@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import BLOCK_BYTES, WORDS, Tokens, map_texts, slices, unpack
+from tillroll.llm.texts import LARGE_BLOCK_BYTES, WORDS, Tokens, map_texts, slices, unpack
 from tillroll.llm.word_counts import END
 
 # What a vocabulary file does not say: the chance that a text ends after a piece.
@@ -103,7 +103,7 @@ def score_texts(
             of_word[words] = lattice.forward(weights)[lattice.finals]
         return {"score": (tokens.sums(of_word[tokens.codes]) + weights[0]) / math.log(10)}
 
-    return map_texts(documents, score, "score double", keep, block_bytes=2 * BLOCK_BYTES)
+    return map_texts(documents, score, "score double", keep, LARGE_BLOCK_BYTES)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 
 TextKernel = Callable[[pa.Array], Mapping[str, Any]]
 
-BLOCK_BYTES = 1 << 22
+# A kernel needs up to some 30 times the bytes of its block. Large blocks are for those that work
+# once per different word, and so gain from seeing many texts together.
+BLOCK_BYTES, LARGE_BLOCK_BYTES = 1 << 20, 1 << 22
 
 _SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 _MARKS = string.punctuation.encode()
@@ -61,6 +63,8 @@ def text_blocks(
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would hold on to their peak.
+        pa.default_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
