@@ -114,8 +114,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     counts = word_counts.count_words(documents.where(~held_out))
     model = subword_lattice.SubwordModel.from_sentencepiece(tokenizer_file(SUBWORD_VOCABULARY))
     model = subword_lattice.adapt(model, counts)
-    scored = subword_lattice.score_texts(documents, model, keep=["doc_id", "text"])
-    return word_counts.score_add_one(scored, counts, keep=["doc_id", "score"]).select(
+    return subword_lattice.score_texts(documents, model, baseline=counts).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import LARGE_BLOCK_BYTES, WORDS, Tokens, map_texts, slices, unpack
-from tillroll.llm.word_counts import END
+from tillroll.llm.word_counts import END, score_add_one
 
 # What a vocabulary file does not say: the chance that a text ends after a piece.
 _END_PROBABILITY = 1e-3
@@ -87,23 +87,29 @@ def adapt(
 
 
 def score_texts(
-    documents: DataFrame, model: SubwordModel, keep: Sequence[str] = ("doc_id",)
+    documents: DataFrame, model: SubwordModel, baseline: DataFrame | None = None
 ) -> DataFrame:
-    """The columns ``keep`` and ``score``: the log10 probability of the text, with its end.
+    """``doc_id`` and ``score``: the log10 probability of the text, with its end.
+
+    With word counts as ``baseline``, the columns of :func:`word_counts.score_add_one` come too.
 
     Every row is scored on its own and to its end, repeated rows and null ids included. A null or
     empty text has just its end. An empty table gives no rows. Other columns are ignored.
     """
     trie, weights = _Trie.of(model.pieces), model.log_probabilities
 
-    def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        tokens = Tokens.of(pc.ascii_lower(texts), WORDS)
+    def marginal(tokens: Tokens) -> np.ndarray:
         of_word = np.empty(len(tokens.vocabulary))
         for words, lattice in _lattices(tokens.vocabulary, trie):
             of_word[words] = lattice.forward(weights)[lattice.finals]
-        return {"score": (tokens.sums(of_word[tokens.codes]) + weights[0]) / math.log(10)}
+        return (tokens.sums(of_word[tokens.codes]) + weights[0]) / math.log(10)
+
+    def score(texts: pa.Array) -> dict[str, np.ndarray]:
+        return {"score": marginal(Tokens.of(pc.ascii_lower(texts), WORDS))}
 
-    return map_texts(documents, score, "score double", keep, LARGE_BLOCK_BYTES)
+    if baseline is not None:
+        return score_add_one(documents, baseline, score=marginal)
+    return map_texts(documents, score, "score double", block_bytes=LARGE_BLOCK_BYTES)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ end, which is counted as the empty word.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import WORDS, Tokens, map_texts, offsets_of, text_blocks, whole_text
+from tillroll.llm.texts import (
+    LARGE_BLOCK_BYTES,
+    WORDS,
+    Tokens,
+    map_texts,
+    offsets_of,
+    text_blocks,
+    whole_text,
+)
 from tillroll.operators.joins import join_with_nulls
 from tillroll.workspace import stage
 
@@ -27,7 +35,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     """A stored table of each different ``word`` of the whole texts, as bytes, and its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, LARGE_BLOCK_BYTES):
             tokens = Tokens.of(pc.ascii_lower(block["text"]), WORDS)
             words = pa.concat_arrays([tokens.vocabulary.cast(pa.binary()), pa.array([END])])
             counts = np.append(np.bincount(tokens.codes), len(block))
@@ -40,13 +48,14 @@ def count_words(documents: DataFrame) -> DataFrame:
 def score_add_one(
     documents: DataFrame,
     counts: DataFrame,
-    keep: Sequence[str] = ("doc_id",),
     max_common_words: int = MAX_COMMON_WORDS,
+    **rivals: Callable[[Tokens], np.ndarray],
 ) -> DataFrame:
-    """The columns ``keep``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+    """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     The score is the sum of ``log10((c + 1) / (N + V + 1))`` over a text's tokens, where ``counts``
-    has ``N`` tokens, ``V`` different ones, and this one ``c`` times.
+    has ``N`` tokens, ``V`` different ones, and this one ``c`` times. Each of ``rivals`` adds
+    another model's score under its name, from the same pass over the words.
 
     Words with more than one in ``max_common_words`` of all tokens cannot be more than that many.
     They go to every task, and with them all hot keys. The rest are joined, so no count is lost.
@@ -76,11 +85,12 @@ def score_add_one(
             "known": tokens.counts() - np.diff(rare_offsets) + (ends > 0),
             "gain": tokens.sums(np.log10(seen + 1)[tokens.codes]) + math.log10(ends + 1),
             "rare": pa.ListArray.from_arrays(rare_offsets, rare),
+            **{name: score(tokens) for name, score in rivals.items()},
         }
 
-    rows = documents.select(F.struct(*keep).alias("kept"), "text")
     fields = "tokens bigint, known bigint, gain double, rare array<binary>"
-    rows = map_texts(rows, score_common, fields, keep=["kept"])
+    fields += "".join(f", {name} double" for name in rivals)
+    rows = map_texts(documents, score_common, fields, block_bytes=LARGE_BLOCK_BYTES)
     rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     rare = rows.select("row", F.explode("rare").alias("word"))
@@ -89,9 +99,10 @@ def score_add_one(
     rows = rows.join(rest.toDF("row", "rare_known", "rare_gain"), "row", "left")
     gain = F.col("gain") + F.zeroifnull("rare_gain")
     return rows.select(
-        "kept.*",
+        "doc_id",
         F.col("tokens").alias("n_tokens"),
         (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (gain - F.col("tokens") * math.log10(total + different + 1)).alias("base_score"),
+        *rivals,
     )
