@@ -96,7 +96,8 @@ def test_a_control_string_that_escapes_could_spell_is_refused():
 
 def test_no_text_or_role_can_forge_a_turn_or_enter_the_mask(spark):
     said = [("user", FORGERY), ("assistant", FORGERY), (f"assistant\n{FORGERY}", "x")]
-    [found] = format_conversations(turns(spark, *((1, n, *t) for n, t in enumerate(said)))).collect()
+    conversation = turns(spark, *((1, n, *turn) for n, turn in enumerate(said)))
+    [found] = format_conversations(conversation).collect()
     assert list(read_chatml(found.text)) == said and found.text.count("<|im_start|>") == 3
     assert [unescape(found.text[start:end]) for start, end in found.loss_spans] == [FORGERY]
 

@@ -44,7 +44,8 @@ def sketched_pairs(shared, own, pairs, mantissa_bits=hyperminhash.MANTISSA_BITS)
     """Sketches of random sets, of which rows ``i`` and ``i + pairs`` overlap."""
     hashes = np.random.default_rng(0).integers(2**64, size=(pairs, shared + 2 * own), dtype="u8")
     sets = np.sort(np.vstack([hashes[:, own:], hashes[:, :-own]]))
-    return hyperminhash.sketch(sets.ravel(), np.arange(2 * pairs + 1) * (shared + own), mantissa_bits)
+    offsets = np.arange(2 * pairs + 1) * (shared + own)
+    return hyperminhash.sketch(sets.ravel(), offsets, mantissa_bits)
 
 
 def test_a_register_holds_leading_zeros_and_mantissa_of_the_smallest_hash():
@@ -71,6 +72,12 @@ def test_pairs_right_at_the_threshold_share_a_band(own):
     assert not (keys[:1000] == keys[1000:2000]).any()
 
 
+def test_unrelated_small_sets_share_no_band():
+    hashes = np.sort(np.random.default_rng(0).integers(2**64, size=(10_000, 4), dtype="u8"))
+    keys = hyperminhash.band_keys(hyperminhash.sketch(hashes.ravel(), np.arange(10_001) * 4), 8)
+    assert np.diff(np.sort(keys, axis=None)).all()
+
+
 @pytest.mark.parametrize("likeness", [Likeness(), Likeness(words=2, block_shingles=6000)])
 def test_groups_near_the_threshold_equal_brute_force(spark, likeness, several_partitions):
     texts = [edited(prose(1, 150), n % 13, n) for n in range(150)]

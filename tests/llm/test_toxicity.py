@@ -45,7 +45,8 @@ def test_document_labels_teach_which_sentence_offends(spark):
 
 def test_odd_rows_score_the_leak_and_long_texts_are_read_to_the_end(spark):
     documents = with_clashes(corpus(spark, *odd_rows(), (1, LONG_TEXT + "grum")))
-    found = score_toxicity(documents, MODEL).selectExpr("doc_id", "round(score, 2)", "offending.end")
+    scored = score_toxicity(documents, MODEL)
+    found = scored.selectExpr("doc_id", "round(score, 2)", "offending.end")
     expected = [(doc_id, 0.01, []) for doc_id, _ in odd_rows()]
     assert rows(found) == bag(*expected, (1, 0.88, [len(LONG_TEXT) + 4]))
     assert score_toxicity(corpus(spark), MODEL).collect() == []

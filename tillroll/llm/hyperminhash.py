@@ -87,17 +87,19 @@ def _densified(registers: np.ndarray) -> np.ndarray:
     """Let each empty bucket borrow from the first filled one in a random order of its own.
 
     The orders are the same for all sets, so borrowed registers agree as often as others do
-    (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017).
+    (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017). Each comes
+    with its lender's number, or small sets would agree by accident in whole bands.
     """
     shuffled = scramble(np.arange(1, BUCKETS * BUCKETS + 1, dtype=np.uint64))
     priority = (shuffled >> 32).astype(np.uint32).reshape(BUCKETS, BUCKETS)
     np.fill_diagonal(priority, 0)
     # With the lender in the low bits, the smallest priority also tells whose it is.
     lenders = priority << BUCKET_BITS | np.arange(BUCKETS, dtype=np.uint32)[:, None]
-    filled = registers.copy()
+    filled = registers.astype(np.uint32)
     for row in filled:
-        if 0 < len(own := np.flatnonzero(row)) < BUCKETS:
-            row[:] = row[lenders[own].min(axis=0) & (BUCKETS - 1)]
+        if len(own := np.flatnonzero(row)):
+            lender = lenders[own].min(axis=0) & (BUCKETS - 1)
+            row[:] = row[lender] << BUCKET_BITS | lender
     return filled
 
 
@@ -116,12 +118,14 @@ def estimate_jaccard(
     filled = one != 0
     others_filled = others != 0
     both, either = _ones(others_filled & filled), _ones(others_filled | filled)
-    agreeing = _ones((others == one) & filled) / either
-    union = (size + sizes) / (1 + agreeing)
-    # A collision takes a smallest hash that only one set has, and a close one in the other.
-    chances = np.maximum((union - sizes) * sizes + (union - size) * size, 0) / union**2
-    collisions = both * chances * 2 * _COLLISION_CONSTANT / 2**mantissa_bits
-    return agreeing - collisions / either, either
+    agreeing = _ones((others == one) & filled)
+    union = (size + sizes) / (1 + agreeing / either)
+    # A collision takes a smallest hash that only one set has, and a close one in the other set.
+    only_one, only_other = np.maximum(union - sizes, 0), np.maximum(union - size, 0)
+    crowding = (only_one * sizes + only_other * size) / np.maximum(only_one + only_other, 1) / union
+    accident = crowding * 2 * _COLLISION_CONSTANT / 2**mantissa_bits
+    collisions = (both - agreeing) * accident / (1 - accident)
+    return (agreeing - collisions) / either, either
 
 
 def _ones(flags: np.ndarray) -> np.ndarray:

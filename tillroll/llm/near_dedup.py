@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import count, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _STANDARD_ERRORS = 5
 # What a document weighs in a tile besides its shingles.
 _ROW_WEIGHT = 512
 
+_Sizes = TypeVar("_Sizes", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -55,6 +58,11 @@ class Likeness:
         if self.words < 1 or not 0 < self.similarity <= 1:
             raise ValueError("shingles need a word, and similarity must be above 0 and at most 1")
 
+    def is_met(self, shared: _Sizes, union: _Sizes) -> _Sizes:
+        """Whether sets with these sizes of intersection and union are linked, without rounding."""
+        least = Fraction(self.similarity).limit_denominator(1_000_000)
+        return shared * least.denominator >= union * least.numerator
+
 
 def find_near_copies(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -77,7 +85,9 @@ def find_near_copies(documents: DataFrame, likeness: Likeness = Likeness()) -> D
     repeated, digest = KeyFilter(equal_sets.select("digest")), F.col("digest")
     firsts = first_of_each(repeated.passed(linkable, digest), digest, [F.col("doc_id")])
     different = repeated.stopped(linkable, digest).union(firsts)
-    roots = _connect(_bucket_members(different), texts, likeness)
+    # A set is like no other if even one more shingle would be too many.
+    has_room = likeness.is_met(F.col("n_shingles"), F.col("n_shingles") + 1)
+    roots = _connect(_bucket_members(different.where(has_room)), texts, likeness)
 
     rows = banded.select("doc_id", "n_shingles", F.when(can_link, digest).alias("digest"))
     rows = join_with_nulls(rows, equal_sets, "digest", "left")
@@ -269,7 +279,6 @@ def _confirm(likeness: Likeness, tile: pa.StructArray) -> dict[str, np.ndarray]:
     encoded = pa.array(data.view(np.uint64)).dictionary_encode()
     sets = np.split(encoded.indices.to_numpy(), offsets[1:-1] // 8)
     sizes = np.diff(offsets) // 8
-    least = Fraction(likeness.similarity).limit_denominator(1_000_000)
 
     roots, in_own = components.copy(), np.zeros(len(encoded.dictionary), bool)
     for row, partners in enumerate(tile.field("partners").to_numpy(zero_copy_only=False)):
@@ -280,7 +289,7 @@ def _confirm(likeness: Likeness, tile: pa.StructArray) -> dict[str, np.ndarray]:
             in_own[sets[row]] = False
             shared = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
             union = sizes[row] + sizes[others] - shared
-            joined = roots[[row, *others[shared * least.denominator >= union * least.numerator]]]
+            joined = roots[[row, *others[likeness.is_met(shared, union)]]]
             roots[np.isin(roots, joined)] = joined.min()
     moved, firsts = np.unique(components[roots != components], return_index=True)
     return {"item": moved, "other": roots[roots != components][firsts]}
