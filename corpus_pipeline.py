@@ -5,11 +5,14 @@ tables. All but the last return the columns they were given, whatever their name
 stays empty, and no text is ever cut. The operators' docstrings say more on ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe, exact_dedup, importance_resampling, mixing, near_dedup, queries
 from tillroll.llm.vocabularies import read_ranks, tokenizer_file
+from tillroll.session import build_session
 from tillroll.workspace import new_folder, save, short_lived_stages
 
 
@@ -62,10 +65,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result under ``spark.checkpoint.dir``."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's result as read back.
+
+    Each result is written to ``<output>/<stage>``, by default under ``spark.checkpoint.dir``.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         with short_lived_stages():
-            docs = save(apply(spark, docs, sf_dir), new_folder(spark, name))
+            docs = save(apply(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder under which each stage's result is written")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables, args.output)
