@@ -65,3 +65,8 @@ def parallelism(spark: SparkSession) -> int:
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(spark.sparkContext.defaultParallelism, configured)
+
+
+def listing_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading many folders, each of which Spark would list in a task of its own."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillroll.functions.json_text import is_number_or_null, parse_exactly, unwrap_literals
 from tillroll.functions.money import AMOUNT
 from tillroll.schemas import ITEM_FIELDS
+from tillroll.session import default_settings, listing_defaults
 from tillroll.workspace import stage
 
 _OPENING = r"\A\[?\{[ \r]*\z"
@@ -62,8 +63,9 @@ def read_ticket_dump(
     text, an intact one only its ticket. ``item_fields`` are the keys under which the dump holds an
     item's name, units and amount. ``in_parts`` is as in :func:`scan_lines`.
     """
-    fragments = parse_lines(scan_lines(spark.read, folder, in_parts), item_fields)
-    return assemble_documents(stage(fragments, "dump"), item_fields)
+    with default_settings(spark, listing_defaults(spark)):
+        lines = scan_lines(spark.read, folder, in_parts)
+    return assemble_documents(stage(parse_lines(lines, item_fields), "dump"), item_fields)
 
 
 def intact_tickets(documents: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.json_text import LAST_KEY_WINS, parse_exactly, whole_number
 from tillroll.functions.money import AMOUNT
-from tillroll.session import default_settings
+from tillroll.session import default_settings, listing_defaults
 from tillroll.sources.dump import ItemFields
 from tillroll.sources.fields import require_by_position
 from tillroll.workspace import stage
@@ -45,7 +45,9 @@ def read_ticket_json(
     are discovered: of all item keys in sorted order, the first, the second to last and the last.
     A key that is repeated has its last value.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    with default_settings(spark, listing_defaults(spark)):
+        texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = texts.select(
         F.col("_metadata.file_path").alias("file"),
         parse_exactly(F.col("value"), _FILE_TYPE).alias("content"),
     )

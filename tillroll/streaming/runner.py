@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillroll.session import default_settings, parallelism
+from tillroll.session import default_settings, listing_defaults, parallelism
 from tillroll.workspace import save, short_lived_stages
 
 # A stream copies the session's settings as it starts, so only one may borrow them at a time.
@@ -44,8 +44,7 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # No job holds results back for a watermark, so a batch without input has nothing to do.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # Otherwise every file of a batch is looked up by a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+        **listing_defaults(spark),
     }
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never merged, and one machine has no use for Spark's 200.

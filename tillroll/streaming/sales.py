@@ -48,14 +48,11 @@ class ItemStats(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         key = self.tickets.key
         stored = self.tickets.read(before=version, keys=batch)
-        earlier = F.coalesce("earlier", F.array())
-        self.tickets.merge(
-            version,
-            batch.groupBy(*key)
-            .agg(F.collect_set("name").alias("bought"))
-            .join(stored.select(*key, F.concat("earlier", "added").alias("earlier")), key, "left")
-            .withColumns({"earlier": earlier, "added": F.array_except("bought", earlier)}),
-        )
+        earlier = F.flatten(F.collect_list(F.concat("earlier", "added")))
+        added = F.array_except(F.collect_set("name"), earlier)
+        per_ticket = batch.unionByName(stored, allowMissingColumns=True).groupBy(*key)
+        self.tickets.merge(version, per_ticket.agg(earlier.alias("earlier"), added.alias("added")))
+
         firsts = self.tickets.changes(version).select(F.explode("added").alias("name"))
         purchases = firsts.groupBy("name").agg(F.count("*").alias("times_purchased"))
         sales = batch.groupBy("name").agg(
