@@ -52,6 +52,12 @@ def test_junk_goes_and_good_rows_stay_with_all_their_columns(spark, log_ratios):
     assert rows(kept) == rows(with_clashes(corpus(spark, *GOOD)))
 
 
+def test_one_unusual_word_is_no_ground_to_reject_a_text(spark, log_ratios):
+    short = [(300 + n, word) for n, word in enumerate(prose(999, 200).split())]
+    kept = resample(corpus(spark, *short, *JUNK), log_ratios)
+    assert rows(kept, "doc_id", "text") == bag(*short)
+
+
 def test_odd_rows_get_the_same_answer_in_any_partitioning(spark, log_ratios, several_partitions):
     odd = [*odd_rows(), (1, LONG_TEXT), (2, LONG_TEXT + JUNK[0][1])]
     drawn = draw(with_clashes(corpus(spark, *odd)), log_ratios)

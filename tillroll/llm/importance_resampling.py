@@ -21,8 +21,9 @@ from tillroll.workspace import stage
 
 BUCKETS = 1 << 17
 
-# How much less likely, in nats per n-gram, the target may find a document that counts as like it.
-TOLERANCE = 0.05
+# A document is like the target unless its log weight falls short by more than so much for each
+# n-gram plus a margin, which spares texts that are too short to tell.
+TOLERANCE, MARGIN = 0.05, 5.0
 
 
 def fit_log_ratios(
@@ -52,8 +53,8 @@ def draw(
     """Draw ``size`` documents by weight, and report on every row.
 
     Returns ``doc_id``, ``text_hash``, ``n_ngrams``, ``log_weight``, ``gumbel_key``, the ``rank`` by
-    that key and whether the row is ``kept``. By default as many are drawn as are like the target,
-    within ``TOLERANCE``, so a corpus without junk stays nearly whole.
+    that key and whether the row is ``kept``. By default as many are drawn as are like the target, so
+    a corpus without junk stays whole.
 
     A null or empty text has weight one; a long one is read to its end. The noise comes from seed,
     id and text, so a null id is like any other and repeated rows tie and get consecutive ranks. An
@@ -70,7 +71,7 @@ def draw(
     noise = -F.log(-F.log(uniform("resampling", seed, "doc_id", "text_hash")))
     keyed = stage(weighed.withColumn("gumbel_key", F.col("log_weight") + noise), "weights")
     if size is None:
-        size = keyed.where(F.col("log_weight") >= -TOLERANCE * F.col("n_ngrams")).count()
+        size = keyed.where(F.col("log_weight") >= -TOLERANCE * F.col("n_ngrams") - MARGIN).count()
     ranked = number_rows(keyed, [F.desc("gumbel_key"), "doc_id"], "rank")
     return ranked.withColumn("kept", F.col("rank") <= size)
 
