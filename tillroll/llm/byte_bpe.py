@@ -19,7 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import LARGE_BLOCK_BYTES, map_texts, offsets_of, pack, slices, unpack
+from tillroll.llm.texts import (
+    LARGE_BLOCK_BYTES,
+    in_small_batches,
+    map_texts,
+    offsets_of,
+    pack,
+    slices,
+    unpack,
+)
 from tillroll.llm.vocabularies import SPLIT_PATTERN
 
 _IDS_PER_BLOCK = 1 << 20
@@ -104,7 +112,7 @@ def decode(
                 yield batch[rows].select(kept).append_column("decoded", decoded)
 
     schema = encoded.select(*kept, F.lit(b"").alias("decoded")).schema
-    return encoded.select(*dict.fromkeys([*kept, "ids"])).mapInArrow(run, schema)
+    return in_small_batches(encoded).select(*dict.fromkeys([*kept, "ids"])).mapInArrow(run, schema)
 
 
 def replay(words: pa.Array, merges: Merges) -> pa.ListArray:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.selection import uniform, without
-from tillroll.llm.texts import WORDS_AND_MARKS, Tokens, map_texts, scramble, text_blocks, whole_text
+from tillroll.llm.texts import WORDS_AND_MARKS, Tokens, map_texts, scramble, summarise_texts
 from tillroll.operators.ordering import number_rows
 from tillroll.session import concurrently
 from tillroll.workspace import stage
@@ -106,13 +106,13 @@ def _ngram_buckets(tokens: Tokens, buckets: int) -> np.ndarray:
 
 
 def _count_ngrams(documents: DataFrame, buckets: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(buckets, np.int64)
-        for block in text_blocks(batches):
+        for block in blocks:
             ngrams = _ngram_buckets(Tokens.of(block["text"], WORDS_AND_MARKS), buckets)
             seen += np.bincount(ngrams.ravel(), minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "seen": seen[seen > 0]})
 
-    per_task = documents.select(whole_text()).mapInArrow(count, "bucket bigint, seen bigint")
+    per_task = summarise_texts(documents, count, "bucket bigint, seen bigint")
     totals = per_task.groupBy("bucket").agg(F.sum("seen").alias("seen")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["seen"].to_numpy(), buckets)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.selection import uniform
-from tillroll.llm.texts import BLOCK_BYTES, WORDS, Tokens, slices, whole_text
+from tillroll.llm.texts import BLOCK_BYTES, WORDS, Tokens, in_small_batches, slices, whole_text
 from tillroll.operators.joins import join_with_nulls, look_up
 from tillroll.operators.ordering import number_rows, running_totals
 from tillroll.workspace import stage
@@ -85,8 +85,8 @@ def _measure(documents: DataFrame, mixture: Mixture, row: Column) -> DataFrame:
     quality = words["variety"] if mixture.quality is None else mixture.quality.cast("double")
     wait = -F.log(uniform("mixing", mixture.seed, "doc_id", "text"))
     key = wait / F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(1e-300))
-    size = words["size"].alias("size")
-    return documents.select(row.alias("row"), "source", size, key.alias("key"))
+    measures = row.alias("row"), "source", words["size"].alias("size"), key.alias("key")
+    return in_small_batches(documents).select(*measures)
 
 
 def _count_words(texts: pa.Array) -> pa.Array:

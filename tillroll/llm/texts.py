@@ -21,6 +21,8 @@ TextKernel = Callable[[pa.Array], Mapping[str, Any]]
 # once per different word, and so gain from seeing many texts together.
 BLOCK_BYTES, LARGE_BLOCK_BYTES = 1 << 20, 1 << 22
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 _MARKS = string.punctuation.encode()
 
@@ -35,6 +37,17 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Limit Arrow batches to a large block for the frame's session, unless it has its own limit.
+
+    Spark's 64 MB are held several times over by each task, all of it outside the heap.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(LARGE_BLOCK_BYTES))
+    return frame
+
+
 def map_texts(
     documents: DataFrame,
     kernel: TextKernel,
@@ -49,16 +62,27 @@ def map_texts(
     arrow_fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes):
+        for block in _blocks(batches, block_bytes):
             made = pa.RecordBatch.from_pydict(kernel(block["text"]), arrow_fields)
             yield pa.record_batch(block.select(kept).columns + made.columns, kept + added.names)
 
-    return inputs.mapInArrow(run, StructType([*(inputs.schema[name] for name in kept), *added]))
+    schema = StructType([*(inputs.schema[name] for name in kept), *added])
+    return in_small_batches(inputs).mapInArrow(run, schema)
+
+
+def summarise_texts(
+    documents: DataFrame,
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    fields: str,
+    beside: Sequence[str] = (),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows that ``kernel`` makes of each task's blocks of ``text`` and columns ``beside``."""
+    inputs = in_small_batches(documents.select(whole_text(), *beside))
+    return inputs.mapInArrow(lambda batches: kernel(_blocks(batches, block_bytes)), fields)
 
 
-def text_blocks(
-    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
-) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with ``block_bytes`` of text each, plus at most one whole text."""
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), block_bytes):

@@ -22,7 +22,7 @@ from tillroll.llm.texts import (
     Tokens,
     map_texts,
     offsets_of,
-    text_blocks,
+    summarise_texts,
     unpack,
     whole_text,
 )
@@ -184,7 +184,8 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
 
 def _typical_cues(examples: DataFrame, toxic: int, total: int, limit: int) -> pa.Table:
     """The cues with most ``evidence`` of those twice as common in toxic texts as in others."""
-    per_block = examples.mapInArrow(_count_cues, "cue string, texts bigint, hits bigint")
+    fields = "cue string, texts bigint, hits bigint"
+    per_block = summarise_texts(examples, _count_cues, fields, beside=["toxic"])
     counts = per_block.groupBy("cue").sum("texts", "hits").toDF("cue", "texts", "hits")
     hits, texts = F.col("hits"), F.col("texts")
     typical = counts.where((hits >= 2) & (hits / toxic >= 2 * (texts - hits) / (total - toxic)))
@@ -192,8 +193,8 @@ def _typical_cues(examples: DataFrame, toxic: int, total: int, limit: int) -> pa
     return typical.select("cue", evidence).orderBy(F.desc("evidence"), "cue").limit(limit).toArrow()
 
 
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+def _count_cues(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks:
         tokens = Tokens.of(block["text"], BARE_WORDS)
         cues = _cues_of(tokens.vocabulary).dictionary_encode()
         of_word = cues.indices.to_numpy().reshape(len(_PREFIX_LENGTHS) + 1, -1)

@@ -19,8 +19,7 @@ from tillroll.llm.texts import (
     Tokens,
     map_texts,
     offsets_of,
-    text_blocks,
-    whole_text,
+    summarise_texts,
 )
 from tillroll.operators.joins import join_with_nulls
 from tillroll.workspace import stage
@@ -34,14 +33,15 @@ _LONGEST_COMMON_WORD = 32
 def count_words(documents: DataFrame) -> DataFrame:
     """A stored table of each different ``word`` of the whole texts, as bytes, and its ``count``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, LARGE_BLOCK_BYTES):
+    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
             tokens = Tokens.of(pc.ascii_lower(block["text"]), WORDS)
             words = pa.concat_arrays([tokens.vocabulary.cast(pa.binary()), pa.array([END])])
             counts = np.append(np.bincount(tokens.codes), len(block))
             yield pa.record_batch({"word": words, "count": counts})
 
-    per_block = documents.select(whole_text()).mapInArrow(count, "word binary, count bigint")
+    fields = "word binary, count bigint"
+    per_block = summarise_texts(documents, count, fields, block_bytes=LARGE_BLOCK_BYTES)
     return stage(per_block.groupBy("word").agg(F.sum("count").alias("count")), "words")
 
 
