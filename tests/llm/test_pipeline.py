@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import pytest
@@ -57,9 +58,10 @@ def test_an_empty_table_passes_all_stages(spark, folder):
     assert all(kept.isEmpty() for kept in stage_results(spark, corpus(spark), folder).values())
 
 
-def test_the_result_decodes_to_different_good_documents(spark, tables):
+def test_the_result_decodes_to_different_good_documents(spark, tables, output):
     ranks = read_ranks(tokenizer_file(queries.TRAINING_VOCABULARY))
-    decoded = dict(decode(corpus_pipeline.run(spark, tables), ranks).collect())
+    decoded = dict(decode(corpus_pipeline.run(spark, tables, output), ranks).collect())
+    assert set(os.listdir(output)) == set(dict(corpus_pipeline.STAGES))
     texts = {row["doc_id"]: (row["text"] or "").encode() for row in stored(tables, "documents")}
     junk = {row["doc_id"] for row in stored(tables, "labels") if row["quality"] == 0}
     assert decoded.items() <= texts.items() and len(set(decoded.values())) == len(decoded)

@@ -87,7 +87,8 @@ def format_conversations(
     strings in roles and texts are escaped, so no text can forge a turn.
 
     Each range of ``turns_per_part`` turn numbers is a part of its own, rendered by any task. Most
-    conversations have one; the parts of a longer one, joined in order, are its whole text.
+    conversations have one; the parts of a longer one, joined in order, are its whole text. A huge
+    conversation must therefore number its turns.
 
     A null role or text is empty, and no text is cut. Null turns come last. Rows with equal turns,
     repeated rows too, are all kept, ordered by role and text. Rows with a null ``conv_id`` form one
