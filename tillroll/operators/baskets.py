@@ -13,6 +13,7 @@ from tillroll.operators import cooccurrence, graph
 from tillroll.operators.cooccurrence import SEGMENT_SIZE, pack_groups
 from tillroll.operators.joins import look_up
 from tillroll.operators.ordering import number_rows
+from tillroll.session import concurrently
 from tillroll.workspace import stage
 
 _TICKET = ("client", "ticket_id")
@@ -22,11 +23,9 @@ _TICKET = ("client", "ticket_id")
 class Baskets:
     """Baskets as stored arrays of product numbers.
 
-    ``sold`` has the ``name`` of every product in a basket, and ``products`` the ``item`` number of
-    those that were packed. Numbers follow the order of names.
+    ``products`` gives the ``name`` of each ``item`` number. Numbers follow the order of names.
     """
 
-    sold: DataFrame
     products: DataFrame
     segments: DataFrame
 
@@ -37,11 +36,11 @@ class Baskets:
         ``lines`` is read once.
         """
         sales = stage(lines.where("units > 0").select(*_TICKET, "name"), "sales")
-        sold = stage(sales.groupBy("name").count(), "sold")
-        numbered = number_rows(sold.where(F.col("count") >= min_lines), ["name"], "item", start=0)
-        products = stage(numbered.selectExpr("int(item) AS item", "name"), "products")
-        segments = pack_groups(sales.join(products, "name", "left"), _TICKET, segment_size)
-        return cls(sold.select("name"), products, segments)
+        numbered = number_rows(sales.groupBy("name").count(), ["name"], "item", start=0)
+        products = stage(numbered.selectExpr("int(item) AS item", "name", "count"), "products")
+        common = products.where(F.col("count") >= min_lines)
+        segments = pack_groups(sales.join(common, "name", "left"), _TICKET, segment_size)
+        return cls(products.drop("count"), segments)
 
     def count(self) -> int:
         """The number of baskets, also of those whose products were all too rare to be packed."""
@@ -58,7 +57,11 @@ def bought_together(
 ) -> DataFrame:
     """Pairs of products that share ``min_together`` baskets, with both confidences and lift."""
     baskets = Baskets.from_lines(lines, min_together, segment_size)
-    pairs = cooccurrence.frequent_pairs(baskets.segments, min_together)
+    pairs, all_baskets = concurrently(
+        lines.sparkSession,
+        lambda: cooccurrence.frequent_pairs(baskets.segments, min_together),
+        baskets.count,
+    )
     named = baskets.with_name(baskets.with_name(pairs, "item", "name_a"), "other", "name_b")
     confidence = F.col("together") / F.col("groups")
     return named.select(
@@ -67,7 +70,7 @@ def bought_together(
         "together",
         confidence.alias("confidence_ab"),
         (F.col("together") / F.col("other_groups")).alias("confidence_ba"),
-        (confidence * baskets.count() / F.col("other_groups")).alias("lift"),
+        (confidence * all_baskets / F.col("other_groups")).alias("lift"),
     )
 
 
@@ -85,7 +88,7 @@ def product_families(
     )
     roots = baskets.with_name(graph.component_roots(links), "root", "family")
     sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
-    members = baskets.sold.join(baskets.with_name(roots, "item", "name"), "name", "left")
+    members = baskets.products.join(roots, "item", "left")
     members = members.select("name", F.coalesce("family", "name").alias("family"))
     sized = look_up(members, sizes, "family", "left").fillna({"family_size": 1})
     return sized.select("name", "family", "family_size")

@@ -26,9 +26,14 @@ def publish_sales_report(totals: DataFrame, output: str, k: int = TOP) -> DataFr
 
     The parts of ``<output>/sales_report`` read in the order of their names give the report.
     """
-    report = save(sales_report(totals, k), f"{output}/report_rows")
-    render_report(report).select("line").write.mode("overwrite").text(f"{output}/sales_report")
-    return report
+    report = sales_report(totals, k)
+    text = render_report(report).select("line").write.mode("overwrite")
+    rows, _ = concurrently(
+        totals.sparkSession,
+        lambda: save(report, f"{output}/report_rows"),
+        lambda: text.text(f"{output}/sales_report"),
+    )
+    return rows
 
 
 @short_lived_stages()
