@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.workspace import checkpoint
@@ -58,9 +58,12 @@ def fit_demand_model(weekly: DataFrame, horizon: int = HORIZON_WEEKS) -> Pipelin
     """
     baseline = F.col(_BASELINE)
     within_reach = F.sequence(F.col("week") - horizon + 1, F.col("week") + max(_LOOKBACKS))
-    starts = F.filter(within_reach, lambda start: start <= -horizon)
+    # Levels that look back beyond a product's first sale would pass for growth.
+    earliest = F.min("week").over(Window.partitionBy("name")) + max(_LOOKBACKS)
+    known = weekly.where("week < 0").withColumn("earliest", earliest)
+    starts = F.filter(within_reach, lambda start: start.between(F.col("earliest"), -horizon))
     examples = checkpoint(
-        _examples(weekly.where("week < 0"), starts, horizon).select(
+        _examples(known, starts, horizon).select(
             *_FEATURES,
             (F.col("actual_units") - baseline).alias("label"),
             (1 / (1 + baseline)).alias("weight"),
@@ -79,10 +82,12 @@ def forecast_demand(
     model: PipelineModel, weekly: DataFrame, origin: dt.date, horizon: int = HORIZON_WEEKS
 ) -> DataFrame:
     """Per product and coming week: the ``forecast``, the eight-week mean and the units sold."""
+    # The model has seen no product without a sale in its longest lookback, so it corrects none.
+    correction = F.when(F.col(f"level_{max(_LOOKBACKS)}") > 0, F.col("correction")).otherwise(0)
     return model.transform(_examples(weekly, F.lit([0]), horizon)).select(
         "name",
         F.date_add(F.lit(origin), F.col("ahead") * 7).alias("week_start"),
-        F.greatest(F.col(_BASELINE) + F.col("correction"), F.lit(0.0)).alias("forecast"),
+        F.greatest(F.col(_BASELINE) + correction, F.lit(0.0)).alias("forecast"),
         F.col(_BASELINE).alias("baseline"),
         "actual_units",
     )
