@@ -46,6 +46,17 @@ def test_jumbled_tokens_are_encoded_as_tiktoken_does(spark, name):
     assert rows(found) == bag(*enumerate(map(word_by_word(ranks), texts)))
 
 
+def test_every_code_point_is_encoded_as_tiktoken_does(spark, ranks):
+    # Whether the contraction is a word of its own depends on the kind of character before it.
+    probes = [f"{chr(code)}'s" for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(probes[at : at + 1000]) for at in range(0, len(probes), 1000)]
+    found = encode(corpus(spark, *enumerate(texts), partitions=6), ranks).toArrow()
+    expected = word_by_word(ranks)
+    assert sorted(found["doc_id"].to_pylist()) == list(range(len(texts)))
+    for doc_id, ids in zip(found["doc_id"].to_pylist(), found["ids"].to_numpy()):
+        assert ids.tolist() == expected(texts[doc_id])
+
+
 def test_odd_rows_are_encoded_and_come_back_whole(spark, ranks):
     odd, expected = [*odd_rows(), (1, LONG_TEXT + "the end")], word_by_word(ranks)
     encoded = encode(with_clashes(corpus(spark, *odd)), ranks)

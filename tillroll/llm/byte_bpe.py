@@ -15,7 +15,6 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from tillroll.llm.texts import (
     slices,
     unpack,
 )
-from tillroll.llm.vocabularies import SPLIT_PATTERN
+from tillroll.llm.vocabularies import SPLIT_PATTERN, WordSplitter
 
 _IDS_PER_BLOCK = 1 << 20
 
@@ -76,13 +75,13 @@ def encode(
     Every row is encoded to its end, repeated rows and null ids included. A null or empty text has
     no ids. An empty table gives no rows. Other columns are ignored.
     """
-    merges, splitter = Merges.of(ranks), regex.compile(pattern)
+    merges, splitter = Merges.of(ranks), WordSplitter(pattern)
 
     def encode_block(texts: pa.Array) -> dict[str, pa.Array]:
         words: dict[str, int] = defaultdict(count().__next__)
         codes, ends = array("i"), [0]
-        for text in texts:
-            codes.extend(map(words.__getitem__, splitter.findall(text.as_py(), concurrent=False)))
+        for of_text in splitter.split(texts):
+            codes.extend(map(words.__getitem__, of_text))
             ends.append(len(codes))
         spelt = replay(pa.array(list(words), pa.string()), merges).take(np.asarray(codes))
         return {"ids": pa.ListArray.from_arrays(spelt.offsets.take(ends), spelt.values)}
