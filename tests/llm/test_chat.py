@@ -102,16 +102,29 @@ def test_no_text_or_role_can_forge_a_turn_or_enter_the_mask(spark):
     assert [unescape(found.text[start:end]) for start, end in found.loss_spans] == [FORGERY]
 
 
-def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark, several_partitions):
+@pytest.mark.usefixtures("several_partitions")
+@pytest.mark.parametrize(("turns_per_part", "count"), [(1, 7), (5, 2), (7, 1)])
+def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark, turns_per_part, count):
     long = turns(spark, *((1, n * n, "user", f"t{n}") for n in range(6)), (1, None, "user", "<s>"))
-    parts = sorted(format_conversations(long, NUMBERED, turns_per_part=5).collect())
-    assert [(part.part, part.parts) for part in parts] == [(n, 5) for n in range(1, 6)]
+    parts = sorted(format_conversations(long, NUMBERED, turns_per_part).collect())
+    assert [(part.part, part.parts) for part in parts] == [(n + 1, count) for n in range(count)]
     whole = "<s>1/7=t0,2/7=t1,3/7=t2,4/7=t3,5/7=t4,6/7=t5,7/7=&#60;s></s>"
     assert "".join(part.text for part in parts) == whole
     marked = [part.text[start:end] for part in parts for start, end in part.loss_spans]
     assert marked == ["t0", "t1", "t2", "t3", "t4", "t5", "&#60;s>"]
 
 
+def test_parts_stay_small_when_turns_are_missing_or_all_the_same(spark, several_partitions):
+    said = {None: ["same"] * 50, 1: [f"t{n:02}" for n in range(41)], 2: ["short"]}
+    turn_of = {None: 0, 1: None, 2: 0}
+    crowd = turns(spark, *((c, turn_of[c], "user", text) for c in said for text in said[c][::-1]))
+    parts = format_conversations(crowd, NUMBERED, turns_per_part=8).orderBy("part").collect()
+    assert max(len(part.loss_spans) for part in parts) == 8
+    for conv_id, texts in said.items():
+        whole = ",".join(f"{n}/{len(texts)}={text}" for n, text in enumerate(texts, 1))
+        assert "".join(part.text for part in parts if part.conv_id == conv_id) == f"<s>{whole}</s>"
+
+
 def test_odd_rows(spark):
     odd = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, None, "c")]
     odd += [(None, 0, "user", None), (None, 1, "user", ""), (2, 0, "assistant", LONG_TEXT)]

@@ -6,12 +6,16 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillroll.llm.chat_template import compile_template
+from tillroll.llm.texts import in_small_batches
+from tillroll.operators.joins import join_with_nulls, look_up
+from tillroll.operators.ordering import number_rows, running_totals
+from tillroll.workspace import stage
 
 TURNS_PER_PART = 256
 
@@ -86,14 +90,16 @@ def format_conversations(
     and ``end``, in code points of that text, of what the template marks for generation. Control
     strings in roles and texts are escaped, so no text can forge a turn.
 
-    Each range of ``turns_per_part`` turn numbers is a part of its own, rendered by any task. Most
-    conversations have one; the parts of a longer one, joined in order, are its whole text. A huge
-    conversation must therefore number its turns.
+    Every ``turns_per_part`` rows of a conversation are a part of their own, rendered by any task,
+    however the turns are numbered. Most conversations have one; the parts of a longer one, joined
+    in order, are its whole text.
 
     A null role or text is empty, and no text is cut. Null turns come last. Rows with equal turns,
     repeated rows too, are all kept, ordered by role and text. Rows with a null ``conv_id`` form one
     conversation. An empty table gives no rows. Other columns are ignored.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
     controls = chat_format.controls
     render = compile_template(chat_format.template, {**controls, **chat_format.constants})
     escape, escape_role = Escaper(*controls.values()), Escaper(*controls.values(), "\n")
@@ -110,26 +116,38 @@ def format_conversations(
         parts = (part.as_py() for part in rows)
         return pa.array(map(render_part, parts, earlier.tolist(), total.tolist()), arrow_result)
 
-    parts = _parts(turns, turns_per_part).withColumn("out", rendered("rows", "earlier", "total"))
+    parts = in_small_batches(_parts(turns, turns_per_part))
+    parts = parts.withColumn("out", rendered("rows", "earlier", "total"))
     return parts.select("conv_id", "part", "parts", "out.*")
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The ordered ``rows`` of each part, with the numbers of ``earlier`` and ``total`` rows."""
-    stretch = F.expr(f"turn DIV {int(turns_per_part)}").alias("stretch")
     role, text = (F.make_valid_utf8(F.coalesce(c, F.lit(""))).alias(c) for c in ("role", "text"))
-    # Structs are equal also where both hold null, and the join reuses the shuffle of the texts.
-    by_part = turns.groupBy(F.struct("conv_id", stretch).alias("key"))
-    contents = by_part.agg(F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("rows"))
-
-    whole = Window.partitionBy("key.conv_id")
-    so_far = whole.orderBy(F.asc_nulls_last("key.stretch"))
-    places = by_part.count().select(
-        "key",
-        F.col("key.conv_id").alias("conv_id"),
-        F.row_number().over(so_far).alias("part"),
-        F.count("*").over(whole).alias("parts"),
-        (F.sum("count").over(so_far) - F.col("count")).alias("earlier"),
-        F.sum("count").over(whole).alias("total"),
-    )
-    return contents.join(places, "key")
+    row = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
+    rows = turns.select("conv_id", row.alias("row"))
+    in_order = F.sort_array(F.collect_list("row")).alias("rows")
+    totals = rows.groupBy("conv_id").agg(F.count("*").alias("total"))
+    long = stage(totals.where(F.col("total") > turns_per_part), "conversations")
+
+    short = join_with_nulls(rows, long, "conv_id", "left_anti").groupBy("conv_id").agg(in_order)
+    short = short.selectExpr("*", "1 part", "1L parts", "0L earlier", "bigint(size(rows)) total")
+    if long.isEmpty():
+        return short
+    placed = _placed(rows, long).selectExpr("*", f"int(place DIV {turns_per_part} + 1) AS part")
+    counts = {
+        "parts": F.expr(f"(total - 1) DIV {turns_per_part} + 1"),
+        "earlier": F.expr(f"(part - 1L) * {turns_per_part}"),
+    }
+    cut = placed.groupBy("conv_id", "part", "total").agg(in_order).withColumns(counts)
+    return short.unionByName(cut)
+
+
+def _placed(rows: DataFrame, long: DataFrame) -> DataFrame:
+    """The rows of the ``long`` conversations, with their ``place`` from 0 and their ``total``."""
+    theirs = join_with_nulls(rows, long, "conv_id", "left_semi")
+    # A stored serial number lets even a run of equal rows be sorted by several tasks.
+    theirs = stage(theirs.withColumn("serial", F.monotonically_increasing_id()), "turns")
+    numbered = number_rows(theirs, ["conv_id", "row", "serial"], "place", start=0)
+    ends = running_totals(long, ["conv_id"], through=F.col("total"))
+    return look_up(numbered, ends, "conv_id").withColumn("place", F.expr("place - through + total"))
