@@ -11,7 +11,7 @@ from tillroll.functions.dates import parse_day
 from tillroll.models.factors import SOLVERS, FactorModel, Settings
 from tillroll.operators.ranking import TOP
 from tillroll.operators.report import render_report
-from tillroll.plans import dump_jobs, exports, imports, incremental, model_jobs
+from tillroll.plans import dump_jobs, exports, imports, incremental, model_jobs, window_jobs
 from tillroll.queries import all_queries
 from tillroll.session import build_session
 from tillroll.streaming import clients, counts, ingest, sales, suggestions
@@ -85,6 +85,15 @@ def recommend(spark: SparkSession, args: Arguments) -> None:
     _show(suggested.orderBy("client", "rank"))
 
 
+def answer(spark: SparkSession, args: Arguments) -> None:
+    """Suggest products for a table of requests, each from a model of its own window."""
+    requests = spark.read.schema(schemas.REQUESTS).parquet(args.requests)
+    suggested = window_jobs.suggest_per_window(
+        requests, _tickets(spark, args), args.output, args.top, Settings(seed=args.seed)
+    )
+    _show(suggested.orderBy("request_id", "rank"))
+
+
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge one delivery of tickets into the stored lines, catalog, counts and daily totals."""
     incremental.merge_delivery(_tickets(spark, args), args.output, args.run)
@@ -173,6 +182,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], list[str]] = {
     clean_json: _DUMP_WINDOW,
     report: ["--tickets", "--end", "--days", "--top"],
     recommend: ["--counts", "--catalog", *_SUGGESTING],
+    answer: ["--requests", "--tickets", "--top", "--seed"],
     merge: ["--tickets", "--run"],
     watch_dump: ["--dump", "--item-fields", "--every"],
     watch_tickets: ["table", "--tickets", "--every"],

@@ -6,7 +6,7 @@ the tile to the few rows that matter, so pairs of rows never exist as Spark rows
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -51,8 +51,13 @@ class Grid:
         left_rows, right_rows = concurrently(spark, left.count, right.count)
         per_core = math.ceil(left_rows / parallelism(spark)) * right_rows
         cells = min(size.cells, max(per_core, _CELLS_PER_TASK))
+        return cls.for_rows(left_rows, right_rows, replace(size, cells=cells))
+
+    @classmethod
+    def for_rows(cls, left_rows: int, right_rows: int, size: TileSize) -> "Grid":
+        """The grid with the largest tiles that ``size`` allows for tables of so many rows."""
         right_block = max(1, min(right_rows, size.rows))
-        left_block = max(1, min(cells // right_block, size.rows))
+        left_block = max(1, min(size.cells // right_block, size.rows))
         return cls(math.ceil(left_rows / left_block) or 1, math.ceil(right_rows / right_block) or 1)
 
     def spread_left(self, frame: DataFrame, *key: str) -> DataFrame:
@@ -80,6 +85,15 @@ class Grid:
         tiles = self.left_blocks * self.right_blocks
         return apply_to_tiles(left, right, _TILE, tiles, kernel, schema)
 
+    def apply_per(
+        self, key: str, groups: int, left: DataFrame, right: DataFrame, kernel: Kernel, schema: str
+    ) -> DataFrame:
+        """As :meth:`apply`, with a grid of its own for each of ``groups`` numbers in ``key``."""
+        tiles = self.left_blocks * self.right_blocks
+        apart = F.col(key) * tiles + F.col(_TILE)
+        left, right = left.withColumn(_TILE, apart), right.withColumn(_TILE, apart)
+        return apply_to_tiles(left, right, _TILE, groups * tiles, kernel, schema)
+
     def _tile(self, left_block: Column, right_block: Column) -> Column:
         return left_block.cast("bigint") * self.right_blocks + right_block
 
