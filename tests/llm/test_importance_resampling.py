@@ -58,6 +58,13 @@ def test_one_unusual_word_is_no_ground_to_reject_a_text(spark, log_ratios):
     assert rows(kept, "doc_id", "text") == bag(*short)
 
 
+def test_a_long_ordinary_text_does_not_yield_to_short_junk(spark, log_ratios):
+    slightly_against_all = np.where(log_ratios == log_ratios.min(), -1.0, -0.01)
+    documents = corpus(spark, (1, prose(1, 20_000)), *JUNK)
+    drawn = draw(documents, slightly_against_all).toPandas().set_index("doc_id")
+    assert drawn.log_weight.idxmin() == 1 and drawn.kept[1] and not drawn.kept.all()
+
+
 def test_odd_rows_get_the_same_answer_in_any_partitioning(spark, log_ratios, several_partitions):
     odd = [*odd_rows(), (1, LONG_TEXT), (2, LONG_TEXT + JUNK[0][1])]
     drawn = draw(with_clashes(corpus(spark, *odd)), log_ratios)
@@ -79,3 +86,12 @@ def test_query_agrees_with_the_quality_labels(spark, tables):
     labels = [row for row in stored(tables, "labels") if row["quality"] is not None]
     assert len(kept) == len(stored(tables, "documents"))
     assert np.mean([kept[row["doc_id"]] == row["quality"] for row in labels]) >= 0.98
+
+
+def test_the_draw_agrees_with_labels_it_never_saw(spark, data_dir):
+    documents = queries.read_table(spark, f"{data_dir}/sf0.01", "documents")
+    labels = queries.read_table(spark, f"{data_dir}/sf0.01", "labels")
+    drawn = draw(documents, queries.quality_log_ratios(documents, labels.where("doc_id % 4 > 0")))
+    tested = drawn.join(labels.where("doc_id % 4 = 0 OR quality = 0"), "doc_id").toPandas()
+    assert tested[tested.quality == 1].kept.mean() >= 0.98
+    assert tested[tested.quality == 0].kept.mean() <= 0.02

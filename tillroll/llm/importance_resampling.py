@@ -53,8 +53,9 @@ def draw(
     """Draw ``size`` documents by weight, and report on every row.
 
     Returns ``doc_id``, ``text_hash``, ``n_ngrams``, ``log_weight``, ``gumbel_key``, the ``rank`` by
-    that key and whether the row is ``kept``. By default as many are drawn as are like the target, so
-    a corpus without junk stays whole.
+    that key and whether the row is ``kept``. Without a ``size``, the draw is a filter: it takes as
+    many as are like the target, so a corpus without junk stays whole. The keys then include the
+    tolerance, or a long text that falls short by a trifle per n-gram would yield to short junk.
 
     A null or empty text has weight one; a long one is read to its end. The noise comes from seed,
     id and text, so a null id is like any other and repeated rows tie and get consecutive ranks. An
@@ -69,9 +70,10 @@ def draw(
     named = documents.select(_identity(documents).alias("row"), "text").select("row.*", "text")
     weighed = map_texts(named, weigh, "n_ngrams bigint, log_weight double", ["doc_id", "text_hash"])
     noise = -F.log(-F.log(uniform("resampling", seed, "doc_id", "text_hash")))
-    keyed = stage(weighed.withColumn("gumbel_key", F.col("log_weight") + noise), "weights")
+    credited = F.col("log_weight") + F.col("n_ngrams") * (TOLERANCE if size is None else 0.0)
+    keyed = stage(weighed.withColumn("gumbel_key", credited + noise), "weights")
     if size is None:
-        size = keyed.where(F.col("log_weight") >= -TOLERANCE * F.col("n_ngrams") - MARGIN).count()
+        size = keyed.where(credited >= -MARGIN).count()
     ranked = number_rows(keyed, [F.desc("gumbel_key"), "doc_id"], "rank")
     return ranked.withColumn("kept", F.col("rank") <= size)
 
