@@ -21,8 +21,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null or empty text has weight one. Without any such label, all documents stay.
     """
-    log_ratios = queries.quality_log_ratios(docs, queries.read_table(spark, sf_dir, "labels"))
-    return importance_resampling.resample(docs, log_ratios)
+    log_ratios, bar = queries.quality_filter(docs, queries.read_table(spark, sf_dir, "labels"))
+    return importance_resampling.resample(docs, log_ratios, bar=bar)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.comparing import bag, rows
 from tests.llm.corpora import LONG_TEXT, corpus, odd_rows, prose, stored, with_clashes
 from tillroll.llm import queries
-from tillroll.llm.importance_resampling import draw, fit_log_ratios, resample
+from tillroll.llm.importance_resampling import draw, fit_filter, fit_log_ratios, resample
 
 GOOD = [(n, prose(n)) for n in range(60)]
 # Junk made for the test: shouting, and words stuffed in many times over.
@@ -95,3 +96,47 @@ def test_the_draw_agrees_with_labels_it_never_saw(spark, data_dir):
     tested = drawn.join(labels.where("doc_id % 4 = 0 OR quality = 0"), "doc_id").toPandas()
     assert tested[tested.quality == 1].kept.mean() >= 0.98
     assert tested[tested.quality == 0].kept.mean() <= 0.02
+
+
+def test_exact_copies_change_neither_model(spark, log_ratios):
+    target = corpus(spark, *GOOD[:30], *[GOOD[1]] * 10)
+    raw = corpus(spark, *GOOD, *JUNK, *[(None, GOOD[0][1])] * 30, *[JUNK[0]] * 50)
+    assert np.array_equal(fit_log_ratios(target, raw), log_ratios)
+
+
+def test_groups_of_copies_neither_save_junk_nor_cost_clean_text(spark, data_dir, tmp_path):
+    texts = {row["doc_id"]: row["text"] for row in stored(f"{data_dir}/sf0.01", "documents")}
+    quality = {row["doc_id"]: row["quality"] for row in stored(f"{data_dir}/sf0.01", "labels")}
+    good, junk = ({n for n in texts if quality.get(n) == label} for label in (1, 0))
+    one, other = [texts[n] for n in sorted(good) if n % 4 and len(texts[n].split()) > 500][:2]
+    # Planted for the test, unlabelled: exact and near copies of good texts, and a third of junk.
+    words = other.split(" ")
+    near = [" ".join(words[: 10 * n] + words[10 * n + 1 :]) for n in range(30)]
+    clean = dict(enumerate([one] * 30 + near, 10**9))
+    hot = dict.fromkeys(range(-(len(texts) + len(clean)) // 2, 0), JUNK[0][1] * 4)
+    documents = corpus(spark, *(texts | clean | hot).items())
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = queries.read_table(spark, f"{data_dir}/sf0.01", "labels")
+    labels.where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+
+    kept = {row.doc_id for row in queries.quality_draw(spark, str(tmp_path)).collect() if row.kept}
+    assert good | clean.keys() <= kept
+    assert not kept & (junk | hot.keys())
+    staged = corpus_pipeline.keep_good_documents(spark, documents, str(tmp_path))
+    assert {row.doc_id for row in staged.collect()} == kept
+
+
+def test_the_bar_follows_the_target_when_all_weights_shift(spark):
+    # Made up for the test: a flood of junk in which no text is a copy of another.
+    flood = [(1000 + n, prose(1000 + n, 400).upper()) for n in range(300)]
+    documents = corpus(spark, *((n, prose(n, 400)) for n in range(300, 600)), *JUNK, *flood)
+    log_ratios, bar = fit_filter(documents.where("doc_id BETWEEN 300 AND 449"), documents)
+    assert bar.per_ngram > 0
+    kept = resample(documents, log_ratios, bar=bar)
+    assert rows(kept, "doc_id") == bag(*((n,) for n in range(300, 600)))
+
+
+def test_a_single_target_text_sets_no_bar_that_its_like_miss(spark):
+    documents = corpus(spark, *GOOD, *JUNK)
+    log_ratios, bar = fit_filter(corpus(spark, GOOD[0]), documents)
+    assert draw(documents, log_ratios, bar=bar).where("doc_id < 100 AND NOT kept").isEmpty()

@@ -4,15 +4,20 @@ Target and raw text each get a generative model: a bag of hashed unigrams and bi
 importance weight is its probability under the first divided by that under the second. Adding Gumbel
 noise to the log weights and taking the top k draws k documents by weight, without replacement (Xie
 et al., "Data Selection for Language Models via Importance Resampling", 2023).
+
+Both models weigh a text by one over its number of copies, exact or near: how often a text was
+copied says nothing of its quality, or of that of any other.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.copy_counts import distinct_texts
 from tillroll.llm.selection import uniform, without
 from tillroll.llm.texts import WORDS_AND_MARKS, Tokens, map_texts, scramble, summarise_texts
 from tillroll.operators.ordering import number_rows
@@ -20,42 +25,77 @@ from tillroll.session import concurrently
 from tillroll.workspace import stage
 
 BUCKETS = 1 << 17
+SMOOTHING = 10.0
+
+# Shares of a text are summed as whole multiples of one over this, so their order cannot matter.
+_WHOLE = 1 << 24
+
+# The share of the target that may be mislabelled without dragging the bar down to its own level.
+_LOW_END = 0.02
+
+# How often chance alone may take a short text of the target's kind below the bar. A corpus has
+# many millions of them.
+_MISFORTUNE = 1e-8
+
+
+class Bar(NamedTuple):
+    """A text is like the target from a log weight of ``per_ngram`` each, less the ``margin``.
+
+    The margin spares texts that are too short to tell.
+    """
+
+    per_ngram: float
+    margin: float
 
-# A document is like the target unless its log weight falls short by more than so much for each
-# n-gram plus a margin, which spares texts that are too short to tell.
-TOLERANCE, MARGIN = 0.05, 5.0
+
+# For ratios that come without target texts to take a bar from.
+_UNFITTED_BAR = Bar(-0.05, 5.0)
 
 
 def fit_log_ratios(
-    target: DataFrame, raw: DataFrame, buckets: int = BUCKETS, smoothing: float = 10.0
+    target: DataFrame, raw: DataFrame, buckets: int = BUCKETS, smoothing: float = SMOOTHING
 ) -> np.ndarray:
     """For each hash bucket, the log of its probability in ``target`` over that in ``raw``.
 
-    All texts of both tables are counted. The target's model is drawn towards the raw one by
-    ``smoothing`` occurrences per bucket, so that an n-gram is not held against a document only
-    because the target is small. Without any target or raw text, all ratios are one.
+    All texts of both tables are counted, a group of copies within a table as one text. The target's
+    model is drawn towards the raw one by ``smoothing`` occurrences per bucket, so that an n-gram is
+    not held against a document only because the target is small. Without any target or raw text,
+    all ratios are one.
     """
-    in_target, in_raw = concurrently(
-        raw.sparkSession,
-        lambda: _count_ngrams(target, buckets),
-        lambda: _count_ngrams(raw, buckets),
-    )
-    if not (in_target.any() and in_raw.any()):
-        return np.zeros(buckets)
-    raw_model = in_raw / in_raw.sum()
-    ratios = (in_target + smoothing) / (raw_model * in_target.sum() + smoothing)
-    return np.log(ratios / (raw_model @ ratios))
+    _, in_target, in_raw = _count_both(target, raw, buckets)
+    return _log_ratios(in_target, in_raw, smoothing)
+
+
+def fit_filter(
+    target: DataFrame, raw: DataFrame, buckets: int = BUCKETS, smoothing: float = SMOOTHING
+) -> tuple[np.ndarray, Bar]:
+    """The ratios of :func:`fit_log_ratios`, and the bar that the target's own texts set.
+
+    Each target text is weighed as if it were not in the target, like the texts to be judged. Per
+    n-gram, the bar lies as far below the low end of these weights as their median lies above it, so
+    whatever shifts all weights shifts the bar too. Without any target or raw text, all clear it.
+    """
+    texts, in_target, in_raw = _count_both(target, raw, buckets)
+    log_ratios = _log_ratios(in_target, in_raw, smoothing)
+    if not log_ratios.any():
+        return log_ratios, Bar(0.0, 0.0)
+    return log_ratios, _bar_of(_weigh_left_out(texts, log_ratios, in_target, smoothing))
 
 
 def draw(
-    documents: DataFrame, log_ratios: np.ndarray, size: int | None = None, seed: int = 0
+    documents: DataFrame,
+    log_ratios: np.ndarray,
+    size: int | None = None,
+    seed: int = 0,
+    bar: Bar = _UNFITTED_BAR,
 ) -> DataFrame:
     """Draw ``size`` documents by weight, and report on every row.
 
     Returns ``doc_id``, ``text_hash``, ``n_ngrams``, ``log_weight``, ``gumbel_key``, the ``rank`` by
     that key and whether the row is ``kept``. Without a ``size``, the draw is a filter: it takes as
-    many as are like the target, so a corpus without junk stays whole. The keys then include the
-    tolerance, or a long text that falls short by a trifle per n-gram would yield to short junk.
+    many as clear the ``bar``, which :func:`fit_filter` gives, so a corpus without junk stays whole.
+    The keys are then measured from the bar, or a long text that falls short by a trifle per n-gram
+    would yield to short junk.
 
     A null or empty text has weight one; a long one is read to its end. The noise comes from seed,
     id and text, so a null id is like any other and repeated rows tie and get consecutive ranks. An
@@ -70,22 +110,26 @@ def draw(
     named = documents.select(_identity(documents).alias("row"), "text").select("row.*", "text")
     weighed = map_texts(named, weigh, "n_ngrams bigint, log_weight double", ["doc_id", "text_hash"])
     noise = -F.log(-F.log(uniform("resampling", seed, "doc_id", "text_hash")))
-    credited = F.col("log_weight") + F.col("n_ngrams") * (TOLERANCE if size is None else 0.0)
+    credited = F.col("log_weight") - F.col("n_ngrams") * (bar.per_ngram if size is None else 0.0)
     keyed = stage(weighed.withColumn("gumbel_key", credited + noise), "weights")
     if size is None:
-        size = keyed.where(credited >= -MARGIN).count()
+        size = keyed.where(credited >= -bar.margin).count()
     ranked = number_rows(keyed, [F.desc("gumbel_key"), "doc_id"], "rank")
     return ranked.withColumn("kept", F.col("rank") <= size)
 
 
 def resample(
-    documents: DataFrame, log_ratios: np.ndarray, size: int | None = None, seed: int = 0
+    documents: DataFrame,
+    log_ratios: np.ndarray,
+    size: int | None = None,
+    seed: int = 0,
+    bar: Bar = _UNFITTED_BAR,
 ) -> DataFrame:
     """The rows that :func:`draw` keeps, with all their columns.
 
     If the cut falls among repeats of one row, all of them go.
     """
-    rejected = draw(documents, log_ratios, size, seed).where("NOT kept")
+    rejected = draw(documents, log_ratios, size, seed, bar).where("NOT kept")
     identities = rejected.select(F.struct("doc_id", "text_hash").alias("identity"))
     return without(documents, _identity(documents), identities)
 
@@ -107,14 +151,79 @@ def _ngram_buckets(tokens: Tokens, buckets: int) -> np.ndarray:
     return (((ngrams >> 32) * buckets) >> 32).view(np.int64)
 
 
-def _count_ngrams(documents: DataFrame, buckets: int) -> np.ndarray:
+def _count_both(
+    target: DataFrame, raw: DataFrame, buckets: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The target's different texts, and the n-grams per bucket of the target and of raw text."""
+
+    def count_target() -> tuple[DataFrame, np.ndarray]:
+        texts = distinct_texts(target)
+        return texts, _count_ngrams(texts, buckets)
+
+    (texts, in_target), in_raw = concurrently(
+        raw.sparkSession, count_target, lambda: _count_ngrams(distinct_texts(raw), buckets)
+    )
+    return texts, in_target, in_raw
+
+
+def _count_ngrams(texts: DataFrame, buckets: int) -> np.ndarray:
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(buckets, np.int64)
         for block in blocks:
-            ngrams = _ngram_buckets(Tokens.of(block["text"], WORDS_AND_MARKS), buckets)
-            seen += np.bincount(ngrams.ravel(), minlength=buckets)
+            tokens = Tokens.of(block["text"], WORDS_AND_MARKS)
+            shares = np.repeat(block["share"].to_numpy(), tokens.counts())
+            for ngrams in _ngram_buckets(tokens, buckets):
+                np.add.at(seen, ngrams, shares)
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "seen": seen[seen > 0]})
 
-    per_task = summarise_texts(documents, count, "bucket bigint, seen bigint")
+    per_task = summarise_texts(_with_share(texts), count, "bucket bigint, seen bigint", ["share"])
     totals = per_task.groupBy("bucket").agg(F.sum("seen").alias("seen")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["seen"].to_numpy(), buckets)
+    return np.bincount(totals["bucket"].to_numpy(), totals["seen"].to_numpy(), buckets) / _WHOLE
+
+
+def _with_share(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("share", F.ceil(_WHOLE / F.col("copies")))
+
+
+def _log_ratios(in_target: np.ndarray, in_raw: np.ndarray, smoothing: float) -> np.ndarray:
+    if not (in_target.any() and in_raw.any()):
+        return np.zeros(len(in_raw))
+    raw_model = in_raw / in_raw.sum()
+    ratios = (in_target + smoothing) / (raw_model * in_target.sum() + smoothing)
+    return np.log(ratios / (raw_model @ ratios))
+
+
+def _weigh_left_out(
+    texts: DataFrame, log_ratios: np.ndarray, in_target: np.ndarray, smoothing: float
+) -> DataFrame:
+    """Each target text's log weight per n-gram, and its variance, without the text's own counts."""
+
+    def weigh(block: pa.Array) -> dict[str, np.ndarray]:
+        tokens = Tokens.of(block, WORDS_AND_MARKS)
+        ngrams, owners = _ngram_buckets(tokens, len(log_ratios)), tokens.owners()
+        cells = (owners * len(log_ratios) + ngrams).ravel()
+        _, which, own = np.unique(cells, return_inverse=True, return_counts=True)
+        others = np.maximum(in_target[ngrams] - own[which].reshape(ngrams.shape), 0)
+        loss = np.log((others + smoothing) / (in_target[ngrams] + smoothing))
+        per_token, n_ngrams = (log_ratios[ngrams] + loss).sum(axis=0), 2 * tokens.counts()
+        mean = tokens.sums(per_token) / np.maximum(n_ngrams, 1)
+        variance = tokens.sums((per_token - 2 * mean[owners]) ** 2) / np.maximum(n_ngrams, 1)
+        return {"n_ngrams": n_ngrams, "mean": mean, "variance": variance}
+
+    fields = "n_ngrams bigint, mean double, variance double"
+    return map_texts(_with_share(texts), weigh, fields, ["share"]).where("n_ngrams > 0")
+
+
+def _bar_of(weighed: DataFrame) -> Bar:
+    share = F.col("share").cast("decimal(10,0)")
+    sums = (F.sum(share * F.col(name).cast("decimal(18,6)")) for name in ("n_ngrams", "variance"))
+    histogram = weighed.groupBy(F.round("mean", 3)).agg(F.sum(share), *sums)
+    means, shares, lengths, variances = np.array(sorted(histogram.collect()), np.float64).T
+    low, median = np.quantile(means, [_LOW_END, 0.5], weights=shares, method="inverted_cdf")
+    length, variance = lengths.sum() / shares.sum(), variances.sum() / shares.sum()
+
+    # A few texts hardly show their spread, but chance alone puts the low end two errors down.
+    room = 2 * max(median - low, 2 * np.sqrt(variance / length))
+    # A walk that gains ``room`` a step ever falls by m with a chance of exp(-2 m room / variance).
+    margin = -np.log(_MISFORTUNE) * variance / (2 * room) if room else 0.0
+    return Bar(float(median - room), float(margin))

@@ -24,6 +24,7 @@ from tillroll.llm import (
 )
 from tillroll.llm.selection import labelled_sample
 from tillroll.llm.vocabularies import read_ranks, tokenizer_file
+from tillroll.workspace import stage
 
 TRAINING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SCAN_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -47,9 +48,14 @@ def sql_definition(name: str) -> str:
 
 def quality_log_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """The importance model with documents labelled as good for target and all for raw text."""
-    good = labels.where("quality = 1").select("doc_id", F.col("quality").alias("label"))
-    target = labelled_sample(documents, good, MAX_EXAMPLES)
-    return importance_resampling.fit_log_ratios(target, documents)
+    return importance_resampling.fit_log_ratios(_good_documents(documents, labels), documents)
+
+
+def quality_filter(
+    documents: DataFrame, labels: DataFrame
+) -> tuple[np.ndarray, importance_resampling.Bar]:
+    """The model of :func:`quality_log_ratios`, and the bar that the good documents set."""
+    return importance_resampling.fit_filter(_good_documents(documents, labels), documents)
 
 
 def training_mixture(documents: DataFrame) -> mixing.Mixture:
@@ -60,8 +66,8 @@ def training_mixture(documents: DataFrame) -> mixing.Mixture:
 def quality_draw(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight towards good text, and whether the draw keeps it."""
     documents = read_table(spark, folder, "documents")
-    log_ratios = quality_log_ratios(documents, read_table(spark, folder, "labels"))
-    return importance_resampling.draw(documents, log_ratios).drop("text_hash")
+    log_ratios, bar = quality_filter(documents, read_table(spark, folder, "labels"))
+    return importance_resampling.draw(documents, log_ratios, bar=bar).drop("text_hash")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +155,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.find_near_copies(documents, near_dedup.Likeness(words=2, similarity=0.8))
 
 
+def _good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    good = labels.where("quality = 1").select("doc_id", F.col("quality").alias("label"))
+    return stage(labelled_sample(documents, good, MAX_EXAMPLES), "target")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
