@@ -116,6 +116,29 @@ def test_one_dump_file_is_shared_by_many_tasks(spark, tmp_path, before, after):
     )
 
 
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_an_unclosed_document_is_quarantined_to_its_end(spark, tmp_path, output, in_parts):
+    unclosed = "{\n" + "\n".join(f'    "line" : {n},' for n in range(300))
+    body = f"{document(1)}{unclosed}\n{document(3)}{unclosed}\n".splitlines(keepends=True)
+    step = 25 if in_parts else len(body)
+    files = {f"part{at}": "".join(body[at : at + step]) for at in range(0, len(body), step)}
+    folder = write_files(tmp_path / "dump", **files)
+    with default_settings(spark, TINY_SPLITS):
+        found = imports.load_documents(spark, folder, output, schemas.ITEM_FIELDS, in_parts)
+        unreadable = fields.profile_dump(spark, folder, in_parts).unreadable
+
+    quarantined = sorted(spark.read.parquet(f"{output}/broken_documents").collect())
+    for doc_no in (2, 4):
+        parts = [row for row in quarantined if row.doc_no == doc_no]
+        assert "\n".join(row.text for row in parts) == unclosed
+        assert [row.part for row in parts] == list(range(1, len(parts) + 1))
+        assert all(row.file and len(row.text) < 750 for row in parts)
+    assert rows(found, "doc_no", "broken", "text") == bag(
+        (1, False, None), (2, True, unclosed), (3, False, None), (4, True, unclosed)
+    )
+    assert rows(unreadable, "doc_no") == bag((2,), (4,))
+
+
 def test_a_file_may_end_in_a_bare_opening_brace(spark, tmp_path):
     found = read_dump(spark, tmp_path, a=document(1) + "{", b=document(1) + "[{", c="{")
     assert rows(dump.broken_documents(found)) == bag(("a", 2, "{"), ("b", 2, "[{"), ("c", 1, "{"))

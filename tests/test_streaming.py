@@ -23,6 +23,7 @@ from tests.comparing import bag, rows
 from tests.stopping import stopped_before_commit
 from tillroll import cli, schemas
 from tillroll.models.factors import FactorModel, Settings
+from tillroll.session import default_settings
 from tillroll.streaming import clients, counts, ingest, sales, suggestions
 from tillroll.streaming.replay import replay_rows
 from tillroll.streaming.runner import Feed
@@ -55,6 +56,17 @@ def sale(seq, sold, loaded, **fields):
     return ticket(seq, item("A"), None, item("None", 0), **times | fields)
 
 
+def test_an_unclosed_document_is_rejected_with_all_its_text(spark, tmp_path, output):
+    # Made up for the test: a document that runs over many file splits and is never closed.
+    unclosed = "{\n" + "\n".join(f'    "line" : {n},' for n in range(300))
+    folder = write_files(tmp_path / "dump", a=unclosed)
+    job = ingest.DumpIngest(spark, output)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        job.run(ingest.watch_dump(spark, Feed(folder, 1)))
+    parts = job.rejects.read().orderBy("part").collect()
+    assert len(parts) > 2 and "\n".join(row.text for row in parts) == unclosed
+
+
 def test_dump_files_are_loaded_once(spark, tmp_path, output):
     good, undated = (dump_document(ticket(1, item("A,B"), date_raw=raw)) for raw in (day(0), ""))
     # The last document of the first file is cut short on purpose.

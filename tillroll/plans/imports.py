@@ -6,7 +6,7 @@ from tillroll.operators.catalog import saved_names
 from tillroll.operators.interactions import saved_counts
 from tillroll.session import concurrently
 from tillroll.sources import flat_text
-from tillroll.sources.dump import ItemFields, broken_documents, read_ticket_dump
+from tillroll.sources.dump import ItemFields, broken_parts, read_dump_parts, whole_documents
 from tillroll.sources.fields import discover_item_fields
 from tillroll.sources.ticket_json import read_ticket_json
 from tillroll.workspace import save, stage
@@ -19,14 +19,14 @@ def load_documents(
     item_fields: ItemFields | None = None,
     in_parts: bool = False,
 ) -> DataFrame:
-    """All documents of a dump. Broken ones are also quarantined, with file and position.
+    """All documents of a dump. Broken ones are also quarantined, with file, position and part.
 
     Without ``item_fields``, the dump is read once more to discover them.
     """
     item_fields = item_fields or discover_item_fields(spark, folder, in_parts)
-    documents = read_ticket_dump(spark, folder, item_fields, in_parts)
-    save(broken_documents(documents), f"{output}/broken_documents")
-    return documents
+    parts = read_dump_parts(spark, folder, item_fields, in_parts)
+    save(broken_parts(parts), f"{output}/broken_documents")
+    return whole_documents(parts)
 
 
 def load_json_tickets(

@@ -45,6 +45,7 @@ _FRAGMENTS = pa.schema(
         "text": pa.binary(),
     }
 )
+_FRAGMENT_KEY = ["source", "block", "nth"]
 _FRAGMENTS_PER_BATCH = 500
 
 ItemFields = tuple[str, str, str]
@@ -63,11 +64,25 @@ def read_ticket_dump(
     text, an intact one only its ticket. ``item_fields`` are the keys under which the dump holds an
     item's name, units and amount. ``in_parts`` is as in :func:`scan_lines`.
     """
+    return whole_documents(read_dump_parts(spark, folder, item_fields, in_parts))
+
+
+def read_dump_parts(
+    spark: SparkSession, folder: str, item_fields: ItemFields = ITEM_FIELDS, in_parts: bool = False
+) -> DataFrame:
+    """As :func:`read_ticket_dump`, but with ``closed`` and ``part`` of :func:`number_and_mend`."""
     with default_settings(spark, listing_defaults(spark)):
         lines = scan_lines(spark.read, folder, in_parts)
     return assemble_documents(stage(parse_lines(lines, item_fields), "dump"), item_fields)
 
 
+def whole_documents(parts: DataFrame) -> DataFrame:
+    """One row per document. The parts of a text are only put together if ``text`` is read."""
+    unclosed = parts.where("NOT closed").groupBy("file", "doc_no").agg(_joined_text("part"))
+    closed = parts.where("closed").drop("closed", "part")
+    return closed.unionByName(unclosed.withColumn("broken", F.lit(True)), allowMissingColumns=True)
+
+
 def intact_tickets(documents: DataFrame) -> DataFrame:
     """The tickets of the documents that are not broken, with their file and position."""
     return documents.where(~F.col("broken")).select("file", "doc_no", *_TICKET_COLUMNS)
@@ -78,6 +93,11 @@ def broken_documents(documents: DataFrame) -> DataFrame:
     return documents.where("broken").select("file", "doc_no", "text")
 
 
+def broken_parts(parts: DataFrame) -> DataFrame:
+    """As :func:`broken_documents`, with a row for each ``part`` of a text."""
+    return parts.where("broken").select("file", "doc_no", "part", "text")
+
+
 def scan_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, in_parts: bool = False
 ) -> DataFrame:
@@ -106,9 +126,9 @@ def parse_lines(lines: DataFrame, item_fields: ItemFields = ITEM_FIELDS) -> Data
 
 
 def assemble_documents(fragments: DataFrame, item_fields: ItemFields = ITEM_FIELDS) -> DataFrame:
-    """The documents of :func:`read_ticket_dump`, from the result of :func:`parse_lines`."""
+    """The rows of :func:`read_dump_parts`, from the result of :func:`parse_lines`."""
     documents = number_and_mend(fragments, partial(_parse_tickets, item_fields=item_fields))
-    return documents.select("file", "doc_no", "broken", *_TICKET_COLUMNS, "text")
+    return documents.select("file", "doc_no", "broken", *_TICKET_COLUMNS, "text", "closed", "part")
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
@@ -125,10 +145,12 @@ def document_json() -> Column:
 def number_and_mend(fragments: DataFrame, parse: Parser) -> DataFrame:
     """Give stored, parsed fragments their ``doc_no``, and parse again what blocks cut apart.
 
-    Of a document that is never closed, only the text in its first two blocks is kept.
+    A document that is never ``closed`` may be as long as its file, so it keeps a row per block.
+    Joined by line feeds in the order of ``part``, which counts from 1, they are its whole text. Any
+    other document has one part.
     """
     if fragments.where("block > 0").isEmpty():
-        return fragments.withColumn("doc_no", F.col("nth"))
+        return fragments.withColumns({"doc_no": F.col("nth"), "part": F.lit(1)})
 
     blocks = fragments.groupBy("source", "block").agg(F.max("nth").alias("own"))
     earlier = F.sum("own").over(Window.partitionBy("source").orderBy("block")) - F.col("own")
@@ -138,20 +160,33 @@ def number_and_mend(fragments: DataFrame, parse: Parser) -> DataFrame:
 
     document = Window.partitionBy("source", "doc_no")
     closing_block = F.min(F.when(F.col("closed"), F.col("block"))).over(document)
-    is_early = F.row_number().over(document.orderBy("block")) <= 2
     is_opened = F.max("nth").over(document) > 0
-    parts = F.array_sort(F.collect_list(F.struct("block", "text")))
+    # The windows see no text, or one task would have to hold all of an unclosed document.
+    places = numbered.where(~_is_whole()).select(
+        *_FRAGMENT_KEY,
+        "doc_no",
+        F.max("file").over(document).alias("file"),
+        closing_block.isNotNull().alias("closed"),
+        F.row_number().over(document.orderBy("block")).alias("part"),
+        (is_opened & (F.col("block") <= F.coalesce(closing_block, "block"))).alias("belongs"),
+    )
+    places = stage(places.where("belongs").drop("belongs"), "places")
+    cut = fragments.where(~_is_whole()).drop("file", "closed").join(places, _FRAGMENT_KEY)
     mended = (
-        numbered.where(~_is_whole())
-        .withColumn("belongs", is_opened & F.coalesce(F.col("block") <= closing_block, is_early))
-        .where("belongs")
+        cut.where("closed")
         .groupBy("source", "doc_no")
         .agg(
             *(F.max(name).alias(name) for name in ("block", "nth", "file", "closed")),
-            F.array_join(parts["text"], "\n").alias("text"),
+            _joined_text("block"),
         )
     )
-    return numbered.where(_is_whole()).unionByName(stage(parse(mended), "mended"))
+    closed = numbered.where(_is_whole()).unionByName(stage(parse(mended), "mended"))
+    return closed.withColumn("part", F.lit(1)).unionByName(cut.where("NOT closed"))
+
+
+def _joined_text(order: str) -> Column:
+    parts = F.array_sort(F.collect_list(F.struct(order, "text")))
+    return F.array_join(parts["text"], "\n").alias("text")
 
 
 def _is_whole() -> Column:

@@ -47,7 +47,7 @@ def profile_dump(spark: SparkSession, folder: str, in_parts: bool = False) -> Du
     level = F.when(F.col("position") == 0, "ticket").otherwise("item").alias("level")
     fields = objects.select(level, F.explode("kinds").alias("field", "kind"))
     counted = fields.groupBy("level", "field", "kind").agg(F.count("*").alias("occurrences"))
-    unreadable = documents.where("kinds IS NULL").select("file", "doc_no")
+    unreadable = documents.where("kinds IS NULL AND part = 1").select("file", "doc_no")
     return DumpProfile(stage(counted, "fields"), unreadable)
 
 

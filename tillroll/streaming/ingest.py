@@ -22,7 +22,8 @@ def watch_dump(spark: SparkSession, feed: Feed) -> DataFrame:
 class DumpIngest(StreamJob):
     """Append the purchase lines of every dump file to a table, each file once.
 
-    Broken documents and tickets without a valid day go to ``rejects``, with the reason.
+    Broken documents and tickets without a valid day go to ``rejects``, with the reason. A document
+    that is never closed has a row for each ``part`` of its text.
     """
 
     def __init__(
@@ -31,9 +32,8 @@ class DumpIngest(StreamJob):
         super().__init__(spark, folder)
         self.item_fields = item_fields
         self.lines = AppendTable(spark, f"{folder}/lines", f"file string, {schemas.PURCHASE_LINES}")
-        self.rejects = AppendTable(
-            spark, f"{folder}/rejects", "file string, doc_no bigint, reason string, text string"
-        )
+        rejected = "file string, doc_no bigint, reason string, text string, part int"
+        self.rejects = AppendTable(spark, f"{folder}/rejects", rejected)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
