@@ -5,6 +5,7 @@ import pytest
 
 from tests.building import CATALOG, COUNTS, clients, frame
 from tests.comparing import bag, rows
+from tests.executions import rows_made
 from tillroll import schemas
 from tillroll.models import scoring, segments, training, updating
 from tillroll.models.factors import FactorModel, Settings
@@ -125,6 +126,23 @@ def test_warm_start_alternates_from_the_saved_products():
     np.testing.assert_allclose(matrix_of(found.products), y, atol=1e-9)
 
 
+@pytest.mark.parametrize("unbought", [False, True])
+def test_short_vectors_are_scored_only_for_clients_who_might_prefer_them(spark, unbought):
+    chance = np.random.default_rng(3)
+    x, y = (chance.integers(1, 64, (size, 10)) / 64 for size in (200, 640))
+    y[16:] /= 1024
+    # One client likes nothing, one ties everywhere and one has bought all the long vectors.
+    x[0], x[1], y[3] = -x[0], 0, y[2]
+    purchases = np.zeros((len(x), len(y)), int)
+    purchases[2, :16] = purchases[5:, 4] = unbought
+    bought = counts_of(purchases) if unbought else None
+    with rows_made(spark, "FlatMapCoGroupsInArrow") as scored:
+        best = scoring.best_products(model_of(x, y), bought=bought, size=TileSize(rows=128))
+        found = sorted(map(tuple, best.collect()))
+    assert found == sorted(best_by_hand(x @ y.T, purchases, 5))
+    assert 5 * len(x) <= sum(scored) < 6 * len(x)
+
+
 def test_a_fit_recovers_planted_groups_and_keeps_colliding_cards_apart(spark, output):
     # Cards n and n << 32 have one hash but lie in different groups.
     cards = [*range(1, 21), *(n << 32 for n in range(1, 21))]
