@@ -254,3 +254,11 @@ def test_archived_lines_are_restored_in_order(spark):
     shuffled = frame(schemas.ARCHIVED_LINES, [(n * 7 % 20, str(n * 7 % 20)) for n in range(20)])
     folder = archive.restore_lines(shuffled)
     assert read_text(folder.removeprefix("file:")) == [str(n) for n in range(20)]
+
+
+def test_many_small_dump_files_share_their_tasks(spark, tmp_path):
+    folder = write_files(tmp_path / "dump", **{f"f{n}": document(n) for n in range(60)})
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        parts = dump.read_dump_parts(spark, folder)
+    assert parts.where("NOT broken").count() == 60
+    assert len(parts.inputFiles()) <= spark.sparkContext.defaultParallelism

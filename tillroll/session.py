@@ -70,3 +70,12 @@ def parallelism(spark: SparkSession) -> int:
 def listing_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for reading many folders, each of which Spark would list in a task of its own."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+
+
+def small_file_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for listing and reading very many small files.
+
+    Spark counts every file as 4 MB more than it is. Small files would then get a task for every
+    few of them, and each task would write one more small file for the next step to read.
+    """
+    return {"spark.sql.files.openCostInBytes": "128k", **listing_defaults(spark)}

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillroll.functions.json_text import is_number_or_null, parse_exactly, unwrap_literals
 from tillroll.functions.money import AMOUNT
 from tillroll.schemas import ITEM_FIELDS
-from tillroll.session import default_settings, listing_defaults
+from tillroll.session import default_settings, small_file_defaults
 from tillroll.workspace import stage
 
 _OPENING = r"\A\[?\{[ \r]*\z"
@@ -71,9 +71,10 @@ def read_dump_parts(
     spark: SparkSession, folder: str, item_fields: ItemFields = ITEM_FIELDS, in_parts: bool = False
 ) -> DataFrame:
     """As :func:`read_ticket_dump`, but with ``closed`` and ``part`` of :func:`number_and_mend`."""
-    with default_settings(spark, listing_defaults(spark)):
+    with default_settings(spark, small_file_defaults(spark)):
         lines = scan_lines(spark.read, folder, in_parts)
-    return assemble_documents(stage(parse_lines(lines, item_fields), "dump"), item_fields)
+        fragments = stage(parse_lines(lines, item_fields), "dump")
+    return assemble_documents(fragments, item_fields)
 
 
 def whole_documents(parts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.json_text import LAST_KEY_WINS, kind_of, parse_exactly
 from tillroll.operators.cleaning import AUXILIARY_FIELDS
 from tillroll.schemas import ITEM_FIELDS
-from tillroll.session import default_settings
+from tillroll.session import default_settings, small_file_defaults
 from tillroll.sources import dump
 from tillroll.workspace import stage
 
@@ -40,8 +40,8 @@ class DumpProfile:
 
 def profile_dump(spark: SparkSession, folder: str, in_parts: bool = False) -> DumpProfile:
     """Count the fields of all documents of a dump. A key that is repeated counts with its last."""
-    fragments = dump.join_lines(dump.scan_lines(spark.read, folder, in_parts))
-    with default_settings(spark, LAST_KEY_WINS):
+    with default_settings(spark, LAST_KEY_WINS | small_file_defaults(spark)):
+        fragments = dump.join_lines(dump.scan_lines(spark.read, folder, in_parts))
         documents = dump.number_and_mend(stage(_parse_kinds(fragments), "kinds"), _parse_kinds)
     objects = documents.select(F.posexplode("kinds").alias("position", "kinds"))
     level = F.when(F.col("position") == 0, "ticket").otherwise("item").alias("level")
