@@ -248,3 +248,13 @@ def test_a_replay_keeps_its_order_from_batch_to_batch(spark, output):
     assert len(batches) == 4
     arrivals = [instant for batch in batches for instant in sorted(batch.to_pylist())]
     assert arrivals == [minute(n) for n in range(60)]
+
+
+def test_many_small_dump_files_are_landed_by_few_tasks(spark, tmp_path, output):
+    bodies = {f"f{n}": dump_document(ticket(n, item("TEA"))) for n in range(60)}
+    feed = Feed(write_files(tmp_path / "dump", **bodies))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        stored = ingest.DumpIngest(spark, output).run(ingest.watch_dump(spark, feed))
+    assert rows(stored, "ticket_id") == bag(*((str(n),) for n in range(60)))
+    landed = spark.read.parquet(f"{output}/landing").inputFiles()
+    assert len(landed) <= spark.sparkContext.defaultParallelism

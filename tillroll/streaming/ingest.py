@@ -7,7 +7,7 @@ from tillroll import schemas
 from tillroll.functions.money import ticket_amount
 from tillroll.operators import cleaning
 from tillroll.operators.lines import purchase_lines
-from tillroll.session import concurrently
+from tillroll.session import concurrently, small_file_defaults
 from tillroll.sources import dump
 from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_id_range
 from tillroll.streaming.retries import without_retries
@@ -35,6 +35,9 @@ class DumpIngest(StreamJob):
         rejected = "file string, doc_no bigint, reason string, text string, part int"
         self.rejects = AppendTable(spark, f"{folder}/rejects", rejected)
 
+    def reading_defaults(self) -> dict[str, str]:
+        return small_file_defaults(self.spark)
+
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
 

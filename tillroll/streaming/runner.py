@@ -70,6 +70,10 @@ class StreamJob(ABC):
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, including its state."""
 
+    def reading_defaults(self) -> dict[str, str]:
+        """Settings for the sources, which go by the caller's session and not the stream's copy."""
+        return {}
+
     def prepare(self, batch: DataFrame) -> DataFrame:
         """Work on a micro-batch that must see it as it was read, before it is landed."""
         return batch
@@ -97,17 +101,19 @@ class StreamJob(ABC):
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """As :meth:`start`, but wait for the end and return the result."""
-        query = self.start(*streams, every=every)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with default_settings(self.spark, self.reading_defaults()):
+            query = self.start(*streams, every=every)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return self.read()
 
     def _land_and_store(self, batch: DataFrame, batch_id: int) -> None:
         # Landing runs the stateful operators once, however often the batch is read afterwards. It
         # also leaves the stream's own session, in which adaptive execution is switched off.
         landing = f"{self.folder}/landing"
-        schema = save(self.prepare(batch), landing).schema
+        with default_settings(self.spark, self.reading_defaults()):
+            schema = save(self.prepare(batch), landing).schema
         with short_lived_stages():
             self.store(self.spark.read.schema(schema).parquet(landing), batch_id + 1)
