@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum, or_zero
+from tillroll.operators.joins import join_with_nulls
+from tillroll.workspace import stage
 
 UPTAKE_DAYS = 30
 
@@ -17,14 +19,16 @@ def suggestion_uptake(served: DataFrame, lines: DataFrame, days: int = UPTAKE_DA
     ``item_id`` and ``name``. ``lines`` must hold one version of each ticket. A purchase counts if
     it is dated 1 to ``days`` days after the UTC day of the request.
 
-    Both sides are reduced to days before they meet, so the calendar bounds the rows of any client
-    and product, however often it asks or buys.
+    Only lines of a product that was ever suggested to their client are summed. Both sides are
+    reduced to days before they are put in order, so the calendar bounds the rows of any client and
+    product, however often it asks or buys.
     """
     asked_on = F.floor(F.unix_seconds("requested_at") / _SECONDS_PER_DAY).alias("day")
     standing = F.struct("requested_at", "request_id", (-F.col("rank")).alias("edge"), asked_on)
     offers = served.groupBy("client", "name", asked_on).agg(F.max(standing).alias("offer"))
+    offers = stage(offers, "offers")
     purchases = (
-        lines.where("units > 0")
+        join_with_nulls(lines.where("units > 0"), offers, ["client", "name"], "left_semi")
         .groupBy("client", "name", F.unix_date("purchase_date").alias("day"))
         .agg(
             F.count_distinct("ticket_id").alias("tickets"),
