@@ -7,6 +7,7 @@ groups kept as bits.
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -59,6 +60,20 @@ def test_pair_sums_survive_chunking_and_early_handover():
     assert found == overlaps(groups)
 
 
+def test_summing_more_pairs_than_a_task_holds_takes_little_memory():
+    items = pa.array([range(n, n + 100) for n in range(0, 200_000, 100)], pa.list_(pa.int32()))
+    batches = pa.table({"left": items, "right": items}).to_batches()
+    tracemalloc.start()
+    try:
+        sums = cooccurrence.sum_pairs(batches, both_orders=True)
+        pairs = sum(len(batch["other"].flatten()) for batch in sums)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pairs == 2000 * 100 * 99
+    assert peak < 400e6
+
+
 def test_bought_together_counts_baskets_of_every_size():
     groups = random_groups(2, 60)
     singles = count_sets(groups, 1)

@@ -28,8 +28,8 @@ SEGMENT_SIZE = 1024
 # How many of the largest groups a search for closest partners keeps as bits.
 _GROUPS_AS_BITS = 4
 
-# Pairs that a task expands at a time, and distinct pairs it sums up before handing them on.
-_CHUNK_PAIRS = 1 << 22
+# Pairs that a task expands or hands on at a time, and distinct pairs that it sums up before that.
+_CHUNK_PAIRS = 1 << 20
 _HELD_PAIRS = 1 << 23
 
 
@@ -156,10 +156,9 @@ def sum_pairs(
             coded = (left[wanted].astype(np.int64) << 32) | right[wanted].view(np.uint32)
             codes, counts = _merge(codes, counts, *np.unique(coded, return_counts=True))
             if len(codes) >= held_pairs:
-                yield _by_item(codes, counts)
-                codes, counts = codes[:0], counts[:0]
-    if len(codes):
-        yield _by_item(codes, counts)
+                yield from _in_chunks(codes, counts, chunk_pairs)
+                codes = counts = np.empty(0, np.int64)
+    yield from _in_chunks(codes, counts, chunk_pairs)
 
 
 def _expand(
@@ -181,12 +180,19 @@ def _expand(
 def _merge(
     codes: np.ndarray, counts: np.ndarray, more_codes: np.ndarray, more_counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Merge two sorted runs of counted codes."""
-    codes, counts = np.concatenate([codes, more_codes]), np.concatenate([counts, more_counts])
-    order = np.argsort(codes, kind="stable")
-    codes = codes[order]
-    firsts = _run_starts(codes)
-    return codes[firsts], np.add.reduceat(counts[order], firsts)
+    """Merge two sorted runs of distinct, counted codes. ``counts`` is used up."""
+    places = np.searchsorted(codes, more_codes)
+    known = places < len(codes)
+    known[known] = codes[places[known]] == more_codes[known]
+    counts[places[known]] += more_counts[known]
+    places, new = places[~known], ~known
+    return np.insert(codes, places, more_codes[new]), np.insert(counts, places, more_counts[new])
+
+
+def _in_chunks(codes: np.ndarray, counts: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(codes), size):
+        # A copy, or the last batch handed on would keep all the counts alive.
+        yield _by_item(codes[start : start + size], counts[start : start + size].copy())
 
 
 def _by_item(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
