@@ -17,6 +17,7 @@ from tests.building import (
     tickets,
 )
 from tests.comparing import bag, rows
+from tests.executions import rows_made
 from tests.stopping import stopped_before_commit
 from tillroll import cli
 from tillroll.plans import incremental
@@ -191,3 +192,14 @@ def test_a_delivery_is_merged_and_reported_from_the_command_line(spark, tmp_path
 
     cli.main(["report", *folders, "--end", "2016-03-01", "--days", "1"])
     assert "TEA  -  1.00  (100.00 %)" in capsys.readouterr().out
+
+
+def test_the_history_is_read_past_its_revised_tickets_only(spark, output):
+    history = incremental.PurchaseHistory(spark, output)
+    history.create(lines(*(line("OLD", ticket_id=n) for n in (1, 1, 2, 2))))
+    history.merge(tickets(*(ticket(n, item("NEW")) for n in range(2, 50))))
+    current = history.read()
+    with rows_made(spark, "BroadcastExchange") as broadcast:
+        found = rows(current, "ticket_id", "name")
+    assert found == bag(("1", "OLD"), ("1", "OLD"), *((str(n), "NEW") for n in range(2, 50)))
+    assert broadcast == [1]

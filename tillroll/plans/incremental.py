@@ -21,7 +21,7 @@ from tillroll.operators.versions import newer_versions, without_copies
 from tillroll.plans.exports import export_tables
 from tillroll.session import concurrently
 from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_days, by_id_range
-from tillroll.workspace import checkpoint, save, short_lived_stages
+from tillroll.workspace import checkpoint, save, short_lived_stages, stage
 
 
 class PurchaseHistory:
@@ -47,7 +47,7 @@ class PurchaseHistory:
         """Apply new, resent, revised and voided tickets. Those without a day are quarantined."""
         run = (self.table.latest_version() or 0) + 1
         stored = self.table.read(keys=tickets)
-        versions = checkpoint(newer_versions(with_narrow_items(tickets), stored))
+        versions = stage(newer_versions(with_narrow_items(tickets), stored), "versions")
         save(undated_tickets(versions), f"{self.folder}/undated_tickets/run={run}")
         lines = purchase_lines(dated_tickets(versions)).select(*schemas.LINE_COLUMNS)
         applied = versions.select("ticket_id", "seq")
@@ -55,7 +55,7 @@ class PurchaseHistory:
 
     def read(self) -> DataFrame:
         """The current lines."""
-        return self.table.read().where(F.col("name").isNotNull()).drop("seq")
+        return self.table.read_mostly_unchanged().where(F.col("name").isNotNull()).drop("seq")
 
 
 class StoredCatalog:

@@ -264,6 +264,14 @@ class KeyedTable(_VersionedTable):
         """
         return self._rows(self._layout(before, keys), keys)
 
+    def read_mostly_unchanged(self) -> DataFrame:
+        """The current rows of a table whose merges add many keys but replace few of a snapshot.
+
+        Those few are found from the keys alone, and stored. If they can be broadcast, the
+        snapshots' rows are neither shuffled nor sorted.
+        """
+        return self._rows(self._layout(), few_replaced=True)
+
     def read_onwards(self, start: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of the earliest period that a row of ``start`` belongs in, and of later ones."""
         return self._rows(self._layout(before, start, onwards=True))
@@ -276,7 +284,9 @@ class KeyedTable(_VersionedTable):
         numbered = changes.withColumn("_version", F.lit(version))
         self._commit(_CHANGES, version, numbered.to(self._change_schema))
 
-    def _rows(self, layout: _Layout, keys: DataFrame | None = None) -> DataFrame:
+    def _rows(
+        self, layout: _Layout, keys: DataFrame | None = None, few_replaced: bool = False
+    ) -> DataFrame:
         def wanted(stored: DataFrame) -> DataFrame:
             if keys is None:
                 return stored
@@ -291,5 +301,8 @@ class KeyedTable(_VersionedTable):
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
         if merges > 1:
             changes = join_with_nulls(changes, newest, [*self.key, "_version"], "left_semi")
+        if few_replaced:
+            held = rows.select(*self.key).distinct()
+            newest = stage(join_with_nulls(held, newest, self.key, "left_semi"), "replaced")
         untouched = join_with_nulls(rows, newest, self.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(*self.columns))
