@@ -33,9 +33,9 @@ _WHOLE = 1 << 24
 # The share of the target that may be mislabelled without dragging the bar down to its own level.
 _LOW_END = 0.02
 
-# How often chance alone may take a short text of the target's kind below the bar. A corpus has
-# many millions of them.
-_MISFORTUNE = 1e-8
+# How often chance alone may take any text of the target's kind below the bar. The corpus's
+# different texts share this risk, so the margin grows with their number.
+_MISFORTUNE_PER_CORPUS = 0.01
 
 
 class Bar(NamedTuple):
@@ -62,7 +62,7 @@ def fit_log_ratios(
     not held against a document only because the target is small. Without any target or raw text,
     all ratios are one.
     """
-    _, in_target, in_raw = _count_both(target, raw, buckets)
+    _, in_target, in_raw, _ = _count_both(target, raw, buckets)
     return _log_ratios(in_target, in_raw, smoothing)
 
 
@@ -75,11 +75,11 @@ def fit_filter(
     n-gram, the bar lies as far below the low end of these weights as their median lies above it, so
     whatever shifts all weights shifts the bar too. Without any target or raw text, all clear it.
     """
-    texts, in_target, in_raw = _count_both(target, raw, buckets)
+    texts, in_target, in_raw, raw_texts = _count_both(target, raw, buckets)
     log_ratios = _log_ratios(in_target, in_raw, smoothing)
     if not log_ratios.any():
         return log_ratios, Bar(0.0, 0.0)
-    return log_ratios, _bar_of(_weigh_left_out(texts, log_ratios, in_target, smoothing))
+    return log_ratios, _bar_of(_weigh_left_out(texts, log_ratios, in_target, smoothing), raw_texts)
 
 
 def draw(
@@ -153,32 +153,36 @@ def _ngram_buckets(tokens: Tokens, buckets: int) -> np.ndarray:
 
 def _count_both(
     target: DataFrame, raw: DataFrame, buckets: int
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The target's different texts, and the n-grams per bucket of the target and of raw text."""
+) -> tuple[DataFrame, np.ndarray, np.ndarray, float]:
+    """The target's different texts, n-grams per bucket of both sides, and the raw texts' number."""
 
     def count_target() -> tuple[DataFrame, np.ndarray]:
         texts = distinct_texts(target)
-        return texts, _count_ngrams(texts, buckets)
+        return texts, _count_ngrams(texts, buckets)[0]
 
-    (texts, in_target), in_raw = concurrently(
+    (texts, in_target), (in_raw, raw_texts) = concurrently(
         raw.sparkSession, count_target, lambda: _count_ngrams(distinct_texts(raw), buckets)
     )
-    return texts, in_target, in_raw
+    return texts, in_target, in_raw, raw_texts
 
 
-def _count_ngrams(texts: DataFrame, buckets: int) -> np.ndarray:
+def _count_ngrams(texts: DataFrame, buckets: int) -> tuple[np.ndarray, float]:
+    """The n-grams per bucket, and the texts, which are counted in one more bucket."""
+
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(buckets, np.int64)
+        seen = np.zeros(buckets + 1, np.int64)
         for block in blocks:
             tokens = Tokens.of(block["text"], WORDS_AND_MARKS)
             shares = np.repeat(block["share"].to_numpy(), tokens.counts())
             for ngrams in _ngram_buckets(tokens, buckets):
                 np.add.at(seen, ngrams, shares)
+            seen[-1] += block["share"].to_numpy().sum()
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "seen": seen[seen > 0]})
 
     per_task = summarise_texts(_with_share(texts), count, "bucket bigint, seen bigint", ["share"])
     totals = per_task.groupBy("bucket").agg(F.sum("seen").alias("seen")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["seen"].to_numpy(), buckets) / _WHOLE
+    seen = np.bincount(totals["bucket"].to_numpy(), totals["seen"].to_numpy(), buckets + 1) / _WHOLE
+    return seen[:-1], seen[-1]
 
 
 def _with_share(texts: DataFrame) -> DataFrame:
@@ -214,7 +218,7 @@ def _weigh_left_out(
     return map_texts(_with_share(texts), weigh, fields, ["share"]).where("n_ngrams > 0")
 
 
-def _bar_of(weighed: DataFrame) -> Bar:
+def _bar_of(weighed: DataFrame, raw_texts: float) -> Bar:
     share = F.col("share").cast("decimal(10,0)")
     sums = (F.sum(share * F.col(name).cast("decimal(18,6)")) for name in ("n_ngrams", "variance"))
     histogram = weighed.groupBy(F.round("mean", 3)).agg(F.sum(share), *sums)
@@ -225,5 +229,6 @@ def _bar_of(weighed: DataFrame) -> Bar:
     # A few texts hardly show their spread, but chance alone puts the low end two errors down.
     room = 2 * max(median - low, 2 * np.sqrt(variance / length))
     # A walk that gains ``room`` a step ever falls by m with a chance of exp(-2 m room / variance).
-    margin = -np.log(_MISFORTUNE) * variance / (2 * room) if room else 0.0
+    misfortune = _MISFORTUNE_PER_CORPUS / max(raw_texts, 1)
+    margin = -np.log(misfortune) * variance / (2 * room) if room else 0.0
     return Bar(float(median - room), float(margin))
