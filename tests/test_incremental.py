@@ -22,7 +22,7 @@ from tests.stopping import stopped_before_commit
 from tillroll import cli
 from tillroll.plans import incremental
 from tillroll.sources import filesystem
-from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_days
+from tillroll.sources.stored_tables import AppendTable, KeyedTable, SummedTable, by_days
 
 PAIRS = "key string, value bigint"
 
@@ -57,6 +57,38 @@ def test_keyed_table_adds_and_deletes(spark, output):
     assert rows(table.read()) == bag(("b", 2), (None, 4))
 
 
+def test_an_overwrite_drops_every_partition_once_it_is_committed(spark, output):
+    schema = "day date, value bigint"
+    table = KeyedTable(spark, output, schema, ["day"], by_days("day"))
+    table.merge(1, frame(schema, [(day(-400), 1), (day(0), 1)]))
+    with stopped_before_commit(table, 2):
+        table.overwrite(2, frame(schema, [(day(400), 9)]))
+    assert rows(table.read()) == bag((day(-400), 1), (day(0), 1))
+    table.overwrite(2, frame(schema, [(day(1), 2)]))
+    table.overwrite(2, frame(schema, [(day(2), 9)]))
+    assert rows(table.read()) == bag((day(1), 2))
+    table.overwrite(3, frame(schema, []))
+    assert table.read().count() == 0
+
+
+def test_summed_table_carries_on_from_stored_totals_and_compacts(spark, output):
+    earlier = KeyedTable(spark, output, PAIRS, ["key"])
+    earlier.add(1, pairs(("a", 1), ("b", 2), (None, 3)))
+    earlier.add(2, pairs(("b", 1)))
+    table = SummedTable(spark, output, PAIRS, "value", snapshot_every=4)
+    table.add(3, pairs(("a", -1), (None, 1), (None, 1)))
+    table.add(3, pairs(("repeated", 1)))
+    assert rows(table.read()) == bag(("b", 3), (None, 5))
+    assert rows(table.terms(pairs((None, 0)))) == bag((None, 3), (None, 1), (None, 1))
+
+    table.add(4, pairs(("c", 7)))
+    assert rows(table.added(4)) == bag(("c", 7))
+    assert rows(table.terms()) == bag(("b", 3), ("c", 7), (None, 5))
+    table.add(5, pairs(("a", 2), ("c", -7)))
+    assert rows(table.read()) == bag(("a", 2), ("b", 3), (None, 5))
+    assert len(table.superseded_folders()) == 4
+
+
 def spoil(folder, pattern):
     """Overwrite data files with junk on purpose, so that any job that reads them fails."""
     files = list(Path(folder).glob(f"{pattern}/*.parquet"))

@@ -13,6 +13,7 @@ from tillroll.operators.tiling import TileSize
 from tillroll.plans.model_jobs import add_missing_clients
 from tillroll.queries import learning
 from tillroll.queries.inputs import Inputs
+from tillroll.session import default_settings
 from tillroll.workspace import stage
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -198,6 +199,40 @@ def test_folding_in_solves_new_products_and_then_their_buyers():
     np.testing.assert_allclose(matrix_of(found.clients), buyers, atol=1e-12)
 
 
+def test_a_range_too_large_to_broadcast_gives_the_same_clients(monkeypatch):
+    monkeypatch.setattr(updating, "_BROADCAST_VALUES", 30)
+    purchases = np.tile(PURCHASES, (10, 1))
+    found = updating.solve_clients(counts_of(purchases), model_of(X, Y).products, Settings())
+    np.testing.assert_allclose(matrix_of(found), solve_by_hand(purchases, Y), atol=1e-12)
+
+
+def test_a_clients_system_is_summed_where_its_counts_lie(spark, several_partitions):
+    counts = stage(counts_of(PURCHASES).repartition("client"), "counts")
+    with (
+        default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        rows_made(spark, "partial_sum(((extra") as systems,
+    ):
+        updating.solve_clients(counts, model_of(X, Y).products, Settings()).collect()
+    assert sum(systems) == len(X)
+
+
+def test_many_counts_are_fitted_by_more_tasks_from_the_same_start(monkeypatch):
+    blocks, fit = [], training.ALS.fit
+
+    def watched(als, ratings):
+        blocks.append((als.getNumUserBlocks(), als.getNumItemBlocks()))
+        return fit(als, ratings)
+
+    monkeypatch.setattr(training.ALS, "fit", watched)
+    prepared = training.TrainingSet.from_counts(counts_of(PURCHASES))
+    few = prepared.fit(Settings(iterations=3))
+    monkeypatch.setattr(training, "_COUNTS_PER_PRODUCT_BLOCK", 1)
+    many = prepared.fit(Settings(iterations=3))
+    assert blocks == [(4, 4), (4, 12)]
+    np.testing.assert_allclose(matrix_of(many.clients), matrix_of(few.clients), atol=1e-6)
+    np.testing.assert_allclose(matrix_of(many.products), matrix_of(few.products), atol=1e-6)
+
+
 def test_k_means_goes_on_until_clients_have_settled(monkeypatch):
     monkeypatch.setattr(segments, "_FIRST_ITERATIONS", 1)
     vectors = np.random.default_rng(9).normal(size=(600, 10)).astype(np.float32).astype(float)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import write_tables
 from tests.building import NOON, arrow_table, day, item, ticket
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows
 from tests.executions import rows_made
 from tillroll import schemas
-from tillroll.operators.joins import look_up
+from tillroll.operators.joins import join_common_first, join_with_nulls, look_up
 from tillroll.queries import all_queries
 from tillroll.queries.definitions import sql_definitions
 from tillroll.session import default_settings
@@ -35,6 +35,15 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("limit", [1, 5, 1000])
+def test_joining_common_keys_first_loses_and_repeats_nothing(spark, limit):
+    facts = spark.range(6000).selectExpr("nullif(if(id % 3 = 0, id % 400, id % 2), 1) AS key", "id")
+    keyed = spark.range(310).selectExpr("nullif(id % 300, 1) AS key", "id AS value")
+    with default_settings(spark, AS_IF_LARGE):
+        found = rows(join_common_first(facts, keyed, "key", limit))
+    assert found == rows(join_with_nulls(facts, keyed, "key"))
+
+
 @pytest.mark.parametrize("name", ["check_requests", "request_window_rankings"])
 def test_a_busy_card_does_not_pair_its_days_with_its_windows(spark, tmp_path, name):
     days = 300

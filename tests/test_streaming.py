@@ -1,6 +1,7 @@
 """Each stream is stopped in its second batch, started again, and must end with the right table."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -20,6 +21,7 @@ from tests.building import (
     written,
 )
 from tests.comparing import bag, rows
+from tests.executions import rows_made
 from tests.stopping import stopped_before_commit
 from tillroll import cli, schemas
 from tillroll.models.factors import FactorModel, Settings
@@ -226,6 +228,22 @@ def test_published_suggestions_follow_the_tickets(spark, feed, saved, output):
         assert row.score == pytest.approx(scores[row.item_id]) == max(scores.values())
 
 
+def test_a_batch_is_counted_without_reading_the_stored_counts(spark, feed, output):
+    stream = feed(*([ticket(n, item("A"))] for n in range(3)))
+    with rows_made(spark, "name:string,purchases:bigint") as scanned:
+        found = counts.InteractionCounts(spark, output).run(stream)
+    assert sum(scanned) == 0
+    assert rows(found) == bag((1, "A", 3))
+
+
+def test_nothing_from_before_a_refit_is_read_after_it(spark, feed, saved, output):
+    job = suggestions.ModelRefresh(spark, output, *saved, refit_every=1, k=1)
+    assert rows(job.run(feed([ticket(1, item("A"))])), "client", "name") == bag((1, "A"))
+    for table in (job.vectors, job.suggestions):
+        layers = {Path(file).parents[1].name for file in table.read().inputFiles()}
+        assert [int(layer.partition("-")[2]) for layer in layers] == [1]
+
+
 def test_a_new_product_is_solved_against_all_clients(spark, feed, saved, output):
     job = suggestions.ModelRefresh(spark, output, *saved)
     job.run(feed([ticket(1, item("NEW"))]))

@@ -25,7 +25,7 @@ from tillroll.workspace import stage
 
 SNAPSHOT_EVERY = 16
 
-_CHANGES, _SNAPSHOT, _MARKER = "changes", "snapshot", "version"
+_CHANGES, _INCREMENTS, _SNAPSHOT, _MARKER = "changes", "increments", "snapshot", "version"
 _PART = "_part"
 
 # For each partition, the folders of the versions that hold its rows.
@@ -91,7 +91,7 @@ class _VersionedTable(ABC):
         return [
             f"{self.folder}/{layer}/{_PART}={partition}"
             for layer in filesystem.list_names(self.spark, self.folder)
-            if layer.startswith((_CHANGES, _SNAPSHOT)) and _number_of(layer) < latest
+            if layer.startswith((_CHANGES, _INCREMENTS, _SNAPSHOT)) and _number_of(layer) < latest
             for partition in self._partitions(layer)
             if layer not in needed.get(partition, [])
         ]
@@ -140,7 +140,7 @@ class _VersionedTable(ABC):
             return
         if version < (self.latest_version() or 0):
             raise ValueError(f"version {version} is not above those of {self.folder}")
-        layout = self._layout()
+        layout = {} if kind == _SNAPSHOT else self._layout()
 
         def write(layer: str, partitioned: DataFrame) -> None:
             partitioned.write.parquet(f"{self.folder}/{layer}", "overwrite", partitionBy=_PART)
@@ -148,7 +148,8 @@ class _VersionedTable(ABC):
                 layout.setdefault(partition, []).append(layer)
 
         write(_numbered(kind, version), rows.withColumn(_PART, self._partition(version)))
-        due = [p for p in layout if len(_of_kind(_CHANGES, layout[p])) >= self.snapshot_every]
+        updates = (_CHANGES, _INCREMENTS)
+        due = [p for p in layout if len(_of_kind(updates, layout[p])) >= self.snapshot_every]
         if due:
             current = self._rows({partition: layout.pop(partition) for partition in due})
             current = current.withColumn(_PART, self._partition(version))
@@ -165,9 +166,9 @@ class _VersionedTable(ABC):
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _written_by(self, version: int) -> DataFrame:
-        layer = _numbered(_CHANGES, version)
-        return self._scan(_CHANGES, dict.fromkeys(self._partitions(layer), [layer]), self.schema)
+    def _written_by(self, version: int, kind: str = _CHANGES) -> DataFrame:
+        layer = _numbered(kind, version)
+        return self._scan(kind, dict.fromkeys(self._partitions(layer), [layer]), self.schema)
 
 
 def _numbered(kind: str, version: int) -> str:
@@ -178,10 +179,17 @@ def _number_of(name: str) -> int:
     return int(name.partition("-")[2])
 
 
-def _of_kind(kind: str, layers: Sequence[str]) -> list[str]:
+def _of_kind(kind: str | tuple[str, ...], layers: Sequence[str]) -> list[str]:
     return [layer for layer in layers if layer.startswith(kind)]
 
 
+def _narrowed(stored: DataFrame, key: Sequence[str], keys: DataFrame | None) -> DataFrame:
+    if keys is None:
+        return stored
+    shared = [column for column in key if column in keys.columns]
+    return join_with_nulls(stored, keys, shared, "left_semi")
+
+
 class AppendTable(_VersionedTable):
     """A table that only gains rows. By default, consecutive versions share a partition."""
 
@@ -244,6 +252,10 @@ class KeyedTable(_VersionedTable):
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         self._commit_changes(version, changes)
 
+    def overwrite(self, version: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, as a snapshot. No later read touches what it held."""
+        self._commit(_SNAPSHOT, version, rows.to(self.schema))
+
     def add(self, version: int, increments: DataFrame, delete_if: Column | None = None) -> None:
         """Merge by adding ``increments`` to the stored value of every column outside the key.
 
@@ -287,17 +299,11 @@ class KeyedTable(_VersionedTable):
     def _rows(
         self, layout: _Layout, keys: DataFrame | None = None, few_replaced: bool = False
     ) -> DataFrame:
-        def wanted(stored: DataFrame) -> DataFrame:
-            if keys is None:
-                return stored
-            shared = [column for column in self.key if column in keys.columns]
-            return join_with_nulls(stored, keys, shared, "left_semi")
-
-        rows = wanted(self._scan(_SNAPSHOT, layout, self.schema))
+        rows = _narrowed(self._scan(_SNAPSHOT, layout, self.schema), self.key, keys)
         merges = max((len(_of_kind(_CHANGES, layers)) for layers in layout.values()), default=0)
         if not merges:
             return rows
-        changes = wanted(self._scan(_CHANGES, layout, self._change_schema))
+        changes = _narrowed(self._scan(_CHANGES, layout, self._change_schema), self.key, keys)
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
         if merges > 1:
             changes = join_with_nulls(changes, newest, [*self.key, "_version"], "left_semi")
@@ -306,3 +312,55 @@ class KeyedTable(_VersionedTable):
             newest = stage(join_with_nulls(held, newest, self.key, "left_semi"), "replaced")
         untouched = join_with_nulls(rows, newest, self.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col("_deleted")).select(*self.columns))
+
+
+class SummedTable(_VersionedTable):
+    """Totals of ``value`` by all other columns. A key whose total is zero has no row.
+
+    A version stores only what it adds, so writing reads nothing and reading is a single sum. That
+    suits batches which change a large share of the keys. It can carry on in the folder of a
+    :class:`KeyedTable` of such totals.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        value: str,
+        partitioning: Partitioning | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
+        super().__init__(spark, folder, schema, partitioning, snapshot_every)
+        self.value = value
+        self.key = [column for column in self.columns if column != value]
+        self._settled = KeyedTable(spark, folder, schema, self.key, partitioning)
+
+    def add(self, version: int, increments: DataFrame) -> None:
+        """Add ``increments`` to the totals, unless this version has been added already."""
+        self._commit(_INCREMENTS, version, increments.to(self.schema))
+
+    def added(self, version: int) -> DataFrame:
+        """The increments of a finished version."""
+        return self._written_by(version, _INCREMENTS)
+
+    def read(self) -> DataFrame:
+        """The current totals."""
+        return self._rows(self._layout())
+
+    def terms(self, keys: DataFrame | None = None) -> DataFrame:
+        """Rows that sum to the current totals, narrowed as by :meth:`KeyedTable.read`."""
+        return self._terms(self._layout(keys=keys), keys)
+
+    def _terms(self, layout: _Layout, keys: DataFrame | None = None) -> DataFrame:
+        increments = _narrowed(self._scan(_INCREMENTS, layout, self.schema), self.key, keys)
+        return self._settled._rows(layout, keys).unionByName(increments)
+
+    def _rows(self, layout: _Layout) -> DataFrame:
+        return net_totals(self._terms(layout), self.value)
+
+
+def net_totals(terms: DataFrame, value: str) -> DataFrame:
+    """The sums of ``value`` by all other columns, without those that come to zero."""
+    key = [column for column in terms.columns if column != value]
+    return terms.groupBy(*key).agg(F.sum(value).alias(value)).where(F.col(value) != 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.lines import ticket_products
 from tillroll.session import concurrently
-from tillroll.sources.stored_tables import KeyedTable, by_id_range
+from tillroll.sources.stored_tables import KeyedTable, SummedTable, by_id_range
 from tillroll.streaming.runner import StreamJob
 
 
@@ -27,11 +27,11 @@ class InteractionCounts(StreamJob):
             ["ticket_id"],
             by_id_range("ticket_id"),
         )
-        self.counts = KeyedTable(
+        self.counts = SummedTable(
             spark,
             f"{folder}/counts",
             "client bigint, name string, purchases bigint",
-            ["client", "name"],
+            "purchases",
             by_id_range("client"),
         )
 
@@ -55,7 +55,7 @@ class InteractionCounts(StreamJob):
         )
         concurrently(
             self.spark,
-            lambda: self.counts.add(version, differences, delete_if=F.col("purchases") == 0),
+            lambda: self.counts.add(version, differences),
             lambda: self.tickets.merge(version, batch),
         )
 

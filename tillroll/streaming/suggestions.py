@@ -11,13 +11,17 @@ from tillroll.models.training import train_model
 from tillroll.models.updating import fold_in
 from tillroll.operators.catalog import ids_by_name, new_entries
 from tillroll.operators.clients import clients_of, of_clients
-from tillroll.operators.joins import look_up
+from tillroll.operators.joins import join_common_first, look_up
 from tillroll.operators.ranking import TOP
-from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_id_range
+from tillroll.session import concurrently
+from tillroll.sources.stored_tables import AppendTable, KeyedTable, by_id_range, net_totals
 from tillroll.streaming.counts import InteractionCounts
 from tillroll.streaming.runner import StreamJob
 from tillroll.workspace import checkpoint, stage
 
+# Names of the most bought products that every task gets: a few dozen megabytes.
+_BROADCAST_NAMES = 1 << 19
+
 
 class ServeRequests(StreamJob):
     """Answer every request once, with ``k`` named products or with the reason why not.
@@ -106,26 +110,30 @@ class ModelRefresh(InteractionCounts):
 
     def store(self, batch: DataFrame, version: int) -> None:
         super().store(batch, version)
-        changed = self.counts.changes(version)
-        catalog = self._extend_catalog(changed, version)
+        changed = self.counts.added(version)
         # Keys of the counts and suggestions, by ``client``, and of the vectors, by the other two.
-        touched = clients_of(changed).selectExpr("client", "'client' AS side", "client AS id")
-        touched = stage(touched, "touched")
+        keys = clients_of(changed).selectExpr("client", "'client' AS side", "client AS id")
+        catalog, touched = concurrently(
+            self.spark,
+            lambda: self._extend_catalog(changed, version),
+            lambda: stage(keys, "touched"),
+        )
 
         refit = version % self.refit_every == 0
         scope = None if refit else touched
         if not self.vectors.has_version(version):
-            counts = look_up(self.counts.read(keys=scope), ids_by_name(catalog), "name")
-            counts = stage(counts.drop("name"), "counts")
+            counts = self._counts_for(scope, catalog)
             if refit:
-                solved, outdated = train_model(counts, self.settings), self.vectors.read()
+                self.vectors.overwrite(version, train_model(counts, self.settings).stacked())
             else:
-                solved, outdated = fold_in(self.model(), counts), touched
-            self.vectors.merge(version, solved.stacked(), clear=outdated)
+                self.vectors.merge(version, fold_in(self.model(), counts).stacked(), clear=touched)
 
         fresh = recommend(self._model_for(scope), catalog, self.k)
-        stale = self.suggestions.read(before=version).where("rank = 1") if refit else touched
-        self.suggestions.merge(version, fresh.withColumn("version", F.lit(version)), clear=stale)
+        fresh = fresh.withColumn("version", F.lit(version))
+        if refit:
+            self.suggestions.overwrite(version, fresh)
+        else:
+            self.suggestions.merge(version, fresh, clear=touched)
 
     def _extend_catalog(self, changed: DataFrame, version: int) -> DataFrame:
         # A product that has a vector but no name still holds its id.
@@ -134,6 +142,14 @@ class ModelRefresh(InteractionCounts):
         self.catalog.merge(version, new_entries(changed.select("name").distinct(), taken))
         return stage(self.catalog.read(), "catalog")
 
+    def _counts_for(self, clients: DataFrame | None, catalog: DataFrame) -> DataFrame:
+        """A stored copy of these clients' counts, or of all clients', by ``item_id``."""
+        ids = stage(ids_by_name(catalog), "ids")
+        terms = join_common_first(self.counts.terms(clients), ids, "name", _BROADCAST_NAMES)
+        # One shuffle, of numbers only, serves the totals and then the clients' systems. However
+        # many tickets a client has, it has at most one term per product and stored version.
+        return stage(net_totals(terms.drop("name").repartition("client"), "purchases"), "counts")
+
     def _model_for(self, clients: DataFrame | None) -> FactorModel:
         """A stored copy of all products' vectors and of these clients', or of all clients'."""
         vectors = self.vectors.read()
